@@ -1,0 +1,120 @@
+"""The output folder of the jobs, with the tables that they share."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quiremill import files
+from quiremill.operators.handover import announcements, new_entries
+from quiremill.session import scratch_path
+from quiremill.settings import DEFAULTS, Settings
+from quiremill.sinks.chunks import ChunkStore
+from quiremill.sinks.tables import KeyedTable, Table, no_rows
+from quiremill.sources.tables import SCHEMAS
+
+
+class Workspace:
+    """Everything that jobs write, under one folder; a new scratch folder if none is given.
+
+    `state`, `registry` and `pages` are what the workspace starts from. They are only read: once a job has
+    changed one of them, the workspace's own version is the current one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        settings: Settings = DEFAULTS,
+        state: DataFrame | None = None,
+        registry: DataFrame | None = None,
+        pages: DataFrame | None = None,
+    ):
+        self.spark, self.settings = spark, settings
+        self.root = files.qualified(spark, root or scratch_path(spark, "workspace"))
+        self._state, self._registry, self._pages = state, registry, pages
+
+    def table(self, name: str, schema: StructType | str | None = None, format: str = "parquet") -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, format)
+
+    def keyed_table(
+        self, name: str, schema: StructType | str, key: Sequence[str], initial: DataFrame | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, initial)
+
+    @cached_property
+    def state(self) -> KeyedTable:
+        return self.keyed_table("file_state", SCHEMAS["file_state"], ["s3_key"], self._state)
+
+    @cached_property
+    def registry(self) -> KeyedTable:
+        return self.keyed_table("chunk_registry", SCHEMAS["chunk_registry"], ["chunk_key"], self._registry)
+
+    @cached_property
+    def chunks(self) -> ChunkStore:
+        return ChunkStore(self.spark, self.root, self.settings.chunk_prefix, self._pages)
+
+    @cached_property
+    def chunk_outbox(self) -> Table:
+        """Announcements for the next stage's queue."""
+        return self.table("outbox/chunks", SCHEMAS["chunk_messages"])
+
+    @cached_property
+    def work_outbox(self) -> Table:
+        """New messages for the work queue."""
+        return self.table("outbox/work", "message_id string, body string")
+
+    @cached_property
+    def completion_outbox(self) -> Table:
+        """Messages that tell the next stage where a document's text is."""
+        return self.table("outbox/completions", "s3_key string, pages bigint, body string")
+
+    @cached_property
+    def dead_letters(self) -> Table:
+        return self.table("dead_letters", SCHEMAS["dead_letters"])
+
+    def commit_chunks(self, changes: DataFrame, run: str, entries: DataFrame | None = None) -> None:
+        """Apply changes to the catalogue at one instant; then the registry drops retired chunks and takes `entries`."""
+        self.chunks.catalogue.upsert(changes, run)
+        retired = changes.where(F.col("file_key").isNull()).select("chunk_key", F.lit(True).alias("deleted"))
+        added = no_rows(self.spark, self.registry.schema) if entries is None else entries
+        self.registry.upsert(added.withColumn("deleted", F.lit(False)).unionByName(retired, True), run)
+
+    def hand_over(self, new_files: DataFrame, run: str, other_changes: DataFrame | None = None) -> None:
+        """Make written chunks visible, then register them, then announce them; each step happens once."""
+        changes = new_files if other_changes is None else new_files.unionByName(other_changes)
+        self.commit_chunks(changes, run, new_entries(new_files, self.registry.read()))
+        self.chunk_outbox.append(announcements(new_files), run)
+
+    def unfinished_run(self) -> str | None:
+        """The name of the run that was begun last, if it didn't reach its end."""
+        run, finished = self._last_run()
+        return None if finished else run
+
+    @contextmanager
+    def run(self, job: str) -> Iterator[str]:
+        """Begin a run of a job of several writes, or take up its unfinished run, and yield the run's name.
+
+        The job passes the name as the batch of each write, so a resumed run skips the writes that it had
+        finished. No other job can begin a run in between, because it would see half of those writes.
+        """
+        run, finished = self._last_run()
+        if finished:
+            run = f"{int(run.split('-')[0]) + 1 if run else 0:010d}-{job}"
+            files.create_marker(self.spark, f"{self.root}/runs/{run}.begun")
+        elif run.split("-", 1)[1] != job:
+            raise RuntimeError(f"Run {run} is unfinished. Start that job again before {job}.")
+        yield run
+        files.create_marker(self.spark, f"{self.root}/runs/{run}.finished")
+
+    def _last_run(self) -> tuple[str | None, bool]:
+        markers = files.matching(self.spark, f"{self.root}/runs/[0-9]*")
+        if not markers:
+            return None, True
+        run, stage = markers[-1].rsplit("/", 1)[1].split(".")
+        return run, stage == "finished"
