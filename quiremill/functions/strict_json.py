@@ -74,11 +74,9 @@ def as_integer_text(value: Column) -> Column:
 
 
 def as_strings(value: Column) -> Column:
-    """A JSON array of strings as an array, and a lone string as an array of one; null for anything else."""
-    items = F.from_json(value, "array<string>")
-    only_strings = F.forall(items, lambda item: item.startswith(_TAG))
+    """A JSON array with null for each item that is no string, or a lone string as an array of one; else null."""
     return F.when(value.startswith(_TAG), F.array(as_string(value))).when(
-        value.startswith("[") & only_strings, F.transform(items, as_string)
+        value.startswith("["), F.transform(F.from_json(value, "array<string>"), as_string)
     )
 
 

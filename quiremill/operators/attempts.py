@@ -16,13 +16,14 @@ from quiremill.operators.ordered import (
     time_slice,
 )
 from quiremill.operators.state import KINDS, OUTCOMES
+from quiremill.session import materialize
 
 _WORK = ("s3_key", "worker_id")
 
 
 def _number_runs(pieces: DataFrame, group: str, order: list[str]) -> DataFrame:
     """Number the runs of pieces that belong together: a new one begins where a piece opens or the last ended."""
-    window = Window.partitionBy(*_WORK, group).orderBy(*order)
+    window = Window.partitionBy(group, *_WORK).orderBy(*order)
     run = F.count_if("opens").over(rows_so_far(window)) + F.count("outcome").over(earlier_rows(window))
     return pieces.withColumn("run", run).withColumn("last_run", F.max("run").over(all_rows(window)))
 
@@ -102,7 +103,7 @@ def count_rivals(attempts: DataFrame) -> DataFrame:
         "rank", F.col("begins") - F.col("ends")
     )
     counted = scan_in_order(
-        points,
+        materialize(points, "attempt-ends"),
         ["s3_key"],
         ["time", "rank"],
         time_slice("time"),
@@ -122,7 +123,7 @@ def worker_load(attempts: DataFrame, slots: int) -> DataFrame:
         .agg(F.sum("begins").alias("begins"), F.sum(F.col("begins") - F.col("ends")).alias("step"))
     )
     stretches = scan_in_order(
-        steps,
+        materialize(steps, "load-steps"),
         ["worker_id"],
         ["time"],
         time_slice("time"),

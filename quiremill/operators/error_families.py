@@ -2,8 +2,9 @@
 
 Most failures of one kind read the same once numbers, paths and other non-words are set aside, and the rest
 add words to that: a file name with spaces, a stack trace. So each distinct wording joins a more frequent one
-whose words it mostly contains. Its candidates are only the most frequent wording of each of its own words,
-which keeps the work linear. A wording that resembles nothing more frequent founds a family, however rare it is.
+whose phrases (pairs of neighbouring words) it mostly contains. Its candidates are only the most frequent
+wording of each of its own phrases, which keeps the work linear. A wording that resembles nothing more frequent
+founds a family, however rare it is.
 """
 
 from __future__ import annotations
@@ -26,14 +27,21 @@ def wording_of(error: Column) -> Column:
     return F.trim(F.regexp_replace(masked, r"\s+", " "))
 
 
+def _phrases(wording: Column) -> Column:
+    """Each word with the one before it; the first word stands alone."""
+    words = F.split(wording, " ")
+    previous = F.slice(F.array_prepend(words, ""), 1, F.size(words))
+    return F.array_distinct(F.zip_with(previous, words, lambda left, right: F.concat_ws(" ", left, right)))
+
+
 def _links(wordings: DataFrame, min_containment: float) -> DataFrame:
     """An edge from each wording to the more frequent one that it contains best, if any is close enough."""
-    uses = wordings.select("id", "rank", F.explode("words").alias("word"))
-    leaders = uses.groupBy("word").agg(F.max_by("id", "rank").alias("leader"))
-    candidates = lookup(uses, leaders, "word").where(F.col("id") != F.col("leader")).select("id", "leader").distinct()
-    theirs = wordings.select(F.col("id").alias("leader"), F.col("words").alias("their_words"), "rank")
-    compared = lookup(candidates.join(wordings.select("id", "words"), "id"), theirs, "leader")
-    containment = F.try_divide(F.size(F.array_intersect("words", "their_words")), F.size("their_words"))
+    uses = wordings.select("id", "rank", F.explode("phrases").alias("phrase"))
+    leaders = uses.groupBy("phrase").agg(F.max_by("id", "rank").alias("leader"))
+    candidates = lookup(uses, leaders, "phrase").where(F.col("id") != F.col("leader")).select("id", "leader").distinct()
+    theirs = wordings.select(F.col("id").alias("leader"), F.col("phrases").alias("their_phrases"), "rank")
+    compared = lookup(candidates.join(wordings.select("id", "phrases"), "id"), theirs, "leader")
+    containment = F.try_divide(F.size(F.array_intersect("phrases", "their_phrases")), F.size("their_phrases"))
     return (
         compared.where(containment >= min_containment)
         .groupBy(F.col("id").alias("a"))
@@ -44,9 +52,8 @@ def _links(wordings: DataFrame, min_containment: float) -> DataFrame:
 def assign_families(failures: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """Replace each row's `error` by its `family_id` and the family's `template`, its most frequent wording."""
     worded = failures.withColumn("wording", wording_of(F.col("error"))).withColumn("id", F.md5("wording"))
-    words = F.array_distinct(F.regexp_extract_all("wording", F.lit(r"[\p{L}\p{M}]+"), 0))
-    counted = worded.groupBy("id", "wording").count()
-    wordings = materialize(counted.withColumns({"rank": F.struct("count", "id"), "words": words}), "wordings")
+    counted = worded.groupBy("id", "wording").count().withColumn("rank", F.struct("count", "id"))
+    wordings = materialize(counted.withColumn("phrases", _phrases(F.col("wording"))), "wordings")
 
     components = connected_components(_links(wordings, min_containment)).withColumnRenamed("node", "id")
     members = wordings.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))

@@ -13,15 +13,13 @@ BATCH_BYTES = 16 * 1024 * 1024
 _RECORD_BYTES = 256
 
 
-def expand_payloads(
-    rows: DataFrame, payload: str, expand: Callable[[object], Iterable[tuple]], added: str, keep_payload: bool = False
-) -> DataFrame:
+def expand_payloads(rows: DataFrame, payload: str, expand: Callable[..., Iterable[tuple]], added: str) -> DataFrame:
     """One row per record that `expand` yields for a row's payload, with the row's other columns repeated.
 
     `added` declares the records' columns. Nothing is shuffled, and rows keep their order. Records leave the
     task as they pile up, so a document may expand to far more than a task's memory.
     """
-    kept = [field for field in rows.schema if keep_payload or field.name != payload]
+    kept = [field for field in rows.schema if field.name != payload]
     added_fields = StructType.fromDDL(added)
     schema = StructType([*kept, *added_fields])
     kept_names, names = [field.name for field in kept], schema.names

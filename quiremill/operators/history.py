@@ -16,6 +16,7 @@ from quiremill.operators.ordered import (
     time_slice,
 )
 from quiremill.operators.state import OUTCOMES, STATUSES, status_after
+from quiremill.session import materialize
 
 _EVENT_ORDER = ("event_time", "event_id")
 
@@ -43,6 +44,7 @@ def status_periods(events: DataFrame) -> DataFrame:
         .where(~before.eqNullSafe(after))
         .select("s3_key", *_EVENT_ORDER, after.alias("status"))
     )
+    changes = materialize(changes, "status-changes")
     measures = {"earlier": sum_before(F.lit(1)), "valid_to": next_value(F.col("event_time"))}
     return scan_in_order(changes, ["s3_key"], _EVENT_ORDER, time_slice("event_time"), **measures).select(
         "s3_key", (F.col("earlier") + 1).alias("version"), "status", F.col("event_time").alias("valid_from"), "valid_to"

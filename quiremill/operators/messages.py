@@ -60,9 +60,11 @@ def with_keys(rows: DataFrame, fields: Sequence[str] = KEY_FIELDS, also: Sequenc
     parsed = with_json_fields(rows, "body", [*fields, *also])
     parsed = parsed.withColumn("_named", first_filled(*[F.col("json")[name] for name in fields]))
     bare = ~F.col("is_json") & ~is_blank(F.col("body"))
-    keys = F.coalesce(F.when(bare, F.array("body")), as_strings(F.col("_named")), F.array().cast("array<string>"))
-    once = parsed.select("*", F.explode(F.array(keys)).alias("keys"))
-    return once.withColumn("malformed", F.size("keys") == 0).drop("_named")
+    listed = F.when(bare, F.array("body")).otherwise(as_strings(F.col("_named")))
+    once = parsed.select("*", F.explode(F.array(listed)).alias("keys"))
+    malformed = F.coalesce(F.exists("keys", F.isnull), F.lit(True))
+    keys = F.when(malformed, F.array()).otherwise(F.col("keys"))
+    return once.withColumns({"keys": keys, "malformed": malformed}).drop("_named")
 
 
 def decode_deliveries(messages: DataFrame) -> DataFrame:

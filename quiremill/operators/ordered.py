@@ -83,13 +83,15 @@ def scan_in_order(
 ) -> DataFrame:
     """Add one column per measure, computed along `order` within each key.
 
-    `slice_of` must never fall along `order`. Neither it nor the keys may be null.
+    `slice_of` must never fall along `order`. Neither it nor the keys may be null. The rows are read twice, so
+    store them first if they are costly to compute.
     """
     sliced = rows.withColumn("_slice", slice_of)
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    # The slice comes first because sorting on a number is cheaper than on keys that share long prefixes.
+    within = Window.partitionBy("_slice", *keys).orderBy(*order)
     across = Window.partitionBy(*keys).orderBy("_slice")
 
-    summaries = sliced.groupBy(*keys, "_slice").agg(
+    summaries = sliced.groupBy("_slice", *keys).agg(
         *[measure.summarize(measure.value, F.struct(*order)).alias(name) for name, measure in measures.items()]
     )
     others = summaries.select(
@@ -98,7 +100,7 @@ def scan_in_order(
         *[measure.over(F.col(name), across).alias(f"_others_{name}") for name, measure in measures.items()],
     )
     own = sliced.withColumns({name: measure.over(measure.value, within) for name, measure in measures.items()})
-    return own.join(others, [*keys, "_slice"], "left").select(
+    return own.join(others, ["_slice", *keys], "left").select(
         *rows.columns,
         *[measure.combine(F.col(name), F.col(f"_others_{name}")).alias(name) for name, measure in measures.items()],
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,16 +53,13 @@ def split_pdfs(documents: DataFrame) -> DataFrame:
     verdict and a null `page_number`, so that one pass yields the outcomes as well as the pages.
     """
 
-    def split(content: bytes | None) -> list[tuple]:
+    def split(content: bytes | None) -> Iterator[tuple]:
         verdict, document = open_pdf(content)
-        try:
-            records = [
-                (verdict, number, compress(write_pdf([page])), *geometry(page), _content_md5([page]))
-                for number, page in enumerate(document.pages if document else [])
-            ]
-        except MALFORMED:
-            verdict, records = "damaged", []
-        return records or [(verdict, None, None, None, None, None, None)]
+        if not (document and document.pages):
+            yield verdict, None, None, None, None, None, None
+            return
+        for number, page in enumerate(document.pages):
+            yield verdict, number, compress(write_pdf([page])), *geometry(page), _content_md5([page])
 
     added = (
         "verdict string, page_number bigint, page_bytes binary, "
@@ -71,6 +68,25 @@ def split_pdfs(documents: DataFrame) -> DataFrame:
     return expand_payloads(documents, "content", split, added)
 
 
+def splitter(cut: Callable[[bytes], Iterable[bytes]]) -> Callable[[DataFrame], DataFrame]:
+    """A stand-in for `split_pdfs` around any function from a file to its pages, such as a full PDF library's.
+
+    If the function raises, even after some pages, the document is 'damaged' and gives none.
+    """
+
+    def split(content: bytes | None) -> list[tuple]:
+        if content is None:
+            return [("missing", None, None)]
+        try:
+            pages = [("ok", number, compress(page)) for number, page in enumerate(cut(content))]
+        except Exception:
+            return [("damaged", None, None)]
+        return pages or [("ok", None, None)]
+
+    added = "verdict string, page_number bigint, page_bytes binary"
+    return lambda documents: expand_payloads(documents, "content", split, added)
+
+
 def page_records(pages: DataFrame, bucket: str, *extra: str) -> DataFrame:
     """The four columns that the next stage reads, followed by any `extra` ones."""
     key = F.col("s3_key")
@@ -140,7 +156,7 @@ def classify_pages(documents: DataFrame) -> DataFrame:
     return expand_payloads(documents, "content", classify, "page_number bigint, kind string, page_bytes binary")
 
 
-def inspect_payloads(pages: DataFrame, keep_payload: bool = False) -> DataFrame:
+def inspect_payloads(pages: DataFrame) -> DataFrame:
     """Open each stored `page_bytes` as the next stage would.
 
     The `verdict` is 'not_gzip', 'corrupt', 'bad_page' (no readable PDF of exactly one page) or 'ok'.
@@ -160,7 +176,7 @@ def inspect_payloads(pages: DataFrame, keep_payload: bool = False) -> DataFrame:
             yield "bad_page", len(raw), digest, None
 
     added = "verdict string, raw_bytes bigint, raw_md5 string, content_md5 string"
-    return expand_payloads(pages, "page_bytes", inspect, added, keep_payload)
+    return expand_payloads(pages, "page_bytes", inspect, added)
 
 
 def join_pages(pages: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ def tallies(events: DataFrame) -> DataFrame:
     Only `restarted` depends on the order of updates. It is found within slices of time and then across them,
     and Spark drops both windows from plans that don't ask for the counters.
     """
-    in_slice = Window.partitionBy("s3_key", "slice").orderBy("event_time", "event_id")
+    in_slice = Window.partitionBy("slice", "s3_key").orderBy("event_time", "event_id")
     across_slices = Window.partitionBy("s3_key").orderBy("slice")
     outcome = F.when(F.col("kind").isin(*OUTCOMES), F.col("kind"))
     is_start, previous = F.col("kind") == "start", F.col("previous")
@@ -117,7 +117,7 @@ def tallies(events: DataFrame) -> DataFrame:
         distinct_updates(events)
         .withColumn("slice", time_slice("event_time"))
         .withColumn("previous", F.last(outcome, ignorenulls=True).over(earlier_rows(in_slice)))
-        .groupBy("s3_key", "slice")
+        .groupBy("slice", "s3_key")
         .agg(
             *tally_updates(),
             F.bool_or(is_start & previous.eqNullSafe("fail")).alias("restarted"),

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import codecs
+import math
 import re
-from collections.abc import Iterator
 
 from quiremill.pdf.reader import MALFORMED, Page
-from quiremill.pdf.syntax import read_value
+from quiremill.pdf.syntax import GAP, REGULAR, read_value
 
-_INLINE_IMAGE_END = re.compile(rb"\sEI(?!\S)|\Z")
+# The parts of a content stream that can show something, or that could hide such a part's opening bytes.
+_NOTABLE = re.compile(
+    rb"[^(<\[/%B]*+(?:(?P<operand>[(<\[])"
+    rb"|(?P<name>/" + REGULAR + rb"*+)(?P<draw>" + GAP + rb"Do\b)?"
+    rb"|(?P<inline_image>\bBI\b.*?\bID\s.*?(?:\sEI(?!\S)|\Z))"
+    rb"|%[^\r\n]*+|B)",
+    re.DOTALL,
+)
+_SHOW = re.compile(GAP + rb"(?:T[jJ]\b|['\"])")
 
-# Where Windows-1252 and PDFDocEncoding (ISO 32000-1, annex D) differ from Latin-1.
-_WIN_ANSI = {code: bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(0x80, 0xA0)}
+_WIN_ANSI = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(256))
+# Where PDFDocEncoding (ISO 32000-1, annex D) differs from Latin-1.
 _PDF_DOC = {
     **dict(enumerate("˘ˇˆ˙˝˛˚˜", start=0x18)),
     **dict(enumerate("•†‡…—–ƒ⁄‹›−‰„“”‘’‚™ﬁﬂŁŒŠŸŽıłœšž", start=0x80)),
@@ -32,7 +41,7 @@ def geometry(page: Page) -> tuple[float | None, float | None, int]:
     """Width and height of the MediaBox before rotation, and the rotation from 0 to 359."""
     find = page.document.find
     rotate = find(page.attributes, "/Rotate")
-    rotation = int(rotate % 360) if type(rotate) in (int, float) else 0
+    rotation = int(rotate % 360) if type(rotate) in (int, float) and abs(rotate) < math.inf else 0
     try:
         left, bottom, right, top = (float(find(edge)) for edge in find(page.attributes, "/MediaBox"))
     except MALFORMED:
@@ -40,32 +49,23 @@ def geometry(page: Page) -> tuple[float | None, float | None, int]:
     return abs(right - left), abs(top - bottom), rotation
 
 
-def _operations(content: bytes) -> Iterator[tuple[str, object]]:
-    """Each operator with its last operand, as far as the content can be parsed."""
-    offset, operand = 0, None
-    while True:
-        try:
-            value, offset = read_value(content, offset)
-        except ValueError:
-            return
-        if type(value) is str and not value.startswith("/"):
-            yield value, operand
-            if value == "ID":
-                offset = _INLINE_IMAGE_END.search(content, offset).end()
-        operand = value
-
-
 def read_page(page: Page) -> tuple[str, bool]:
     """The page's embedded text, one line per text-showing operator, and whether it draws an image."""
-    lines, draws_image = [], False
-    for operator, operand in _operations(b"\n".join(page.contents)):
-        if operator in ("Tj", "'", '"') and type(operand) is bytes:
-            lines.append(operand)
-        elif operator == "TJ" and type(operand) is list:
-            lines.append(b"".join(part for part in operand if type(part) is bytes))
-        elif operator == "Do":
-            subtype = page.document.find(page.attributes, "/Resources", "/XObject", operand, "/Subtype")
-            draws_image |= subtype == "/Image"
-        elif operator == "BI":
+    content = b"\n".join(page.contents)
+    lines, draws_image, offset = [], False, 0
+    while found := _NOTABLE.match(content, offset):
+        offset = found.end()
+        if found.lastgroup == "operand":
+            try:
+                operand, offset = read_value(content, offset - 1)
+            except ValueError:
+                break
+            if _SHOW.match(content, offset):
+                parts = operand if type(operand) is list else [operand]
+                lines.append(b"".join([part for part in parts if type(part) is bytes]))
+        elif found.lastgroup == "draw":
+            name = found["name"].decode("latin-1")
+            draws_image |= page.document.find(page.attributes, "/Resources", "/XObject", name, "/Subtype") == "/Image"
+        elif found.lastgroup == "inline_image":
             draws_image = True
-    return b"\n".join(lines).decode("latin-1").translate(_WIN_ANSI), draws_image
+    return codecs.charmap_decode(b"\n".join(lines), "strict", _WIN_ANSI)[0], draws_image

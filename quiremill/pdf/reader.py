@@ -12,13 +12,15 @@ from quiremill.pdf.syntax import Ref, Stream, read_value
 MALFORMED = (ValueError, LookupError, TypeError, AttributeError, OverflowError, RecursionError, zlib.error)
 
 _INHERITED = ("/Resources", "/MediaBox", "/CropBox", "/Rotate")
-_XREF = re.compile(rb"\s*xref")
-_XREF_LINE = re.compile(rb"\s*(\d+)[ \t]+(\d+)(?:[ \t]+([nf]))?")
-_TRAILER = re.compile(rb"\s*trailer")
-_OBJECT = re.compile(rb"\s*(\d+)\s+\d+\s+obj")
+_XREF = re.compile(rb"\s*xref([\s\dnf]*+)trailer")
+_OBJECT = re.compile(rb"\s*(\d+)\s+\d+\s+obj\s*(<<.{0,400}?>>(?=\s*(?:endobj|stream))|)", re.DOTALL)
 _STREAM = re.compile(rb"\s*stream\r?\n")
 _END_STREAM = re.compile(rb"\s*endstream")
 
+# Short dictionaries, such as catalogs, fonts and stream heads, recur byte for byte from file to file.
+_KNOWN_DICTIONARIES: dict[bytes, dict] = {}
+_MAX_KNOWN = 20_000
+
 
 class Unreadable(Exception):
     """The file can't be used; the message is the verdict."""
@@ -89,15 +91,16 @@ class Document:
 
     def _read_revision(self, offset: int) -> dict:
         """Take in one cross-reference table, keeping what newer ones said, and return its trailer."""
-        offset, number = _XREF.match(self.data, offset).end(), 0
-        while line := _XREF_LINE.match(self.data, offset):
-            offset = line.end()
-            if line[3] is None:
-                number = int(line[1])
-            else:
-                self._offsets.setdefault(number, int(line[1]) if line[3] == b"n" else None)
-                number += 1
-        return read_value(self.data, _TRAILER.match(self.data, offset).end())[0]
+        table = _XREF.match(self.data, offset)
+        words, at = table[1].split(), 0
+        while at < len(words):
+            first, count = int(words[at]), int(words[at + 1])
+            entries = words[at + 2 : at + 2 + 3 * count]
+            for number, place, use in zip(range(first, first + count), entries[::3], entries[2::3], strict=True):
+                if number not in self._offsets:
+                    self._offsets[number] = int(place) if use == b"n" else None
+            at += 2 + 3 * count
+        return read_value(self.data, table.end())[0]
 
     def _read_older_revisions(self) -> None:
         trailer, seen = self.trailer, set()
@@ -111,7 +114,11 @@ class Document:
         header = _OBJECT.match(self.data, self._offsets[number])
         if int(header[1]) != number:
             raise ValueError(f"object {number} is not at its offset")
-        value, offset = read_value(self.data, header.end())
+        value, offset = _KNOWN_DICTIONARIES.get(header[2]), header.end()
+        if value is None:
+            value, offset = read_value(self.data, header.start(2))
+            if offset == header.end() and len(_KNOWN_DICTIONARIES) < _MAX_KNOWN:
+                _KNOWN_DICTIONARIES[header[2]] = value
         if opening := _STREAM.match(self.data, offset):
             end = opening.end() + self.resolve(value["/Length"])
             if not _END_STREAM.match(self.data, end):

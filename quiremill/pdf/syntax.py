@@ -18,22 +18,26 @@ class Stream(NamedTuple):
     data: bytes
 
 
-_REGULAR = rb"[^\0\t\n\f\r ()<>\[\]{}/%]"
+REGULAR = rb"[^\0\t\n\f\r ()<>\[\]{}/%]"
+GAP = rb"[\0\t\n\f\r ]*+(?:%[^\r\n]*+[\0\t\n\f\r ]*+)*+"
+
 _TOKEN = re.compile(
-    rb"(?:[\0\t\n\f\r ]++|%[^\r\n]*+)*+(?:"
-    rb"(?P<name>/" + _REGULAR + rb"*+)"
-    rb"|(?P<ref>\d++)\s++\d++\s++R(?!" + _REGULAR + rb")"
+    GAP + rb"(?:"
+    rb"(?P<name>/" + REGULAR + rb"*+)"
+    rb"|\((?P<plain>[^()\\\r]*+)\)"
+    rb"|(?P<ref>\d++)\s++\d++\s++R(?!" + REGULAR + rb")"
     rb"|(?P<real>[+-]?(?:\d++\.\d*+|\.\d++))"
     rb"|(?P<integer>[+-]?\d++)"
     rb"|(?P<open><<|\[)|(?P<dict_end>>>)|(?P<array_end>\])"
     rb"|(?P<literal>\()|<(?P<hex>[0-9A-Fa-f\s]*+)>"
-    rb"|(?P<keyword>" + _REGULAR + rb"++))"
+    rb"|(?P<keyword>" + REGULAR + rb"++))"
 )
 _PARENTHESIS = re.compile(rb"\\.|[()]", re.DOTALL)
 _ESCAPE = re.compile(rb"\\([0-7]{1,3})|\\(\r\n|.)|\r\n?", re.DOTALL)
 # What a backslash turns these bytes into within a literal string; any other byte stands for itself.
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
 _CONSTANTS = {"true": True, "false": False, "null": None}
+_MAX_DEPTH = 100
 
 
 def _unescape(match: re.Match) -> bytes:
@@ -61,11 +65,15 @@ def read_value(data: bytes, offset: int) -> tuple[object, int]:
         if kind == "name" or kind == "keyword":
             word = token.decode("latin-1")
             value = _CONSTANTS.get(word, word)
+        elif kind == "plain":
+            value = token
         elif kind == "integer":
             value = int(token)
         elif kind == "ref":
             value = Ref(int(token))
         elif kind == "open":
+            if len(containers) == _MAX_DEPTH:
+                break
             containers.append([])
             continue
         elif kind == "literal":

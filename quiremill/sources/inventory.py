@@ -13,6 +13,7 @@ from quiremill.settings import Settings
 HEADER = "bucket,key"
 RECORD_SCHEMA = "bucket string, object_key string"
 
+_BYTE_ORDER_MARK = "\ufeff"
 _FIELD = r'("(?:[^"]++|"")*+"|[^",\r]*+)'
 
 
@@ -23,17 +24,27 @@ def parse_csv(record: Column, schema: str) -> Column:
     """
     fields = StructType.fromDDL(schema)
     shape = r"\A" + ",".join([_FIELD] * len(fields)) + r"\z"
+    needs_pattern = record.contains('"') | record.contains("\r")
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
 
     def value(position: int) -> Column:
-        return F.regexp_replace(F.regexp_extract(record, shape, position), r'\A"|"("?)', "$1")
+        unquoted = F.regexp_replace(F.regexp_extract(record, shape, position), r'(?s)\A"(.*)"\z', "$1")
+        return (
+            F.when(needs_pattern, F.replace(unquoted, F.lit('""'), F.lit('"')))
+            .when(commas == len(fields) - 1, F.split_part(record, F.lit(","), F.lit(position)))
+            .otherwise("")
+        )
 
     return F.struct(*[value(position) for position in range(1, len(fields) + 1)]).cast(fields)
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    text = F.regexp_replace("line", r"\A\x{FEFF}|\r\z", "")
-    filled = lines.where(~is_blank(text) & (text != HEADER))
-    records = filled.select("*", F.inline(F.array(parse_csv(text, RECORD_SCHEMA))))
+    line = F.col("line")
+    mark, carriage_return = line.startswith(_BYTE_ORDER_MARK).cast("int"), line.endswith("\r").cast("int")
+    bare = F.substring(line, 1 + mark, F.length(line) - mark - carriage_return)
+    record = F.col("record")
+    filled = lines.select("*", F.explode(F.array(bare)).alias("record")).where(~is_blank(record) & (record != HEADER))
+    records = filled.select("*", F.inline(F.array(parse_csv(record, RECORD_SCHEMA))))
     return records.withColumn("valid", (F.col("bucket") != "") & (F.col("object_key") != ""))
 
 
