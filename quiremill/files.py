@@ -21,6 +21,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString().rstrip("/")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _hadoop(spark, path)
+    return filesystem.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     filesystem, location = _hadoop(spark, path)
     return filesystem.isDirectory(location)

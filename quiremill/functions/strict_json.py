@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 _TAG = "s"
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
 
 def is_blank(text: Column) -> Column:
@@ -27,6 +27,16 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | ~text.rlike(r"[^ \t\r\n]")
 
 
+def _struct_of(names: Sequence[str]) -> str:
+    return "struct<" + ", ".join(f"`{name}`: string" for name in [*names, "_seal"]) + ">"
+
+
+def _parse_pair(first: Column, second: Column, item_type: str) -> Column:
+    """Parse two texts as an array `pair`. `flawed` is set if the parser had to step over an error on the way."""
+    wrapped = F.concat(F.lit('{"pair":['), first, F.lit(","), second, F.lit("]}"))
+    return F.from_json(wrapped, f"pair array<{item_type}>, flawed string", _STRICT)
+
+
 def with_json_fields(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """Add `is_json` (the text is one strict JSON value) and `json`, a struct of tagged top-level fields.
 
@@ -36,25 +46,21 @@ def with_json_fields(rows: DataFrame, column: str, names: Sequence[str]) -> Data
     text = F.col(column)
     seal = F.md5(text)
     tagged = F.regexp_replace(text, _STRING_TOKEN, f'"{_TAG}$1')
-    members = ", ".join(f"`{_TAG}{name}`: string" for name in names)
-    sealed_object = F.concat(F.lit("["), tagged, F.lit(',{"end":"'), seal, F.lit('"}]'))
-    sealed_other = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    object_type = _struct_of([_TAG + name for name in names])
+    as_object = _parse_pair(tagged, F.concat(F.lit('{"_seal":"'), seal, F.lit('"}')), object_type)
+    as_other = _parse_pair(tagged, F.concat(F.lit('"'), seal, F.lit('"')), "string")
     opens_object = text.rlike(r"\A[ \t\r\n]*+\{")
-    parsed = F.struct(
-        F.when(opens_object, F.from_json(sealed_object, f"array<struct<{members}, `end`: string>>", _STRICT)),
-        F.when(~opens_object, F.from_json(sealed_other, "array<string>", _STRICT)),
-        seal,
-    )
+    parsed = F.struct(F.when(opens_object, as_object), F.when(~opens_object, as_other), seal)
     # Coming out of a generator, the text is parsed once however many later filters mention its fields.
     once = rows.select("*", F.inline(F.array(parsed)).alias("_object", "_other", "_seal"))
 
-    is_object = F.get("_object", 1)["end"] == F.col("_seal")
-    is_other = F.get("_other", 1) == F.col("_seal")
-    values = [F.when(is_object, F.get("_object", 0)[_TAG + name]).alias(name) for name in names]
+    is_object = F.col("_object.flawed").isNull() & (F.get("_object.pair", 1)["_seal"] == F.col("_seal"))
+    is_other = F.col("_other.flawed").isNull() & (F.get("_other.pair", 1) == F.col("_seal"))
+    fields = F.get("_object.pair", 0).cast(_struct_of(names))
     return once.select(
         *rows.columns,
         F.coalesce(is_object, is_other, F.lit(False)).alias("is_json"),
-        F.struct(*values).alias("json"),
+        F.when(is_object, fields).alias("json"),
     )
 
 

@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from quiremill.functions.times import utc_day
 from quiremill.operators.joins import lookup
-from quiremill.operators.ordered import (
-    last_before,
-    next_value,
-    rows_so_far,
-    scan_in_order,
-    sum_before,
-    time_slice,
-)
+from quiremill.operators.ordered import last_before, next_value, rows_so_far, scan_in_order, sum_before, time_slice
 from quiremill.operators.state import OUTCOMES, STATUSES, status_after
 from quiremill.session import materialize
 

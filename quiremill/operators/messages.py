@@ -83,6 +83,10 @@ def requested_keys(deliveries: DataFrame) -> DataFrame:
     return key_occurrences(deliveries).select("s3_key").distinct()
 
 
+def request_counts(deliveries: DataFrame) -> DataFrame:
+    return key_occurrences(deliveries).groupBy("s3_key").agg(F.count("*").alias("occurrences"))
+
+
 def first_requests(occurrences: DataFrame) -> DataFrame:
     """One row per key: its `first` occurrence, and how many occurrences and messages name it."""
     return occurrences.groupBy("s3_key").agg(

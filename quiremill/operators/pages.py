@@ -26,8 +26,8 @@ _BLOCK_BITS = 16
 
 def latest_copies(pages: DataFrame, **carried: Column) -> DataFrame:
     """One row per page: where its latest copy lies, that copy's `carried` values, and the number of `copies`."""
-    slim = pages.select(*PAGE, F.struct(*RECENCY, *[value.alias(name) for name, value in carried.items()]).alias("copy"))
-    latest = slim.groupBy(*PAGE).agg(F.max("copy").alias("copy"), F.count("*").alias("copies"))
+    copy = F.struct(*RECENCY, *[value.alias(name) for name, value in carried.items()]).alias("copy")
+    latest = pages.select(*PAGE, copy).groupBy(*PAGE).agg(F.max("copy").alias("copy"), F.count("*").alias("copies"))
     return latest.select(*PAGE, "copy.*", "copies")
 
 

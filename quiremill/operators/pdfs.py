@@ -13,7 +13,7 @@ from quiremill.functions.payloads import GZIP_MAGIC, compress, decompress
 from quiremill.functions.times import parse_pdf_date
 from quiremill.operators.expand import expand_payloads
 from quiremill.pdf.content import geometry, read_page, text_string
-from quiremill.pdf.reader import MALFORMED, Page, open_pdf
+from quiremill.pdf.reader import Page, open_pdf
 from quiremill.pdf.writer import write_pdf
 
 PAGE_SEPARATOR = "\f"

@@ -100,7 +100,8 @@ def hot_keys(occurrences: DataFrame) -> DataFrame:
     partial = sketches.agg(
         F.expr(f"approx_top_k_accumulate(s3_key, {_SKETCH_KEYS})").alias("sketch"), F.count("*").alias("total")
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where there would be no sketch to combine.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {_SKETCH_KEYS})").alias("sketch"), F.sum("total").alias("total")
     )
     estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {_SKETCH_KEYS})")).alias("s3_key", "occurrences")

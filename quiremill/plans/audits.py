@@ -10,51 +10,64 @@ from quiremill.operators.joins import lookup
 from quiremill.operators.pages import PAGE, PLACE, latest_copies
 from quiremill.operators.state import is_done
 from quiremill.session import materialize, spread
-from quiremill.sinks.workspace import Workspace
-from quiremill.sources.tables import read_table
+from quiremill.settings import DEFAULTS, Settings
+from quiremill.workspace import Workspace
 
 
-def _done_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = read_table(spark, data_dir, "file_state")
-    done = state.where(is_done() & F.col("total_pages").isNotNull())
+def done_documents(workspace: Workspace) -> DataFrame:
+    """`doc_id` and `total_pages` of the documents whose pages should all be stored."""
+    done = workspace.state.read().where(is_done() & F.col("total_pages").isNotNull())
     return done.select(F.col("s3_key").alias("doc_id"), "total_pages")
 
 
-def verify_stored_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def verify_stored_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Check that every stored payload unzips to a readable one-page PDF, and quarantine the rows that don't."""
-    stored = spread(read_table(spark, data_dir, "chunk_pages").select(*PLACE, *PAGE, "page_bytes"))
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    stored = spread(workspace.chunks.pages().select(*PLACE, *PAGE, "page_bytes"))
     verdicts = materialize(pdfs.inspect_payloads(stored).drop("content_md5"), "page-verdicts")
-    Workspace(spark, output_dir).table("quarantine/stored_pages").replace(verdicts.where(F.col("verdict") != "ok"))
+    workspace.table("quarantine/stored_pages").replace(verdicts.where(F.col("verdict") != "ok"))
     return verdicts
 
 
-def audit_lost_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_lost_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The done documents whose stored pages aren't just those expected, as when a worker died before flushing."""
-    coverage = audits.page_coverage(_done_documents(spark, data_dir), read_table(spark, data_dir, "chunk_pages"))
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    coverage = audits.page_coverage(done_documents(workspace), workspace.chunks.pages())
     is_off = (F.col("missing_pages") > 0) | (F.col("extra_pages") > 0)
     return coverage.where(is_off).withColumnRenamed("doc_id", "s3_key")
 
 
-def audit_page_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_page_copies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The pages stored more than once, with what the spare copies cost and whether their contents disagree."""
-    return audits.repeated_pages(spread(read_table(spark, data_dir, "chunk_pages")))
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    return audits.repeated_pages(spread(workspace.chunks.pages()))
 
 
-def reconcile_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_chunks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare chunk files, registry entries and announcements, to find hand-overs that broke halfway."""
-    tables = [read_table(spark, data_dir, name) for name in ("chunk_pages", "chunk_registry", "chunk_messages")]
-    return handover.reconcile(*tables)
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    return handover.reconcile(workspace.chunks.pages(), workspace.registry.read(), workspace.chunk_messages())
 
 
-def reassemble_pdfs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reassemble_pdfs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rebuild done documents from the latest sound copy of each page, for when their source has left the bucket.
 
     The PDFs are written to a table, and documents that lack a sound page are listed in another. Returns each
     rebuilt document with the page count and content MD5 read from its new PDF.
     """
-    workspace = Workspace(spark, output_dir)
-    documents = _done_documents(spark, data_dir).where(F.col("total_pages") >= 1)
-    stored = spread(read_table(spark, data_dir, "chunk_pages").drop("s3_source"))
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    documents = done_documents(workspace).where(F.col("total_pages") >= 1)
+    stored = spread(workspace.chunks.pages().drop("s3_source"))
 
     sound = pdfs.inspect_payloads(stored).where(F.col("verdict") == "ok")
     expected = lookup(latest_copies(sound), documents, "doc_id", "inner").where(

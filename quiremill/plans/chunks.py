@@ -14,8 +14,8 @@ from quiremill.operators.pages import PAGE, PLACE
 from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, SMALL_CHUNKS, Settings
 from quiremill.sinks.chunks import files_of
-from quiremill.sinks.workspace import Workspace
 from quiremill.sources.tables import read_table
+from quiremill.workspace import Workspace
 
 _PACKED_PAGES = (
     "doc_id string, page_number bigint, lane string, chunk_no bigint, file_key string, file_row bigint, "
@@ -23,12 +23,6 @@ _PACKED_PAGES = (
 )
 
 
-def open_store(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings = DEFAULTS) -> Workspace:
-    """A workspace that starts from the given state, registry and stored pages."""
-    tables = [read_table(spark, data_dir, name) for name in ("file_state", "chunk_registry", "chunk_pages")]
-    return Workspace(spark, output_dir, settings, *tables)
-
-
 def repack(
     workspace: Workspace,
     chosen: DataFrame,
@@ -61,10 +55,10 @@ def write_page_chunks(
 ) -> DataFrame:
     """Write the latest copy of each page into size-bounded chunks per top folder, and register and announce them.
 
-    Pages that an earlier run wrote are left out, and each lane's chunk numbers go on from there. Returns one
-    row per chunk, counted from the written files.
+    This builds a store of its own, so give it an output folder of its own. Pages that an earlier run wrote are
+    left out, and each lane's chunk numbers go on from there. Returns one row per chunk, counted from its file.
     """
-    workspace = Workspace(spark, output_dir, settings)
+    workspace = Workspace(spark, None, output_dir, settings)
     source = read_table(spark, data_dir, "chunk_pages")
     packed = workspace.table("packed_pages", _PACKED_PAGES)
     with workspace.run("write-chunks") as run:
@@ -95,7 +89,7 @@ def register_chunks(
 
     Returns the registry afterwards, telling which entries were `inserted` and which were in flight before.
     """
-    workspace = open_store(spark, data_dir, output_dir, settings)
+    workspace = Workspace(spark, data_dir, output_dir, settings)
     before = workspace.registry.read()
     chunks = workspace.chunks.pages().groupBy("chunk_key").agg(F.max("written_at").alias("written_at"))
     with workspace.run("register") as run:
@@ -108,44 +102,55 @@ def publish_chunks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Announce every enqueued chunk that exists and was never announced, and return the new messages."""
-    workspace = open_store(spark, data_dir, output_dir, settings)
-    sent = read_table(spark, data_dir, "chunk_messages").unionByName(workspace.chunk_outbox.read())
+    workspace = Workspace(spark, data_dir, output_dir, settings)
     with workspace.run("publish") as run:
-        waiting = handover.unannounced(workspace.registry.read(), workspace.chunks.pages(), sent)
+        waiting = handover.unannounced(workspace.registry.read(), workspace.chunks.pages(), workspace.chunk_messages())
         messages = materialize(handover.announcements(waiting), "announcements")
         workspace.chunk_outbox.append(messages, run)
     return messages.select("chunk_key", "ts", "body")
 
 
-def chunk_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def chunk_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each written chunk with its contents, how full it is, and whether the next stage is still at it."""
-    stored, registry = read_table(spark, data_dir, "chunk_pages"), read_table(spark, data_dir, "chunk_registry")
-    return handover.summarize_chunks(stored, registry, settings.chunk_bytes)
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    return handover.summarize_chunks(workspace.chunks.pages(), workspace.registry.read(), settings.chunk_bytes)
 
 
-def latest_stored_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def latest_stored_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write each page once, in its latest copy, although retries and racing workers stored many again.
 
     Returns where each chosen copy came from, its payload's MD5 and the number of copies.
     """
-    stored = read_table(spark, data_dir, "chunk_pages")
-    chosen = pages.latest_copies(stored, s3_source=F.col("s3_source"), page_bytes=F.col("page_bytes"))
-    written = Workspace(spark, output_dir).table("latest_pages").replace(chosen)
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    chosen = pages.latest_copies(workspace.chunks.pages(), s3_source=F.col("s3_source"), page_bytes=F.col("page_bytes"))
+    written = workspace.table("latest_pages").replace(chosen)
     return written.select(*PAGE, *PLACE, "s3_source", F.md5("page_bytes").alias("payload_md5"), "copies")
 
 
-def page_locator_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def page_locator_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write the index that tells which chunk holds which page range of a document."""
-    ranges = pages.page_ranges(read_table(spark, data_dir, "chunk_pages"))
-    return Workspace(spark, output_dir).table("page_index").replace(ranges.sortWithinPartitions("doc_id", "first_page"))
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    ranges = pages.page_ranges(workspace.chunks.pages())
+    return workspace.table("page_index").replace(ranges.sortWithinPartitions("doc_id", "first_page"))
 
 
-def downstream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def downstream_progress(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How far the next stage has come with each document; it is `ready` once every page is in a done chunk."""
-    stored, registry = read_table(spark, data_dir, "chunk_pages"), read_table(spark, data_dir, "chunk_registry")
-    return handover.document_progress(stored, registry)
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    return handover.document_progress(workspace.chunks.pages(), workspace.registry.read())
 
 
-def chunk_replay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def chunk_replay_groups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Group chunks that share documents, so that a group can be replayed or expired without tearing one apart."""
-    return pages.replay_groups(read_table(spark, data_dir, "chunk_pages"))
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    return pages.replay_groups(workspace.chunks.pages())

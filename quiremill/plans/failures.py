@@ -9,8 +9,8 @@ from quiremill.functions.times import DAY_SECONDS, plus_seconds
 from quiremill.operators import failures
 from quiremill.operators.error_families import assign_families
 from quiremill.session import materialize
-from quiremill.sinks.workspace import Workspace
 from quiremill.sources.tables import read_table
+from quiremill.workspace import Workspace
 
 RECENT_DAYS = 7
 
@@ -33,7 +33,7 @@ def cluster_error_texts(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     events = read_table(spark, data_dir, "state_events")
     members = assign_families(failures.distinct_failures(events, "error"))
-    members = Workspace(spark, output_dir).table("failure_families").replace(members)
+    members = Workspace(spark, data_dir, output_dir).table("failure_families").replace(members)
     families = failures.count_failures(members, "family_id", "template")
     return families.withColumn("is_new", F.col("first_seen") >= _recent_since(events))
 
@@ -48,6 +48,6 @@ def predict_retry_success(spark: SparkSession, data_dir: str, output_dir: str |
     examples = failures.labelled_failures(events).withColumn("cutoff", _recent_since(events))
     examples = materialize(examples, "labelled-failures")
     model = failures.train_retry_model(examples.where(F.col("labelled_at") < F.col("cutoff")))
-    model = Workspace(spark, output_dir).table("retry_model").replace(model)
+    model = Workspace(spark, data_dir, output_dir).table("retry_model").replace(model)
     scored = failures.score_failures(examples.where(F.col("event_time") >= F.col("cutoff")), model)
     return scored.select("event_id", "s3_key", "label", "probability")

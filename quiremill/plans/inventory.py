@@ -6,12 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiremill.functions.keys import stable_id
+from quiremill.functions.times import utc_day
 from quiremill.operators import listings, state
+from quiremill.plans.state import current_state
 from quiremill.session import materialize, run_together
 from quiremill.settings import DEFAULTS, Settings
-from quiremill.sinks.workspace import Workspace
 from quiremill.sources import inventory
+from quiremill.sources.lines import read_numbered_lines
 from quiremill.sources.tables import read_table
+from quiremill.workspace import Workspace
+
+
+def import_inventory_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the `inventory_lines` table from the CSV files below `data_dir`.
+
+    A file's listing date is the last YYYY-MM-DD in its path, or else the day on which it was last modified.
+    """
+    named_day = F.regexp_extract("file_name", r".*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
+    listed_on = F.coalesce(named_day, utc_day("modified_at")).alias("listed_on")
+    return read_numbered_lines(spark, data_dir, "*.{csv,csv.gz}").select("file_name", "line_no", listed_on, "line")
 
 
 def read_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -19,8 +32,8 @@ def read_inventory(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Bad lines are quarantined with their file and line number. `copies` counts the lines that list an object.
     """
-    workspace = Workspace(spark, output_dir)
-    lines = read_table(spark, data_dir, "inventory_lines")
+    workspace = Workspace(spark, data_dir, output_dir)
+    lines = workspace.input("inventory_lines")
     objects = inventory.entries(lines).groupBy("listed_on", "bucket", "object_key").agg(F.count("*").alias("copies"))
     written, _ = run_together(
         spark,
@@ -37,8 +50,8 @@ def enqueue_inventory(
 
     A key too long for any message is quarantined. Returns each message's place, key range and size.
     """
-    workspace = Workspace(spark, output_dir, settings, state=read_table(spark, data_dir, "file_state"))
-    lines = read_table(spark, data_dir, "inventory_lines")
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    lines = workspace.input("inventory_lines")
     keys = materialize(state.unfinished(inventory.listed_keys(lines, settings), workspace.state.read()), "unfinished")
     fits = listings.fits_a_message(settings)
     messages, *_ = run_together(
@@ -58,7 +71,10 @@ def inventory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.changes(inventory.entries(lines), lines)
 
 
-def inventory_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def inventory_coverage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For every folder of the input bucket, at every depth: how much of its latest listing is processed by now."""
-    current = state.merge(read_table(spark, data_dir, "file_state"), read_table(spark, data_dir, "state_events"))
-    return listings.coverage(inventory.listed_keys(read_table(spark, data_dir, "inventory_lines"), settings), current)
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    keys = inventory.listed_keys(workspace.input("inventory_lines"), settings)
+    return listings.coverage(keys, current_state(workspace))

@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 
 from quiremill.functions.payloads import page_size
 from quiremill.functions.times import parse_iso_time
+from quiremill.operators.audits import page_coverage
 from quiremill.operators.handover import in_flight
 from quiremill.operators.joins import lookup
 from quiremill.operators.pages import PAGE, PLACE, RECENCY, latest_copies
+from quiremill.operators.pdfs import inspect_payloads
 from quiremill.operators.state import is_done
-from quiremill.plans.chunks import open_store, repack
+from quiremill.plans.audits import done_documents
+from quiremill.plans.chunks import repack
 from quiremill.plans.ingest import Ingest, outcomes_of
-from quiremill.session import materialize
+from quiremill.session import materialize, spread
 from quiremill.settings import DEFAULTS, Settings
 from quiremill.sinks.chunks import files_of, retirements
-from quiremill.sinks.workspace import Workspace
-from quiremill.sources.objects import open_objects
-from quiremill.sources.tables import read_table
+from quiremill.workspace import Workspace
 
 
 def compact_chunks(
@@ -34,7 +35,7 @@ def compact_chunks(
     their `written_at`, so they don't outrank later copies elsewhere. Returns every row of the store
     afterwards with the place that it had before.
     """
-    workspace = open_store(spark, data_dir, output_dir, settings)
+    workspace = Workspace(spark, data_dir, output_dir, settings)
     with workspace.run("compact") as run:
         stored = workspace.chunks.pages()
         sizes = stored.select(*PAGE, *RECENCY, page_size("page_bytes").alias("page_size"))
@@ -90,7 +91,7 @@ def purge_failed_pages(
     Returns each chunk with its rows before and after, and its `action`: 'untouched', 'deferred' while the next
     stage is at it, 'removed' if nothing else is in it, or 'rewritten'.
     """
-    workspace = open_store(spark, data_dir, output_dir, settings)
+    workspace = Workspace(spark, data_dir, output_dir, settings)
     failed = workspace.state.read().where(F.col("status") == "failed").select(F.col("s3_key").alias("doc_id"))
     action = (
         F.when(F.col("leftovers") == 0, "untouched")
@@ -114,37 +115,69 @@ def purge_failed_pages(
     return plan.join(rows_after, "chunk_key", "left").fillna(0, ["rows_after"])
 
 
-def reprocess_overwritten_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Split again the documents that were uploaded anew after they were done, which an ingest skips forever.
+def _split_again(workspace: Workspace, job: str, documents: DataFrame) -> DataFrame:
+    """Let all stored rows of each readable document give way to fresh pages at once; the others keep theirs.
 
-    All old rows of a readable document give way to its new pages at once ('replaced'); an unreadable upload
-    leaves the old ones in place ('kept'). Returns each such document with its rows before and after.
+    Returns the documents with their `action`, 'replaced' or 'kept', and their `old_rows` and `rows_now`.
     """
-    workspace = open_store(spark, data_dir, output_dir, settings)
-    ingest = Ingest(workspace, open_objects(spark, data_dir, settings))
-    uploads = read_table(spark, data_dir, "pdf_objects").select("s3_key", "last_modified")
-    is_stale = F.coalesce(F.col("last_modified") > parse_iso_time(F.col("last_updated")), F.lit(True))
+    ingest = Ingest(workspace)
 
-    def with_row_counts(documents: DataFrame, name: str) -> DataFrame:
+    def with_row_counts(keyed: DataFrame, name: str) -> DataFrame:
         counts = _count_rows(workspace.chunks.pages(), "doc_id", name).withColumnRenamed("doc_id", "s3_key")
-        return documents.join(counts, "s3_key", "left").fillna(0, [name])
+        return keyed.join(counts, "s3_key", "left").fillna(0, [name])
 
-    with workspace.run("reprocess") as run:
-        stale = uploads.join(workspace.state.read().where(is_done()), "s3_key").where(is_stale).select("s3_key")
-        stale = workspace.table("stale_documents").append(with_row_counts(stale, "old_rows"), run)
-        receipts = ingest.store_pages(stale, run)
+    with workspace.run(job) as run:
+        chosen = workspace.table(f"{job}/documents").append(with_row_counts(documents, "old_rows"), run)
+        receipts = ingest.store_pages(chosen, run)
         replaced = outcomes_of(receipts).where(F.col("verdict") == "ok")
 
-        documents = replaced.select(F.col("s3_key").alias("doc_id"))
-        holders = lookup(workspace.chunks.pages(), documents, "doc_id", "left_semi").select("chunk_key").distinct()
-        holders = workspace.table("stale_chunks").append(holders, run)
-        workspace.hand_over(files_of(receipts), run, _rewrite_without(workspace, documents, holders, run))
-        ingest.record(replaced.withColumn("occurrences", F.lit(1)), run)
+        replaced_ids = replaced.select(F.col("s3_key").alias("doc_id"))
+        old_rows = lookup(workspace.chunks.pages(), replaced_ids, "doc_id", "left_semi")
+        holders = workspace.table(f"{job}/chunks").append(old_rows.select("chunk_key").distinct(), run)
+        workspace.hand_over(files_of(receipts), run, _rewrite_without(workspace, replaced_ids, holders, run))
+        ingest.record(replaced, run)
 
     return (
-        with_row_counts(stale, "rows_now")
+        with_row_counts(chosen, "rows_now")
         .join(replaced.select("s3_key", F.lit("replaced").alias("action")), "s3_key", "left")
-        .select("s3_key", F.coalesce("action", F.lit("kept")).alias("action"), "old_rows", "rows_now")
+        .select(*documents.columns, F.coalesce("action", F.lit("kept")).alias("action"), "old_rows", "rows_now")
     )
+
+
+def reprocess_overwritten_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Split again the documents that were uploaded anew after they were done, which an ingest skips forever.
+
+    A readable upload's pages take the place of all old ones ('replaced'); an unreadable upload leaves them as
+    they are ('kept'). Returns each such document with its rows before and after.
+    """
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    uploads = workspace.input("pdf_objects").join(workspace.state.read().where(is_done()), "s3_key")
+    is_stale = F.coalesce(F.col("last_modified") > parse_iso_time(F.col("last_updated")), F.lit(True))
+    return _split_again(workspace, "reprocess", uploads.where(is_stale).select("s3_key"))
+
+
+def repair_lost_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Split again the done documents that lack a sound copy of some page, which an ingest skips forever.
+
+    Returns each such document with its number of `lost_pages` and its rows before and after. It is 'replaced'
+    if its source is still there and readable, else 'kept' as it is.
+    """
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    inspected = inspect_payloads(spread(workspace.chunks.pages().select(*PAGE, "page_bytes")))
+    coverage = page_coverage(done_documents(workspace), inspected.where(F.col("verdict") == "ok"))
+    counted = coverage.select(F.col("doc_id").alias("s3_key"), F.col("missing_pages").alias("lost_pages"))
+    return _split_again(workspace, "repair", counted.where(F.col("lost_pages") > 0))
+
+
+def list_unused_chunk_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The chunk files that were retired, rewritten or left by a failed run. No job removes files itself."""
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    if run := workspace.unfinished_run():
+        raise RuntimeError(f"Run {run} is unfinished and may still need files that aren't in the catalogue.")
+    return workspace.chunks.unused_files()

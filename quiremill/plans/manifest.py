@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from quiremill.operators.audits import compare_with_manifest
 from quiremill.session import materialize, spread
-from quiremill.sinks.workspace import Workspace
+from quiremill.settings import DEFAULTS, Settings
 from quiremill.sources import manifest
+from quiremill.sources.lines import read_numbered_lines
 from quiremill.sources.tables import read_table
+from quiremill.workspace import Workspace
+
+
+def import_manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the `manifest_lines` table from the files below `data_dir`."""
+    return read_numbered_lines(spark, data_dir, "*").drop("modified_at")
 
 
 def read_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -17,19 +24,21 @@ def read_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     parsed = manifest.parse_lines(spread(read_table(spark, data_dir, "manifest_lines")))
     parsed = materialize(parsed.withColumn("line", F.when(~F.col("valid"), F.col("line"))), "manifest-entries")
     broken = parsed.where(~F.col("valid")).select("file_name", "line_no", "line")
-    Workspace(spark, output_dir).table("quarantine/manifest_lines").replace(broken)
+    Workspace(spark, data_dir, output_dir).table("quarantine/manifest_lines").replace(broken)
     return parsed.drop("line")
 
 
-def append_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def append_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add a line to the manifest for each stored page that it lacks.
 
     The workspace's manifest starts as a copy of the given lines. New lines go into new files, so nothing that
     exists is read, changed and written back. Returns each listed page with its number of lines and first time.
     """
-    workspace = Workspace(spark, output_dir, pages=read_table(spark, data_dir, "chunk_pages"))
+    workspace = Workspace(spark, data_dir, output_dir, settings)
     lines = workspace.table("manifest", "line string", format="text")
-    given = spread(read_table(spark, data_dir, "manifest_lines"))
+    given = spread(workspace.input("manifest_lines"))
     lines.append(given.sortWithinPartitions("file_name", "line_no"), batch="given")
     lines.append(manifest.missing_lines(lines.read(), workspace.chunks.pages()))
     return (
@@ -40,7 +49,10 @@ def append_manifest(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def reconcile_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per document: the pages that the manifest lists and that are stored, and those that only one side has."""
-    listed = manifest.listed_pages(spread(read_table(spark, data_dir, "manifest_lines")))
-    return compare_with_manifest(listed, read_table(spark, data_dir, "chunk_pages"))
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    listed = manifest.listed_pages(spread(workspace.input("manifest_lines")))
+    return compare_with_manifest(listed, workspace.chunks.pages())

@@ -10,8 +10,8 @@ from quiremill.functions.payloads import byte_length
 from quiremill.functions.times import utc_day
 from quiremill.operators import attempts, metrics
 from quiremill.settings import DEFAULTS, Settings
-from quiremill.sinks.workspace import Workspace
 from quiremill.sources.tables import read_table
+from quiremill.workspace import Workspace
 
 
 def processing_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +41,9 @@ def fit_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the hourly metrics: messages consumed, files processed, failures, upload failures and processing time."""
-    messages, events = read_table(spark, data_dir, "queue_messages"), read_table(spark, data_dir, "state_events")
-    return Workspace(spark, output_dir).table("hourly_metrics").replace(metrics.hourly_metrics(messages, events))
+    workspace = Workspace(spark, data_dir, output_dir)
+    hours = metrics.hourly_metrics(workspace.input("queue_messages"), workspace.input("state_events"))
+    return workspace.table("hourly_metrics").replace(hours)
 
 
 def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,42 +11,50 @@ from quiremill.operators.pdfs import inspect_pdfs
 from quiremill.operators.state import unfinished
 from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, Settings
-from quiremill.sinks.workspace import Workspace
-from quiremill.sources.objects import ObjectSource, Wanted, open_objects
-from quiremill.sources.tables import read_table
+from quiremill.sources.objects import Wanted
+from quiremill.workspace import Workspace
 
 
-def _try_documents(keys: DataFrame, state: DataFrame, objects: ObjectSource) -> DataFrame:
+def _try_documents(keys: DataFrame, workspace: Workspace) -> DataFrame:
     """The `verdict` and `pages` of each key that isn't done. Only verdicts are shuffled, never content."""
-    wanted = Wanted.of(unfinished(keys, state))
-    return wanted.keys.join(inspect_pdfs(objects.scan(wanted)), "s3_key", "left").fillna("missing", ["verdict"])
+    wanted = Wanted.of(unfinished(keys, workspace.state.read()))
+    verdicts = inspect_pdfs(workspace.objects.scan(wanted))
+    return wanted.keys.join(verdicts, "s3_key", "left").fillna("missing", ["verdict"])
 
 
-def _deliveries_and_outcomes(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    deliveries = materialize(decode_deliveries(read_table(spark, data_dir, "queue_messages")), "deliveries")
-    state, objects = read_table(spark, data_dir, "file_state"), open_objects(spark, data_dir, settings)
-    return deliveries, _try_documents(requested_keys(deliveries), state, objects)
+def _deliveries_and_outcomes(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    deliveries = materialize(decode_deliveries(workspace.input("queue_messages")), "deliveries")
+    return deliveries, _try_documents(requested_keys(deliveries), workspace)
 
 
-def key_results(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def key_results(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The outcome of every request: 'success' with its pages, 'skipped' as done, or 'failed' with the reason."""
-    results = routing.key_results(*_deliveries_and_outcomes(spark, data_dir, settings))
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    results = routing.key_results(*_deliveries_and_outcomes(workspace))
     return results.select("receipt_handle", "pos", "s3_key", "status", "reason", "pages")
 
 
-def route_failures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def route_failures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each failed request with its `route`: 'dlq' at the receive limit, 'retry' below it."""
-    failed = routing.failed_occurrences(*_deliveries_and_outcomes(spark, data_dir, settings))
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    failed = routing.failed_occurrences(*_deliveries_and_outcomes(workspace))
     route = routing.failure_route(settings.max_receives)
     return failed.select("receipt_handle", "pos", "s3_key", "receive_count", route.alias("route"))
 
 
-def message_disposition(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def message_disposition(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Whether to acknowledge, retry or give up each delivery, with its requests counted by outcome.
 
     A delivery is acknowledged only if none of its keys failed, so that failures do get their retries.
     """
-    judged = routing.dispositions(*_deliveries_and_outcomes(spark, data_dir, settings), settings.max_receives)
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    judged = routing.dispositions(*_deliveries_and_outcomes(workspace), settings.max_receives)
     routed = [
         F.when(F.col("disposition") == route, F.col("n_failed")).otherwise(0).alias(f"n_{route}")
         for route in ("retry", "dlq")
@@ -58,11 +66,12 @@ def retry_schedule(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the messages whose latest delivery calls for another try, and return when each comes back."""
-    deliveries, outcomes = _deliveries_and_outcomes(spark, data_dir, settings)
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    deliveries, outcomes = _deliveries_and_outcomes(workspace)
     latest = routing.one_per_message(deliveries.drop("body"), F.max_by)
     judged = routing.judge(latest, outcomes, settings.max_receives)
     waiting = routing.retries(judged, deliveries, settings.retry_delay_seconds)
-    return Workspace(spark, output_dir, settings).table("retry_schedule").replace(waiting).drop("body")
+    return workspace.table("retry_schedule").replace(waiting).drop("body")
 
 
 def dlq_messages(
@@ -72,8 +81,9 @@ def dlq_messages(
 
     Returns the letters that this run added.
     """
-    judged = routing.judge(*_deliveries_and_outcomes(spark, data_dir, settings), settings.max_receives)
-    written = Workspace(spark, output_dir, settings).dead_letters.append_new(routing.dead_letters(judged), "message_id")
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    judged = routing.judge(*_deliveries_and_outcomes(workspace), settings.max_receives)
+    written = workspace.dead_letters.append_new(routing.dead_letters(judged), "message_id")
     letters = written.withColumn("letter", F.from_json("body", "failed_keys array<string>, reason string"))
     return letters.select("message_id", "dead_at", "letter.failed_keys", "letter.reason", "body")
 
@@ -86,19 +96,19 @@ def drain_retries(
     Writes the dead letters and returns per message how often it was tried, how that ended and when. Failed
     keys are fetched again from a live bucket; for a table of objects the first verdicts stand.
     """
-    state, objects = read_table(spark, data_dir, "file_state"), open_objects(spark, data_dir, settings)
-    first_deliveries = routing.one_per_message(read_table(spark, data_dir, "queue_messages"), F.min_by)
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    first_deliveries = routing.one_per_message(workspace.input("queue_messages"), F.min_by)
     waiting = materialize(decode_deliveries(first_deliveries).drop("body"), "first-deliveries")
     outcomes = None
 
     def process(keys: DataFrame) -> DataFrame:
         nonlocal outcomes
-        if outcomes is None or objects.can_change:
-            outcomes = materialize(_try_documents(keys, state, objects), "outcomes")
+        if outcomes is None or workspace.objects.can_change:
+            outcomes = materialize(_try_documents(keys, workspace), "outcomes")
         return outcomes
 
     finished = routing.drain(waiting, process, settings)
-    Workspace(spark, output_dir, settings).dead_letters.append_new(routing.dead_letters(finished), "message_id")
+    workspace.dead_letters.append_new(routing.dead_letters(finished), "message_id")
     return finished.select(
         "message_id",
         "rounds",

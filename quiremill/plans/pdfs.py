@@ -9,8 +9,8 @@ from quiremill.functions.payloads import byte_length
 from quiremill.operators import pdfs
 from quiremill.session import materialize, spread
 from quiremill.settings import DEFAULTS, Settings
-from quiremill.sinks.workspace import Workspace
 from quiremill.sources.tables import read_table
+from quiremill.workspace import Workspace
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def validate_pdfs(spark: SparkSession, data_dir: str, output_dir: str | None = N
     inspected = pdfs.inspect_pdfs(_objects(spark, data_dir).withColumn("size_bytes", byte_length("content")))
     verdicts = materialize(inspected.select("s3_key", "verdict", "pages", "size_bytes"), "verdicts")
     unreadable = verdicts.where(F.col("verdict") != "ok").select("s3_key", "verdict")
-    Workspace(spark, output_dir).table("quarantine/unreadable_objects").replace(unreadable)
+    Workspace(spark, data_dir, output_dir).table("quarantine/unreadable_objects").replace(unreadable)
     return verdicts
 
 
@@ -40,7 +40,7 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_pdf_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a JSON record of each readable PDF's version, page count, title, producer and creation time."""
     records = pdfs.document_metadata(_objects(spark, data_dir))
-    return Workspace(spark, output_dir).table("pdf_metadata", format="json").replace(records)
+    return Workspace(spark, data_dir, output_dir).table("pdf_metadata", format="json").replace(records)
 
 
 def route_pages_to_ocr(
@@ -53,7 +53,7 @@ def route_pages_to_ocr(
     pages = materialize(pdfs.classify_pages(_objects(spark, data_dir)), "page-kinds")
     is_scanned = F.col("kind") == "scanned"
     scans = pdfs.page_records(pages.where(is_scanned), settings.bucket)
-    Workspace(spark, output_dir, settings).table("scanned_pages").replace(scans)
+    Workspace(spark, data_dir, output_dir, settings).table("scanned_pages").replace(scans)
     return pages.groupBy("s3_key").agg(
         *[F.count_if(F.col("kind") == kind).alias(f"{kind}_pages") for kind in ("text", "scanned", "blank")],
         F.sort_array(F.collect_list(F.when(is_scanned, F.col("page_number")))).alias("ocr_pages"),

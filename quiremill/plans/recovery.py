@@ -9,14 +9,14 @@ from quiremill.functions.keys import stable_id
 from quiremill.functions.times import parse_iso_time, seconds_between
 from quiremill.operators import handover, routing, state
 from quiremill.operators.messages import KEY_FIELDS, with_chunk_key, with_keys
+from quiremill.plans.state import current_state
 from quiremill.session import materialize, run_together
 from quiremill.settings import DEFAULTS, Settings
-from quiremill.sinks.workspace import Workspace
-from quiremill.sources.tables import read_table
+from quiremill.workspace import Workspace
 
 
-def _letters(spark: SparkSession, data_dir: str, queue: str) -> DataFrame:
-    return read_table(spark, data_dir, "dead_letters").where(F.col("source_queue") == queue).distinct()
+def _letters(workspace: Workspace, queue: str) -> DataFrame:
+    return workspace.input("dead_letters").where(F.col("source_queue") == queue).distinct()
 
 
 def _resend(workspace: Workspace, documents: DataFrame, occasion: str) -> None:
@@ -34,10 +34,10 @@ def redrive_dead_letters(
     A document's `action` is 'drop' if it is done by now, 'park' if its object is gone, else 'resend'. It gets
     one message however many letters name it, and another only after it has died again.
     """
-    workspace = Workspace(spark, output_dir, settings, state=read_table(spark, data_dir, "file_state"))
-    letters = _letters(spark, data_dir, "documents")
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    letters = _letters(workspace, "documents")
     decoded = with_keys(letters, fields=["failed_keys", *KEY_FIELDS])
-    existing = read_table(spark, data_dir, "pdf_objects").select("s3_key", F.lit(True).alias("exists"))
+    existing = workspace.input("pdf_objects").select("s3_key", F.lit(True).alias("exists"))
     action = F.when(state.is_done(), "drop").when(F.col("exists"), "resend").otherwise("park")
     documents = materialize(
         decoded.select("dead_at", F.explode(F.array_distinct("keys")).alias("s3_key"))
@@ -66,9 +66,8 @@ def redrive_chunk_letters(
     A chunk's `action` is 'drop' if it is done by now, 'park' if it is gone, 'wait' if it is in flight, else
     'resend'. Resent chunks are enqueued in the registry, so a second run waits for them.
     """
-    registry, pages = read_table(spark, data_dir, "chunk_registry"), read_table(spark, data_dir, "chunk_pages")
-    workspace = Workspace(spark, output_dir, settings, registry=registry, pages=pages)
-    letters = with_chunk_key(_letters(spark, data_dir, "chunks"))
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    letters = with_chunk_key(_letters(workspace, "chunks"))
     names_chunk = F.coalesce(F.col("chunk_key") != "", F.lit(False))
     existing = workspace.chunks.pages().select("chunk_key", F.lit(True).alias("exists")).distinct()
     action = (
@@ -105,9 +104,9 @@ def reclaim_stuck_documents(
     Time is measured against the log's latest update. A stuck document goes back to the work queue, or to the
     dead letters if it has failed as often as the receive limit allows; once for each time that it gets stuck.
     """
-    workspace = Workspace(spark, output_dir, settings)
-    events = read_table(spark, data_dir, "state_events")
-    current = state.merge(read_table(spark, data_dir, "file_state"), events)
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    events = workspace.input("state_events")
+    current = current_state(workspace)
     attempts = F.coalesce("attempts", F.lit(0))
     processing = current.where(F.col("status") == "processing").select(
         "s3_key",

@@ -10,9 +10,9 @@ from quiremill.operators import history, state
 from quiremill.operators.messages import decode_deliveries, key_occurrences
 from quiremill.session import materialize
 from quiremill.sinks.tables import Table
-from quiremill.sinks.workspace import Workspace
 from quiremill.sources import state_items
 from quiremill.sources.tables import read_table
+from quiremill.workspace import Workspace
 
 _MERGE_BATCH = "log-through_"
 
@@ -32,13 +32,18 @@ def _not_yet_merged(events: DataFrame, table: Table) -> DataFrame:
     return events.where((arrived > mark) | ((arrived == mark) & (F.col("event_id") > event_id)))
 
 
+def current_state(workspace: Workspace) -> DataFrame:
+    """The state table as it would be with the whole log merged in."""
+    return state.merge(workspace.state.read(), _not_yet_merged(workspace.input("state_events"), workspace.state))
+
+
 def merge_state_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the updates that arrived since the last merge to the state table, and return its next snapshot.
 
     The snapshot's batch name says how far the log was applied, so the two are committed as one. `change`
     tells whether this run 'inserted' or 'updated' a document or left it 'unchanged'.
     """
-    table = Workspace(spark, output_dir, state=read_table(spark, data_dir, "file_state")).state
+    table = Workspace(spark, data_dir, output_dir).state
     events = _not_yet_merged(read_table(spark, data_dir, "state_events"), table)
     merged = state.merge(table.read(), events)
     arrivals = events.select(F.unix_micros("logged_at").alias("micros"), "event_id")
@@ -52,7 +57,7 @@ def claim_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns the state table afterwards, with `claimed` for the documents that were marked.
     """
-    table = Workspace(spark, output_dir, state=read_table(spark, data_dir, "file_state")).state
+    table = Workspace(spark, data_dir, output_dir).state
     occurrences = key_occurrences(decode_deliveries(read_table(spark, data_dir, "queue_messages")))
     requests = occurrences.groupBy("s3_key").agg(F.max("received_at").alias("requested_at"))
     claims = materialize(state.claims(requests, table.read()), "claims")
@@ -63,9 +68,9 @@ def claim_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def migrate_state_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the state as a key-value store's typed JSON items, then import and check them as a typed table."""
-    workspace = Workspace(spark, output_dir)
+    workspace = Workspace(spark, data_dir, output_dir)
     export = workspace.table("state_items", state_items.ITEM_SCHEMA, format="json")
-    export.replace(state_items.to_items(read_table(spark, data_dir, "file_state")))
+    export.replace(state_items.to_items(workspace.input("file_state")))
     return workspace.table("imported_state").replace(state_items.from_items(export.read()))
 
 

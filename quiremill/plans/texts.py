@@ -10,8 +10,8 @@ from quiremill.operators import texts
 from quiremill.operators.pages import PAGE, assign_chunks
 from quiremill.session import run_together
 from quiremill.settings import DEFAULTS, SMALL_CHUNKS, Settings
-from quiremill.sinks.workspace import Workspace
 from quiremill.sources.tables import read_table
+from quiremill.workspace import Workspace
 
 
 def split_text_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -39,8 +39,8 @@ def batch_text_documents(spark: SparkSession, data_dir: str, settings: Settings
 
 def write_text_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table of each page's latest text, and quarantine the records without a usable page number."""
-    workspace = Workspace(spark, output_dir)
-    records = read_table(spark, data_dir, "page_texts")
+    workspace = Workspace(spark, data_dir, output_dir)
+    records = workspace.input("page_texts")
     written, _ = run_together(
         spark,
         lambda: workspace.table("text_pages").replace(texts.current_texts(records)),
@@ -64,8 +64,8 @@ def gzip_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_document_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join each document's page texts with form feeds, and write the texts and a JSON record about each."""
-    workspace = Workspace(spark, output_dir)
-    pages = texts.current_texts(read_table(spark, data_dir, "page_texts"))
+    workspace = Workspace(spark, data_dir, output_dir)
+    pages = texts.current_texts(workspace.input("page_texts"))
     documents = workspace.table("document_texts").replace(texts.assemble(pages))
     workspace.table("document_text_metadata", format="json").replace(documents.drop("text"))
     return documents

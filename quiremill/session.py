@@ -17,7 +17,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A row can be a whole document, so batches that cross into Python are bounded by bytes as well as rows.
     "spark.sql.execution.arrow.maxBytesPerBatch": "32m",
+    # Jobs build many small plans, and streams the same ones in every batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -49,7 +51,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Use every core for CPU-heavy work on a table of few files. Larger tables are left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if len(rows._jdf.inputFiles()) < cores else rows
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

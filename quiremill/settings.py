@@ -18,6 +18,7 @@ class Settings:
     bucket: str = _setting("example-intake", "bucket that holds the source documents")
     key_prefix: str = _setting("", "only inventory keys that start with this text are processed")
     object_root: str | None = _setting(None, "fetch documents from this folder or bucket URI, not from a table", str)
+    flat_objects: bool = _setting(False, "files in the object root are named by their whole percent-encoded keys")
     processed_bucket: str = _setting("example-processed", "bucket named in completion messages")
 
     chunk_prefix: str = _setting("page-chunks", "folder of the output that receives chunk files")
@@ -38,8 +39,10 @@ class Settings:
     def __post_init__(self) -> None:
         for setting in fields(self):
             value = getattr(self, setting.name)
-            if isinstance(value, int) and value < 1:
+            if type(value) is int and value < 1:
                 raise ValueError(f"{setting.name} must be at least 1, not {value}")
+        if not self.chunk_prefix.strip("/"):
+            raise ValueError("chunk_prefix must name a folder")
 
 
 DEFAULTS = Settings()

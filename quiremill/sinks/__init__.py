@@ -1 +1 @@
-"""Where jobs put their results: tables that commit batch by batch, chunk files, and the folder that holds them."""
+"""Where jobs put their results: tables that commit batch by batch, and chunk files."""

@@ -18,6 +18,7 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,10 +31,19 @@ from quiremill.sources.tables import SCHEMAS
 
 PAGE_COLUMNS = ("doc_id", "page_number", "s3_source", "page_bytes")
 
-_RECEIPT_FIELDS = "file_key string, file_row bigint, payload_bytes bigint"
+_BULKY = ("s3_source", "page_bytes")
+_RECEIPT_FIELDS = "payload_bytes bigint, file_key string, file_row bigint"
 _CATALOGUE = "chunk_key string, file_key string, pages bigint, payload_bytes bigint, written_at timestamp"
 # Pages that were moved from older chunks keep their own row_no or written_at in the file.
-_FILE_SCHEMA = "doc_id string, page_number bigint, s3_source string, page_bytes binary, row_no bigint, written_at timestamp"
+_FILE_SCHEMA = (
+    "doc_id string, page_number bigint, s3_source string, page_bytes binary, row_no bigint, written_at timestamp"
+)
+# Payloads are distinct and large, so they get neither a dictionary nor statistics.
+_FILE_OPTIONS = {
+    "compression": "snappy",
+    "use_dictionary": ["doc_id", "s3_source"],
+    "write_statistics": ["doc_id", "page_number"],
+}
 
 
 def _cut_into_files(batches: Iterable[pa.RecordBatch], limit: float) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -54,44 +64,41 @@ def _cut_into_files(batches: Iterable[pa.RecordBatch], limit: float) -> Iterator
 
 
 def _write_file(
-    stretches: Iterable[pa.RecordBatch], root: str, prefix: str, run: str, stored: list[str], passed: list[str]
-) -> pa.Table:
-    """Stream one chunk into storage and return a receipt for each row."""
-    filesystem, folder = files.open_in_task(f"{root}/{prefix}")
+    stretches: Iterable[pa.RecordBatch], filesystem: FileSystem, folder: str, run: str, stored: list[str]
+) -> tuple[str, pa.Table]:
+    """Stream one chunk into storage. Returns the file's name, and the rows with lengths in place of payloads."""
     draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
     digest = hashlib.sha256(run.encode())
-    receipts, writer = [], None
+    slim, writer = [], None
     with ExitStack() as opened:
         for stretch in stretches:
             # Taking every row makes a copy, which lets go of the buffer that also holds the payloads.
-            receipt = stretch.select(passed).take(pa.arange(0, len(stretch)))
-            receipts.append(receipt.append_column("payload_bytes", pc.binary_length(stretch["page_bytes"])))
+            keys = stretch.drop_columns([*_BULKY, "_group"]).take(pa.arange(0, len(stretch)))
+            slim.append(keys.append_column("payload_bytes", pc.binary_length(stretch["page_bytes"]).cast(pa.int64())))
             pages = stretch.filter(stretch["page_bytes"].is_valid())
             if len(pages) == 0:
                 continue
             if writer is None:
                 filesystem.create_dir(folder)
-                options = {"compression": "snappy", "write_statistics": ["doc_id", "page_number"]}
                 schema = pages.select(stored).schema
-                writer = opened.enter_context(
-                    pq.ParquetWriter(draft, schema, filesystem, use_dictionary=["doc_id", "s3_source"], **options)
-                )
+                writer = opened.enter_context(pq.ParquetWriter(draft, schema, filesystem, **_FILE_OPTIONS))
                 digest.update(pages["_group"][0].as_py().encode())
             writer.write_batch(pages.select(stored))
-            for doc_id, number, payload in zip(*pages.select(["doc_id", "page_number", "page_bytes"]).to_pydict().values()):
-                digest.update(b"%a %d %d %s" % (doc_id, number, len(payload), payload))
+            for page in pages.select(["doc_id", "page_number", "page_bytes"]).to_pylist():
+                digest.update(b"%a %d %d " % (page["doc_id"], page["page_number"], len(page["page_bytes"])))
+                digest.update(page["page_bytes"])
 
-    file_name = f"{digest.hexdigest()[:32]}.parquet"
+    name = f"{digest.hexdigest()[:32]}.parquet"
     if writer is not None:
-        filesystem.move(draft, f"{folder}/{file_name}")
-    table = pa.Table.from_batches(receipts)
-    is_page = table["payload_bytes"].is_valid()
-    added = {
-        "file_key": pc.if_else(is_page, f"{prefix}/{file_name}", None),
-        "file_row": pc.if_else(is_page, pc.cumulative_sum(is_page.cast(pa.int64()), -1), None),
-        "payload_bytes": table["payload_bytes"].cast(pa.int64()),
-    }
-    return pa.table({name: table[name] for name in passed} | added)
+        filesystem.move(draft, f"{folder}/{name}")
+    return name, pa.Table.from_batches(slim)
+
+
+def _receipts(rows: pa.Table, file_key: str) -> pa.Table:
+    is_page = rows["payload_bytes"].is_valid()
+    places = pc.cumulative_sum(is_page.cast(pa.int64()), start=-1)
+    rows = rows.append_column("file_key", pc.if_else(is_page, file_key, None))
+    return rows.append_column("file_row", pc.if_else(is_page, places, None))
 
 
 def files_of(receipts: DataFrame, chunk_key: str = "file_key") -> DataFrame:
@@ -121,6 +128,7 @@ class ChunkStore:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str, inherited: DataFrame | None = None):
         self.spark, self.root, self.prefix, self.inherited = spark, root, prefix.strip("/"), inherited
+        self._folder = f"{root}/{self.prefix}"
         self.catalogue = KeyedTable(spark, f"{root}/chunk_catalogue", _CATALOGUE, ["chunk_key"])
 
     def write(
@@ -132,38 +140,50 @@ class ChunkStore:
         `stored_at`. Rows without a payload pass through and are in no file. The files are written when the
         receipts are computed, so store those before using them.
         """
-        root, prefix, stored = self.root, self.prefix, [*PAGE_COLUMNS, *also_store]
-        passed = [field for field in pages.schema if field.name not in ("page_bytes", "s3_source")]
-        passed_names = [field.name for field in passed]
+        folder_uri, prefix, stored = self._folder, self.prefix, [*PAGE_COLUMNS, *also_store]
 
         def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, folder = files.open_in_task(folder_uri)
             for _, numbered in groupby(_cut_into_files(batches, limit), itemgetter(0)):
-                stretches = map(itemgetter(1), numbered)
-                yield from _write_file(stretches, root, prefix, run, stored, passed_names).to_batches()
+                name, rows = _write_file(map(itemgetter(1), numbered), filesystem, folder, run, stored)
+                yield from _receipts(rows, f"{prefix}/{name}").to_batches()
 
+        passed = [field for field in pages.schema if field.name not in _BULKY]
         schema = StructType([*passed, *StructType.fromDDL(_RECEIPT_FIELDS)])
         receipts = pages.withColumn("_group", group.cast("string")).mapInArrow(write_partition, schema)
         return receipts.withColumn("stored_at", F.current_timestamp())
 
     def pages(self) -> DataFrame:
         """All visible rows, in the shape of the `chunk_pages` table."""
-        earlier = no_rows(self.spark, SCHEMAS["chunk_pages"]) if self.inherited is None else self.inherited
+        if self.inherited is None:
+            return self.own_pages()
         if not self.catalogue.commits():
-            return earlier
-        catalogue = self.catalogue.read()
-        visible = lookup(earlier, catalogue.select("chunk_key"), "chunk_key", "left_anti")
-        folder = f"{self.root}/{self.prefix}"
-        if not files.is_folder(self.spark, folder):
-            return visible
-        rows = (
-            self.spark.read.schema(_FILE_SCHEMA)
-            .parquet(folder)
-            .select(
-                *PAGE_COLUMNS,
-                F.coalesce("row_no", "_metadata.row_index").alias("row_no"),
-                F.col("written_at").alias("first_written_at"),
-                F.concat(F.lit(f"{self.prefix}/"), "_metadata.file_name").alias("file_key"),
-            )
+            return self.inherited
+        untouched = lookup(self.inherited, self.catalogue.read().select("chunk_key"), "chunk_key", "left_anti")
+        return untouched.unionByName(self.own_pages())
+
+    def own_pages(self) -> DataFrame:
+        """The visible rows of the files that were written into this store."""
+        if not files.exists(self.spark, self._folder):
+            return no_rows(self.spark, SCHEMAS["chunk_pages"])
+        rows = self.spark.read.schema(_FILE_SCHEMA).parquet(self._folder)
+        placed = rows.select(
+            *PAGE_COLUMNS,
+            F.coalesce("row_no", "_metadata.row_index").alias("row_no"),
+            F.col("written_at").alias("first_written_at"),
+            self._file_key(),
+        )
+        return placed.join(self.catalogue.read(), "file_key").select(
+            "chunk_key", "row_no", *PAGE_COLUMNS, F.coalesce("first_written_at", "written_at").alias("written_at")
         )
-        own = rows.join(catalogue, "file_key").withColumn("written_at", F.coalesce("first_written_at", "written_at"))
-        return visible.unionByName(own.select(*visible.columns))
+
+    def unused_files(self) -> DataFrame:
+        """The `file_key` of each file that readers no longer see, or never saw because its run failed."""
+        catalogue = self.catalogue.read()
+        known = catalogue.select(F.col("chunk_key").alias("file_key"))
+        if files.exists(self.spark, self._folder):
+            known = known.union(self.spark.read.format("binaryFile").load(self._folder).select(self._file_key()))
+        return known.subtract(catalogue.select("file_key"))
+
+    def _file_key(self) -> Column:
+        return F.concat(F.lit(f"{self.prefix}/"), "_metadata.file_name").alias("file_key")

@@ -54,7 +54,8 @@ class ObjectTable:
     can_change = False
 
     def __init__(self, objects: DataFrame, settings: Settings = DEFAULTS, broadcast_bytes: int = BROADCAST_BYTES):
-        self.objects, self.settings, self.broadcast_bytes = objects.select("s3_key", "content"), settings, broadcast_bytes
+        self.objects = objects.select("s3_key", "content")
+        self.settings, self.broadcast_bytes = settings, broadcast_bytes
 
     def scan(self, wanted: Wanted) -> DataFrame:
         """The wanted objects without a shuffle of their content; too many keys to broadcast give all objects."""
@@ -72,24 +73,25 @@ class ObjectTable:
         return self.objects.join(F.broadcast(wanted.keys), "s3_key", "left_semi")
 
 
-def _file_name(name: str) -> str:
+def _path_part(name: str, is_folder: bool = False) -> str:
     """The name itself, or a digest if a file system would misread or refuse it."""
     raw = name.encode()
-    unusable = name in ("", ".", "..") or "/" in name or "\0" in name or len(raw) > _MAX_NAME_BYTES
-    return _DIGEST_MARK + hashlib.sha256(raw).hexdigest() if unusable or name.startswith(_DIGEST_MARK) else name
+    if name in ("", ".", "..") or "\0" in name or len(raw) > _MAX_NAME_BYTES or name.startswith(_DIGEST_MARK):
+        return _DIGEST_MARK + hashlib.sha256(raw + b"/" * is_folder).hexdigest()
+    return name
 
 
 class ObjectFolder:
     """Objects as files. Tasks open exactly the keys they are given, so the folder is never listed.
 
-    A key is the file's path below `root`, and no key can reach outside of it. With `flat`, the whole key is
-    percent-encoded into one file name, which lets a file system hold both "a" and "a/b" as a bucket can.
+    A key is the file's path below `root`, and no key can reach outside of it. With `flat_objects`, the whole
+    key is percent-encoded into one file name, which lets a file system hold both "a" and "a/b" as a bucket can.
     """
 
     can_change = True
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS, flat: bool = False):
-        self.root, self.settings, self.flat = files.qualified(spark, root), settings, flat
+    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
+        self.root, self.settings = files.qualified(spark, root), settings
         self._opened: tuple[fs.FileSystem, str] | None = None
 
     def fetch(self, wanted: Wanted) -> DataFrame:
@@ -108,9 +110,10 @@ class ObjectFolder:
 
     def _locate(self, key: str) -> tuple[fs.FileSystem, str]:
         self._opened = self._opened or files.open_in_task(self.root)
-        filesystem, folder = self._opened
-        names = [quote(key, safe="")] if self.flat or len(key.encode()) > _MAX_KEY_BYTES else key.split("/")
-        return filesystem, "/".join([folder, *map(_file_name, names)])
+        filesystem, root = self._opened
+        is_flat = self.settings.flat_objects or len(key.encode()) > _MAX_KEY_BYTES
+        *folders, name = [quote(key, safe="")] if is_flat else key.split("/")
+        return filesystem, "/".join([root, *[_path_part(part, is_folder=True) for part in folders], _path_part(name)])
 
     def _get(self, key: str) -> Iterator[tuple]:
         filesystem, path = self._locate(key)

@@ -9,8 +9,8 @@ from quiremill.operators.messages import receive_count, sent_millis
 from quiremill.operators.state import STATE_FIELDS
 from quiremill.plans.ingest import Ingest
 from quiremill.settings import DEFAULTS, Settings
-from quiremill.sinks.workspace import Workspace
 from quiremill.streaming.runner import folder_stream, run_batches, run_writer, table_stream
+from quiremill.workspace import Workspace
 
 # A delivery as the queue hands it out, plus the time of receipt.
 CAPTURE_SCHEMA = (
@@ -42,15 +42,15 @@ def typed_deliveries(captured: DataFrame) -> DataFrame:
 
 
 def stream_message_intake(
-    spark: SparkSession, capture_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Follow a folder of JSON-lines files of captured deliveries, and keep a typed table with each delivery once.
 
-    A redelivery has a new receipt handle and so stays. A line that can't be parsed stops the stream, so
-    that no delivery is lost unnoticed.
+    Here `data_dir` is that folder. A redelivery has a new receipt handle and so stays. A line that can't be
+    parsed stops the stream, so that no delivery is lost unnoticed.
     """
-    workspace = Workspace(spark, output_dir, settings)
-    captured = folder_stream(workspace, capture_dir, CAPTURE_SCHEMA, "json", mode="FAILFAST", timeZone="UTC")
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    captured = folder_stream(workspace, data_dir, CAPTURE_SCHEMA, "json", mode="FAILFAST", timeZone="UTC")
     table = workspace.table("typed_deliveries", _TYPED)
     deliveries = typed_deliveries(captured).dropDuplicates(["receipt_handle"])
     run_batches(workspace, "intake", deliveries, table, table.append)
@@ -65,11 +65,12 @@ def ingest_stream(
     Drains the queue, or keeps running if `poll_seconds` is set. Returns the state table, with the number of
     pages that this workspace stores for each document.
     """
-    ingest = Ingest.open(spark, data_dir, output_dir, settings)
-    workspace = ingest.workspace
-    deliveries = table_stream(workspace, data_dir, "queue_messages", "received_at")
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    ingest = Ingest(workspace)
+    deliveries = table_stream(workspace, "queue_messages", "received_at")
     run_writer(workspace, "ingest", deliveries.writeStream.foreachBatch(lambda batch, _: ingest.serve(batch)))
 
-    stored = workspace.chunks.pages().groupBy(F.col("doc_id").alias("s3_key")).agg(F.count("*").alias("stored_pages"))
+    pages = workspace.chunks.own_pages()
+    stored = pages.groupBy(F.col("doc_id").alias("s3_key")).agg(F.count("*").alias("stored_pages"))
     state = workspace.state.read().select("s3_key", *STATE_FIELDS)
     return state.join(stored, "s3_key", "left").fillna(0, ["stored_pages"])

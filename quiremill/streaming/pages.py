@@ -12,9 +12,8 @@ from quiremill.operators.pages import PLACE, assign_chunks, sized
 from quiremill.operators.state import is_done
 from quiremill.operators.texts import COMPLETION_SCHEMA, completion_messages, has_page_number
 from quiremill.settings import DEFAULTS, SMALL_CHUNKS, Settings
-from quiremill.sinks.workspace import Workspace
-from quiremill.sources.tables import read_table
 from quiremill.streaming.runner import run_batches, table_stream
+from quiremill.workspace import Workspace
 
 HANDOFF_SECONDS = 60
 
@@ -33,7 +32,7 @@ def stream_pack_pages(
     The open chunks are a table of one row per lane, so a busy lane can still be packed by many tasks. Returns
     each page's `chunk_no` and its `slot` there.
     """
-    workspace = Workspace(spark, output_dir, settings)
+    workspace = Workspace(spark, data_dir, output_dir, settings)
     assignments = workspace.table("page_assignments", _ASSIGNMENTS)
     open_chunks = workspace.keyed_table("open_chunks", _OPEN_CHUNKS, ["lane"])
 
@@ -41,7 +40,7 @@ def stream_pack_pages(
         packed = assignments.append(assign_chunks(pages, PLACE, settings.chunk_bytes, open_chunks.read()), batch)
         open_chunks.upsert(last_bins(packed.withColumnRenamed("chunk_no", "bin_no")), batch)
 
-    pages = sized(table_stream(workspace, data_dir, "chunk_pages", "written_at"))
+    pages = sized(table_stream(workspace, "chunk_pages", "written_at"))
     run_batches(workspace, "packing", pages.select(*PLACE, "lane", "page_size"), open_chunks, pack_batch)
     return assignments.read().drop("running_size")
 
@@ -67,10 +66,10 @@ def stream_chunk_handoff(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep a table that flags the chunks announced to the next stage more than a minute late, or never."""
-    workspace = Workspace(spark, output_dir, settings)
+    workspace = Workspace(spark, data_dir, output_dir, settings)
     table = workspace.keyed_table("chunk_handoffs", _HANDOFFS, ["chunk_key"])
-    pages = table_stream(workspace, data_dir, "chunk_pages", "written_at")
-    messages = table_stream(workspace, data_dir, "chunk_messages", "sent_at")
+    pages = table_stream(workspace, "chunk_pages", "written_at")
+    messages = table_stream(workspace, "chunk_messages", "sent_at")
     run_batches(workspace, "handoffs", handoffs(pages, messages), table, table.upsert)
     return table.read()
 
@@ -100,8 +99,8 @@ def stream_completion_events(
 
     Returns the documents announced so far with the fields of their messages.
     """
-    workspace = Workspace(spark, output_dir, settings, state=read_table(spark, data_dir, "file_state"))
-    records = table_stream(workspace, data_dir, "page_texts", "extracted_at")
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    records = table_stream(workspace, "page_texts", "extracted_at")
     messages = completion_messages(completed_documents(records, workspace.state.read()), settings.processed_bucket)
     outbox = workspace.completion_outbox
     run_batches(workspace, "completions", messages, outbox, outbox.append)

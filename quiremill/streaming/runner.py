@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
+import threading
 import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quiremill import files
 from quiremill.sinks.tables import Table
-from quiremill.sinks.workspace import Workspace
-from quiremill.sources.tables import SCHEMAS, read_table, table_path
+from quiremill.sources.tables import SCHEMAS, table_path
+from quiremill.workspace import Workspace
 
 # A backlog is worked off in at least this many batches, so that results show early and a restart loses little.
 MIN_BATCHES = 3
@@ -26,6 +27,7 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def folder_stream(workspace: Workspace, folder: str, schema: str, format: str = "parquet", **options: str) -> DataFrame:
@@ -33,21 +35,21 @@ def folder_stream(workspace: Workspace, folder: str, schema: str, format: str =
     per_batch = workspace.settings.files_per_batch
     if workspace.settings.poll_seconds is None:
         per_batch = max(1, min(per_batch, files.count_files(workspace.spark, folder) // MIN_BATCHES))
-    return workspace.spark.readStream.load(folder, format, schema, maxFilesPerTrigger=per_batch, **options)
+    return workspace.spark.readStream.load(str(folder), format, schema, maxFilesPerTrigger=per_batch, **options)
 
 
-def table_stream(workspace: Workspace, data_dir: str, name: str, arrival: str) -> DataFrame:
+def table_stream(workspace: Workspace, name: str, arrival: str) -> DataFrame:
     """An input table as a stream.
 
     A table that is a folder is followed in place. One that is a single file can't be read in batches, so it is
     first cut, once, into pieces in order of its `arrival` column.
     """
-    spark, path = workspace.spark, table_path(data_dir, name)
+    spark, path = workspace.spark, table_path(workspace.data_dir, name)
     if not files.is_folder(spark, path):
         pieces = workspace.table(f"stream_input/{name}")
         if not pieces.commits():
             count = MIN_BATCHES * math.ceil(files.size_bytes(spark, path) / _PIECE_BYTES / MIN_BATCHES)
-            pieces.append(read_table(spark, data_dir, name).repartitionByRange(count, arrival))
+            pieces.append(workspace.input(name).repartitionByRange(count, arrival))
             now = int(time.time())
             for age, piece in enumerate(reversed(files.matching(spark, f"{pieces.commits()[0].path}/part-*"))):
                 files.set_modified(spark, piece, (now - age) * 1_000)
@@ -55,21 +57,26 @@ def table_stream(workspace: Workspace, data_dir: str, name: str, arrival: str) -
     return folder_stream(workspace, path, SCHEMAS[name])
 
 
+def _start(workspace: Workspace, writer: DataStreamWriter) -> StreamingQuery:
+    """A stream copies the session's settings when it starts, so those for its state are put back right away."""
+    conf = workspace.spark.conf
+    with _STARTING:
+        unset = [key for key in _STATE_STORE if conf.get(key, None) is None]
+        try:
+            for key in unset:
+                conf.set(key, _STATE_STORE[key])
+            return writer.start()
+        finally:
+            for key in unset:
+                conf.unset(key)
+
+
 def run_writer(workspace: Workspace, name: str, writer: DataStreamWriter) -> None:
     """Run a stream until it has drained its input, or for good if the `poll_seconds` setting is given."""
-    conf, poll_seconds = workspace.spark.conf, workspace.settings.poll_seconds
+    poll_seconds = workspace.settings.poll_seconds
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", f"{workspace.root}/checkpoints/{name}")
-
-    # A stream copies the session's settings when it starts, so they can be put back right away.
-    unset = [key for key in _STATE_STORE if conf.get(key, None) is None]
-    try:
-        for key in unset:
-            conf.set(key, _STATE_STORE[key])
-        query = writer.start()
-    finally:
-        for key in unset:
-            conf.unset(key)
+    checkpoint = f"{workspace.root}/checkpoints/{name}"
+    query = _start(workspace, writer.trigger(**trigger).option("checkpointLocation", checkpoint))
     try:
         query.awaitTermination()
     finally:

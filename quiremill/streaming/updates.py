@@ -10,9 +10,8 @@ from quiremill.operators import state
 from quiremill.operators.joins import lookup
 from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, Settings
-from quiremill.sinks.workspace import Workspace
-from quiremill.sources.tables import read_table
 from quiremill.streaming.runner import run_batches, table_stream
+from quiremill.workspace import Workspace
 
 _LIVE_STATE = (
     "s3_key string, status string, attempts bigint, pages_processed bigint, total_pages bigint, "
@@ -27,8 +26,8 @@ _PERIOD = ["s3_key", "worker_id", "period"]
 WINDOW_SECONDS = 300
 
 
-def _updates(workspace: Workspace, data_dir: str) -> DataFrame:
-    return table_stream(workspace, data_dir, "state_events", "logged_at")
+def _updates(workspace: Workspace) -> DataFrame:
+    return table_stream(workspace, "state_events", "logged_at")
 
 
 def stream_state(
@@ -39,15 +38,15 @@ def stream_state(
     The stream holds only each document's tallies, for which order doesn't matter. In the rare case that they
     can't tell an unset page counter from 0, that document's updates are looked up in the log.
     """
-    workspace = Workspace(spark, output_dir, settings)
+    workspace = Workspace(spark, data_dir, output_dir, settings)
     table = workspace.keyed_table("live_state", _LIVE_STATE, ["s3_key"])
-    tallies = state.distinct_updates(_updates(workspace, data_dir)).groupBy("s3_key").agg(*state.tally_updates())
+    tallies = state.distinct_updates(_updates(workspace)).groupBy("s3_key").agg(*state.tally_updates())
 
     def update_table(changed: DataFrame, batch: str) -> None:
         changed = materialize(changed.withColumn("restarted", state.restarted_by_tallies()), "tallies")
         unsure = changed.where(F.col("restarted").isNull()).select("s3_key")
         if not unsure.isEmpty():
-            logged = lookup(read_table(spark, data_dir, "state_events"), unsure, "s3_key", "left_semi")
+            logged = lookup(workspace.input("state_events"), unsure, "s3_key", "left_semi")
             answers = state.tallies(logged).select("s3_key", F.col("restarted").alias("answer"))
             changed = changed.join(answers, "s3_key", "left").withColumn("restarted", F.coalesce("restarted", "answer"))
         table.upsert(state.state_of_tallies(changed), batch)
@@ -78,9 +77,9 @@ def stream_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep a dashboard's table of processing rate and errors current; late events correct their own window."""
-    workspace = Workspace(spark, output_dir, settings)
+    workspace = Workspace(spark, data_dir, output_dir, settings)
     table = workspace.keyed_table("live_metrics", _LIVE_METRICS, ["window_start"])
-    run_batches(workspace, "metrics", window_metrics(_updates(workspace, data_dir)), table, table.upsert)
+    run_batches(workspace, "metrics", window_metrics(_updates(workspace)), table, table.upsert)
     return table.read()
 
 
@@ -138,9 +137,9 @@ def stream_stalled_work(
     A silence waits in the alert table until the log's clock passes its deadline, and is then `raised`. A late
     event that fills the gap takes the alert back. Returns the raised alerts.
     """
-    workspace = Workspace(spark, output_dir, settings)
+    workspace = Workspace(spark, data_dir, output_dir, settings)
     table = workspace.keyed_table("stall_alerts", _SILENCES, _PERIOD)
-    periods = activity_periods(_updates(workspace, data_dir), settings.visibility_seconds)
+    periods = activity_periods(_updates(workspace), settings.visibility_seconds)
 
     def update_alerts(changed: DataFrame, batch: str) -> None:
         table.upsert(silence_changes(materialize(changed, "activity"), table.read()), batch)

@@ -1,4 +1,4 @@
-"""The output folder of the jobs, with the tables that they share."""
+"""What a job works in: the input tables, and the output folder with the tables that jobs share."""
 
 from __future__ import annotations
 
@@ -12,32 +12,35 @@ from pyspark.sql.types import StructType
 
 from quiremill import files
 from quiremill.operators.handover import announcements, new_entries
-from quiremill.session import scratch_path
+from quiremill.session import materialize, scratch_path
 from quiremill.settings import DEFAULTS, Settings
 from quiremill.sinks.chunks import ChunkStore
 from quiremill.sinks.tables import KeyedTable, Table, no_rows
-from quiremill.sources.tables import SCHEMAS
+from quiremill.sources.objects import ObjectSource, open_objects
+from quiremill.sources.tables import SCHEMAS, read_table, table_path
 
 
 class Workspace:
-    """Everything that jobs write, under one folder; a new scratch folder if none is given.
+    """A data folder that is only read, and an output folder for all that is written (scratch space if none).
 
-    `state`, `registry` and `pages` are what the workspace starts from. They are only read: once a job has
-    changed one of them, the workspace's own version is the current one.
+    Document state, the chunk registry and the stored pages start from the data folder's tables, or empty where
+    it has none. Once a job has changed one of them, the output folder holds its current version.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str | None = None,
-        settings: Settings = DEFAULTS,
-        state: DataFrame | None = None,
-        registry: DataFrame | None = None,
-        pages: DataFrame | None = None,
+        self, spark: SparkSession, data_dir: str | None, output_dir: str | None = None, settings: Settings = DEFAULTS
     ):
-        self.spark, self.settings = spark, settings
-        self.root = files.qualified(spark, root or scratch_path(spark, "workspace"))
-        self._state, self._registry, self._pages = state, registry, pages
+        if data_dir is not None and not files.exists(spark, data_dir):
+            raise FileNotFoundError(f"There is no data folder {data_dir}.")
+        self.spark, self.data_dir, self.settings = spark, data_dir, settings
+        self.root = files.qualified(spark, output_dir or scratch_path(spark, "workspace"))
+
+    def input(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
+    def _inherited(self, name: str) -> DataFrame | None:
+        is_given = self.data_dir is not None and files.exists(self.spark, table_path(self.data_dir, name))
+        return self.input(name) if is_given else None
 
     def table(self, name: str, schema: StructType | str | None = None, format: str = "parquet") -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, format)
@@ -47,17 +50,22 @@ class Workspace:
     ) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, initial)
 
+    @cached_property
+    def objects(self) -> ObjectSource:
+        return open_objects(self.spark, self.data_dir, self.settings)
+
     @cached_property
     def state(self) -> KeyedTable:
-        return self.keyed_table("file_state", SCHEMAS["file_state"], ["s3_key"], self._state)
+        return self.keyed_table("file_state", SCHEMAS["file_state"], ["s3_key"], self._inherited("file_state"))
 
     @cached_property
     def registry(self) -> KeyedTable:
-        return self.keyed_table("chunk_registry", SCHEMAS["chunk_registry"], ["chunk_key"], self._registry)
+        name = "chunk_registry"
+        return self.keyed_table(name, SCHEMAS[name], ["chunk_key"], self._inherited(name))
 
     @cached_property
     def chunks(self) -> ChunkStore:
-        return ChunkStore(self.spark, self.root, self.settings.chunk_prefix, self._pages)
+        return ChunkStore(self.spark, self.root, self.settings.chunk_prefix, self._inherited("chunk_pages"))
 
     @cached_property
     def chunk_outbox(self) -> Table:
@@ -78,6 +86,11 @@ class Workspace:
     def dead_letters(self) -> Table:
         return self.table("dead_letters", SCHEMAS["dead_letters"])
 
+    def chunk_messages(self) -> DataFrame:
+        """All announcements so far: those of the data folder and those of the outbox."""
+        earlier, own = self._inherited("chunk_messages"), self.chunk_outbox.read()
+        return own if earlier is None else earlier.unionByName(own)
+
     def commit_chunks(self, changes: DataFrame, run: str, entries: DataFrame | None = None) -> None:
         """Apply changes to the catalogue at one instant; then the registry drops retired chunks and takes `entries`."""
         self.chunks.catalogue.upsert(changes, run)
@@ -87,6 +100,7 @@ class Workspace:
 
     def hand_over(self, new_files: DataFrame, run: str, other_changes: DataFrame | None = None) -> None:
         """Make written chunks visible, then register them, then announce them; each step happens once."""
+        new_files = materialize(new_files, "new-chunks")
         changes = new_files if other_changes is None else new_files.unionByName(other_changes)
         self.commit_chunks(changes, run, new_entries(new_files, self.registry.read()))
         self.chunk_outbox.append(announcements(new_files), run)

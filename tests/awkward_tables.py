@@ -20,7 +20,7 @@ KEYS = [
     HOT_KEY,
     *("a.pdf", "A.pdf", "a.PDF", " a.pdf", "a.pdf\n", "x/a.pdf", "x/a", "x", "/x/a.pdf", "x//a.pdf", "x/", "../up.pdf"),
     *("x/*.pdf", "x/[1].pdf", "x/%41.pdf", "x/_b.pdf", "x/.c.pdf", 'x/"q", r.pdf', "x/b\\c.pdf", "x/a.pdf.pdf"),
-    *("é/é.pdf", "é/é.pdf", "y/📎.pdf", "y/～.pdf", "y/tab\t.pdf", "y/" + "ü" * 200 + ".pdf", "0", "[]"),
+    *("é/é.pdf", "é/e\u0301.pdf", "y/📎.pdf", "y/～.pdf", "y/tab\t.pdf", "y/" + "ü" * 200 + ".pdf", "0", "[]"),
     *[f"{'xyz'[number % 3]}/{number % 2}/doc{number}.pdf" for number in range(30)],
 ]
 CHUNKS = [f"page-chunks/{name}.parquet" for name in ["A", "a", "é", "📎", "～", *range(35)]]
@@ -94,66 +94,76 @@ class _Maker(random.Random):
         bucket = self.choice(["example-intake"] * 3 + ["s3://example-intake", "other"])
         quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         csv.writer(record, quoting=quoting, lineterminator="").writerow([bucket, self.key().rstrip("\n")])
-        junk = ["", " ", "\r", "bucket,key", "﻿bucket,key\r", "b", "b,", ",k", "b,k,c", 'b,"k', 'b,k"', 'b,""']
+        junk = ["", " ", "\r", "bucket,key", "\ufeffbucket,key\r", "b", "b,", ",k", "b,k,c", 'b,"k', 'b,k"', 'b,""']
         return self.choice([record.getvalue()] * 4 + [record.getvalue() + "\r", self.choice(junk)])
 
     def manifest_line(self) -> str:
         page = self.choice([1, 1, 2, 2, 3, 4, 0, -1, "1", 1.0, True, None, 10**20])
-        entry = {"s3_key": self.choice([self.key()] * 9 + ["", 5]), "page": page, "ts": self.choice(TIMES[:3] * 5 + TIMES)}
-        line = json.dumps(entry, ensure_ascii=False)
+        key, time = self.choice([self.key()] * 9 + ["", 5]), self.choice(TIMES[:3] * 5 + TIMES)
+        line = json.dumps({"s3_key": key, "page": page, "ts": time}, ensure_ascii=False)
         return self.choice([line] * 9 + [line + "\r", line[:-1] + ', "page": 2}', line + line, line[:20], "", " \t"])
 
+    def queue_messages(self) -> list[tuple]:
+        huge = [json.dumps({"s3_keys": ["0"] * 10_001}), json.dumps({"key": "a.pdf", "note": "é" * 50_000})]
+        bodies = [self.work_body() for _ in range(260)] + BROKEN_BODIES + huge
+        deliveries = [
+            (f"h{n}", self.choice(["m"] + [f"m{n % 110}"] * 3), body, self.attributes(), self.time())
+            for n, body in enumerate(bodies)
+        ]
+        return self.with_copies(deliveries)
+
+    def file_state(self) -> list[tuple]:
+        fields = [STATUSES, [None, 0, 3], [None, 2], [None, -1, 0, 1, 1, 2, 3], ERRORS[:6], TIMES]
+        keys = [*self.sample(KEYS, 42), *[f"z/bare{n}" for n in range(40, 90)]]
+        return [("z/failed", "failed", 3, 1, None, "e", None)] + [(key, *map(self.choice, fields)) for key in keys]
+
+    def state_events(self) -> list[tuple]:
+        kinds = ["start", "start", "start", "page", "page", "done", "fail", "fail", "ping", "START"]
+        fields = [kinds, [None, 1, 3], [None, 0, 5], ERRORS, [1, 1, 2, 3]]
+        events = [(n, self.key(), *map(self.choice, fields)) for n in self.sample(range(5_000), 900)]
+        # Documents with no page events, whose counters depend on the exact order of starts and outcomes.
+        for n in range(330):
+            events.append((5_000 + n, f"z/bare{n % 60}", self.choice(["start", "done", "fail"]), None, 1, "e", 1))
+        return self.with_copies([(*event, self.time(), self.time()) for event in events])
+
+    def chunk_pages(self) -> list[tuple]:
+        numbers = [-1, 0, 0, 0, 1, 1, 2, 3, 65_535, 65_536, 65_537]
+        places = [(self.choice(CHUNKS[:18]), self.key(), self.choice(numbers)) for _ in range(380)]
+        places += [(chunk, f"z/link{n // 2 + page}", page) for n, chunk in enumerate(CHUNKS[18:32]) for page in (0, 1)]
+        places += [(chunk, "z/failed", 0) for chunk in CHUNKS[32:37]]
+        places += [(CHUNKS[37], "z/long", page) for page in [*range(65_533, 65_539), 65_540, 131_071, 131_072]]
+        return [
+            (chunk, n, key, page, f"s3://example-intake/{key}", self.payload(), self.time())
+            for n, (chunk, key, page) in enumerate(places)
+        ]
+
+    def dead_letters(self) -> list[tuple]:
+        letters = [(self.choice(["documents", "Documents"]), self.work_body()) for _ in range(40)]
+        letters += [("documents", json.dumps({"failed_keys": [self.key()] * (n % 3), "key": "x"})) for n in range(20)]
+        letters += [("chunks", self.chunk_body()) for _ in range(50)]
+        return self.with_copies([(f"d{n}", *letter, self.time()) for n, letter in enumerate(letters)])
+
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     make = _Maker(seed)
     pick = make.choice
-    kinds = ["start", "start", "start", "page", "page", "done", "fail", "fail", "ping", "START"]
-    events = [
-        (number, make.key(), pick(kinds), pick([None, 1, 3]), pick([None, 0, 5]), pick(ERRORS), pick([1, 1, 2, 3]))
-        for number in make.sample(range(5_000), 900)
-    ]
-    # Documents with no page events, whose counters depend on the exact order of starts and outcomes.
-    events += [
-        (5_000 + number, f"z/bare{number % 60}", pick(["start", "done", "fail"]), None, 1, "e", 1) for number in range(330)
-    ]
-    crowded = CHUNKS[:18]
-    places = [(pick(crowded), make.key(), pick([-1, 0, 0, 0, 1, 1, 2, 3, 65_535, 65_536, 65_537])) for _ in range(380)]
-    places += [(chunk, f"z/chain{index // 2 + step}", step) for index, chunk in enumerate(CHUNKS[18:32]) for step in (0, 1)]
-    places += [(chunk, "z/failed", 0) for chunk in CHUNKS[32:37]]
-    page_texts = [None, "", " ", "a\r\nb", "\f", "é", "é", "📎", "～", "long " * 500]
+    texts, sources = [None, "", "a", "📎" * 1_800, "é\n" * 901, "x" * 40_000], [None, "", "s", "s", "S"]
+    page_texts = [None, "", " ", "a\r\nb", "\f", "é", "e\u0301", "📎", "～", "long " * 500]
     listings = [dt.date(2025, 3, day) for day in (17, 24, 31)]
-    huge_bodies = [json.dumps({"s3_keys": ["0"] * 10_001}), json.dumps({"key": "a.pdf", "note": "é" * 50_000})]
-    bodies = [make.work_body() for _ in range(260)] + BROKEN_BODIES + huge_bodies
     return {
-        "queue_messages": make.with_copies(
-            [(f"h{n}", pick(["m"] + [f"m{n % 110}"] * 3), body, make.attributes(), make.time()) for n, body in enumerate(bodies)]
-        ),
+        "queue_messages": make.queue_messages(),
         "pdf_objects": [(key, make.time(), make.pdf()) for key in KEYS if make.random() < 0.9],
-        "documents": [
-            (n, pick([None, "", "a", "📎" * 1_800, "é\n" * 901, "x" * 40_000]), "en", pick([None, "", "s", "s", "S"]), 1)
-            for n in make.sample(range(-5, 120), 60)
-        ],
+        "documents": [(n, pick(texts), "en", pick(sources), 1) for n in make.sample(range(-5, 120), 60)],
         "inventory_lines": [(f"{day}.csv", n, day, make.inventory_line()) for day in listings for n in range(1, 150)],
-        "file_state": [("z/failed", "failed", 3, 1, None, "e", None)]
-        + [
-            (key, pick(STATUSES), pick([None, 0, 3]), pick([None, 2]), pick([None, -1, 0, 1, 1, 2, 3]), pick(ERRORS[:6]), pick(TIMES))
-            for key in [*make.sample(KEYS, 42), *[f"z/bare{number}" for number in range(40, 90)]]
-        ],
-        "state_events": make.with_copies([(*event, make.time(), make.time()) for event in events]),
-        "chunk_pages": [
-            (chunk, n, key, page, f"s3://example-intake/{key}", make.payload(), make.time())
-            for n, (chunk, key, page) in enumerate(places)
-        ],
+        "file_state": make.file_state(),
+        "state_events": make.state_events(),
+        "chunk_pages": make.chunk_pages(),
         "chunk_registry": [
             (chunk, pick([*STATUSES, "done", "enqueued", "enqueued", "enqueued"]), pick([None, 1_741_000_000]))
             for chunk in make.sample(CHUNKS, 33)
         ],
         "chunk_messages": make.with_copies([(f"c{n}", make.chunk_body(), make.time()) for n in range(45)]),
-        "dead_letters": make.with_copies(
-            [(f"d{n}", pick(["documents", "Documents"]), make.work_body(), make.time()) for n in range(40)]
-            + [(f"e{n}", "documents", json.dumps({"failed_keys": [make.key()] * (n % 3), "key": "x"}), make.time()) for n in range(20)]
-            + [(f"f{n}", "chunks", make.chunk_body(), make.time()) for n in range(50)]
-        ),
+        "dead_letters": make.dead_letters(),
         "manifest_lines": [(f"{n % 2}.jsonl", n // 2 + 1, make.manifest_line()) for n in range(400)],
         "page_texts": make.with_copies(
             [(make.key(), pick([None, -1, 0, 0, 1, 1, 2, 7]), pick(page_texts), make.time()) for _ in range(500)]

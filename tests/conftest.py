@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -8,11 +11,14 @@ import pytest
 
 from quiremill.definitions import sql_definition
 from quiremill.session import build_session
+from quiremill.sinks.tables import Table
 from quiremill.sources.tables import SCHEMAS, table_path
 from tests.awkward_tables import awkward_tables
 from tests.helpers import table_rows, write_tables
 from tests.pdf_samples import read_naively
 
+_STOP = "stopped by the test"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,6 +28,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("OFF")
@@ -38,6 +45,12 @@ def given_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """Enough data to learn from."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session", params=["given", "awkward"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
@@ -55,9 +68,61 @@ def defined(data_dir, naive_pdfs):
     database = duckdb.connect()
     for name in SCHEMAS:
         database.read_parquet(table_path(data_dir, name)).create_view(name)
-    verdicts = [
-        {"s3_key": key, "verdict": pdf.verdict, "pages": len(pdf.pages) if pdf.verdict == "ok" else None}
-        for key, pdf in naive_pdfs.items()
-    ]
+    verdicts = [{"s3_key": key, "verdict": pdf.verdict, "pages": pdf.page_count} for key, pdf in naive_pdfs.items()]
     database.register("pdf_verdicts", pa.Table.from_pylist(verdicts))
     return lambda name: database.sql(sql_definition(name)).to_arrow_table().to_pylist()
+
+
+@pytest.fixture(scope="session")
+def finished_work():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, finished_work):
+    """A function that gives `work(job)` for a test that is parametrized by `job`.
+
+    Jobs on small tables mostly wait for planning, so the first case runs the work of all selected cases at once.
+    """
+
+    def family(item) -> tuple:
+        return item.function, item.callspec.params.get("data_dir")
+
+    def result(work):
+        own = family(request.node)
+        if own not in finished_work:
+            cases = [item for item in request.session.items if hasattr(item, "callspec") and family(item) == own]
+            with ThreadPoolExecutor(6) as pool:
+                finished_work[own] = {case: pool.submit(work, case.callspec.params["job"]) for case in cases}
+        return finished_work[own][request.node].result()
+
+    return result
+
+
+@pytest.fixture
+def with_stops(monkeypatch):
+    """A function that starts a job on an output folder again and again, stopping it after each batch it commits.
+
+    It returns the result of the start that finally gets through, and the number of stops.
+    """
+    write, watched = Table._write, []
+
+    def write_and_stop(table, rows, batch, *arguments, **options):
+        stops_here = batch and any(f"{folder}/" in table.path for folder in watched) and not table.has(batch)
+        stored = write(table, rows, batch, *arguments, **options)
+        if stops_here:
+            raise RuntimeError(_STOP)
+        return stored
+
+    def run(job: Callable[[Path], object], output_dir: Path) -> tuple[object, int]:
+        watched.append(output_dir)
+        for stops in range(30):
+            try:
+                return job(output_dir), stops
+            except Exception as error:
+                if _STOP not in str(error):
+                    raise
+        raise AssertionError("the job makes no progress")
+
+    monkeypatch.setattr(Table, "_write", write_and_stop)
+    return run

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 from collections import defaultdict
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -78,14 +80,41 @@ def lane_of(key: str) -> str:
     return key.split("/")[0] if "/" in key else ""
 
 
+def values(spark, inputs: list, expression, kind: str = "string") -> list:
+    """What a column function gives for each input."""
+    frame = spark.createDataFrame([(value,) for value in inputs], f"value {kind}")
+    return frame.select(expression(frame["value"])).toArrow().column(0).to_pylist()
+
+
+def delivery(handle: str, keys: list[str], seconds: float = 0, count: int = 1, message_id: str | None = None) -> tuple:
+    attributes = {"approximate_receive_count": str(count)}
+    return handle, message_id or f"m-{handle}", json.dumps({"s3_keys": keys}), attributes, at(seconds)
+
+
+def update(event_id: int, kind: str, seconds: float, key: str = "a", worker: int = 1, error: str = "") -> tuple:
+    return event_id, key, kind, None, None, error, worker, at(seconds), at(event_id)
+
+
+@contextmanager
+def configured(spark, settings: dict[str, str]):
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def assert_same(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """The same columns in the same order, and the same rows in any order."""
 
+    def in_utc(value):
+        return value.astimezone(dt.UTC) if isinstance(value, dt.datetime) else value
+
     def in_order(records: list[dict]) -> list[list[tuple]]:
-        plain = [
-            [(name, value.astimezone(dt.UTC) if isinstance(value, dt.datetime) else value) for name, value in row.items()]
-            for row in records
-        ]
+        plain = [[(name, in_utc(value)) for name, value in row.items()] for row in records]
         return sorted(plain, key=lambda row: repr([value for _, value in row if not isinstance(value, float)]))
 
     actual, expected = in_order(rows(actual)), in_order(rows(expected))

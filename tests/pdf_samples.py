@@ -23,7 +23,8 @@ def assemble(objects: dict[int, bytes | None], trailer: bytes = b"", base: bytes
     for number, body in objects.items():
         table += b"%d 1\n%010d 00000 %s \n" % (number, len(output), b"f" if body is None else b"n")
         output += b"" if body is None else b"%d 0 obj\n%s\nendobj\n" % (number, body)
-    return output + table + b"trailer\n<< /Size 999 /Root 1 0 R %s >>\nstartxref\n%d\n%%%%EOF\n" % (trailer, len(output))
+    ending = b"trailer\n<< /Size 999 /Root 1 0 R %s >>\nstartxref\n%d\n%%%%EOF\n" % (trailer, len(output))
+    return output + table + ending
 
 
 def page_objects(*contents: bytes) -> dict[int, bytes]:
@@ -64,6 +65,10 @@ class NaivePdf(NamedTuple):
     pages: list[NaivePage] = []
     info: dict[str, bytes] = {}
 
+    @property
+    def page_count(self) -> int | None:
+        return len(self.pages) if self.verdict == "ok" else None
+
 
 _STRING = rb"\((?:[^()\\]|\\.|\((?:[^()\\]|\\.)*\))*\)|<[0-9A-Fa-f\s]*>"
 

@@ -92,8 +92,8 @@ DEFINED_JOBS = [
 
 
 @pytest.mark.parametrize("job", DEFINED_JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_definition(spark, data_dir, defined, job):
-    assert_same(job(spark, data_dir), defined(job.__name__))
+def test_job_matches_its_definition(spark, data_dir, defined, side_by_side, job):
+    assert_same(side_by_side(lambda job: rows(job(spark, data_dir))), defined(job.__name__))
 
 
 def test_streamed_ingest_reaches_the_defined_state(spark, data_dir, defined):

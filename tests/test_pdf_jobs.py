@@ -10,7 +10,7 @@ import zlib
 
 import pyarrow.parquet as pq
 
-from quiremill.plans import artifacts, audits, ingest, pdfs, texts
+from quiremill.plans import artifacts, audits, ingest, maintenance, pdfs, texts
 from quiremill.sources.objects import ObjectFolder, Wanted
 from tests.helpers import assert_same, column, grouped, md5, rows, table_rows, written
 from tests.pdf_samples import read_naively
@@ -34,7 +34,7 @@ def successes(defined) -> list[str]:
 def test_validation_gives_each_verdict_and_quarantines(spark, data_dir, naive_pdfs, tmp_path):
     sizes = {row["s3_key"]: len(row["content"]) for row in table_rows(data_dir, "pdf_objects")}
     expected = [
-        dict(s3_key=key, verdict=pdf.verdict, pages=len(pdf.pages) if pdf.verdict == "ok" else None, size_bytes=sizes[key])
+        dict(s3_key=key, verdict=pdf.verdict, pages=pdf.page_count, size_bytes=sizes[key])
         for key, pdf in naive_pdfs.items()
     ]
     assert_same(pdfs.validate_pdfs(spark, data_dir, tmp_path), expected)
@@ -124,12 +124,14 @@ def test_ingest_stores_each_requested_page_once_and_answers_the_queue(spark, dat
         chunk = pq.ParquetFile(tmp_path / key)
         assert chunk.schema.names == ["doc_id", "page_number", "s3_source", "page_bytes"]
         assert chunk.metadata.row_group(0).column(3).compression == "SNAPPY"
-    assert column(written(spark, tmp_path, "chunk_registry"), "chunk_key") == chunk_keys
+    earlier_keys = column(table_rows(data_dir, "chunk_registry"), "chunk_key")
+    assert column(written(spark, tmp_path, "chunk_registry"), "chunk_key") == sorted(earlier_keys + chunk_keys)
     assert column(written(spark, tmp_path, "outbox/chunks"), "body") == [f'{{"s3_key":"{key}"}}' for key in chunk_keys]
 
     judged = grouped(defined("judged_deliveries"), "disposition")
     for table, disposition in (("outbox/acks", "ack"), ("outbox/retries", "retry")):
-        assert column(written(spark, tmp_path, table), "receipt_handle") == column(judged[disposition], "receipt_handle")
+        handles = column(judged[disposition], "receipt_handle")
+        assert column(written(spark, tmp_path, table), "receipt_handle") == handles
     assert column(written(spark, tmp_path, "dead_letters"), "body") == column(defined("dlq_messages"), "body")
     malformed = column([row for row in defined("deliveries") if row["malformed"]], "receipt_handle")
     assert column(written(spark, tmp_path, "quarantine/malformed_messages"), "receipt_handle") == malformed
@@ -170,7 +172,8 @@ def test_stored_pages_are_verified(spark, data_dir, tmp_path):
             verdict = "ok" if len(read_naively(raw).pages) == 1 else "bad_page"
             expected.append(dict(**place, verdict=verdict, raw_bytes=len(raw), raw_md5=md5(raw)))
     assert_same(audits.verify_stored_pages(spark, data_dir, tmp_path), expected)
-    assert_same(written(spark, tmp_path, "quarantine/stored_pages"), [row for row in expected if row["verdict"] != "ok"])
+    unsound = [row for row in expected if row["verdict"] != "ok"]
+    assert_same(written(spark, tmp_path, "quarantine/stored_pages"), unsound)
 
 
 def test_page_copies_are_audited(spark, data_dir):
@@ -207,7 +210,8 @@ def test_documents_are_rebuilt_from_their_latest_sound_pages(spark, data_dir, tm
         for key, pages in whole.items()
     ]
     assert_same(audits.reassemble_pdfs(spark, data_dir, tmp_path), expected)
-    assert {row["doc_id"]: read_naively(row["content"]).pages for row in written(spark, tmp_path, "rebuilt_pdfs")} == whole
+    rebuilt = written(spark, tmp_path, "rebuilt_pdfs")
+    assert {row["doc_id"]: read_naively(row["content"]).pages for row in rebuilt} == whole
     assert column(written(spark, tmp_path, "incomplete_documents"), "doc_id") == sorted(documents.keys() - whole.keys())
 
 
@@ -223,3 +227,31 @@ def test_gzipped_texts_unzip_to_themselves_and_are_stable(spark, data_dir, defin
         else:
             assert gzip.decompress(payload) == text.encode() and payload[4:8] == bytes(4)
             assert measures == (len(payload), len(text.encode()), md5(text))
+
+
+def test_text_documents_are_ingested_page_by_page(spark, data_dir, defined):
+    sources = {row["doc_id"]: row["source"] for row in table_rows(data_dir, "documents")}
+    folders = {doc_id: "" if source is None else f"{source}/" for doc_id, source in sources.items()}
+    expected = [
+        {
+            "doc_id": f"{folders[page['doc_id']]}{page['doc_id']}.txt",
+            "page_number": page["page_number"],
+            "raw_bytes": page["n_bytes"],
+            "raw_md5": md5(page["page_text"]),
+        }
+        for page in defined("split_text_pages")
+    ]
+    assert_same(ingest.ingest_text_documents(spark, data_dir).drop("chunk_key"), expected)
+
+
+def test_documents_with_lost_pages_are_repaired_where_the_source_allows(spark, data_dir, naive_pdfs):
+    stored, expected = grouped(table_rows(data_dir, "chunk_pages"), "doc_id"), []
+    for document in table_rows(data_dir, "file_state"):
+        key, copies = document["s3_key"], stored.get(document["s3_key"], [])
+        sound = {c["page_number"] for c in copies if read_naively(unzipped(c["page_bytes"]) or b"").page_count == 1}
+        lost = set(range(document["total_pages"] or 0)) - sound
+        if document["status"] == "done" and lost:
+            fresh = naive_pdfs[key].page_count if key in naive_pdfs else None
+            action, now = ("kept", len(copies)) if fresh is None else ("replaced", fresh)
+            expected.append(dict(s3_key=key, lost_pages=len(lost), action=action, old_rows=len(copies), rows_now=now))
+    assert_same(maintenance.repair_lost_pages(spark, data_dir), expected)
