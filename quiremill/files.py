@@ -10,46 +10,47 @@ from pyspark.sql import SparkSession
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def _hadoop(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for a path or URI."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, so that tasks resolve it to the same storage as Spark does."""
-    filesystem, location = _hadoop(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     return filesystem.makeQualified(location).toString().rstrip("/")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _hadoop(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     return filesystem.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _hadoop(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     return filesystem.isDirectory(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    filesystem, location = _hadoop(spark, pattern)
+    filesystem, location = hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
 def size_bytes(spark: SparkSession, path: str) -> int:
-    filesystem, location = _hadoop(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     return filesystem.getContentSummary(location).getLength()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if the file exists."""
-    filesystem, location = _hadoop(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     filesystem.create(location, False).close()
 
 
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    filesystem, location = _hadoop(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     filesystem.setTimes(location, epoch_millis, -1)
 
 
@@ -61,5 +62,5 @@ def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
 
 def count_files(spark: SparkSession, folder: str) -> int:
     """The entries of a folder that Spark's readers don't take for hidden."""
-    filesystem, location = _hadoop(spark, f"{folder}/[^._]*")
+    filesystem, location = hadoop_path(spark, f"{folder}/[^._]*")
     return len(filesystem.globStatus(location) or [])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import zlib
 
 import pyarrow as pa
@@ -42,6 +43,13 @@ def gunzipped(payloads: pa.Array) -> pa.Array:
     return pa.array([decompress(payload) for payload in payloads.to_pylist()], pa.binary())
 
 
+@F.arrow_udf(BinaryType())
+def unzipped_digest(payloads: pa.Array) -> pa.Array:
+    """The SHA-256 of what each payload unzips to, which spares sending the unzipped bytes back to the JVM."""
+    unzipped = (decompress(payload.as_py()) for payload in payloads)
+    return pa.array([None if raw is None else hashlib.sha256(raw).digest() for raw in unzipped], pa.binary())
+
+
 def byte_length(payload: Column | str) -> Column:
     return F.octet_length(payload).cast("long")
 

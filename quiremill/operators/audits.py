@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quiremill.functions.payloads import byte_length, gunzipped
+from quiremill.functions.payloads import byte_length, unzipped_digest
 from quiremill.operators.joins import lookup
 from quiremill.operators.pages import PAGE, RECENCY
 
@@ -40,11 +40,8 @@ def page_coverage(documents: DataFrame, pages: DataFrame) -> DataFrame:
 
 def repeated_pages(pages: DataFrame) -> DataFrame:
     """Each page stored more than once, with how its copies differ and what all but the latest cost."""
-    copies = pages.select(
-        *PAGE,
-        F.struct(*RECENCY, byte_length("page_bytes").alias("size")).alias("copy"),
-        F.sha2(gunzipped("page_bytes"), 256).alias("version"),
-    )
+    copy = F.struct(*RECENCY, byte_length("page_bytes").alias("size"))
+    copies = pages.select(*PAGE, copy.alias("copy"), unzipped_digest("page_bytes").alias("version"))
     return (
         copies.groupBy(*PAGE)
         .agg(

@@ -1,10 +1,26 @@
-"""A lookup join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and broadcasts of a checked size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Worth more than Spark's own threshold where the alternative is to shuffle documents or pages.
+BROADCAST_BYTES = 256 * 1024 * 1024
+_ROW_BYTES = 100
+
+
+def measure(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, which may hold text and a few numbers, and what they would take up as a hash table."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    count, size = rows.agg(F.count("*"), F.sum(sum(texts, F.lit(_ROW_BYTES)))).first()
+    return count, size or 0
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark the rows for broadcasting if they are measured to be small enough; else a join will shuffle them."""
+    return F.broadcast(rows) if measure(rows)[1] <= BROADCAST_BYTES else rows
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join many rows per key to at most one row per key.

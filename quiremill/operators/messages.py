@@ -83,17 +83,10 @@ def requested_keys(deliveries: DataFrame) -> DataFrame:
     return key_occurrences(deliveries).select("s3_key").distinct()
 
 
-def request_counts(deliveries: DataFrame) -> DataFrame:
-    return key_occurrences(deliveries).groupBy("s3_key").agg(F.count("*").alias("occurrences"))
-
-
-def first_requests(occurrences: DataFrame) -> DataFrame:
-    """One row per key: its `first` occurrence, and how many occurrences and messages name it."""
-    return occurrences.groupBy("s3_key").agg(
-        F.min(F.struct(*REQUEST_ORDER)).alias("first"),
-        F.count("*").alias("occurrences"),
-        F.count_distinct("message_id").alias("messages"),
-    )
+def requests_per_key(deliveries: DataFrame, *more: Column) -> DataFrame:
+    """One row per key with its `first` occurrence, its number of `occurrences`, and any `more` aggregates."""
+    first = F.min(F.struct(*REQUEST_ORDER)).alias("first")
+    return key_occurrences(deliveries).groupBy("s3_key").agg(first, F.count("*").alias("occurrences"), *more)
 
 
 def with_problems(messages: DataFrame, settings: Settings) -> DataFrame:

@@ -31,12 +31,6 @@ def latest_copies(pages: DataFrame, **carried: Column) -> DataFrame:
     return latest.select(*PAGE, "copy.*", "copies")
 
 
-def with_payloads(chosen: DataFrame, pages: DataFrame) -> DataFrame:
-    """The stored rows at the places in `chosen`, with any further columns that `chosen` has."""
-    further = [name for name in chosen.columns if name not in pages.columns]
-    return pages.join(chosen.select(*PLACE, *further), PLACE)
-
-
 def sized(pages: DataFrame) -> DataFrame:
     """Each row's keys with its `lane`, the document's top folder, and its `page_size`."""
     return pages.select(

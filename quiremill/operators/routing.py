@@ -32,13 +32,12 @@ def failure_route(max_receives: int) -> Column:
 def key_results(deliveries: DataFrame, outcomes: DataFrame, keep_malformed: bool = False) -> DataFrame:
     """Each key occurrence with its `status`, `reason` and, on success, `pages`.
 
-    `outcomes` has the `verdict` and `pages` of each key that was processed; all other keys were done already.
-    A good document succeeds at its first occurrence and is skipped at the others. A bad one fails at each,
-    because skipping would acknowledge a message whose work never happened.
+    `outcomes` has the `first` occurrence, `verdict` and `pages` of each key that was processed; all other keys
+    were done already. A good document succeeds at its first occurrence and is skipped at the others. A bad one
+    fails at each, because skipping would acknowledge a message whose work never happened.
     """
     position = F.struct(*REQUEST_ORDER)
-    firsts = key_occurrences(deliveries).groupBy("s3_key").agg(F.min(position).alias("first"))
-    processed = outcomes.select("s3_key", "verdict", "pages").join(firsts, "s3_key")
+    processed = outcomes.select("s3_key", "first", "verdict", "pages")
     occurrences = key_occurrences(deliveries, keep_malformed)
     succeeds = ~_fails() & (position == F.col("first"))
     status = F.when(_fails(), "failed").when(succeeds, "success").when(F.col("s3_key").isNotNull(), "skipped")

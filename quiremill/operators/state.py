@@ -48,6 +48,11 @@ def unfinished(keys: DataFrame, state: DataFrame) -> DataFrame:
     return keys.join(state.where(F.col("status") == "done").select("s3_key"), "s3_key", "left_anti")
 
 
+def unfinished_with_state(keys: DataFrame, state: DataFrame) -> DataFrame:
+    """As `unfinished`, and with each document's stored state, which is all null for a new one."""
+    return keys.join(state, "s3_key", "left").where(~is_done())
+
+
 def status_after(before: Column, last_outcome: Column, start_is_last: Column) -> Column:
     """The status after some updates, given the last done or fail among them and whether a start follows it."""
     settled = F.when(last_outcome == "done", "done").when(last_outcome == "fail", "failed").otherwise(before)
@@ -199,29 +204,25 @@ def merge(state: DataFrame, events: DataFrame) -> DataFrame:
 
 def claims(requests: DataFrame, state: DataFrame) -> DataFrame:
     """New state rows that mark requested documents, unless done, as processing since `requested_at`."""
-    return (
-        requests.join(state, "s3_key", "left")
-        .where(~is_done())
-        .select(
-            "s3_key",
-            F.lit("processing").alias("status"),
-            F.coalesce("attempts", F.lit(0)).alias("attempts"),
-            F.coalesce("pages_processed", F.lit(0)).alias("pages_processed"),
-            "total_pages",
-            "last_error",
-            format_iso_time("requested_at").alias("last_updated"),
-        )
+    return unfinished_with_state(requests, state).select(
+        "s3_key",
+        F.lit("processing").alias("status"),
+        F.coalesce("attempts", F.lit(0)).alias("attempts"),
+        F.coalesce("pages_processed", F.lit(0)).alias("pages_processed"),
+        "total_pages",
+        "last_error",
+        format_iso_time("requested_at").alias("last_updated"),
     )
 
 
-def after_outcomes(outcomes: DataFrame, state: DataFrame) -> DataFrame:
-    """New state rows for processed documents, from their `verdict`, `pages` and number of `occurrences`.
+def after_outcomes(documents: DataFrame) -> DataFrame:
+    """New state rows for processed documents, from their stored state, `verdict`, `pages` and `occurrences`.
 
     A document succeeds once however often it was asked for, but every request for a failing one is an attempt.
     """
     ok = F.col("verdict") == "ok"
     error = F.concat(F.when(F.col("verdict") == "missing", "fetch failed: ").otherwise("rejected: "), "verdict")
-    return outcomes.join(state, "s3_key", "left").select(
+    return documents.select(
         "s3_key",
         F.when(ok, "done").otherwise("failed").alias("status"),
         (F.coalesce("attempts", F.lit(0)) + F.when(ok, 0).otherwise(F.col("occurrences"))).alias("attempts"),

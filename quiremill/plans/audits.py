@@ -54,7 +54,7 @@ def reconcile_chunks(
 ) -> DataFrame:
     """Compare chunk files, registry entries and announcements, to find hand-overs that broke halfway."""
     workspace = Workspace(spark, data_dir, output_dir, settings)
-    return handover.reconcile(workspace.chunks.pages(), workspace.registry.read(), workspace.chunk_messages())
+    return handover.reconcile(workspace.chunks.pages(), workspace.registry.read(), workspace.all_announcements())
 
 
 def reassemble_pdfs(

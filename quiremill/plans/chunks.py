@@ -10,18 +10,14 @@ from pyspark.sql import functions as F
 from quiremill.functions.keys import top_folder
 from quiremill.functions.payloads import byte_length, page_size
 from quiremill.operators import handover, pages
+from quiremill.operators.joins import broadcast_if_small
 from quiremill.operators.pages import PAGE, PLACE
 from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, SMALL_CHUNKS, Settings
-from quiremill.sinks.chunks import files_of
+from quiremill.sinks.chunks import RECEIPT_SCHEMA, files_of
 from quiremill.sources.tables import read_table
 from quiremill.workspace import Workspace
 
-_PACKED_PAGES = (
-    "doc_id string, page_number bigint, lane string, chunk_no bigint, file_key string, file_row bigint, "
-    "payload_bytes bigint, stored_at timestamp"
-)
-
 
 def repack(
     workspace: Workspace,
@@ -33,13 +29,13 @@ def repack(
 ) -> DataFrame:
     """Pack the `chosen` pages by `lane` and `page_size`, and give the receipts for writing them from `stored`.
 
-    The plan is stored first, so that Spark knows its size and can spare the payloads the join's shuffle.
+    Payloads are shuffled once, to their chunks, and once more to meet the plan if that is too large to broadcast.
     """
     items = chosen.select(*PLACE, *PAGE, "lane", "page_size")
     plan = pages.assign_chunks(items, PAGE, workspace.settings.chunk_bytes, open_bins)
-    plan = materialize(plan.select(*PLACE, "lane", "chunk_no", "slot"), "chunk-plan")
+    plan = broadcast_if_small(materialize(plan.select(*PLACE, "lane", "chunk_no", "slot"), "chunk-plan"))
     chunk = ["lane", "chunk_no"]
-    in_order = pages.with_payloads(plan, stored).repartition(*chunk).sortWithinPartitions(*chunk, "slot")
+    in_order = stored.join(plan, PLACE).repartition(*chunk).sortWithinPartitions(*chunk, "slot")
     return workspace.chunks.write(in_order, run, F.concat_ws("/", *chunk), also_store=also_store)
 
 
@@ -60,7 +56,7 @@ def write_page_chunks(
     """
     workspace = Workspace(spark, None, output_dir, settings)
     source = read_table(spark, data_dir, "chunk_pages")
-    packed = workspace.table("packed_pages", _PACKED_PAGES)
+    packed = workspace.table("packed_pages", f"{RECEIPT_SCHEMA}, lane string, chunk_no bigint")
     with workspace.run("write-chunks") as run:
         latest = pages.latest_copies(source, page_size=page_size("page_bytes"))
         chosen = latest.join(packed.read(), PAGE, "left_anti").withColumn("lane", top_folder(F.col("doc_id")))
@@ -104,7 +100,8 @@ def publish_chunks(
     """Announce every enqueued chunk that exists and was never announced, and return the new messages."""
     workspace = Workspace(spark, data_dir, output_dir, settings)
     with workspace.run("publish") as run:
-        waiting = handover.unannounced(workspace.registry.read(), workspace.chunks.pages(), workspace.chunk_messages())
+        registry, stored = workspace.registry.read(), workspace.chunks.pages()
+        waiting = handover.unannounced(registry, stored, workspace.all_announcements())
         messages = materialize(handover.announcements(waiting), "announcements")
         workspace.chunk_outbox.append(messages, run)
     return messages.select("chunk_key", "ts", "body")

@@ -13,16 +13,17 @@ from quiremill.functions.payloads import page_size
 from quiremill.functions.times import parse_iso_time
 from quiremill.operators.audits import page_coverage
 from quiremill.operators.handover import in_flight
-from quiremill.operators.joins import lookup
+from quiremill.operators.joins import broadcast_if_small, lookup
 from quiremill.operators.pages import PAGE, PLACE, RECENCY, latest_copies
 from quiremill.operators.pdfs import inspect_payloads
-from quiremill.operators.state import is_done
+from quiremill.operators.state import after_outcomes, is_done
 from quiremill.plans.audits import done_documents
 from quiremill.plans.chunks import repack
 from quiremill.plans.ingest import Ingest, outcomes_of
 from quiremill.session import materialize, spread
 from quiremill.settings import DEFAULTS, Settings
-from quiremill.sinks.chunks import files_of, retirements
+from quiremill.sinks.chunks import files_of
+from quiremill.sources.objects import Wanted
 from quiremill.workspace import Workspace
 
 
@@ -51,7 +52,8 @@ def compact_chunks(
 
         new_files = files_of(moves)
         entries = new_files.select("chunk_key", F.lit("done").alias("status"), F.unix_seconds("written_at").alias("ts"))
-        workspace.commit_chunks(new_files.unionByName(retirements(merged)), run, entries)
+        changes = new_files.unionByName(merged.select("chunk_key"), allowMissingColumns=True)
+        workspace.commit_chunks(changes, run, entries)
 
     origins = moves.select(
         F.col("file_key").alias("chunk_key"), F.col("file_row").alias("row_no"), F.struct(*PLACE).alias("origin")
@@ -71,12 +73,13 @@ def _rewrite_without(workspace: Workspace, documents: DataFrame, chunks: DataFra
 
     A chunk keeps its key and its other rows stay as they were. One that is left with no rows is retired.
     """
-    affected = lookup(workspace.chunks.pages(), chunks.select("chunk_key"), "chunk_key", "left_semi")
+    chunks = chunks.select("chunk_key")
+    affected = lookup(workspace.chunks.pages(), broadcast_if_small(chunks), "chunk_key", "left_semi")
     remaining = lookup(affected, documents.select("doc_id"), "doc_id", "left_anti")
     in_order = remaining.repartition("chunk_key").sortWithinPartitions(*PLACE)
     receipts = workspace.chunks.write(in_order, run, F.col("chunk_key"), also_store=["row_no", "written_at"])
     rewritten = workspace.table("rewritten_chunks").append(files_of(receipts, chunk_key="chunk_key"), run)
-    return chunks.select("chunk_key").join(rewritten, "chunk_key", "left")
+    return chunks.join(rewritten, "chunk_key", "left")
 
 
 def _count_rows(pages: DataFrame, key: str, name: str) -> DataFrame:
@@ -120,7 +123,6 @@ def _split_again(workspace: Workspace, job: str, documents: DataFrame) -> DataFr
 
     Returns the documents with their `action`, 'replaced' or 'kept', and their `old_rows` and `rows_now`.
     """
-    ingest = Ingest(workspace)
 
     def with_row_counts(keyed: DataFrame, name: str) -> DataFrame:
         counts = _count_rows(workspace.chunks.pages(), "doc_id", name).withColumnRenamed("doc_id", "s3_key")
@@ -128,14 +130,15 @@ def _split_again(workspace: Workspace, job: str, documents: DataFrame) -> DataFr
 
     with workspace.run(job) as run:
         chosen = workspace.table(f"{job}/documents").append(with_row_counts(documents, "old_rows"), run)
-        receipts = ingest.store_pages(chosen, run)
+        receipts = Ingest(workspace).store_pages(Wanted.of(chosen), run)
         replaced = outcomes_of(receipts).where(F.col("verdict") == "ok")
 
         replaced_ids = replaced.select(F.col("s3_key").alias("doc_id"))
         old_rows = lookup(workspace.chunks.pages(), replaced_ids, "doc_id", "left_semi")
         holders = workspace.table(f"{job}/chunks").append(old_rows.select("chunk_key").distinct(), run)
         workspace.hand_over(files_of(receipts), run, _rewrite_without(workspace, replaced_ids, holders, run))
-        ingest.record(replaced, run)
+        with_state = replaced.join(workspace.state.read(), "s3_key").withColumn("occurrences", F.lit(1))
+        workspace.state.upsert(after_outcomes(with_state), run)
 
     return (
         with_row_counts(chosen, "rows_now")
@@ -153,8 +156,9 @@ def reprocess_overwritten_documents(
     they are ('kept'). Returns each such document with its rows before and after.
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
-    uploads = workspace.input("pdf_objects").join(workspace.state.read().where(is_done()), "s3_key")
-    is_stale = F.coalesce(F.col("last_modified") > parse_iso_time(F.col("last_updated")), F.lit(True))
+    uploads = workspace.objects.with_last_modified(workspace.state.read().where(is_done()))
+    uploaded, finished = F.col("last_modified"), parse_iso_time(F.col("last_updated"))
+    is_stale = uploaded.isNotNull() & (finished.isNull() | (uploaded > finished))
     return _split_again(workspace, "reprocess", uploads.where(is_stale).select("s3_key"))
 
 

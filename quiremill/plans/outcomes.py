@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiremill.operators import routing
-from quiremill.operators.messages import decode_deliveries, requested_keys
+from quiremill.operators.messages import decode_deliveries, requests_per_key
 from quiremill.operators.pdfs import inspect_pdfs
 from quiremill.operators.state import unfinished
 from quiremill.session import materialize
@@ -16,15 +16,15 @@ from quiremill.workspace import Workspace
 
 
 def _try_documents(keys: DataFrame, workspace: Workspace) -> DataFrame:
-    """The `verdict` and `pages` of each key that isn't done. Only verdicts are shuffled, never content."""
+    """Add the `verdict` and `pages` to each key that isn't done. Only verdicts are shuffled, never content."""
     wanted = Wanted.of(unfinished(keys, workspace.state.read()))
     verdicts = inspect_pdfs(workspace.objects.scan(wanted))
-    return wanted.keys.join(verdicts, "s3_key", "left").fillna("missing", ["verdict"])
+    return wanted.rows.join(verdicts, "s3_key", "left").fillna("missing", ["verdict"])
 
 
 def _deliveries_and_outcomes(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
     deliveries = materialize(decode_deliveries(workspace.input("queue_messages")), "deliveries")
-    return deliveries, _try_documents(requested_keys(deliveries), workspace)
+    return deliveries, _try_documents(requests_per_key(deliveries), workspace)
 
 
 def key_results(

@@ -16,7 +16,7 @@ from quiremill.workspace import Workspace
 
 
 def _letters(workspace: Workspace, queue: str) -> DataFrame:
-    return workspace.input("dead_letters").where(F.col("source_queue") == queue).distinct()
+    return workspace.all_dead_letters().where(F.col("source_queue") == queue).distinct()
 
 
 def _resend(workspace: Workspace, documents: DataFrame, occasion: str) -> None:
@@ -37,17 +37,14 @@ def redrive_dead_letters(
     workspace = Workspace(spark, data_dir, output_dir, settings)
     letters = _letters(workspace, "documents")
     decoded = with_keys(letters, fields=["failed_keys", *KEY_FIELDS])
-    existing = workspace.input("pdf_objects").select("s3_key", F.lit(True).alias("exists"))
-    action = F.when(state.is_done(), "drop").when(F.col("exists"), "resend").otherwise("park")
-    documents = materialize(
-        decoded.select("dead_at", F.explode(F.array_distinct("keys")).alias("s3_key"))
+    named = (
+        decoded.select("message_id", "dead_at", F.explode("keys").alias("s3_key"))
         .groupBy("s3_key")
-        .agg(F.count("*").alias("letters"), F.max("dead_at").alias("last_dead_at"))
-        .join(workspace.state.read(), "s3_key", "left")
-        .join(existing, "s3_key", "left")
-        .select("s3_key", "letters", "last_dead_at", action.alias("action")),
-        "dead-documents",
+        .agg(F.count_distinct("message_id").alias("letters"), F.max("dead_at").alias("last_dead_at"))
     )
+    known = workspace.objects.with_last_modified(named).join(workspace.state.read(), "s3_key", "left")
+    action = F.when(state.is_done(), "drop").when(F.col("last_modified").isNull(), "park").otherwise("resend")
+    documents = materialize(known.select(*named.columns, action.alias("action")), "dead-documents")
     keyless = decoded.where("malformed").select(*letters.columns)
     run_together(
         spark,

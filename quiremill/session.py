@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from quiremill import files
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_MADE_IN_SCOPE: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """Start a session; without `master` the cluster is the one that spark-submit names."""
@@ -44,10 +50,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into shared storage, where they outlive any executor and have a known size."""
     path = scratch_path(rows.sparkSession, label)
+    if (made := _MADE_IN_SCOPE.get()) is not None:
+        made.append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the tables that `materialize` made within the block at its end, so that a stream doesn't pile them up."""
+    made: list[str] = []
+    token = _MADE_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(token)
+        for own_table in made:
+            filesystem, location = files.hadoop_path(spark, own_table)
+            filesystem.delete(location, True)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Use every core for CPU-heavy work on a table of few files. Larger tables are left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -57,5 +79,5 @@ def spread(rows: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -1,8 +1,8 @@
 """Chunk files: one snappy Parquet file of pages per chunk, and the catalogue that makes them visible.
 
 The next stage is handed single files by name, which Spark's own writer can't give, so tasks write the files
-through Arrow. A file is named after its content and appears only when complete. A retried task therefore
-produces the same file again, and whatever a failed run leaves behind is in no catalogue.
+through Arrow, as drafts. Only the drafts named in a finished stage's receipts are moved to the chunk folder,
+under names taken from their content. Whatever a lost or doubled task wrote stays a draft.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quiremill import files
-from quiremill.operators.joins import lookup
+from quiremill.operators.joins import broadcast_if_small, lookup
 from quiremill.settings import PAGE_OVERHEAD_BYTES
 from quiremill.sinks.tables import KeyedTable, no_rows
 from quiremill.sources.tables import SCHEMAS
@@ -32,7 +32,9 @@ from quiremill.sources.tables import SCHEMAS
 PAGE_COLUMNS = ("doc_id", "page_number", "s3_source", "page_bytes")
 
 _BULKY = ("s3_source", "page_bytes")
-_RECEIPT_FIELDS = "payload_bytes bigint, file_key string, file_row bigint"
+_RECEIPT_FIELDS = "payload_bytes bigint, draft_key string, file_key string, file_row bigint"
+RECEIPT_SCHEMA = f"doc_id string, page_number bigint, {_RECEIPT_FIELDS}, stored_at timestamp"
+_DRAFTS = "chunk_drafts"
 _CATALOGUE = "chunk_key string, file_key string, pages bigint, payload_bytes bigint, written_at timestamp"
 # Pages that were moved from older chunks keep their own row_no or written_at in the file.
 _FILE_SCHEMA = (
@@ -63,11 +65,10 @@ def _cut_into_files(batches: Iterable[pa.RecordBatch], limit: float) -> Iterator
             yield file_no, batch[start:]
 
 
-def _write_file(
-    stretches: Iterable[pa.RecordBatch], filesystem: FileSystem, folder: str, run: str, stored: list[str]
+def _write_draft(
+    stretches: Iterable[pa.RecordBatch], filesystem: FileSystem, draft: str, run: str, stored: list[str]
 ) -> tuple[str, pa.Table]:
-    """Stream one chunk into storage. Returns the file's name, and the rows with lengths in place of payloads."""
-    draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    """Stream one chunk into storage. Returns its final name, and the rows with lengths in place of payloads."""
     digest = hashlib.sha256(run.encode())
     slim, writer = [], None
     with ExitStack() as opened:
@@ -79,7 +80,6 @@ def _write_file(
             if len(pages) == 0:
                 continue
             if writer is None:
-                filesystem.create_dir(folder)
                 schema = pages.select(stored).schema
                 writer = opened.enter_context(pq.ParquetWriter(draft, schema, filesystem, **_FILE_OPTIONS))
                 digest.update(pages["_group"][0].as_py().encode())
@@ -88,24 +88,35 @@ def _write_file(
                 digest.update(b"%a %d %d " % (page["doc_id"], page["page_number"], len(page["page_bytes"])))
                 digest.update(page["page_bytes"])
 
-    name = f"{digest.hexdigest()[:32]}.parquet"
-    if writer is not None:
-        filesystem.move(draft, f"{folder}/{name}")
-    return name, pa.Table.from_batches(slim)
+    return f"{digest.hexdigest()[:32]}.parquet", pa.Table.from_batches(slim)
 
 
-def _receipts(rows: pa.Table, file_key: str) -> pa.Table:
+def _receipts(rows: pa.Table, draft_key: str, file_key: str) -> pa.Table:
     is_page = rows["payload_bytes"].is_valid()
     places = pc.cumulative_sum(is_page.cast(pa.int64()), start=-1)
-    rows = rows.append_column("file_key", pc.if_else(is_page, file_key, None))
-    return rows.append_column("file_row", pc.if_else(is_page, places, None))
+    for name, value in {"draft_key": draft_key, "file_key": file_key, "file_row": places}.items():
+        rows = rows.append_column(name, pc.if_else(is_page, value, None))
+    return rows
+
+
+def _publish(filesystem: FileSystem, draft: str, path: str) -> None:
+    try:
+        filesystem.move(draft, path)
+    except OSError:
+        # An earlier attempt may have moved it already.
+        if not filesystem.get_file_info(path).is_file:
+            raise
+
+
+def _file_key(folder: str) -> Column:
+    return F.concat(F.lit(f"{folder}/"), "_metadata.file_name").alias("file_key")
 
 
 def files_of(receipts: DataFrame, chunk_key: str = "file_key") -> DataFrame:
-    """One catalogue entry per file of these receipts. A new chunk's key is its file's."""
+    """The change for `ChunkStore.commit` that adds each file of these receipts. A new chunk's key is its file's."""
     return (
         receipts.where(F.col("file_key").isNotNull())
-        .groupBy(F.col(chunk_key).alias("chunk_key"), "file_key")
+        .groupBy(F.col(chunk_key).alias("chunk_key"), "file_key", "draft_key")
         .agg(
             F.count("*").alias("pages"),
             F.sum("payload_bytes").alias("payload_bytes"),
@@ -114,16 +125,10 @@ def files_of(receipts: DataFrame, chunk_key: str = "file_key") -> DataFrame:
     )
 
 
-def retirements(chunks: DataFrame) -> DataFrame:
-    """Catalogue entries that take these chunks out of the store."""
-    return no_rows(chunks.sparkSession, _CATALOGUE).unionByName(chunks.select("chunk_key"), allowMissingColumns=True)
-
-
 class ChunkStore:
     """The pages that readers see: `inherited` rows of earlier chunks, overlaid by the files of the catalogue.
 
-    The catalogue maps a `chunk_key` to the file that holds it now, or to none if the chunk is retired. One
-    upsert can thus add, rewrite and retire chunks at the same instant.
+    The catalogue maps a `chunk_key` to the file that holds it now, or to none if the chunk is retired.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str, inherited: DataFrame | None = None):
@@ -136,34 +141,57 @@ class ChunkStore:
     ) -> DataFrame:
         """Write each partition's pages, in the order they come, as files of one `group` and up to `limit` each.
 
-        Returns the receipts: the rows without their payloads, plus `file_key`, `file_row`, `payload_bytes` and
-        `stored_at`. Rows without a payload pass through and are in no file. The files are written when the
-        receipts are computed, so store those before using them.
+        Returns the receipts: the rows without their payloads, plus the fields of `RECEIPT_SCHEMA`. Rows without a
+        payload pass through and are in no file. The drafts are written when the receipts are computed, so store
+        those before using them.
         """
-        folder_uri, prefix, stored = self._folder, self.prefix, [*PAGE_COLUMNS, *also_store]
+        uri, prefix, stored = self.root, self.prefix, [*PAGE_COLUMNS, *also_store]
 
         def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, folder = files.open_in_task(folder_uri)
+            filesystem, root = files.open_in_task(uri)
+            filesystem.create_dir(f"{root}/{_DRAFTS}")
             for _, numbered in groupby(_cut_into_files(batches, limit), itemgetter(0)):
-                name, rows = _write_file(map(itemgetter(1), numbered), filesystem, folder, run, stored)
-                yield from _receipts(rows, f"{prefix}/{name}").to_batches()
+                draft_key = f"{_DRAFTS}/{uuid.uuid4().hex}.draft"
+                name, rows = _write_draft(map(itemgetter(1), numbered), filesystem, f"{root}/{draft_key}", run, stored)
+                yield from _receipts(rows, draft_key, f"{prefix}/{name}").to_batches()
 
         passed = [field for field in pages.schema if field.name not in _BULKY]
         schema = StructType([*passed, *StructType.fromDDL(_RECEIPT_FIELDS)])
         receipts = pages.withColumn("_group", group.cast("string")).mapInArrow(write_partition, schema)
         return receipts.withColumn("stored_at", F.current_timestamp())
 
+    def commit(self, changes: DataFrame, run: str) -> None:
+        """Move the drafts of these changes into place, then apply them all to the catalogue at one instant.
+
+        A change is a row from `files_of`, or one with just a `chunk_key`, which retires that chunk.
+        """
+        uri, prefix = self.root, self.prefix
+
+        def publish_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, root = files.open_in_task(uri)
+            filesystem.create_dir(f"{root}/{prefix}")
+            for batch in batches:
+                for change in batch.select(["draft_key", "file_key"]).drop_null().to_pylist():
+                    _publish(filesystem, f"{root}/{change['draft_key']}", f"{root}/{change['file_key']}")
+                yield batch
+
+        self.catalogue.upsert(changes.mapInArrow(publish_partition, changes.schema), run)
+
     def pages(self) -> DataFrame:
         """All visible rows, in the shape of the `chunk_pages` table."""
         if self.inherited is None:
             return self.own_pages()
         if not self.catalogue.commits():
             return self.inherited
-        untouched = lookup(self.inherited, self.catalogue.read().select("chunk_key"), "chunk_key", "left_anti")
-        return untouched.unionByName(self.own_pages())
+        catalogue = broadcast_if_small(self.catalogue.read())
+        untouched = lookup(self.inherited, catalogue.select("chunk_key"), "chunk_key", "left_anti")
+        return untouched.unionByName(self._pages_of(catalogue))
 
     def own_pages(self) -> DataFrame:
         """The visible rows of the files that were written into this store."""
+        return self._pages_of(broadcast_if_small(self.catalogue.read()))
+
+    def _pages_of(self, catalogue: DataFrame) -> DataFrame:
         if not files.exists(self.spark, self._folder):
             return no_rows(self.spark, SCHEMAS["chunk_pages"])
         rows = self.spark.read.schema(_FILE_SCHEMA).parquet(self._folder)
@@ -171,19 +199,18 @@ class ChunkStore:
             *PAGE_COLUMNS,
             F.coalesce("row_no", "_metadata.row_index").alias("row_no"),
             F.col("written_at").alias("first_written_at"),
-            self._file_key(),
+            _file_key(self.prefix),
         )
-        return placed.join(self.catalogue.read(), "file_key").select(
+        return placed.join(catalogue, "file_key").select(
             "chunk_key", "row_no", *PAGE_COLUMNS, F.coalesce("first_written_at", "written_at").alias("written_at")
         )
 
     def unused_files(self) -> DataFrame:
-        """The `file_key` of each file that readers no longer see, or never saw because its run failed."""
+        """The `file_key` of each file that readers no longer see, or never saw because its task failed."""
         catalogue = self.catalogue.read()
         known = catalogue.select(F.col("chunk_key").alias("file_key"))
-        if files.exists(self.spark, self._folder):
-            known = known.union(self.spark.read.format("binaryFile").load(self._folder).select(self._file_key()))
+        for folder in (self.prefix, _DRAFTS):
+            if files.exists(self.spark, f"{self.root}/{folder}"):
+                listed = self.spark.read.format("binaryFile").load(f"{self.root}/{folder}")
+                known = known.union(listed.select(_file_key(folder)))
         return known.subtract(catalogue.select("file_key"))
-
-    def _file_key(self) -> Column:
-        return F.concat(F.lit(f"{self.prefix}/"), "_metadata.file_name").alias("file_key")

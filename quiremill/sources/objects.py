@@ -15,47 +15,54 @@ from pyspark.sql import functions as F
 
 from quiremill import files
 from quiremill.operators.expand import expand_payloads
+from quiremill.operators.joins import BROADCAST_BYTES, measure
 from quiremill.session import materialize, spread
 from quiremill.settings import DEFAULTS, Settings
 from quiremill.sources.tables import read_table
 
-BROADCAST_BYTES = 128 * 1024 * 1024
-_HASH_ENTRY_BYTES = 64
 _MIN_LANE_DOCUMENTS = 100
 
 _MAX_KEY_BYTES = 1_024
 _MAX_NAME_BYTES = 255
 _DIGEST_MARK = "~sha256-"
+_ATOMIC_PUT_STORES = ("s3", "gcs")
 
 
 @dataclass(frozen=True)
 class Wanted:
-    """Distinct keys to fetch, stored and measured so that a source can plan for them."""
+    """Rows with distinct `s3_key` values to fetch, stored and measured so that a source can plan for them."""
 
-    keys: DataFrame
+    rows: DataFrame
     count: int
     size_bytes: int
+    """What the keys would take up as a broadcast hash table."""
 
     @classmethod
-    def of(cls, keys: DataFrame) -> Wanted:
-        stored = materialize(keys.select("s3_key"), "wanted")
-        count, text_bytes = stored.agg(F.count("*"), F.sum(F.octet_length("s3_key"))).first()
-        return cls(stored, count, (text_bytes or 0) + count * _HASH_ENTRY_BYTES)
+    def of(cls, rows: DataFrame) -> Wanted:
+        stored = materialize(rows, "wanted")
+        return cls(stored, *measure(stored.select("s3_key")))
+
+    @property
+    def keys(self) -> DataFrame:
+        return self.rows.select("s3_key")
 
     def lanes(self, lane_documents: int) -> int:
         """Enough lanes to keep each under its limit, and to use all cores unless that makes tiny ones."""
-        cores = self.keys.sparkSession.sparkContext.defaultParallelism
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
         return max(1, math.ceil(self.count / lane_documents), min(cores, self.count // _MIN_LANE_DOCUMENTS))
 
 
 class ObjectTable:
-    """Objects as rows of `s3_key` and `content`."""
+    """Objects as rows of `s3_key`, `content` and `last_modified`."""
 
     can_change = False
 
     def __init__(self, objects: DataFrame, settings: Settings = DEFAULTS, broadcast_bytes: int = BROADCAST_BYTES):
-        self.objects = objects.select("s3_key", "content")
-        self.settings, self.broadcast_bytes = settings, broadcast_bytes
+        self.objects, self.settings, self.broadcast_bytes = objects, settings, broadcast_bytes
+
+    def with_last_modified(self, rows: DataFrame) -> DataFrame:
+        """Add `last_modified` to rows with distinct keys, null for a missing object. No content is read."""
+        return rows.join(self.objects.select("s3_key", "last_modified"), "s3_key", "left")
 
     def scan(self, wanted: Wanted) -> DataFrame:
         """The wanted objects without a shuffle of their content; too many keys to broadcast give all objects."""
@@ -68,9 +75,10 @@ class ObjectTable:
         return wanted.keys.repartition(lanes, "s3_key").join(objects.hint("merge"), "s3_key", "left")
 
     def _narrowed(self, wanted: Wanted) -> DataFrame:
+        objects = self.objects.select("s3_key", "content")
         if wanted.size_bytes > self.broadcast_bytes:
-            return self.objects
-        return self.objects.join(F.broadcast(wanted.keys), "s3_key", "left_semi")
+            return objects
+        return objects.join(F.broadcast(wanted.keys), "s3_key", "left_semi")
 
 
 def _path_part(name: str, is_folder: bool = False) -> str:
@@ -81,41 +89,30 @@ def _path_part(name: str, is_folder: bool = False) -> str:
     return name
 
 
-class ObjectFolder:
-    """Objects as files. Tasks open exactly the keys they are given, so the folder is never listed.
+def _write(filesystem: fs.FileSystem, path: str, content: bytes) -> None:
+    with filesystem.open_output_stream(path, compression=None) as target:
+        target.write(content)
 
-    A key is the file's path below `root`, and no key can reach outside of it. With `flat_objects`, the whole
-    key is percent-encoded into one file name, which lets a file system hold both "a" and "a/b" as a bucket can.
-    """
 
-    can_change = True
+class _Files:
+    """A task's access to single objects. Each method yields the one record that answers a request."""
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
-        self.root, self.settings = files.qualified(spark, root), settings
+    def __init__(self, root: str, flat: bool):
+        self.root, self.flat = root, flat
         self._opened: tuple[fs.FileSystem, str] | None = None
 
-    def fetch(self, wanted: Wanted) -> DataFrame:
-        """One row per wanted key, with null content if it is missing; each partition is a lane sorted by key."""
-        lanes = wanted.keys.repartition(wanted.lanes(self.settings.lane_documents), "s3_key")
-        requests = lanes.sortWithinPartitions("s3_key").withColumn("request", F.col("s3_key"))
-        return expand_payloads(requests, "request", self._get, "content binary")
-
-    scan = fetch
-
-    def put(self, objects: DataFrame) -> None:
-        """Store each row's `content` under its `s3_key`. A file appears whole or not at all."""
-        request = F.struct("s3_key", F.col("content").cast("binary").alias("content")).alias("request")
-        stored = expand_payloads(objects.select(request), "request", self._put, "size_bytes bigint")
-        stored.write.format("noop").mode("append").save()
-
     def _locate(self, key: str) -> tuple[fs.FileSystem, str]:
         self._opened = self._opened or files.open_in_task(self.root)
         filesystem, root = self._opened
-        is_flat = self.settings.flat_objects or len(key.encode()) > _MAX_KEY_BYTES
-        *folders, name = [quote(key, safe="")] if is_flat else key.split("/")
+        *folders, name = [quote(key, safe="")] if self.flat or len(key.encode()) > _MAX_KEY_BYTES else key.split("/")
         return filesystem, "/".join([root, *[_path_part(part, is_folder=True) for part in folders], _path_part(name)])
 
-    def _get(self, key: str) -> Iterator[tuple]:
+    def head(self, key: str) -> Iterator[tuple]:
+        filesystem, path = self._locate(key)
+        info = filesystem.get_file_info(path)
+        yield (info.mtime if info.is_file else None,)
+
+    def get(self, key: str) -> Iterator[tuple]:
         filesystem, path = self._locate(key)
         try:
             with filesystem.open_input_stream(path, compression=None) as source:
@@ -127,20 +124,54 @@ class ObjectFolder:
             content = None
         yield (content,)
 
-    def _put(self, request: dict) -> Iterator[tuple]:
+    def put(self, request: dict) -> Iterator[tuple]:
         filesystem, path = self._locate(request["s3_key"])
-        folder = path.rsplit("/", 1)[0]
-        puts_are_atomic = filesystem.type_name in ("s3", "gcs")
-        draft = path if puts_are_atomic else f"{folder}/.{uuid.uuid4().hex}.tmp"
-        if not puts_are_atomic:
+        if filesystem.type_name in _ATOMIC_PUT_STORES:
+            _write(filesystem, path, request["content"])
+        else:
+            folder = path.rsplit("/", 1)[0]
+            draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
             filesystem.create_dir(folder)
-        with filesystem.open_output_stream(draft, compression=None) as target:
-            target.write(request["content"])
-        if not puts_are_atomic:
+            _write(filesystem, draft, request["content"])
             filesystem.move(draft, path)
         yield (len(request["content"]),)
 
 
+class ObjectFolder:
+    """Objects as files. Tasks open exactly the keys they are given, so the folder is never listed.
+
+    A key is the file's path below `root`, and no key can reach outside of it. With `flat_objects`, the whole
+    key is percent-encoded into one file name, which lets a file system hold both "a" and "a/b" as a bucket can.
+    """
+
+    can_change = True
+
+    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
+        self.settings = settings
+        self._files = _Files(files.qualified(spark, root), settings.flat_objects)
+
+    def with_last_modified(self, rows: DataFrame) -> DataFrame:
+        """Add `last_modified` to rows with distinct keys, null for a missing object. No content is read."""
+        return expand_payloads(self._requests(Wanted.of(rows)), "request", self._files.head, "last_modified timestamp")
+
+    def fetch(self, wanted: Wanted) -> DataFrame:
+        """One row per wanted key, with null content if it is missing; each partition is a lane sorted by key."""
+        requests = self._requests(wanted).select("s3_key", "request")
+        return expand_payloads(requests, "request", self._files.get, "content binary")
+
+    scan = fetch
+
+    def put(self, objects: DataFrame) -> None:
+        """Store each row's `content` under its `s3_key`. A file appears whole or not at all."""
+        request = F.struct("s3_key", F.col("content").cast("binary").alias("content")).alias("request")
+        stored = expand_payloads(objects.select(request), "request", self._files.put, "size_bytes bigint")
+        stored.write.format("noop").mode("append").save()
+
+    def _requests(self, wanted: Wanted) -> DataFrame:
+        lanes = wanted.rows.repartition(wanted.lanes(self.settings.lane_documents), "s3_key")
+        return lanes.sortWithinPartitions("s3_key").withColumn("request", F.col("s3_key"))
+
+
 ObjectSource = ObjectTable | ObjectFolder
 
 

@@ -9,7 +9,7 @@ from quiremill.operators.messages import receive_count, sent_millis
 from quiremill.operators.state import STATE_FIELDS
 from quiremill.plans.ingest import Ingest
 from quiremill.settings import DEFAULTS, Settings
-from quiremill.streaming.runner import folder_stream, run_batches, run_writer, table_stream
+from quiremill.streaming.runner import folder_stream, run_into, run_stream, table_stream
 from quiremill.workspace import Workspace
 
 # A delivery as the queue hands it out, plus the time of receipt.
@@ -53,7 +53,7 @@ def stream_message_intake(
     captured = folder_stream(workspace, data_dir, CAPTURE_SCHEMA, "json", mode="FAILFAST", timeZone="UTC")
     table = workspace.table("typed_deliveries", _TYPED)
     deliveries = typed_deliveries(captured).dropDuplicates(["receipt_handle"])
-    run_batches(workspace, "intake", deliveries, table, table.append)
+    run_into(workspace, "intake", deliveries, table, table.append)
     return table.read()
 
 
@@ -68,7 +68,7 @@ def ingest_stream(
     workspace = Workspace(spark, data_dir, output_dir, settings)
     ingest = Ingest(workspace)
     deliveries = table_stream(workspace, "queue_messages", "received_at")
-    run_writer(workspace, "ingest", deliveries.writeStream.foreachBatch(lambda batch, _: ingest.serve(batch)))
+    run_stream(workspace, "ingest", deliveries, lambda batch, _: ingest.serve(batch))
 
     pages = workspace.chunks.own_pages()
     stored = pages.groupBy(F.col("doc_id").alias("s3_key")).agg(F.count("*").alias("stored_pages"))

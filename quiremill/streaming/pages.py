@@ -12,7 +12,7 @@ from quiremill.operators.pages import PLACE, assign_chunks, sized
 from quiremill.operators.state import is_done
 from quiremill.operators.texts import COMPLETION_SCHEMA, completion_messages, has_page_number
 from quiremill.settings import DEFAULTS, SMALL_CHUNKS, Settings
-from quiremill.streaming.runner import run_batches, table_stream
+from quiremill.streaming.runner import run_into, table_stream
 from quiremill.workspace import Workspace
 
 HANDOFF_SECONDS = 60
@@ -41,7 +41,7 @@ def stream_pack_pages(
         open_chunks.upsert(last_bins(packed.withColumnRenamed("chunk_no", "bin_no")), batch)
 
     pages = sized(table_stream(workspace, "chunk_pages", "written_at"))
-    run_batches(workspace, "packing", pages.select(*PLACE, "lane", "page_size"), open_chunks, pack_batch)
+    run_into(workspace, "packing", pages.select(*PLACE, "lane", "page_size"), open_chunks, pack_batch)
     return assignments.read().drop("running_size")
 
 
@@ -70,7 +70,7 @@ def stream_chunk_handoff(
     table = workspace.keyed_table("chunk_handoffs", _HANDOFFS, ["chunk_key"])
     pages = table_stream(workspace, "chunk_pages", "written_at")
     messages = table_stream(workspace, "chunk_messages", "sent_at")
-    run_batches(workspace, "handoffs", handoffs(pages, messages), table, table.upsert)
+    run_into(workspace, "handoffs", handoffs(pages, messages), table, table.upsert)
     return table.read()
 
 
@@ -97,12 +97,12 @@ def stream_completion_events(
 ) -> DataFrame:
     """Send each done document's completion message as soon as the text of its last page has arrived.
 
-    Returns the documents announced so far with the fields of their messages.
+    Document state is read when the stream starts. Returns the documents announced so far with their messages.
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
     records = table_stream(workspace, "page_texts", "extracted_at")
     messages = completion_messages(completed_documents(records, workspace.state.read()), settings.processed_bucket)
     outbox = workspace.completion_outbox
-    run_batches(workspace, "completions", messages, outbox, outbox.append)
+    run_into(workspace, "completions", messages, outbox, outbox.append)
     sent = outbox.read().withColumn("message", F.from_json("body", COMPLETION_SCHEMA))
     return sent.select("s3_key", "message.bucket", F.col("message.key").alias("text_key"), "message.status", "pages")

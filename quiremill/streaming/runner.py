@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quiremill import files
+from quiremill.session import scratch_scope
 from quiremill.sinks.tables import Table
 from quiremill.sources.tables import SCHEMAS, table_path
 from quiremill.workspace import Workspace
@@ -71,32 +72,37 @@ def _start(workspace: Workspace, writer: DataStreamWriter) -> StreamingQuery:
                 conf.unset(key)
 
 
-def run_writer(workspace: Workspace, name: str, writer: DataStreamWriter) -> None:
-    """Run a stream until it has drained its input, or for good if the `poll_seconds` setting is given."""
+def run_stream(workspace: Workspace, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], object]) -> None:
+    """Call `handle` with each batch's new or changed rows and the batch's name, until the input is drained.
+
+    With the `poll_seconds` setting the stream runs for good. A batch that is repeated after a restart has the
+    same rows and the same name.
+    """
+
+    def handle_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope(workspace.spark):
+            handle(rows, f"{name}-{number}")
+
     poll_seconds = workspace.settings.poll_seconds
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    checkpoint = f"{workspace.root}/checkpoints/{name}"
-    query = _start(workspace, writer.trigger(**trigger).option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle_batch)
+    query = _start(workspace, writer.option("checkpointLocation", f"{workspace.root}/checkpoints/{name}"))
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def run_batches(
+def run_into(
     workspace: Workspace, name: str, stream: DataFrame, table: Table, write: Callable[[DataFrame, str], object]
 ) -> None:
-    """Call `write` with each batch's new or changed rows and a batch name; its last write must go to `table`.
-
-    A batch that is repeated after a restart has the same rows and the same name, so its writes happen once.
-    """
+    """Run a stream whose `write` ends each batch with a write to `table`, so that each batch is written once."""
 
-    def write_once(rows: DataFrame, number: int) -> None:
-        batch = f"{name}-{number}"
+    def write_once(rows: DataFrame, batch: str) -> None:
         if table.has(batch):
             # The stream's own state is only committed by computing the rows.
             rows.write.format("noop").mode("append").save()
         else:
             write(rows, batch)
 
-    run_writer(workspace, name, stream.writeStream.outputMode("update").foreachBatch(write_once))
+    run_stream(workspace, name, stream, write_once)

@@ -10,7 +10,7 @@ from quiremill.operators import state
 from quiremill.operators.joins import lookup
 from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, Settings
-from quiremill.streaming.runner import run_batches, table_stream
+from quiremill.streaming.runner import run_into, table_stream
 from quiremill.workspace import Workspace
 
 _LIVE_STATE = (
@@ -51,7 +51,7 @@ def stream_state(
             changed = changed.join(answers, "s3_key", "left").withColumn("restarted", F.coalesce("restarted", "answer"))
         table.upsert(state.state_of_tallies(changed), batch)
 
-    run_batches(workspace, "state", tallies, table, update_table)
+    run_into(workspace, "state", tallies, table, update_table)
     return table.read()
 
 
@@ -79,7 +79,7 @@ def stream_metrics(
     """Keep a dashboard's table of processing rate and errors current; late events correct their own window."""
     workspace = Workspace(spark, data_dir, output_dir, settings)
     table = workspace.keyed_table("live_metrics", _LIVE_METRICS, ["window_start"])
-    run_batches(workspace, "metrics", window_metrics(_updates(workspace)), table, table.upsert)
+    run_into(workspace, "metrics", window_metrics(_updates(workspace)), table, table.upsert)
     return table.read()
 
 
@@ -144,5 +144,5 @@ def stream_stalled_work(
     def update_alerts(changed: DataFrame, batch: str) -> None:
         table.upsert(silence_changes(materialize(changed, "activity"), table.read()), batch)
 
-    run_batches(workspace, "stalls", periods, table, update_alerts)
+    run_into(workspace, "stalls", periods, table, update_alerts)
     return table.read().where("raised").select("event_id", "s3_key", "worker_id", "deadline")

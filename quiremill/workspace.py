@@ -86,14 +86,19 @@ class Workspace:
     def dead_letters(self) -> Table:
         return self.table("dead_letters", SCHEMAS["dead_letters"])
 
-    def chunk_messages(self) -> DataFrame:
-        """All announcements so far: those of the data folder and those of the outbox."""
-        earlier, own = self._inherited("chunk_messages"), self.chunk_outbox.read()
-        return own if earlier is None else earlier.unionByName(own)
+    def all_announcements(self) -> DataFrame:
+        return self._with_inherited(self.chunk_outbox, "chunk_messages")
+
+    def all_dead_letters(self) -> DataFrame:
+        return self._with_inherited(self.dead_letters, "dead_letters")
+
+    def _with_inherited(self, table: Table, name: str) -> DataFrame:
+        earlier = self._inherited(name)
+        return table.read() if earlier is None else earlier.unionByName(table.read())
 
     def commit_chunks(self, changes: DataFrame, run: str, entries: DataFrame | None = None) -> None:
-        """Apply changes to the catalogue at one instant; then the registry drops retired chunks and takes `entries`."""
-        self.chunks.catalogue.upsert(changes, run)
+        """Apply changes to the chunk store; then the registry drops the retired chunks and takes `entries`."""
+        self.chunks.commit(changes, run)
         retired = changes.where(F.col("file_key").isNull()).select("chunk_key", F.lit(True).alias("deleted"))
         added = no_rows(self.spark, self.registry.schema) if entries is None else entries
         self.registry.upsert(added.withColumn("deleted", F.lit(False)).unionByName(retired, True), run)

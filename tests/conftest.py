@@ -28,9 +28,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", config)
+    session = build_session("local[*, 2]", config)
     session.sparkContext.setLogLevel("OFF")
     return session
 

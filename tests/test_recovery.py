@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import random
+import time
 from collections import Counter
 from functools import partial
 
 import pytest
+from pyspark import TaskContext
 
 from quiremill.operators import routing
 from quiremill.operators.messages import decode_deliveries
@@ -31,17 +35,17 @@ from quiremill.workspace import Workspace
 from tests.helpers import assert_same, at, column, delivery, rows, update, write_tables, written
 from tests.pdf_samples import text_pdf
 
-CLOCK_COLUMNS = ("stored_at", "written_at", "sent_at", "ts", "last_updated", "dead_at")
+INCIDENTAL_COLUMNS = ("draft_key", "stored_at", "written_at", "sent_at", "ts", "last_updated", "dead_at")
 SHARED_TABLES = ("outbox/", "dead_letters", "file_state", "chunk_registry", "chunk_catalogue", "manifest", "text_")
 
 
 def contents(spark, output_dir, prefixes: tuple[str, ...] = ("",)) -> dict[str, Counter]:
-    """The rows of the output's tables, but for the columns that hold the time of writing."""
+    """The rows of the output's tables, but for the times of writing and the names of drafts."""
     names = {str(marker.parent.parent.relative_to(output_dir)) for marker in output_dir.glob("**/_SUCCESS")}
     formats = {"manifest": "text"}
     tables = {name: Table(spark, output_dir / name, format=formats.get(name, "parquet")) for name in names}
     return {
-        name: Counter(map(repr, rows(table.read().drop(*CLOCK_COLUMNS))))
+        name: Counter(map(repr, rows(table.read().drop(*INCIDENTAL_COLUMNS))))
         for name, table in tables.items()
         if name.startswith(prefixes)
     }
@@ -140,6 +144,43 @@ def test_a_document_that_fails_midway_leaves_no_page(spark, tmp_path):
     assert column(written(spark, workspace.root, "outbox/retries"), "failed_keys") == [["bad"]]
 
 
+def test_a_task_that_dies_between_chunks_is_retried_without_doubling_a_page(spark, tmp_path):
+    def cut(content: bytes) -> list[bytes]:
+        if content == b"last" and TaskContext.get().attemptNumber() == 0:
+            deadline = time.monotonic() + 60
+            while not list(tmp_path.glob("output/chunk_drafts/*")) and time.monotonic() < deadline:
+                time.sleep(0.1)
+            (tmp_path / "chunks-at-death").write_text(str(len(list(tmp_path.glob("output/chunk_drafts/*")))))
+            os._exit(1)
+        return [random.Random(page).randbytes(1_000_000) for page in range(20)]
+
+    objects = [(key, at(0), key.encode()) for key in ("a", "b", "c", "d", "e", "last")]
+    requests = [delivery("1", [key for key, *_ in objects])]
+    data_dir = write_tables(tmp_path / "data", queue_messages=requests, pdf_objects=objects)
+    workspace = Workspace(spark, data_dir, tmp_path / "output", Settings(chunk_bytes=10_000_000))
+    ingest.Ingest(workspace, split=splitter(cut)).serve(workspace.input("queue_messages"))
+
+    assert int((tmp_path / "chunks-at-death").read_text()) > 0
+    stored = workspace.chunks.pages().select("doc_id", "page_number").collect()
+    assert sorted(stored) == [(key, page) for key, *_ in objects for page in range(20)]
+    in_folder = sorted(f"page-chunks/{path.name}" for path in tmp_path.glob("output/page-chunks/*"))
+    assert in_folder == column(workspace.registry.read(), "chunk_key")
+
+
+def test_dead_letters_of_an_ingest_are_redriven_once_the_bucket_has_the_object(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", queue_messages=[delivery("1", ["a", "late", "never"], count=3)])
+    job_arguments = spark, data_dir, tmp_path / "output", Settings(object_root=str(tmp_path))
+    (tmp_path / "a").write_bytes(text_pdf("old"))
+    ingest.ingest_documents(*job_arguments)
+
+    for key in ("a", "late"):
+        (tmp_path / key).write_bytes(text_pdf("new", "newer"))
+    actions = recovery.redrive_dead_letters(*job_arguments).select("s3_key", "action")
+    assert dict(actions.collect()) == {"late": "resend", "never": "park"}
+    assert column(written(spark, tmp_path / "output", "outbox/work"), "body") == ['{"s3_keys":["late"]}']
+    assert maintenance.reprocess_overwritten_documents(*job_arguments).collect() == [("a", "replaced", 1, 2)]
+
+
 def test_draining_tries_only_the_failed_keys_again(spark, tmp_path):
     data_dir = write_tables(tmp_path, queue_messages=[delivery("1", ["good", "flaky"]), delivery("2", ["bad"])])
     asked = []

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import gzip
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quiremill import files
 from quiremill.plans.inventory import import_inventory_files
 from quiremill.plans.manifest import append_manifest, import_manifest_files
+from quiremill.session import materialize, run_together, scratch_path, scratch_scope
 from quiremill.settings import Settings
 from quiremill.sinks.chunks import files_of
 from quiremill.sinks.tables import KeyedTable, Table
@@ -56,11 +59,13 @@ def test_chunk_files_close_at_the_limit_and_show_only_once_catalogued(spark, tmp
     records = [("a", number, "s", bytes([number]) * 640) for number in range(5)]
     pages = spark.createDataFrame([*records[:4], ("bad", None, "s", None), records[4]], PAGES).coalesce(1)
     receipts = Table(spark, tmp_path / "receipts").append(store.write(pages, "run", F.lit(0), limit=4_000))
-    file_keys = column(files_of(receipts), "file_key")
-    assert sorted(pq.read_table(tmp_path / "out dir é" / key).num_rows for key in file_keys) == [1, 2, 2]
-    assert rows(store.pages()) == [] and column(store.unused_files(), "file_key") == file_keys
+    new_files = files_of(receipts)
+    assert rows(store.pages()) == [] and not list(tmp_path.glob("*/page-chunks/*"))
+    assert column(store.unused_files(), "file_key") == column(new_files, "draft_key")
 
-    store.catalogue.upsert(files_of(receipts))
+    store.commit(new_files, "run")
+    sizes = [pq.read_table(tmp_path / "out dir é" / key).num_rows for key in column(new_files, "file_key")]
+    assert sorted(sizes) == [1, 2, 2]
     visible = store.pages().select("doc_id", "page_number", "s3_source", "page_bytes", "row_no").collect()
     assert sorted(visible) == [(*record, record[1] % 2) for record in records]
     assert rows(store.unused_files()) == []
@@ -110,3 +115,19 @@ def test_appending_leaves_every_manifest_line_as_it_was(spark, awkward_dir, tmp_
     (given_folder,) = (tmp_path / "manifest").glob("*.given.*")
     kept = import_manifest_files(spark, given_folder)
     assert column(kept, "line") == column(table_rows(awkward_dir, "manifest_lines"), "line")
+
+
+def test_a_scratch_scope_drops_only_what_was_made_within_it(spark):
+    outer = materialize(spark.range(1), "outer")
+    with scratch_scope(spark):
+        (inner,) = run_together(spark, lambda: materialize(spark.range(1), "inner"))
+        assert files.exists(spark, inner.inputFiles()[0])
+    assert files.exists(spark, outer.inputFiles()[0]) and not files.exists(spark, inner.inputFiles()[0])
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_path(named, "rows").startswith("hdfs:///shared/rows-")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "rows")
