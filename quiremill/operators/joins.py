@@ -22,6 +22,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if measure(rows)[1] <= BROADCAST_BYTES else rows
 
 
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows that match none of the `keys` if that takes no shuffle; with too many keys, keep them all."""
+    if measure(keys)[1] > BROADCAST_BYTES:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join many rows per key to at most one row per key.
 

@@ -11,6 +11,7 @@ from quiremill.operators.joins import lookup
 from quiremill.operators.packing import StayWithinLimits, pack
 from quiremill.operators.routing import work_message_body
 from quiremill.operators.state import STATUSES, is_done
+from quiremill.session import materialize
 from quiremill.settings import Settings
 
 # Every key is charged for a comma, though the last one has none.
@@ -34,7 +35,7 @@ def changes(entries: DataFrame, listings: DataFrame) -> DataFrame:
     )
     votes = F.stack(F.lit(2), "own", F.lit(True), "next", F.lit(False)).alias("listed_on", "present")
     return (
-        lookup(entries, neighbours, "listed_on")
+        lookup(entries, materialize(neighbours, "listings"), "listed_on")
         .select("bucket", "object_key", votes)
         .where(F.col("listed_on").isNotNull())
         .groupBy("listed_on", "bucket", "object_key")

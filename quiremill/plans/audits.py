@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiremill.operators import audits, handover, pdfs
-from quiremill.operators.joins import lookup
+from quiremill.operators.joins import lookup, prefilter
 from quiremill.operators.pages import PAGE, PLACE, latest_copies
 from quiremill.operators.state import is_done
 from quiremill.session import materialize, spread
@@ -69,7 +69,7 @@ def reassemble_pdfs(
     documents = done_documents(workspace).where(F.col("total_pages") >= 1)
     stored = spread(workspace.chunks.pages().drop("s3_source"))
 
-    sound = pdfs.inspect_payloads(stored).where(F.col("verdict") == "ok")
+    sound = pdfs.inspect_payloads(prefilter(stored, documents.select("doc_id"))).where(F.col("verdict") == "ok")
     expected = lookup(latest_copies(sound), documents, "doc_id", "inner").where(
         (F.col("page_number") >= 0) & (F.col("page_number") < F.col("total_pages"))
     )

@@ -94,6 +94,22 @@ def register_chunks(
     return workspace.registry.read().join(known, "chunk_key", "left").fillna({"inserted": True, "was_in_flight": False})
 
 
+def import_chunk_statuses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take the statuses that the next stage has set, from the data folder's registry, into the workspace's.
+
+    A status from before a chunk was last enqueued is out of date and is left. Returns the changed entries.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    reported = workspace.input("chunk_registry").withColumnsRenamed({"status": "reported", "ts": "reported_ts"})
+    is_news = ~F.col("reported").eqNullSafe(F.col("status")) & F.col("reported").isNotNull()
+    is_current = F.coalesce(F.col("reported_ts") >= F.col("ts"), F.lit(True))
+    with workspace.run("import-statuses") as run:
+        both = workspace.registry.read().join(reported, "chunk_key").where(is_news & is_current)
+        changed = materialize(both.select("chunk_key", F.col("reported").alias("status"), "ts"), "statuses")
+        workspace.registry.upsert(changed, run)
+    return changed
+
+
 def publish_chunks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from quiremill.functions.payloads import page_size
 from quiremill.functions.times import parse_iso_time
 from quiremill.operators.audits import page_coverage
 from quiremill.operators.handover import in_flight
-from quiremill.operators.joins import broadcast_if_small, lookup
+from quiremill.operators.joins import broadcast_if_small, lookup, prefilter
 from quiremill.operators.pages import PAGE, PLACE, RECENCY, latest_copies
 from quiremill.operators.pdfs import inspect_payloads
 from quiremill.operators.state import after_outcomes, is_done
@@ -171,8 +171,9 @@ def repair_lost_pages(
     if its source is still there and readable, else 'kept' as it is.
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
-    inspected = inspect_payloads(spread(workspace.chunks.pages().select(*PAGE, "page_bytes")))
-    coverage = page_coverage(done_documents(workspace), inspected.where(F.col("verdict") == "ok"))
+    documents = done_documents(workspace)
+    stored = prefilter(workspace.chunks.pages().select(*PAGE, "page_bytes"), documents.select("doc_id"))
+    coverage = page_coverage(documents, inspect_payloads(spread(stored)).where(F.col("verdict") == "ok"))
     counted = coverage.select(F.col("doc_id").alias("s3_key"), F.col("missing_pages").alias("lost_pages"))
     return _split_again(workspace, "repair", counted.where(F.col("lost_pages") > 0))
 
@@ -180,8 +181,12 @@ def repair_lost_pages(
 def list_unused_chunk_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The chunk files that were retired, rewritten or left by a failed run. No job removes files itself."""
+    """The chunk files that were retired, rewritten or left by a failed task, and that the next stage isn't at.
+
+    No job removes stored files itself; hand this list to the storage's own expiry.
+    """
     workspace = Workspace(spark, data_dir, output_dir, settings)
     if run := workspace.unfinished_run():
         raise RuntimeError(f"Run {run} is unfinished and may still need files that aren't in the catalogue.")
-    return workspace.chunks.unused_files()
+    needed = workspace.registry.read().where(in_flight()).select(F.col("chunk_key").alias("file_key"))
+    return workspace.chunks.unused_files().join(needed, "file_key", "left_anti")

@@ -35,6 +35,7 @@ _BULKY = ("s3_source", "page_bytes")
 _RECEIPT_FIELDS = "payload_bytes bigint, draft_key string, file_key string, file_row bigint"
 RECEIPT_SCHEMA = f"doc_id string, page_number bigint, {_RECEIPT_FIELDS}, stored_at timestamp"
 _DRAFTS = "chunk_drafts"
+_MOVES_PER_TASK = 50
 _CATALOGUE = "chunk_key string, file_key string, pages bigint, payload_bytes bigint, written_at timestamp"
 # Pages that were moved from older chunks keep their own row_no or written_at in the file.
 _FILE_SCHEMA = (
@@ -175,6 +176,10 @@ class ChunkStore:
                     _publish(filesystem, f"{root}/{change['draft_key']}", f"{root}/{change['file_key']}")
                 yield batch
 
+        # The changes are a tiny table, but on an object store every move is a copy.
+        tasks = min(self.spark.sparkContext.defaultParallelism, changes.count() // _MOVES_PER_TASK)
+        if tasks > 1:
+            changes = changes.repartition(tasks, "chunk_key")
         self.catalogue.upsert(changes.mapInArrow(publish_partition, changes.schema), run)
 
     def pages(self) -> DataFrame:

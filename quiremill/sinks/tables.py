@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quiremill import files
+from quiremill.operators.joins import prefilter
 
 _OPTIONS = {"lineSep": "\n", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
 
@@ -133,12 +134,17 @@ class KeyedTable(Table):
         kept = base.join(newest, self.key, "left_anti").select(*self.schema.names)
         return kept.unionByName(newest.where(~F.col("deleted")).drop("deleted"))
 
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """At least the entries for these rows' keys. Joining a few rows to this doesn't shuffle a large table."""
+        is_large = self._is_large(self._current(self.commits()))
+        return prefilter(self.read(), rows.select(self.key)) if is_large else self.read()
+
     def upsert(self, rows: DataFrame, batch: str = "") -> None:
         """Insert or replace rows, at most one per key. Where a `deleted` column is true, the key is dropped."""
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
         current = self._current(self.commits())
-        if 0 < len(current) <= self.max_parts and files.size_bytes(self.spark, current[0].path) > self.small_bytes:
+        if self._is_large(current) and len(current) <= self.max_parts:
             self._write(rows, batch, whole=False, extra=["deleted"])
             return
         if current or self.initial is not None:
@@ -146,6 +152,9 @@ class KeyedTable(Table):
             rows = self._newest([base.withColumn("deleted", F.lit(False)), *changes, rows])
         self.replace(rows.where(~F.col("deleted")), batch)
 
+    def _is_large(self, current: list[Commit]) -> bool:
+        return bool(current) and files.size_bytes(self.spark, current[0].path) > self.small_bytes
+
     def _layers(self, current: list[Commit]) -> tuple[DataFrame, list[DataFrame]]:
         if not current and self.initial is not None:
             return self.initial.select(*self.schema.names), []

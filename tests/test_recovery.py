@@ -129,6 +129,14 @@ def test_a_new_installation_ingests_a_bucket_week_by_week(spark, tmp_path):
     assert column(audits.reconcile_chunks(spark, data_dir, output), "finding") == ["ok"] * 4
     assert rows(audits.audit_lost_pages(spark, data_dir, output)) == []
 
+    outdated, *current = written(spark, output, "chunk_registry")
+    reports = [(entry["chunk_key"], "done", entry["ts"]) for entry in current] + [(outdated["chunk_key"], "done", 0)]
+    write_tables(tmp_path / "data", chunk_registry=reports)
+    assert column(chunks.import_chunk_statuses(spark, data_dir, output), "chunk_key") == column(current, "chunk_key")
+    maintenance.compact_chunks(spark, data_dir, output)
+    assert column(chunks.chunk_summary(spark, data_dir, output), "in_flight") == [False, True]
+    assert rows(audits.audit_lost_pages(spark, data_dir, output)) == []
+
 
 def test_a_document_that_fails_midway_leaves_no_page(spark, tmp_path):
     def cut(content: bytes):

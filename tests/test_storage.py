@@ -51,6 +51,8 @@ def test_upserts_give_the_same_table_whether_rewritten_or_merged_on_reading(spar
         table.upsert(initial, "batch-0")
         expected = {key: value for key, value in expected.items() if key != deleted} | {changed: number}
         assert sorted(table.read().collect()) == sorted(expected.items())
+    looked_up = column(table.read_for(initial.where("key = 'b'")), "key")
+    assert looked_up == (sorted(expected) if small_bytes else ["b"])
     assert [commit.whole for commit in table.commits()] == [small_bytes > 0 or n % 3 == 0 for n in range(5)]
 
 
