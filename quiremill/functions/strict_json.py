@@ -41,7 +41,7 @@ def with_json_fields(rows: DataFrame, column: str, names: Sequence[str]) -> Data
     """Add `is_json` (the text is one strict JSON value) and `json`, a struct of tagged top-level fields.
 
     Names are case-sensitive and the last of a repeated name counts. A field is null if it is absent or
-    null, or if the text isn't a JSON object.
+    null, and all are if the text isn't a JSON object.
     """
     text = F.col(column)
     seal = F.md5(text)

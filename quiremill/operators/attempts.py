@@ -13,9 +13,9 @@ from quiremill.operators.ordered import (
     rows_so_far,
     scan_in_order,
     sum_before,
-    time_slice,
+    time_slices,
 )
-from quiremill.operators.state import KINDS, OUTCOMES
+from quiremill.operators.state import EVENT_ORDER, KINDS, OUTCOMES
 from quiremill.session import materialize
 
 _WORK = ("s3_key", "worker_id")
@@ -44,7 +44,7 @@ def cut_attempts(events: DataFrame) -> DataFrame:
     updates = events.where(F.col("kind").isin(*KINDS)).select("event_id", *_WORK, "kind", "n", "event_time").distinct()
     single_events = updates.select(
         *_WORK,
-        time_slice("event_time").alias("slice"),
+        time_slices(events, EVENT_ORDER).alias("slice"),
         "event_id",
         is_start.alias("opens"),
         F.when(is_start, F.col("event_id")).alias("start_event_id"),
@@ -99,17 +99,11 @@ def count_rivals(attempts: DataFrame) -> DataFrame:
         F.array(_point("started_at", 1, 1))
     )
     # Touching isn't overlapping: at one instant ends come first, then attempts of no length, then starts.
-    points = attempts.select("start_event_id", *_WORK, F.inline(ends)).withColumn(
-        "rank", F.col("begins") - F.col("ends")
-    )
-    counted = scan_in_order(
-        materialize(points, "attempt-ends"),
-        ["s3_key"],
-        ["time", "rank"],
-        time_slice("time"),
-        begun=sum_before(F.col("begins")),
-        over=sum_before(F.col("ends")),
-    )
+    points = attempts.select("start_event_id", *_WORK, F.inline(ends))
+    points = materialize(points.withColumn("rank", F.col("begins") - F.col("ends")), "attempt-ends")
+    order = ["time", "rank", "start_event_id"]
+    counts = {"begun": sum_before(F.col("begins")), "over": sum_before(F.col("ends"))}
+    counted = scan_in_order(points, ["s3_key"], order, time_slices(points, order), **counts)
     begun_besides_itself = F.col("begun") - (1 - F.col("begins"))
     rivals = F.sum(F.col("ends") * begun_besides_itself - F.col("begins") * F.col("over"))
     return counted.groupBy("start_event_id", *_WORK).agg(rivals.alias("rivals"))
@@ -122,14 +116,9 @@ def worker_load(attempts: DataFrame, slots: int) -> DataFrame:
         .groupBy("worker_id", "time")
         .agg(F.sum("begins").alias("begins"), F.sum(F.col("begins") - F.col("ends")).alias("step"))
     )
-    stretches = scan_in_order(
-        materialize(steps, "load-steps"),
-        ["worker_id"],
-        ["time"],
-        time_slice("time"),
-        before=sum_before(F.col("step")),
-        until=next_value(F.col("time")),
-    )
+    steps = materialize(steps, "load-steps")
+    measures = {"before": sum_before(F.col("step")), "until": next_value(F.col("time"))}
+    stretches = scan_in_order(steps, ["worker_id"], ["time"], time_slices(steps, ["time"]), **measures)
     running = F.col("before") + F.col("step")
 
     def seconds_above(level: int) -> Column:

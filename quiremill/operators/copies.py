@@ -1,0 +1,26 @@
+"""Dropping repeated rows, of a table or a stream, before they are shuffled."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def drop_copies(rows: DataFrame, identity: list[str]) -> DataFrame:
+    """Each row once, given that rows with the same `identity` are copies of each other.
+
+    A table's copies collapse in Spark's partial aggregation. A stream's deduplication has no such step and would
+    send all copies of a row to one task, so they are first thinned out where they are read.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(identity)).append_column("row", pa.arange(0, len(batch)))
+            firsts = numbered.group_by(identity, use_threads=False).aggregate([("row", "min")])["row_min"]
+            yield batch.take(firsts.combine_chunks())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(identity)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,12 +14,29 @@ from pyspark.sql.types import StructType
 BATCH_BYTES = 16 * 1024 * 1024
 _RECORD_BYTES = 256
 
+Expand = Callable[..., Iterable[tuple]]
 
-def expand_payloads(rows: DataFrame, payload: str, expand: Callable[..., Iterable[tuple]], added: str) -> DataFrame:
+
+def _in_order(expand: Expand, values: Iterable, threads: int) -> Iterator[Iterable[tuple]]:
+    """Each value's records, with up to `threads` values in hand at once."""
+    if threads == 1:
+        yield from map(expand, values)
+        return
+    with ThreadPoolExecutor(threads) as pool:
+        in_hand = deque()
+        for value in values:
+            in_hand.append(pool.submit(list, expand(value)))
+            if len(in_hand) == threads:
+                yield in_hand.popleft().result()
+        yield from (pending.result() for pending in in_hand)
+
+
+def expand_payloads(rows: DataFrame, payload: str, expand: Expand, added: str, threads: int = 1) -> DataFrame:
     """One row per record that `expand` yields for a row's payload, with the row's other columns repeated.
 
     `added` declares the records' columns. Nothing is shuffled, and rows keep their order. Records leave the
-    task as they pile up, so a document may expand to far more than a task's memory.
+    task as they pile up, so a document may expand to far more than a task's memory. More `threads` suit a
+    generator that mostly waits for storage.
     """
     kept = [field for field in rows.schema if field.name != payload]
     added_fields = StructType.fromDDL(added)
@@ -33,8 +52,9 @@ def expand_payloads(rows: DataFrame, payload: str, expand: Callable[..., Iterabl
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, records, held = [], [], 0
-            for origin, value in enumerate(batch.column(payload)):
-                for record in expand(value.as_py()):
+            values = (value.as_py() for value in batch.column(payload))
+            for origin, expanded in enumerate(_in_order(expand, values, threads)):
+                for record in expanded:
                     origins.append(origin)
                     records.append(record)
                     held += _RECORD_BYTES + sum([len(part) for part in record if type(part) in (bytes, str)])

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quiremill.operators.joins import lookup
-from quiremill.operators.ordered import last_before, next_value, scan_in_order, time_slice
-from quiremill.operators.state import OUTCOMES, cut_error
+from quiremill.operators.ordered import last_before, next_value, scan_in_order, time_slices
+from quiremill.operators.state import EVENT_ORDER, OUTCOMES, cut_error
 
 # A rate counts as much as the wider rate above it once it rests on this many failures.
 _PRIOR_WEIGHT = 10
@@ -44,7 +44,7 @@ def labelled_failures(events: DataFrame) -> DataFrame:
     outcomes = outcomes.select("event_id", "s3_key", "event_time", "kind", cause_of("error")).distinct()
     neighbours = {"previous": last_before(F.col("kind")), "next": next_value(F.struct("kind", "event_time"))}
     return (
-        scan_in_order(outcomes, ["s3_key"], ["event_time", "event_id"], time_slice("event_time"), **neighbours)
+        scan_in_order(outcomes, ["s3_key"], EVENT_ORDER, time_slices(events, EVENT_ORDER), **neighbours)
         .where(F.col("kind") == "fail")
         .select(
             "event_id",

@@ -2,44 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiremill.functions.times import utc_day
 from quiremill.operators.joins import lookup
-from quiremill.operators.ordered import last_before, next_value, rows_so_far, scan_in_order, sum_before, time_slice
-from quiremill.operators.state import OUTCOMES, STATUSES, status_after
+from quiremill.operators.ordered import last_before, next_value, rows_so_far, scan_in_order, sum_before, time_slices
+from quiremill.operators.state import EVENT_ORDER, OUTCOMES, STATUSES, status_after
 from quiremill.session import materialize
 
-_EVENT_ORDER = ("event_time", "event_id")
-
 
 def _status_events(events: DataFrame) -> DataFrame:
-    return events.where(F.col("kind").isin("start", *OUTCOMES)).select("s3_key", *_EVENT_ORDER, "kind")
+    return events.where(F.col("kind").isin("start", *OUTCOMES)).select("s3_key", *EVENT_ORDER, "kind")
 
 
 def _outcome() -> Column:
     return F.when(F.col("kind").isin(*OUTCOMES), F.col("kind"))
 
 
-def _with_past(rows: DataFrame) -> DataFrame:
+def _with_past(rows: DataFrame, order: Sequence[str], slices: Column) -> DataFrame:
     """Add the document's `last_outcome` and `last_kind` before each row."""
     measures = {"last_outcome": last_before(_outcome()), "last_kind": last_before(F.col("kind"))}
-    return scan_in_order(rows, ["s3_key"], _EVENT_ORDER, time_slice("event_time"), **measures)
+    return scan_in_order(rows, ["s3_key"], order, slices, **measures)
 
 
 def status_periods(events: DataFrame) -> DataFrame:
     """One row per change of a document's status: `version`, `status`, `valid_from` and `valid_to`."""
     before = status_after(F.lit(None), F.col("last_outcome"), F.col("last_kind") == "start")
     after = status_after(before, _outcome(), F.col("kind") == "start")
+    slices = time_slices(events, EVENT_ORDER)
     changes = (
-        _with_past(_status_events(events).distinct())
+        _with_past(_status_events(events).distinct(), EVENT_ORDER, slices)
         .where(~before.eqNullSafe(after))
-        .select("s3_key", *_EVENT_ORDER, after.alias("status"))
+        .select("s3_key", *EVENT_ORDER, after.alias("status"))
     )
     changes = materialize(changes, "status-changes")
     measures = {"earlier": sum_before(F.lit(1)), "valid_to": next_value(F.col("event_time"))}
-    return scan_in_order(changes, ["s3_key"], _EVENT_ORDER, time_slice("event_time"), **measures).select(
+    return scan_in_order(changes, ["s3_key"], EVENT_ORDER, slices, **measures).select(
         "s3_key", (F.col("earlier") + 1).alias("version"), "status", F.col("event_time").alias("valid_from"), "valid_to"
     )
 
@@ -50,9 +51,11 @@ def status_as_of(questions: DataFrame, time: str, state: DataFrame, events: Data
     This is an as-of join. Questions are sorted in among the events, where their null `event_id` puts them
     ahead of events at the same time, so no question is ever paired with more than one event.
     """
-    asked = questions.withColumn("event_time", F.col(time))
-    timeline = asked.unionByName(_status_events(events).distinct(), allowMissingColumns=True)
-    answered = lookup(_with_past(timeline).where(F.col("kind").isNull()), state.select("s3_key", "status"), "s3_key")
+    asked = questions.withColumns({"event_time": F.col(time), "turn": F.xxhash64(*questions.columns)})
+    timeline = materialize(asked.unionByName(_status_events(events).distinct(), allowMissingColumns=True), "timeline")
+    order = [*EVENT_ORDER, "turn"]
+    answered = _with_past(timeline, order, time_slices(timeline, order)).where(F.col("kind").isNull())
+    answered = lookup(answered, state.select("s3_key", "status"), "s3_key")
     status = status_after(F.col("status"), F.col("last_outcome"), F.col("last_kind") == "start")
     return answered.select(*questions.columns, status.alias("status_then"))
 
@@ -63,7 +66,7 @@ def daily_counts(state: DataFrame, events: DataFrame) -> DataFrame:
     Each document contributes only to the days on which it has events, as a move from one status to another.
     The windows see one row per day.
     """
-    position = F.struct(*_EVENT_ORDER)
+    position = F.struct(*EVENT_ORDER)
     by_day = Window.partitionBy("s3_key").orderBy("day")
     last_outcome = F.last("outcome", ignorenulls=True).over(rows_so_far(by_day))
     moves = (

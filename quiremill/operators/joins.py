@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,21 +12,26 @@ BROADCAST_BYTES = 256 * 1024 * 1024
 _ROW_BYTES = 100
 
 
-def measure(rows: DataFrame) -> tuple[int, int]:
-    """The number of rows, which may hold text and a few numbers, and what they would take up as a hash table."""
+class Size(NamedTuple):
+    rows: int
+    can_broadcast: bool
+
+
+def measure(rows: DataFrame) -> Size:
+    """Count rows of text and a few numbers, and tell whether they would make a small enough hash table."""
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
     count, size = rows.agg(F.count("*"), F.sum(sum(texts, F.lit(_ROW_BYTES)))).first()
-    return count, size or 0
+    return Size(count, (size or 0) <= BROADCAST_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark the rows for broadcasting if they are measured to be small enough; else a join will shuffle them."""
-    return F.broadcast(rows) if measure(rows)[1] <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if measure(rows).can_broadcast else rows
 
 
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def prefilter(rows: DataFrame, keys: DataFrame, size: Size | None = None) -> DataFrame:
     """Drop the rows that match none of the `keys` if that takes no shuffle; with too many keys, keep them all."""
-    if measure(keys)[1] > BROADCAST_BYTES:
+    if not (size or measure(keys)).can_broadcast:
         return rows
     return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
 

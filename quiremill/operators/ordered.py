@@ -7,6 +7,7 @@ summary row per slice finds what the other slices contribute; and that is joined
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,12 +16,43 @@ from pyspark.sql import functions as F
 
 from quiremill.functions.times import period_number
 
-SLICE_SECONDS = 300
+PERIOD_SECONDS = 300
+TASK_ROWS = 500_000
 
+_SAMPLE_ROWS = 2_000
+_BURST_SAMPLE_ROWS = 20
 
-def time_slice(time: Column | str) -> Column:
-    """The usual slice of a log. A year of one key's events has about 100,000 of them."""
-    return period_number(time, SLICE_SECONDS)
+
+def time_slices(rows: DataFrame, order: Sequence[str]) -> Column:
+    """The slice of each row of a log, whose `order` is a time followed by whole numbers that break ties.
+
+    A slice is five minutes, so a year of one key's events has about 100,000. A burst, in which one such period
+    holds a hundredth of a large log, is cut further at a sample of its rows, even if they all share one time.
+    The sample only balances the work: any cuts give the same results.
+    """
+    time, *ties = order
+    period = period_number(time, PERIOD_SECONDS)
+    count = rows.count()
+    if count <= TASK_ROWS:
+        return period
+
+    position = F.array(F.unix_micros(time), *ties)
+    sample = rows.sample(min(1.0, _SAMPLE_ROWS / count), seed=0)
+    periods = sample.groupBy(period).agg(F.collect_set(position).alias("cuts"))
+    bursts = periods.where(F.size("cuts") >= _BURST_SAMPLE_ROWS)
+    cuts = bursts.agg(F.sort_array(F.flatten(F.collect_list("cuts")))).first()[0]
+    return period + _count_up_to(cuts, position) if cuts else period
+
+
+def _count_up_to(cuts: list[list], position: Column) -> Column:
+    """How many of the sorted cuts lie at or before the position, by binary search."""
+    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    steps = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(table, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def earlier_rows(window: WindowSpec) -> WindowSpec:

@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiremill.functions.times import format_iso_time
-from quiremill.operators.ordered import earlier_rows, time_slice
+from quiremill.operators.copies import drop_copies
+from quiremill.operators.ordered import earlier_rows, time_slices
 from quiremill.settings import MAX_ERROR_CHARS
 
+EVENT_ORDER = ("event_time", "event_id")
 KINDS = ("start", "page", "done", "fail")
 OUTCOMES = ("done", "fail")
 STATUSES = ("processing", "done", "failed")
@@ -68,13 +70,13 @@ def distinct_updates(events: DataFrame) -> DataFrame:
     updates = events.where(F.col("kind").isin(*KINDS)).select(
         "event_id", "s3_key", "kind", "n", "total_pages", cut_error("error").alias("error"), "event_time"
     )
-    return updates.dropDuplicates(["event_id"]) if updates.isStreaming else updates.distinct()
+    return drop_copies(updates, ["event_id"])
 
 
 def tally_updates() -> list[Column]:
     """The aggregates that turn distinct updates into tallies."""
     start, page, done, fail = (F.col("kind") == kind for kind in KINDS)
-    at = F.struct("event_time", "event_id").alias("at")
+    at = F.struct(*EVENT_ORDER).alias("at")
     values = {
         "pages": F.when(page, F.coalesce("n", F.lit(1))),
         "failures": F.when(fail, 1),
@@ -113,14 +115,14 @@ def tallies(events: DataFrame) -> DataFrame:
     Only `restarted` depends on the order of updates. It is found within slices of time and then across them,
     and Spark drops both windows from plans that don't ask for the counters.
     """
-    in_slice = Window.partitionBy("slice", "s3_key").orderBy("event_time", "event_id")
+    in_slice = Window.partitionBy("slice", "s3_key").orderBy(*EVENT_ORDER)
     across_slices = Window.partitionBy("s3_key").orderBy("slice")
     outcome = F.when(F.col("kind").isin(*OUTCOMES), F.col("kind"))
     is_start, previous = F.col("kind") == "start", F.col("previous")
 
     slices = (
         distinct_updates(events)
-        .withColumn("slice", time_slice("event_time"))
+        .withColumn("slice", time_slices(events, EVENT_ORDER))
         .withColumn("previous", F.last(outcome, ignorenulls=True).over(earlier_rows(in_slice)))
         .groupBy("slice", "s3_key")
         .agg(

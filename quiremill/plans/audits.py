@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiremill.operators import audits, handover, pdfs
-from quiremill.operators.joins import lookup, prefilter
+from quiremill.operators.joins import broadcast_if_small, lookup, prefilter
 from quiremill.operators.pages import PAGE, PLACE, latest_copies
 from quiremill.operators.state import is_done
 from quiremill.session import materialize, spread
@@ -78,6 +78,6 @@ def reassemble_pdfs(
     incomplete = found.fillna(0, ["sound_pages"]).where(F.col("sound_pages") < F.col("total_pages"))
     incomplete = workspace.table("incomplete_documents").replace(incomplete)
 
-    places = lookup(chosen, incomplete.select("doc_id"), "doc_id", "left_anti").select(*PLACE)
+    places = broadcast_if_small(lookup(chosen, incomplete.select("doc_id"), "doc_id", "left_anti").select(*PLACE))
     rebuilt = workspace.table("rebuilt_pdfs").replace(pdfs.join_pages(stored.join(places, PLACE, "left_semi")))
     return pdfs.inspect_pdfs(spread(rebuilt)).select("doc_id", "pages", "content_md5")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quiremill.functions.payloads import page_size
 from quiremill.functions.times import parse_iso_time
+from quiremill.ingestion import Ingest, outcomes_of
 from quiremill.operators.audits import page_coverage
 from quiremill.operators.handover import in_flight
 from quiremill.operators.joins import broadcast_if_small, lookup, prefilter
@@ -19,7 +20,6 @@ from quiremill.operators.pdfs import inspect_payloads
 from quiremill.operators.state import after_outcomes, is_done
 from quiremill.plans.audits import done_documents
 from quiremill.plans.chunks import repack
-from quiremill.plans.ingest import Ingest, outcomes_of
 from quiremill.session import materialize, spread
 from quiremill.settings import DEFAULTS, Settings
 from quiremill.sinks.chunks import files_of

@@ -7,7 +7,9 @@ WITH RECURSIVE items AS (
 packed AS (
     SELECT lane, turn, doc_id, 0::BIGINT AS chunk_no, size AS total FROM items WHERE turn = 1
     UNION ALL
-    SELECT i.lane, i.turn, i.doc_id, chunk_no + (total >= 65536)::INTEGER, size + CASE WHEN total >= 65536 THEN 0 ELSE total END
+    SELECT i.lane, i.turn, i.doc_id, chunk_no + (total >= 65536)::INTEGER, size + CASE WHEN total >= 65536 THEN 0
+        ELSE total END
     FROM packed p JOIN items i ON i.lane = p.lane AND i.turn = p.turn + 1
 )
-SELECT lane, chunk_no, count(*) AS pages, count(DISTINCT doc_id) AS documents, max(total) AS total_size FROM packed GROUP BY ALL
+SELECT lane, chunk_no, count(*) AS pages, count(DISTINCT doc_id) AS documents, max(total) AS total_size FROM packed
+    GROUP BY ALL

@@ -6,4 +6,5 @@ WITH merged AS (
 SELECT chunk_key AS old_chunk_key, row_no AS old_row_no, doc_id, page_number, md5(page_bytes) AS payload_md5, moved
 FROM (SELECT *, chunk_key IN (FROM merged) AS moved FROM chunk_pages)
 QUALIFY NOT moved
-    OR row_number() OVER (PARTITION BY moved, doc_id, page_number ORDER BY written_at DESC, chunk_key DESC, row_no DESC) = 1
+    OR row_number() OVER (PARTITION BY moved, doc_id, page_number ORDER BY written_at DESC, chunk_key DESC,
+        row_no DESC) = 1

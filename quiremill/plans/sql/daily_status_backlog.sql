@@ -1,6 +1,7 @@
 -- uses: state_steps
 WITH days AS (
-    SELECT unnest(generate_series(min(epoch_us(event_time)) // 86400000000, max(epoch_us(event_time)) // 86400000000)) AS number
+    SELECT unnest(generate_series(min(epoch_us(event_time)) // 86400000000,
+        max(epoch_us(event_time)) // 86400000000)) AS number
     FROM state_events
 ),
 statuses AS (

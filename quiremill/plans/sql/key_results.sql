@@ -4,7 +4,8 @@ WITH requests AS (
     FROM explode_keys
 ),
 explained AS (
-    SELECT receipt_handle, pos, s3_key, pages, CASE WHEN status = 'done' THEN 'already_done' WHEN verdict IS NULL THEN 'missing'
+    SELECT receipt_handle, pos, s3_key, pages,
+        CASE WHEN status = 'done' THEN 'already_done' WHEN verdict IS NULL THEN 'missing'
         WHEN verdict <> 'ok' THEN verdict WHEN turn > 1 THEN 'already_done' END AS reason
     FROM requests LEFT JOIN file_state USING (s3_key) LEFT JOIN pdf_verdicts USING (s3_key)
 )

@@ -1,12 +1,14 @@
 WITH numbered AS (
-    SELECT *, count(*) FILTER (kind = 'start') OVER (PARTITION BY s3_key, worker_id ORDER BY event_time, event_id) AS attempt
+    SELECT *, count(*) FILTER (kind = 'start') OVER (PARTITION BY s3_key, worker_id ORDER BY event_time,
+        event_id) AS attempt
     FROM (SELECT DISTINCT * FROM state_events WHERE kind IN ('start', 'page', 'done', 'fail'))
 ),
 members AS (
     FROM numbered
     WHERE attempt > 0
     QUALIFY count(*) FILTER (kind IN ('done', 'fail')) OVER (
-        PARTITION BY s3_key, worker_id, attempt ORDER BY event_time, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        PARTITION BY s3_key, worker_id, attempt ORDER BY event_time, event_id ROWS BETWEEN UNBOUNDED PRECEDING
+            AND 1 PRECEDING
     ) = 0
 )
 SELECT max(event_id) FILTER (kind = 'start') AS start_event_id, s3_key, worker_id,

@@ -3,7 +3,8 @@ WITH firsts AS (
 ),
 sorted AS (
     SELECT make_timestamp(epoch_us(received_at))::DATE AS day, coalesce(attributes.sender_id, '') AS sender_id,
-        list_sort(list(greatest(epoch_us(received_at) // 1000 - try_cast(attributes.sent_timestamp AS BIGINT), 0))) AS waits
+        list_sort(list(greatest(epoch_us(received_at) // 1000 - try_cast(attributes.sent_timestamp AS BIGINT),
+            0))) AS waits
     FROM firsts
     WHERE regexp_full_match(attributes.sent_timestamp, '[0-9]{1,13}')
     GROUP BY ALL

@@ -24,6 +24,7 @@ class Settings:
     chunk_prefix: str = _setting("page-chunks", "folder of the output that receives chunk files")
     chunk_bytes: int = _setting(134_217_728, "a chunk closes once its estimated size reaches this")
     lane_documents: int = _setting(10_000, "most documents that one ingest task splits and packs")
+    splitter: str | None = _setting(None, "ingest with this module:function from a file to its pages' bytes", str)
     text_page_chars: int = _setting(1_800, "code points per page of a plain-text document")
 
     max_receives: int = _setting(3, "a message that still fails at this receive count is given up")
@@ -31,7 +32,7 @@ class Settings:
     visibility_seconds: int = _setting(60, "how long the queue hides a message that a worker took")
     max_message_keys: int = _setting(10_000, "most keys in one work message")
     max_body_bytes: int = _setting(256_000, "most UTF-8 bytes in one message body")
-    worker_slots: int = _setting(6, "documents that one worker may have in hand at once")
+    worker_slots: int = _setting(6, "documents that one worker or task may have in hand at once")
 
     files_per_batch: int = _setting(1_000, "most input files in one batch of a stream")
     poll_seconds: int | None = _setting(None, "keep a stream running and look for input this often", int)

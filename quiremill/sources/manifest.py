@@ -44,4 +44,4 @@ def missing_lines(lines: DataFrame, pages: DataFrame) -> DataFrame:
     page = ["doc_id", "page_number"]
     stored = pages.where(F.col("page_number") >= 0).groupBy(*page).agg(F.min("written_at").alias("ts"))
     line = json_object(s3_key=F.col("doc_id"), page=F.col("page_number") + 1, ts=format_iso_time("ts"))
-    return stored.join(listed_pages(lines), page, "left_anti").select(line.alias("line"))
+    return stored.join(listed_pages(lines).distinct(), page, "left_anti").select(line.alias("line"))

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiremill import files
-from quiremill.operators.expand import expand_payloads
-from quiremill.operators.joins import BROADCAST_BYTES, measure
+from quiremill.operators.expand import Expand, expand_payloads
+from quiremill.operators.joins import Size, measure, prefilter
 from quiremill.session import materialize, spread
 from quiremill.settings import DEFAULTS, Settings
 from quiremill.sources.tables import read_table
@@ -33,14 +33,12 @@ class Wanted:
     """Rows with distinct `s3_key` values to fetch, stored and measured so that a source can plan for them."""
 
     rows: DataFrame
-    count: int
-    size_bytes: int
-    """What the keys would take up as a broadcast hash table."""
+    size: Size
 
     @classmethod
     def of(cls, rows: DataFrame) -> Wanted:
         stored = materialize(rows, "wanted")
-        return cls(stored, *measure(stored.select("s3_key")))
+        return cls(stored, measure(stored.select("s3_key")))
 
     @property
     def keys(self) -> DataFrame:
@@ -48,8 +46,8 @@ class Wanted:
 
     def lanes(self, lane_documents: int) -> int:
         """Enough lanes to keep each under its limit, and to use all cores unless that makes tiny ones."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(1, math.ceil(self.count / lane_documents), min(cores, self.count // _MIN_LANE_DOCUMENTS))
+        count, cores = self.size.rows, self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(1, math.ceil(count / lane_documents), min(cores, count // _MIN_LANE_DOCUMENTS))
 
 
 class ObjectTable:
@@ -57,8 +55,8 @@ class ObjectTable:
 
     can_change = False
 
-    def __init__(self, objects: DataFrame, settings: Settings = DEFAULTS, broadcast_bytes: int = BROADCAST_BYTES):
-        self.objects, self.settings, self.broadcast_bytes = objects, settings, broadcast_bytes
+    def __init__(self, objects: DataFrame, settings: Settings = DEFAULTS):
+        self.objects, self.settings = objects, settings
 
     def with_last_modified(self, rows: DataFrame) -> DataFrame:
         """Add `last_modified` to rows with distinct keys, null for a missing object. No content is read."""
@@ -75,10 +73,7 @@ class ObjectTable:
         return wanted.keys.repartition(lanes, "s3_key").join(objects.hint("merge"), "s3_key", "left")
 
     def _narrowed(self, wanted: Wanted) -> DataFrame:
-        objects = self.objects.select("s3_key", "content")
-        if wanted.size_bytes > self.broadcast_bytes:
-            return objects
-        return objects.join(F.broadcast(wanted.keys), "s3_key", "left_semi")
+        return prefilter(self.objects.select("s3_key", "content"), wanted.keys, wanted.size)
 
 
 def _path_part(name: str, is_folder: bool = False) -> str:
@@ -152,21 +147,24 @@ class ObjectFolder:
 
     def with_last_modified(self, rows: DataFrame) -> DataFrame:
         """Add `last_modified` to rows with distinct keys, null for a missing object. No content is read."""
-        return expand_payloads(self._requests(Wanted.of(rows)), "request", self._files.head, "last_modified timestamp")
+        return self._send(self._requests(Wanted.of(rows)), self._files.head, "last_modified timestamp")
 
     def fetch(self, wanted: Wanted) -> DataFrame:
         """One row per wanted key, with null content if it is missing; each partition is a lane sorted by key."""
-        requests = self._requests(wanted).select("s3_key", "request")
-        return expand_payloads(requests, "request", self._files.get, "content binary")
+        return self._send(self._requests(wanted).select("s3_key", "request"), self._files.get, "content binary")
 
     scan = fetch
 
     def put(self, objects: DataFrame) -> None:
         """Store each row's `content` under its `s3_key`. A file appears whole or not at all."""
         request = F.struct("s3_key", F.col("content").cast("binary").alias("content")).alias("request")
-        stored = expand_payloads(objects.select(request), "request", self._files.put, "size_bytes bigint")
+        stored = self._send(objects.select(request), self._files.put, "size_bytes bigint")
         stored.write.format("noop").mode("append").save()
 
+    def _send(self, requests: DataFrame, operation: Expand, answer: str) -> DataFrame:
+        """Each task keeps several requests in flight, so that it doesn't sit out the store's latency."""
+        return expand_payloads(requests, "request", operation, answer, self.settings.worker_slots)
+
     def _requests(self, wanted: Wanted) -> DataFrame:
         lanes = wanted.rows.repartition(wanted.lanes(self.settings.lane_documents), "s3_key")
         return lanes.sortWithinPartitions("s3_key").withColumn("request", F.col("s3_key"))

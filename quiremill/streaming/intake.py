@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quiremill.ingestion import Ingest
+from quiremill.operators.copies import drop_copies
 from quiremill.operators.messages import receive_count, sent_millis
 from quiremill.operators.state import STATE_FIELDS
-from quiremill.plans.ingest import Ingest
 from quiremill.settings import DEFAULTS, Settings
 from quiremill.streaming.runner import folder_stream, run_into, run_stream, table_stream
 from quiremill.workspace import Workspace
@@ -52,7 +53,7 @@ def stream_message_intake(
     workspace = Workspace(spark, data_dir, output_dir, settings)
     captured = folder_stream(workspace, data_dir, CAPTURE_SCHEMA, "json", mode="FAILFAST", timeZone="UTC")
     table = workspace.table("typed_deliveries", _TYPED)
-    deliveries = typed_deliveries(captured).dropDuplicates(["receipt_handle"])
+    deliveries = drop_copies(typed_deliveries(captured), ["receipt_handle"])
     run_into(workspace, "intake", deliveries, table, table.append)
     return table.read()
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiremill.functions.times import seconds_between
+from quiremill.operators.copies import drop_copies
 from quiremill.operators.messages import with_chunk_key
 from quiremill.operators.packing import last_bins
 from quiremill.operators.pages import PLACE, assign_chunks, sized
@@ -80,10 +81,9 @@ def completed_documents(records: DataFrame, state: DataFrame) -> DataFrame:
     Each page counts once, so a document's count reaches its total once and never changes again.
     """
     expected = state.where(is_done()).select("s3_key", F.col("total_pages").alias("pages"))
+    arrived = records.where(has_page_number() & F.col("text").isNotNull()).select("s3_key", "page_num")
     return (
-        records.where(has_page_number() & F.col("text").isNotNull())
-        .select("s3_key", "page_num")
-        .distinct()
+        drop_copies(arrived, arrived.columns)
         .join(expected, "s3_key")
         .where(F.col("page_num") < F.col("pages"))
         .groupBy("s3_key", "pages")

@@ -60,12 +60,15 @@ def table_stream(workspace: Workspace, name: str, arrival: str) -> DataFrame:
 
 def _start(workspace: Workspace, writer: DataStreamWriter) -> StreamingQuery:
     """A stream copies the session's settings when it starts, so those for its state are put back right away."""
-    conf = workspace.spark.conf
+    conf, context = workspace.spark.conf, workspace.spark.sparkContext
+    # Every partition is a state store for the stream's whole life, and adaptive execution can't merge them.
+    is_local = context.master.startswith("local")
+    defaults = _STATE_STORE | ({"spark.sql.shuffle.partitions": context.defaultParallelism} if is_local else {})
     with _STARTING:
-        unset = [key for key in _STATE_STORE if conf.get(key, None) is None]
+        unset = [key for key in defaults if conf.get(key, None) is None]
         try:
             for key in unset:
-                conf.set(key, _STATE_STORE[key])
+                conf.set(key, defaults[key])
             return writer.start()
         finally:
             for key in unset:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quiremill.functions.times import period_number, period_start, plus_seconds
 from quiremill.operators import state
+from quiremill.operators.copies import drop_copies
 from quiremill.operators.joins import lookup
 from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, Settings
@@ -47,7 +48,7 @@ def stream_state(
         unsure = changed.where(F.col("restarted").isNull()).select("s3_key")
         if not unsure.isEmpty():
             logged = lookup(workspace.input("state_events"), unsure, "s3_key", "left_semi")
-            answers = state.tallies(logged).select("s3_key", F.col("restarted").alias("answer"))
+            answers = state.tallies(materialize(logged, "updates")).select("s3_key", F.col("restarted").alias("answer"))
             changed = changed.join(answers, "s3_key", "left").withColumn("restarted", F.coalesce("restarted", "answer"))
         table.upsert(state.state_of_tallies(changed), batch)
 
@@ -60,8 +61,7 @@ def window_metrics(events: DataFrame) -> DataFrame:
     kind = F.col("kind")
     done, failures = F.count_if(kind == "done"), F.count_if(kind == "fail")
     return (
-        events.select("event_id", "kind", "n", "event_time")
-        .dropDuplicates(["event_id"])
+        drop_copies(events.select("event_id", "kind", "n", "event_time"), ["event_id"])
         .groupBy(period_start("event_time", WINDOW_SECONDS).alias("window_start"))
         .agg(
             F.count_if(kind == "start").alias("starts"),

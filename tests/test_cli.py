@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
+
 import pyarrow.parquet as pq
 import pytest
 
 from quiremill import cli
-from tests.helpers import START, at, rows, write_tables
+from tests.helpers import START, at, delivery, rows, write_tables
 from tests.pdf_samples import text_pdf
 
 JOBS_ON_RAW_FILES = ("import_inventory_files", "import_manifest_files", "stream_message_intake")
@@ -26,6 +28,14 @@ def test_options_reach_the_job(spark, tmp_path, monkeypatch):
     assert pq.read_table(tmp_path / "output/p/q")["s3_source"].to_pylist() == ["s3://mine/in/a"]
 
 
+def test_a_named_function_takes_the_place_of_the_pdf_splitter(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    data_dir = write_tables(tmp_path, queue_messages=[delivery("1", ["a"])], pdf_objects=[("a", at(0), b"one two")])
+    cli.main(["ingest_documents", "--data-dir", data_dir, "--output-dir", data_dir, "--splitter=builtins:bytes.split"])
+    payloads = pq.read_table(tmp_path / "page-chunks")["page_bytes"].to_pylist()
+    assert [gzip.decompress(payload) for payload in payloads] == [b"one", b"two"]
+
+
 @pytest.mark.parametrize("arguments", [["--help"], ["ingest_increments", "--help"]])
 def test_help(arguments, capsys):
     with pytest.raises(SystemExit, match="0"):

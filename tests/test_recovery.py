@@ -12,6 +12,7 @@ from functools import partial
 import pytest
 from pyspark import TaskContext
 
+from quiremill.ingestion import Ingest
 from quiremill.operators import routing
 from quiremill.operators.messages import decode_deliveries
 from quiremill.operators.pdfs import splitter
@@ -146,7 +147,7 @@ def test_a_document_that_fails_midway_leaves_no_page(spark, tmp_path):
     objects = [("good", at(0), b"1 2"), ("bad", at(0), b"1 2 x")]
     data_dir = write_tables(tmp_path, queue_messages=[delivery("1", ["bad", "good"])], pdf_objects=objects)
     workspace = Workspace(spark, data_dir)
-    ingest.Ingest(workspace, split=splitter(cut)).serve(workspace.input("queue_messages"))
+    Ingest(workspace, split=splitter(cut)).serve(workspace.input("queue_messages"))
     assert column(workspace.chunks.pages(), "doc_id") == ["good", "good"]
     assert dict(workspace.state.read().select("s3_key", "status").collect()) == {"good": "done", "bad": "failed"}
     assert column(written(spark, workspace.root, "outbox/retries"), "failed_keys") == [["bad"]]
@@ -166,7 +167,7 @@ def test_a_task_that_dies_between_chunks_is_retried_without_doubling_a_page(spar
     requests = [delivery("1", [key for key, *_ in objects])]
     data_dir = write_tables(tmp_path / "data", queue_messages=requests, pdf_objects=objects)
     workspace = Workspace(spark, data_dir, tmp_path / "output", Settings(chunk_bytes=10_000_000))
-    ingest.Ingest(workspace, split=splitter(cut)).serve(workspace.input("queue_messages"))
+    Ingest(workspace, split=splitter(cut)).serve(workspace.input("queue_messages"))
 
     assert int((tmp_path / "chunks-at-death").read_text()) > 0
     stored = workspace.chunks.pages().select("doc_id", "page_number").collect()

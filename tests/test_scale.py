@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quiremill.operators import joins, ordered
 from quiremill.operators.components import connected_components
 from quiremill.operators.joins import lookup
 from quiremill.operators.pdfs import split_pdfs
-from quiremill.plans import audits, chunks, inventory, messages, metrics, state
+from quiremill.plans import audits, chunks, ingest, inventory, maintenance, messages, metrics, outcomes, state
 from quiremill.sources.objects import ObjectFolder, ObjectTable, Wanted
 from quiremill.sources.tables import read_table
 from tests.helpers import assert_same, column, configured, grouped, rows
@@ -37,6 +38,32 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
         assert "skew=true" in plan_of(result)
 
 
+def test_a_burst_at_one_instant_is_cut_into_many_slices(spark):
+    time = F.timestamp_seconds(F.expr("if(event_id % 3 = 0, 1000, event_id)"))
+    events = spark.range(900_000).toDF("event_id").withColumn("event_time", time)
+    sizes = events.groupBy(ordered.time_slices(events, ["event_time", "event_id"])).count()
+    assert max(column(sizes, "count")) < 9_000
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        state.merge_state_events,
+        state.state_history,
+        state.state_at_delivery,
+        metrics.processing_attempts,
+        metrics.overlapping_attempts,
+        metrics.worker_concurrency,
+    ],
+)
+@pytest.mark.parametrize("data_dir", ["awkward"], indirect=True)
+def test_cutting_bursts_changes_no_result(spark, data_dir, defined, monkeypatch, side_by_side, job):
+    monkeypatch.setattr(ordered, "TASK_ROWS", 0)
+    monkeypatch.setattr(ordered, "_SAMPLE_ROWS", 150)
+    monkeypatch.setattr(ordered, "_BURST_SAMPLE_ROWS", 5)
+    assert_same(side_by_side(lambda job: rows(job(spark, data_dir))), defined(job.__name__))
+
+
 @pytest.mark.parametrize("task_edges", [0, 60, 10_000])
 def test_components_of_chains_and_stars(spark, task_edges):
     names = [f"n{number}" for number in random.Random(4).sample(range(10_000), 330)]
@@ -74,10 +101,29 @@ def test_fetching_from_a_bucket_shuffles_keys_only(spark, awkward_dir, tmp_path)
     assert "content#" in above and "content#" not in below and "Exchange" not in below
 
 
-def test_too_many_keys_are_not_broadcast(spark, awkward_dir):
-    objects = read_table(spark, awkward_dir, "pdf_objects")
-    wanted = Wanted.of(read_table(spark, awkward_dir, "file_state"))
-    few, many = (ObjectTable(objects, broadcast_bytes=limit).fetch(wanted) for limit in (10**6, 10))
+def test_too_many_keys_are_not_broadcast(spark, awkward_dir, monkeypatch):
+    objects = ObjectTable(read_table(spark, awkward_dir, "pdf_objects"))
+    keys = read_table(spark, awkward_dir, "file_state")
+    few = objects.fetch(Wanted.of(keys))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
+    many = objects.fetch(Wanted.of(keys))
     assert "Broadcast" in plan_of(few) and "Broadcast" not in plan_of(many)
     assert plan_of(many).count("Exchange") == 2
     assert_same(few, many)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        chunks.chunk_replay_groups,
+        ingest.backfill_from_inventory,
+        maintenance.purge_failed_pages,
+        maintenance.reprocess_overwritten_documents,
+        outcomes.key_results,
+    ],
+)
+@pytest.mark.parametrize("data_dir", ["awkward"], indirect=True)
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, data_dir, defined, monkeypatch, side_by_side, job):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    with configured(spark, NO_BROADCAST):
+        assert_same(side_by_side(lambda job: rows(job(spark, data_dir))), defined(job.__name__))
