@@ -12,6 +12,7 @@ from quiremill.operators.ordered import (
     next_value,
     rows_so_far,
     scan_in_order,
+    sliced_without_copies,
     sum_before,
     time_slices,
 )
@@ -41,10 +42,10 @@ def cut_attempts(events: DataFrame) -> DataFrame:
     those two meet the document's other slices; the rest are spread out by their slice.
     """
     is_start = F.col("kind") == "start"
-    updates = events.where(F.col("kind").isin(*KINDS)).select("event_id", *_WORK, "kind", "n", "event_time").distinct()
-    single_events = updates.select(
+    updates = events.where(F.col("kind").isin(*KINDS)).select(*_WORK, *EVENT_ORDER, "kind", "n")
+    single_events = sliced_without_copies(updates, _WORK, EVENT_ORDER).select(
         *_WORK,
-        time_slices(events, EVENT_ORDER).alias("slice"),
+        "slice",
         "event_id",
         is_start.alias("opens"),
         F.when(is_start, F.col("event_id")).alias("start_event_id"),

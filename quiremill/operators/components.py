@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quiremill.operators.joins import lookup
@@ -24,7 +24,7 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    def ranked(node: str):
+    def ranked(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(step)).alias("rank"), F.col(node).alias("node"))
 
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best"))
@@ -55,6 +55,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         merges.append(_merge_targets(edges, step=len(merges)))
         edges = _simple_edges(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
 
+    # At most `task_edges` edges are left for this one task.
     labels = edges.groupBy().applyInArrow(_finish_in_task, "node string, component string")
     for merge in reversed(merges):
         labels = _relabel(merge, "component", labels)

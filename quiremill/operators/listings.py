@@ -23,6 +23,7 @@ def changes(entries: DataFrame, listings: DataFrame) -> DataFrame:
 
     An entry votes for its own listing and against the next, so one aggregation compares all neighbouring listings.
     """
+    # This window has no partitions, but it sees only one row per listing.
     by_date = Window.orderBy("listed_on")
     neighbours = (
         listings.select("listed_on")

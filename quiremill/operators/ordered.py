@@ -8,16 +8,17 @@ summary row per slice finds what the other slices contribute; and that is joined
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quiremill.functions.times import period_number
+from quiremill.functions.times import MICROS, period_number
 
 PERIOD_SECONDS = 300
-TASK_ROWS = 500_000
+TASK_ROWS = 200_000
 
 _SAMPLE_ROWS = 2_000
 _BURST_SAMPLE_ROWS = 20
@@ -27,26 +28,56 @@ def time_slices(rows: DataFrame, order: Sequence[str]) -> Column:
     """The slice of each row of a log, whose `order` is a time followed by whole numbers that break ties.
 
     A slice is five minutes, so a year of one key's events has about 100,000. A burst, in which one such period
-    holds a hundredth of a large log, is cut further at a sample of its rows, even if they all share one time.
-    The sample only balances the work: any cuts give the same results.
+    holds a hundredth of the log and more than a task should take, is cut further at a bounded sample of its
+    rows, even if they all share one time. The sample only balances the work: any cuts give the same results.
     """
-    time, *ties = order
-    period = period_number(time, PERIOD_SECONDS)
+    return _slice_at(_sample_bursts(rows, order), order)
+
+
+def sliced_without_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each row of a log once, with its `slice`. Rows that are equal in the last column of `order` are copies.
+
+    Copies lie next to each other in their slice, so dropping them shares the shuffle of the windows that follow.
+    Only if some row has so many copies that the sample meets it twice are they collapsed beforehand.
+    """
+    sampled = _sample_bursts(rows, order)
+    sliced = rows.withColumn("slice", _slice_at(sampled, order))
+    if len(set(sampled)) < len(sampled):
+        return sliced.distinct()
+    previous = F.lag(order[-1]).over(Window.partitionBy("slice", *keys).orderBy(*order))
+    return sliced.withColumn("_is_copy", previous.eqNullSafe(F.col(order[-1]))).where("not _is_copy").drop("_is_copy")
+
+
+def _position(order: Sequence[str]) -> Column:
+    return F.array(F.unix_micros(order[0]), *order[1:])
+
+
+def _period_of(position: tuple) -> int:
+    return position[0] // (PERIOD_SECONDS * MICROS)
+
+
+def _sample_bursts(rows: DataFrame, order: Sequence[str]) -> list[tuple]:
+    """The positions that lie in bursts, out of a sample of about 2,000 rows however long the log is."""
     count = rows.count()
     if count <= TASK_ROWS:
-        return period
+        return []
+    share = min(1.0, _SAMPLE_ROWS / count)
+    sample = [tuple(position) for (position,) in rows.sample(share, seed=0).select(_position(order)).collect()]
+    per_period = Counter(map(_period_of, sample))
+    return [at for at in sample if per_period[_period_of(at)] >= max(_BURST_SAMPLE_ROWS, TASK_ROWS * share)]
+
 
-    position = F.array(F.unix_micros(time), *ties)
-    sample = rows.sample(min(1.0, _SAMPLE_ROWS / count), seed=0)
-    periods = sample.groupBy(period).agg(F.collect_set(position).alias("cuts"))
-    bursts = periods.where(F.size("cuts") >= _BURST_SAMPLE_ROWS)
-    cuts = bursts.agg(F.sort_array(F.flatten(F.collect_list("cuts")))).first()[0]
-    return period + _count_up_to(cuts, position) if cuts else period
+def _slice_at(cuts: list[tuple], order: Sequence[str]) -> Column:
+    period = period_number(order[0], PERIOD_SECONDS)
+    if not cuts:
+        return period
+    in_burst = period.isin(set(map(_period_of, cuts)))
+    return period * (len(cuts) + 1) + F.when(in_burst, _count_up_to(cuts, _position(order))).otherwise(0)
 
 
-def _count_up_to(cuts: list[list], position: Column) -> Column:
-    """How many of the sorted cuts lie at or before the position, by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+def _count_up_to(cuts: list[tuple], position: Column) -> Column:
+    """How many of the cuts lie at or before the position, by binary search."""
+    table = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>"))
     steps = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
 
     def advance(passed: Column, step: Column) -> Column:

@@ -8,7 +8,7 @@ Updates take effect per document in order of (event_time, event_id):
 * fail: sets 'failed', even after done, adds an attempt and keeps the error.
 
 Nothing replays updates one by one. Their effect follows from a few sums, minima and maxima per document, its
-tallies, which combine in any order and before the shuffle.
+tallies, which combine in any order.
 """
 
 from __future__ import annotations
@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiremill.functions.times import format_iso_time
-from quiremill.operators.copies import drop_copies
-from quiremill.operators.ordered import earlier_rows, time_slices
+from quiremill.operators.ordered import earlier_rows, sliced_without_copies
 from quiremill.settings import MAX_ERROR_CHARS
 
 EVENT_ORDER = ("event_time", "event_id")
@@ -65,12 +64,10 @@ def cut_error(error: Column | str) -> Column:
     return F.substring(F.coalesce(error, F.lit("")), 1, MAX_ERROR_CHARS)
 
 
-def distinct_updates(events: DataFrame) -> DataFrame:
-    """Each update of a known kind once. Rows that share an `event_id` are copies."""
-    updates = events.where(F.col("kind").isin(*KINDS)).select(
-        "event_id", "s3_key", "kind", "n", "total_pages", cut_error("error").alias("error"), "event_time"
-    )
-    return drop_copies(updates, ["event_id"])
+def known_updates(events: DataFrame) -> DataFrame:
+    """The updates of the four kinds, with just the columns that matter for state; copies included."""
+    error = cut_error("error").alias("error")
+    return events.where(F.col("kind").isin(*KINDS)).select("s3_key", *EVENT_ORDER, "kind", "n", "total_pages", error)
 
 
 def tally_updates() -> list[Column]:
@@ -112,8 +109,7 @@ def _starts_before_done() -> Column:
 def tallies(events: DataFrame) -> DataFrame:
     """Each document's tallies, and `restarted`: whether a start ever came with a fail as the last outcome.
 
-    Only `restarted` depends on the order of updates. It is found within slices of time and then across them,
-    and Spark drops both windows from plans that don't ask for the counters.
+    Only `restarted` depends on the order of updates. It is found within slices of time and then across them.
     """
     in_slice = Window.partitionBy("slice", "s3_key").orderBy(*EVENT_ORDER)
     across_slices = Window.partitionBy("s3_key").orderBy("slice")
@@ -121,8 +117,7 @@ def tallies(events: DataFrame) -> DataFrame:
     is_start, previous = F.col("kind") == "start", F.col("previous")
 
     slices = (
-        distinct_updates(events)
-        .withColumn("slice", time_slices(events, EVENT_ORDER))
+        sliced_without_copies(known_updates(events), ["s3_key"], EVENT_ORDER)
         .withColumn("previous", F.last(outcome, ignorenulls=True).over(earlier_rows(in_slice)))
         .groupBy("slice", "s3_key")
         .agg(
@@ -191,10 +186,20 @@ def fold(events: DataFrame) -> DataFrame:
     return state_of_tallies(tallies(events))
 
 
+def _onto_stored(state: DataFrame, tallied: DataFrame) -> DataFrame:
+    stored = state.select("s3_key", F.struct(*STATE_FIELDS, "last_updated").alias("stored"))
+    return stored.join(tallied, "s3_key", "full").select("s3_key", "stored", *_apply_tallies(F.col("stored")))
+
+
+def merge_statuses(state: DataFrame, events: DataFrame) -> DataFrame:
+    """Just the `status` and `total_pages` of `merge`. They need no order, no page updates and no care for copies."""
+    tallied = known_updates(events.where(F.col("kind") != "page")).groupBy("s3_key").agg(*tally_updates())
+    return _onto_stored(state, tallied.withColumn("restarted", F.lit(False))).select("s3_key", "status", "total_pages")
+
+
 def merge(state: DataFrame, events: DataFrame) -> DataFrame:
     """The state table after the updates, with `change`: 'inserted', 'updated' or 'unchanged'."""
-    stored = state.select("s3_key", F.struct(*STATE_FIELDS, "last_updated").alias("stored"))
-    merged = stored.join(tallies(events), "s3_key", "full").select("s3_key", "stored", *_apply_tallies(F.col("stored")))
+    merged = _onto_stored(state, tallies(events))
     touched = F.col("updated_at").isNotNull()
     return merged.select(
         "s3_key",

@@ -12,6 +12,7 @@ from quiremill.operators.messages import each_delivery, receive_count, sent_mill
 from quiremill.operators.ordered import all_rows, rows_so_far
 from quiremill.operators.routing import one_per_message
 from quiremill.operators.state import is_done
+from quiremill.session import materialize
 from quiremill.settings import Settings
 
 HOT_ONE_IN = 1_000
@@ -110,6 +111,7 @@ def hot_keys(occurrences: DataFrame) -> DataFrame:
 
 def job_progress(jobs: DataFrame, state: DataFrame) -> DataFrame:
     """Per upload job: its messages, its distinct documents by status, and the pages of those that are done."""
+    jobs = materialize(jobs, "upload-jobs")
     messages = jobs.groupBy("job_id").agg(F.count_distinct("message_id").alias("messages"))
     members = jobs.select("job_id", F.explode("keys").alias("s3_key")).distinct()
     done, failed = F.count_if(is_done()), F.count_if(F.col("status") == "failed")

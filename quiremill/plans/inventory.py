@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quiremill.functions.keys import stable_id
 from quiremill.functions.times import utc_day
 from quiremill.operators import listings, state
-from quiremill.plans.state import current_state
+from quiremill.plans.state import unmerged_updates
 from quiremill.session import materialize, run_together
 from quiremill.settings import DEFAULTS, Settings
 from quiremill.sources import inventory
@@ -77,4 +77,5 @@ def inventory_coverage(
     """For every folder of the input bucket, at every depth: how much of its latest listing is processed by now."""
     workspace = Workspace(spark, data_dir, output_dir, settings)
     keys = inventory.listed_keys(workspace.input("inventory_lines"), settings)
-    return listings.coverage(keys, current_state(workspace))
+    current = state.merge_statuses(workspace.state.read(), unmerged_updates(workspace))
+    return listings.coverage(keys, current)

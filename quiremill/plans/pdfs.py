@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from pkgutil import resolve_name
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiremill.functions.payloads import byte_length
 from quiremill.operators import pdfs
+from quiremill.operators.recognition import recognize
 from quiremill.session import materialize, spread
 from quiremill.settings import DEFAULTS, Settings
-from quiremill.sources.tables import read_table
+from quiremill.sources.tables import SCHEMAS, read_table
 from quiremill.workspace import Workspace
 
+_SCANS_PER_TASK = 500
+
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "pdf_objects").select("s3_key", "content"))
@@ -58,3 +64,27 @@ def route_pages_to_ocr(
         *[F.count_if(F.col("kind") == kind).alias(f"{kind}_pages") for kind in ("text", "scanned", "blank")],
         F.sort_array(F.collect_list(F.when(is_scanned, F.col("page_number")))).alias("ocr_pages"),
     )
+
+
+def recognize_scanned_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Read the pages that `route_pages_to_ocr` wrote with the model in the `recognizer` setting; none is built in.
+
+    Recognition is costly, so a page is read once, and again only if its scan changes. Pages on which the model
+    fails are quarantined and tried in the next run. Returns all page text records so far.
+    """
+    if not settings.recognizer:
+        raise ValueError("Name a text recognition model in the recognizer setting.")
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    texts = workspace.table("recognized_texts", f"{SCHEMAS['page_texts']}, scan_md5 string")
+    scans = workspace.table("scanned_pages").read().withColumnsRenamed({"doc_id": "s3_key", "page_number": "page_num"})
+    scan = ["s3_key", "page_num", "scan_md5"]
+    unread = scans.withColumn("scan_md5", F.md5("page_bytes")).join(texts.read(), scan, "left_anti")
+
+    # Tasks get a fixed number of pages, from any documents, so that a long scan doesn't hold one up.
+    tasks = max(1, math.ceil(unread.count() / _SCANS_PER_TASK))
+    read = materialize(recognize(unread.repartition(tasks, *scan), resolve_name(settings.recognizer)), "recognized")
+    texts.append(read.where(F.col("error").isNull()))
+    workspace.table("quarantine/scanned_pages").replace(read.where(F.col("error").isNotNull()).drop("text"))
+    return texts.read().drop("scan_md5")

@@ -9,7 +9,7 @@ from quiremill.functions.keys import stable_id
 from quiremill.functions.times import parse_iso_time, seconds_between
 from quiremill.operators import handover, routing, state
 from quiremill.operators.messages import KEY_FIELDS, with_chunk_key, with_keys
-from quiremill.plans.state import current_state
+from quiremill.plans.state import unmerged_updates
 from quiremill.session import materialize, run_together
 from quiremill.settings import DEFAULTS, Settings
 from quiremill.workspace import Workspace
@@ -103,7 +103,7 @@ def reclaim_stuck_documents(
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
     events = workspace.input("state_events")
-    current = current_state(workspace)
+    current = state.merge(workspace.state.read(), unmerged_updates(workspace))
     attempts = F.coalesce("attempts", F.lit(0))
     processing = current.where(F.col("status") == "processing").select(
         "s3_key",

@@ -1,5 +1,6 @@
 -- uses: read_manifest
-WITH listed AS (SELECT s3_key, page, count(*) AS entries, min(ts) AS first_ts FROM read_manifest WHERE valid GROUP BY ALL)
+WITH listed AS (SELECT s3_key, page, count(*) AS entries, min(ts) AS first_ts FROM read_manifest WHERE valid
+    GROUP BY ALL)
 FROM listed
 UNION ALL
 SELECT doc_id, page_number + 1, 1, min(written_at)

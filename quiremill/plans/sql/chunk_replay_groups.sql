@@ -2,7 +2,8 @@ WITH RECURSIVE holdings AS (SELECT DISTINCT chunk_key, doc_id FROM chunk_pages),
 reach AS (
     SELECT chunk_key, chunk_key AS other FROM holdings
     UNION
-    SELECT r.chunk_key, b.chunk_key FROM reach r JOIN holdings a ON a.chunk_key = r.other JOIN holdings b ON b.doc_id = a.doc_id
+    SELECT r.chunk_key, b.chunk_key FROM reach r JOIN holdings a ON a.chunk_key = r.other JOIN holdings b
+        ON b.doc_id = a.doc_id
 ),
 members AS (SELECT chunk_key, min(other) AS group_key FROM reach GROUP BY chunk_key),
 sizes AS (

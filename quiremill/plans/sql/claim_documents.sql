@@ -1,6 +1,7 @@
 -- uses: explode_keys
 WITH claims AS (
-    SELECT s3_key, replace(strftime(make_timestamp(epoch_us(max(received_at))), '%Y-%m-%dT%H:%M:%S.%fZ'), '.000000', '') AS since
+    SELECT s3_key, replace(strftime(make_timestamp(epoch_us(max(received_at))), '%Y-%m-%dT%H:%M:%S.%fZ'), '.000000',
+        '') AS since
     FROM explode_keys
     WHERE s3_key NOT IN (SELECT s3_key FROM file_state WHERE status = 'done')
     GROUP BY s3_key

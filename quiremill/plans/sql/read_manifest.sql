@@ -2,7 +2,8 @@
 WITH entries AS (
     SELECT text AS line, max(string) FILTER (name = 's3_key') AS s3_key,
         max(try_cast(value::VARCHAR AS BIGINT)) FILTER (name = 'page' AND type IN ('BIGINT', 'UBIGINT')) AS page,
-        max(try_cast(regexp_extract(string, '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{6})?Z$') AS TIMESTAMPTZ))
+        max(try_cast(regexp_extract(string,
+            '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{6})?Z$') AS TIMESTAMPTZ))
             FILTER (name = 'ts') AS ts
     FROM json_fields
     GROUP BY text

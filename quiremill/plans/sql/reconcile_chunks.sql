@@ -2,7 +2,8 @@
 WITH chunks AS (
     SELECT chunk_key, chunk_key IN (SELECT chunk_key FROM chunk_pages) AS has_file,
         chunk_key IN (SELECT chunk_key FROM chunk_registry) AS registered,
-        (SELECT count(*) FROM chunk_announcements a WHERE a.chunk_key = k.chunk_key AND a.chunk_key <> '') AS announcements
+        (SELECT count(*) FROM chunk_announcements a WHERE a.chunk_key = k.chunk_key
+            AND a.chunk_key <> '') AS announcements
     FROM (
         SELECT chunk_key FROM chunk_pages
         UNION SELECT chunk_key FROM chunk_registry

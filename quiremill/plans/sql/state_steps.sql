@@ -7,7 +7,8 @@ WITH RECURSIVE updates AS (
 steps AS (
     SELECT seeded, k.s3_key, 0::BIGINT AS step, '-infinity'::TIMESTAMPTZ AS event_time, false AS touched,
         status, attempts, pages_processed, total_pages, last_error, last_updated
-    FROM (SELECT s3_key, unnest([true, false]) AS seeded FROM (SELECT s3_key FROM updates UNION SELECT s3_key FROM file_state)) k
+    FROM (SELECT s3_key, unnest([true, false]) AS seeded
+        FROM (SELECT s3_key FROM updates UNION SELECT s3_key FROM file_state)) k
     LEFT JOIN typed_state f ON f.s3_key = k.s3_key AND seeded
     UNION ALL
     SELECT seeded, s.s3_key, u.step, u.event_time,
@@ -17,7 +18,8 @@ steps AS (
         CASE WHEN kind = 'fail' THEN coalesce(attempts, 0) + 1
             WHEN kind = 'start' AND status IS DISTINCT FROM 'done' THEN coalesce(attempts, 0) ELSE attempts END,
         CASE WHEN kind = 'page' THEN coalesce(pages_processed, 0) + coalesce(n, 1)
-            WHEN kind = 'start' AND status IS DISTINCT FROM 'done' THEN coalesce(pages_processed, 0) ELSE pages_processed END,
+            WHEN kind = 'start' AND status IS DISTINCT FROM 'done' THEN coalesce(pages_processed, 0)
+                ELSE pages_processed END,
         CASE WHEN kind = 'done' THEN u.total_pages ELSE s.total_pages END,
         CASE WHEN kind = 'fail' THEN left(coalesce(error, ''), 1024) ELSE last_error END,
         CASE WHEN kind = 'start' AND status = 'done' THEN last_updated ELSE u.event_time END

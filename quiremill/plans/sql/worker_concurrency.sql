@@ -5,7 +5,8 @@ WITH stretches AS (
 ),
 loads AS (
     SELECT s.worker_id, instant, micros, count(start_event_id) AS running
-    FROM stretches s LEFT JOIN processing_attempts a ON a.worker_id = s.worker_id AND started_at <= instant AND instant < ended_at
+    FROM stretches s LEFT JOIN processing_attempts a ON a.worker_id = s.worker_id AND started_at <= instant
+        AND instant < ended_at
     GROUP BY ALL
 )
 SELECT worker_id, (SELECT count(*) FROM processing_attempts a WHERE a.worker_id = loads.worker_id) AS attempts,

@@ -22,9 +22,10 @@ def fold_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.fold(read_table(spark, data_dir, "state_events"))
 
 
-def _not_yet_merged(events: DataFrame, table: Table) -> DataFrame:
-    """The updates that arrived after the last one that was merged into the table."""
-    marks = [commit.batch for commit in table.commits() if commit.batch.startswith(_MERGE_BATCH)]
+def unmerged_updates(workspace: Workspace) -> DataFrame:
+    """The updates that arrived after the last one that was merged into the workspace's state."""
+    events = workspace.input("state_events")
+    marks = [commit.batch for commit in workspace.state.commits() if commit.batch.startswith(_MERGE_BATCH)]
     if not marks:
         return events
     micros, event_id = map(int, marks[-1].removeprefix(_MERGE_BATCH).split("_"))
@@ -32,19 +33,14 @@ def _not_yet_merged(events: DataFrame, table: Table) -> DataFrame:
     return events.where((arrived > mark) | ((arrived == mark) & (F.col("event_id") > event_id)))
 
 
-def current_state(workspace: Workspace) -> DataFrame:
-    """The state table as it would be with the whole log merged in."""
-    return state.merge(workspace.state.read(), _not_yet_merged(workspace.input("state_events"), workspace.state))
-
-
 def merge_state_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the updates that arrived since the last merge to the state table, and return its next snapshot.
 
     The snapshot's batch name says how far the log was applied, so the two are committed as one. `change`
     tells whether this run 'inserted' or 'updated' a document or left it 'unchanged'.
     """
-    table = Workspace(spark, data_dir, output_dir).state
-    events = _not_yet_merged(read_table(spark, data_dir, "state_events"), table)
+    workspace = Workspace(spark, data_dir, output_dir)
+    table, events = workspace.state, unmerged_updates(workspace)
     merged = state.merge(table.read(), events)
     arrivals = events.select(F.unix_micros("logged_at").alias("micros"), "event_id")
     if last := arrivals.orderBy(F.desc("micros"), F.desc("event_id")).first():

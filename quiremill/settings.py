@@ -25,6 +25,7 @@ class Settings:
     chunk_bytes: int = _setting(134_217_728, "a chunk closes once its estimated size reaches this")
     lane_documents: int = _setting(10_000, "most documents that one ingest task splits and packs")
     splitter: str | None = _setting(None, "ingest with this module:function from a file to its pages' bytes", str)
+    recognizer: str | None = _setting(None, "module:function that loads a model from a one-page PDF to its text", str)
     text_page_chars: int = _setting(1_800, "code points per page of a plain-text document")
 
     max_receives: int = _setting(3, "a message that still fails at this receive count is given up")

@@ -1,4 +1,4 @@
-"""Dropping repeated rows, of a table or a stream, before they are shuffled."""
+"""Dropping a stream's repeated rows without sending them all to one task."""
 
 from __future__ import annotations
 
@@ -14,8 +14,6 @@ def drop_copies(rows: DataFrame, identity: list[str]) -> DataFrame:
     A table's copies collapse in Spark's partial aggregation. A stream's deduplication has no such step and would
     send all copies of a row to one task, so they are first thinned out where they are read.
     """
-    if not rows.isStreaming:
-        return rows.distinct()
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

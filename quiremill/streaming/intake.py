@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiremill.ingestion import Ingest
-from quiremill.operators.copies import drop_copies
 from quiremill.operators.messages import receive_count, sent_millis
 from quiremill.operators.state import STATE_FIELDS
 from quiremill.settings import DEFAULTS, Settings
+from quiremill.streaming.copies import drop_copies
 from quiremill.streaming.runner import folder_stream, run_into, run_stream, table_stream
 from quiremill.workspace import Workspace
 

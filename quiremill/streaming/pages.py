@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiremill.functions.times import seconds_between
-from quiremill.operators.copies import drop_copies
 from quiremill.operators.messages import with_chunk_key
 from quiremill.operators.packing import last_bins
 from quiremill.operators.pages import PLACE, assign_chunks, sized
 from quiremill.operators.state import is_done
 from quiremill.operators.texts import COMPLETION_SCHEMA, completion_messages, has_page_number
 from quiremill.settings import DEFAULTS, SMALL_CHUNKS, Settings
+from quiremill.streaming.copies import drop_copies
 from quiremill.streaming.runner import run_into, table_stream
 from quiremill.workspace import Workspace
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from quiremill.functions.times import period_number, period_start, plus_seconds
 from quiremill.operators import state
-from quiremill.operators.copies import drop_copies
 from quiremill.operators.joins import lookup
 from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, Settings
+from quiremill.streaming.copies import drop_copies
 from quiremill.streaming.runner import run_into, table_stream
 from quiremill.workspace import Workspace
 
@@ -41,7 +41,8 @@ def stream_state(
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
     table = workspace.keyed_table("live_state", _LIVE_STATE, ["s3_key"])
-    tallies = state.distinct_updates(_updates(workspace)).groupBy("s3_key").agg(*state.tally_updates())
+    updates = drop_copies(state.known_updates(_updates(workspace)), ["event_id"])
+    tallies = updates.groupBy("s3_key").agg(*state.tally_updates())
 
     def update_table(changed: DataFrame, batch: str) -> None:
         changed = materialize(changed.withColumn("restarted", state.restarted_by_tallies()), "tallies")

@@ -8,11 +8,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from quiremill.definitions import sql_definition
 from quiremill.session import build_session
 from quiremill.sinks.tables import Table
 from quiremill.sources.tables import SCHEMAS, table_path
+from tests import pdf_samples
 from tests.awkward_tables import awkward_tables
 from tests.helpers import table_rows, write_tables
 from tests.pdf_samples import read_naively
@@ -29,6 +31,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
     }
+    # Tasks can then use the stub recognizer wherever the tests are started from.
+    cloudpickle.register_pickle_by_value(pdf_samples)
     session = build_session("local[*, 2]", config)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -80,6 +80,11 @@ def unquote(string: bytes) -> bytes:
     return plain.decode("unicode_escape").encode("latin-1")
 
 
+def load_stub_recognizer():
+    """Stands in for a recognition model: it reads a comment in the page's content, and fails without one."""
+    return lambda page: read_naively(page).pages[0].content.split(b"%")[1].decode()
+
+
 def read_naively(data: bytes) -> NaivePdf:
     """Scan for objects, letting later ones win, and never look at the cross-reference tables."""
     if not data.startswith(b"%PDF-"):

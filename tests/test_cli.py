@@ -12,6 +12,7 @@ from tests.helpers import START, at, delivery, rows, write_tables
 from tests.pdf_samples import text_pdf
 
 JOBS_ON_RAW_FILES = ("import_inventory_files", "import_manifest_files", "stream_message_intake")
+JOBS_WITHOUT_A_MODEL = {name: job for name, job in cli.jobs().items() if name != "recognize_scanned_pages"}
 
 
 def test_options_reach_the_job(spark, tmp_path, monkeypatch):
@@ -49,7 +50,7 @@ def test_a_senseless_setting_is_refused(capsys):
     assert "chunk_bytes must be at least 1" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("job", cli.jobs().values(), ids=list(cli.jobs()))
+@pytest.mark.parametrize("job", JOBS_WITHOUT_A_MODEL.values(), ids=list(JOBS_WITHOUT_A_MODEL))
 def test_no_input_gives_no_rows(spark, tmp_path, side_by_side, job):
     no_files, empty_tables = tmp_path / "files", write_tables(tmp_path / "tables")
     no_files.mkdir()

@@ -45,6 +45,14 @@ def test_a_burst_at_one_instant_is_cut_into_many_slices(spark):
     assert max(column(sizes, "count")) < 9_000
 
 
+@pytest.mark.parametrize(("identity", "collapsed"), [("if(id % 3 = 0, 0, id)", True), ("id div 2", False)])
+def test_only_very_many_copies_are_collapsed_before_the_shuffle(spark, identity, collapsed):
+    events = spark.range(900_000).selectExpr(f"{identity} as event_id", "timestamp_seconds(event_id) as event_time")
+    once = ordered.sliced_without_copies(events, [], ["event_time", "event_id"])
+    assert ("HashAggregate" in plan_of(once)) == collapsed
+    assert once.count() == events.distinct().count()
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -91,6 +99,12 @@ def test_questions_about_time_form_no_pairs_and_force_no_broadcast(spark, awkwar
     assert "Cartesian" not in plan and "Broadcast" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize("job", [state.fold_state, metrics.processing_attempts])
+def test_the_log_is_shuffled_once_and_then_only_its_summaries(spark, awkward_dir, job):
+    plan = plan_of(job(spark, awkward_dir))
+    assert plan.count("Exchange") == 2 and plan.count("Sort [") == 2
+
+
 def test_reports_on_status_alone_need_no_window(spark, awkward_dir):
     assert "Window" not in plan_of(inventory.inventory_coverage(spark, awkward_dir))
 
