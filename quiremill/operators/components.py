@@ -49,14 +49,15 @@ def _finish_in_task(edges: pa.Table) -> pa.Table:
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """For edges between strings `a` and `b`: each `node` linked to another, and one member of its `component`."""
+    """For edges between ids `a` and `b`: each `node` linked to another, and one member of its `component`."""
     edges, merges = _simple_edges(edges), []
     while edges.count() > task_edges:
         merges.append(_merge_targets(edges, step=len(merges)))
         edges = _simple_edges(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
 
     # At most `task_edges` edges are left for this one task.
-    labels = edges.groupBy().applyInArrow(_finish_in_task, "node string, component string")
+    kind = edges.schema["a"].dataType.simpleString()
+    labels = edges.groupBy().applyInArrow(_finish_in_task, f"node {kind}, component {kind}")
     for merge in reversed(merges):
         labels = _relabel(merge, "component", labels)
     return labels.select("node", "component")

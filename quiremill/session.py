@@ -26,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _MADE_IN_SCOPE: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -56,6 +58,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write in the block when it ends, not at some later garbage collection.
+
+    A job of several large shuffles then needs local disk only for the largest of them.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Drop the tables that `materialize` made within the block at its end, so that a stream doesn't pile them up."""
