@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiremill.llm import line_dedup, quality, simhash, url_filter
+from quiremill.llm import (
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    substring_dedup,
+    threshold_search,
+    url_filter,
+)
+from quiremill.session import scratch_path
 from quiremill.sources.tables import table_path
 
 # The URL rules in force, as (verdict, host, path).
@@ -28,6 +39,48 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", digits.alias("fingerprint"), "component_id", "component_size")
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, when all repeated 200-byte strings are removed."""
+    cut = substring_dedup.remove_repeats(_read(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others of the whole table with the highest inner product."""
+    embeddings = _read(spark, data_dir, "embeddings")
+    vectors = embeddings.select(F.col("vec_id").alias("id"), threshold_search.quantize(F.col("embedding")).alias("vector"))
+    return threshold_search.top_k(vectors, vectors.where("id % 50 = 0"), k=5)
+
+
+def hash_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the documents as shards of at most 64 MiB of text, and list what the written files hold."""
+    stored = sharding.write_shards(_read(spark, data_dir, "documents"), output_dir or scratch_path(spark, "shards"))
+    return stored.select("doc_id", "shard", sharding.text_bytes().alias("n_bytes"))
+
+
+def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being in a mixture with flatter shares of source, language and topic, and its draw."""
+    mixed = mixing.mix(mixing.describe(_read(spark, data_dir, "documents")))
+    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+
+
+def piece_digests(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with a checksum in place of their ids."""
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "similarity")
+
+
+def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies when related documents are packed into sequences of 2,048 tokens."""
+    return piece_digests(packing.pack(_read(spark, data_dir, "documents")))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each web page may be used, and the rule that says so."""
     judged = url_filter.judge_urls(_read(spark, data_dir, "pages"), url_filter.rule_table(spark, URL_RULES))
