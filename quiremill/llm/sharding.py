@@ -80,12 +80,13 @@ def build_directory(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> list[Lev
         known_bits, bits = bits, min(bits + _LEVEL_BITS, _HASH_BITS)
 
 
-def _overflow_page(shard_bytes: int) -> Column:
-    """A suffix that deals equal rows into pages. They are counted per scan task, so no task gets them all."""
-    task = F.spark_partition_id()
+def _in_overflow_pages(rows: DataFrame, shard_bytes: int) -> DataFrame:
+    """Deal each shard's equal rows into pages. They are counted per scan task, so no task gets them all."""
+    task = unused_name(rows, "task")
     number = F.row_number().over(Window.partitionBy("shard", task).orderBy("shard")) - 1
     rows_per_page = F.greatest(F.floor(shard_bytes / text_bytes()), F.lit(1))
-    return F.format_string("-%d-%d", task, F.floor(number / rows_per_page))
+    page = F.format_string("%s-%d-%d", "shard", task, F.floor(number / rows_per_page))
+    return rows.withColumn(task, F.spark_partition_id()).withColumn("shard", page).drop(task)
 
 
 def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -107,7 +108,7 @@ def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     prefix = F.left(F.lpad(F.bin(hashed), _HASH_BITS, "0"), bucket["depth"])
     found = found.withColumn("shard", F.concat(F.lit("s"), prefix))
     if any(not level.slots.where("overflows").isEmpty() for level in levels):
-        paged = found.where(bucket["overflows"]).withColumn("shard", F.concat("shard", _overflow_page(shard_bytes)))
+        paged = _in_overflow_pages(found.where(bucket["overflows"]), shard_bytes)
         found = found.where(~bucket["overflows"]).union(paged)
     return found.drop(hashed, *entries)
 
