@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from bisect import bisect_left
+from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -9,6 +12,8 @@ from pyspark.sql import SparkSession
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+SHELF_ENTRIES = 32
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system and path objects for a path or URI."""
@@ -38,6 +43,24 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
+def shelf(folder: str, number: int) -> str:
+    """Where entry `number` of an ever-growing series lies. Subfolders keep each listing short, however old it is."""
+    return f"{folder}/later/{number // SHELF_ENTRIES}" if number >= SHELF_ENTRIES else folder
+
+
+def newest_first(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The entries of a series that match a pattern. A shelf is listed only when the caller gets as far as it."""
+
+    def is_unused(index: int) -> bool:
+        return not exists(spark, shelf(folder, index * SHELF_ENTRIES))
+
+    beyond = 1
+    while not is_unused(beyond):
+        beyond *= 2
+    for index in reversed(range(bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused))):
+        yield from reversed(matching(spark, f"{shelf(folder, index * SHELF_ENTRIES)}/{pattern}"))
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     filesystem, location = hadoop_path(spark, path)
     return filesystem.getContentSummary(location).getLength()
@@ -49,9 +72,25 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+def version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A file's length and time, which change when it is replaced."""
+    filesystem, location = hadoop_path(spark, path)
+    status = filesystem.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
+def deliver(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a finished file into a folder, stamped with the time of its arrival."""
+    filesystem, location = hadoop_path(spark, path)
+    _, target = hadoop_path(spark, f"{folder}/{location.getName()}")
+    filesystem.setTimes(location, time.time_ns() // 1_000_000, -1)
+    if not filesystem.rename(location, target):
+        raise OSError(f"{path} could not be moved to {folder}")
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
     filesystem, location = hadoop_path(spark, path)
-    filesystem.setTimes(location, epoch_millis, -1)
+    filesystem.mkdirs(location)
 
 
 def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:

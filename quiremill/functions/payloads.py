@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import zlib
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -14,6 +16,9 @@ from pyspark.sql.types import BinaryType
 from quiremill.settings import PAGE_OVERHEAD_BYTES
 
 GZIP_MAGIC = b"\x1f\x8b"
+# A few kilobytes can unzip to gigabytes. A larger page is still measured and hashed, but never held in memory.
+MAX_PAGE_BYTES = 256 * 1024 * 1024
+_PIECE_BYTES = 64 * 1024
 
 
 def compress(payload: bytes) -> bytes:
@@ -21,14 +26,27 @@ def compress(payload: bytes) -> bytes:
     return gzip.compress(payload, compresslevel=6, mtime=0)
 
 
-def decompress(payload: bytes | None) -> bytes | None:
-    """The unzipped bytes, or None unless the payload is a complete gzip stream with the right checksum."""
+def unzip(payload: bytes | None, observe: Callable[[bytes], object] = len) -> tuple[int | None, bytes | None]:
+    """Unzip in pieces, showing each to `observe`. Returns the size and, up to `MAX_PAGE_BYTES`, the bytes.
+
+    Both are None unless the payload is a complete gzip stream with the right checksum.
+    """
     if not payload or not payload.startswith(GZIP_MAGIC):
-        return None
+        return None, None
+    size, kept = 0, []
     try:
-        return gzip.decompress(payload)
+        with gzip.GzipFile(fileobj=io.BytesIO(payload)) as source:
+            while piece := source.read1(_PIECE_BYTES):
+                observe(piece)
+                if (size := size + len(piece)) <= MAX_PAGE_BYTES:
+                    kept.append(piece)
     except (OSError, EOFError, zlib.error):
-        return None
+        return None, None
+    return size, b"".join(kept) if size <= MAX_PAGE_BYTES else None
+
+
+def decompress(payload: bytes | None) -> bytes | None:
+    return unzip(payload)[1]
 
 
 @F.arrow_udf(BinaryType())
@@ -46,8 +64,12 @@ def gunzipped(payloads: pa.Array) -> pa.Array:
 @F.arrow_udf(BinaryType())
 def unzipped_digest(payloads: pa.Array) -> pa.Array:
     """The SHA-256 of what each payload unzips to, which spares sending the unzipped bytes back to the JVM."""
-    unzipped = (decompress(payload.as_py()) for payload in payloads)
-    return pa.array([None if raw is None else hashlib.sha256(raw).digest() for raw in unzipped], pa.binary())
+
+    def digest_of(payload: bytes | None) -> bytes | None:
+        digest = hashlib.sha256()
+        return None if unzip(payload, digest.update)[0] is None else digest.digest()
+
+    return pa.array([digest_of(payload.as_py()) for payload in payloads], pa.binary())
 
 
 def byte_length(payload: Column | str) -> Column:

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 _TAG = "s"
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
+# What Spark's JSON parser takes, less the two levels that `_parse_pair` adds.
+_MAX_DEPTH, _MAX_NUMBER_CHARS, _MAX_NAME_CHARS = 998, 1_000, 50_000
 
 
 def is_blank(text: Column) -> Column:
@@ -27,6 +29,17 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | ~text.rlike(r"[^ \t\r\n]")
 
 
+def exceeds_parser(text: Column) -> Column:
+    """Whether a text may be JSON that the parser gives up on: nested too deep, or with an endless number or name."""
+    bones = F.regexp_replace(text, r'(?s)"(?:[^"\\]++|\\.)*+("?)', '"$1')
+    opened, closed = (F.regexp_count(bones, F.lit(brackets)) for brackets in (r"[\[{]", r"[\]}]"))
+    is_plausible = (opened == closed) & bones.rlike(r'\A(?:[-+\[\]{}:,.0-9eE \t\r\n]++|""|true|false|null)*+\z')
+    has_long_text = F.exists(F.regexp_extract_all(text, F.lit(_STRING_TOKEN)), lambda s: F.length(s) >= _MAX_NAME_CHARS)
+    has_long_number = bones.rlike(f"(?<![-+.0-9eE])[-+.0-9eE]{{{_MAX_NUMBER_CHARS}}}")
+    is_extreme = (opened > _MAX_DEPTH) | has_long_number | has_long_text
+    return (F.octet_length(text) > _MAX_DEPTH) & is_plausible & is_extreme
+
+
 def _struct_of(names: Sequence[str]) -> str:
     return "struct<" + ", ".join(f"`{name}`: string" for name in [*names, "_seal"]) + ">"
 

@@ -18,20 +18,24 @@ from quiremill.session import materialize
 
 MIN_CONTAINMENT = 0.75
 
-_WORD = r"[\p{L}\p{M}]++[:,.;!?]?(?!\S)"
+# A word, or an identifier such as ssl.SSLError, load_page or S3Error.
+_NAME = r"[\p{L}\p{M}_]++(?:[0-9]{1,2}\p{Lu}\p{Ll}[\p{L}\p{M}_]*+)?"
+_WORD = rf"{_NAME}(?:\.{_NAME})*+[:,.;!?]?(?!\S)"
 
 
 def wording_of(error: Column) -> Column:
-    """The whole text with * for each stretch of tokens that aren't plain words."""
-    masked = F.regexp_replace(F.coalesce(error, F.lit("")), rf"(?:(?<!\S)(?!{_WORD})\S++\s*+)++", "* ")
+    """The whole text with * for each stretch of tokens that aren't words. Brackets and = part tokens too."""
+    tokens = F.regexp_replace(F.coalesce(error, F.lit("")), r"[()\[\]{}<>=]", " ")
+    masked = F.regexp_replace(tokens, rf"(?:(?<!\S)(?!{_WORD})\S++\s*+)++", "* ")
     return F.trim(F.regexp_replace(masked, r"\s+", " "))
 
 
 def _phrases(wording: Column) -> Column:
-    """Each word with the one before it; the first word stands alone."""
+    """Each word with the one before it; the first word stands alone. A * says nothing without a word beside it."""
     words = F.split(wording, " ")
     previous = F.slice(F.array_prepend(words, ""), 1, F.size(words))
-    return F.array_distinct(F.zip_with(previous, words, lambda left, right: F.concat_ws(" ", left, right)))
+    pairs = F.zip_with(previous, words, lambda left, right: F.concat_ws(" ", left, right))
+    return F.array_except(pairs, F.array(F.lit(" *")))
 
 
 def _links(wordings: DataFrame, min_containment: float) -> DataFrame:

@@ -17,6 +17,11 @@ _RECORD_BYTES = 256
 Expand = Callable[..., Iterable[tuple]]
 
 
+def describe(fault: BaseException) -> str:
+    """An exception's kind and message, as text that a string column can hold."""
+    return f"{type(fault).__name__}: {fault}".encode(errors="replace").decode()
+
+
 def _in_order(expand: Expand, values: Iterable, threads: int) -> Iterator[Iterable[tuple]]:
     """Each value's records, with up to `threads` values in hand at once."""
     if threads == 1:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from quiremill.functions.keys import stable_id
 from quiremill.functions.payloads import byte_length, page_size
 from quiremill.functions.strict_json import json_object
+from quiremill.functions.times import period_number
 from quiremill.operators.joins import lookup
 from quiremill.operators.messages import with_chunk_key
-from quiremill.operators.state import is_done
+from quiremill.operators.state import STATUSES, is_done
 
 
 def in_flight(status: str = "status") -> Column:
@@ -28,6 +29,50 @@ def new_entries(chunks: DataFrame, registry: DataFrame) -> DataFrame:
     return enqueued(chunks.join(registry, "chunk_key", "left_anti"), F.col("written_at"))
 
 
+def successor_entries(heirs: DataFrame, registry: DataFrame) -> DataFrame:
+    """Entries for chunks that replace a registered `old_key`: enqueued anew if that was in flight, else as it was."""
+    return heirs.join(registry.withColumnRenamed("chunk_key", "old_key"), "old_key").select(
+        "chunk_key",
+        F.when(in_flight(), "enqueued").otherwise(F.col("status")).alias("status"),
+        F.when(in_flight(), F.unix_seconds("written_at")).otherwise(F.col("ts")).alias("ts"),
+    )
+
+
+def sort_out_changes(changes: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each status change once, with the `reason` if it is set aside, and whether it is `outdated` by an enqueueing."""
+    entries = registry.select("chunk_key", "ts", F.lit(True).alias("registered"))
+    is_known = F.coalesce(F.col("status").isin(*STATUSES), F.lit(False))
+    reason = F.when(~is_known, "unknown_status").when(F.col("registered").isNull(), "unregistered")
+    outdated = F.coalesce(period_number("changed_at", 1) < F.col("ts"), F.lit(False))
+    checked = lookup(changes.distinct(), entries, "chunk_key")
+    return checked.select(*changes.columns, reason.alias("reason"), outdated.alias("outdated"))
+
+
+def apply_changes(registry: DataFrame, changes: DataFrame) -> DataFrame:
+    """The registry after the sorted-out changes, with `previous_status`, `changed_at` and the number `outdated`.
+
+    'processing' is ignored on a done chunk. So only the last outcome and the last 'processing' can matter, and a
+    chunk's changes never have to be brought into order.
+    """
+    change = F.when(~F.col("outdated"), F.struct("changed_at", "change_id", "status"))
+    is_start = F.col("status") == "processing"
+    tallies = changes.where(F.col("reason").isNull()).groupBy("chunk_key")
+    tallies = tallies.agg(
+        F.max(F.when(~is_start, change)).alias("outcome"),
+        F.max(change).alias("last"),
+        F.count_if("outdated").alias("outdated"),
+    )
+    applied = F.when(is_done(F.coalesce("outcome.status", "status")), F.col("outcome")).otherwise(F.col("last"))
+    return registry.join(tallies, "chunk_key", "left").select(
+        "chunk_key",
+        F.coalesce(applied["status"], "status").alias("status"),
+        "ts",
+        F.col("status").alias("previous_status"),
+        applied["changed_at"].alias("changed_at"),
+        F.coalesce("outdated", F.lit(0)).alias("outdated"),
+    )
+
+
 def announcements(chunks: DataFrame, *occasion: Column | str) -> DataFrame:
     """Add the message that announces each chunk. Its id is fixed by the chunk and the occasion."""
     return chunks.withColumns(

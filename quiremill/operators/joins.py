@@ -29,11 +29,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if measure(rows).can_broadcast else rows
 
 
-def prefilter(rows: DataFrame, keys: DataFrame, size: Size | None = None) -> DataFrame:
-    """Drop the rows that match none of the `keys` if that takes no shuffle; with too many keys, keep them all."""
-    if not (size or measure(keys)).can_broadcast:
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
+def narrow(rows: DataFrame, keys: DataFrame, size: Size | None = None) -> DataFrame:
+    """The rows that match one of the distinct `keys`. They are shuffled only if those are too many to broadcast."""
+    if (size or measure(keys)).can_broadcast:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
+    return lookup(rows, keys, keys.columns, "left_semi").select(*rows.columns)
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:

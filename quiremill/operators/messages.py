@@ -14,6 +14,7 @@ from quiremill.functions.strict_json import (
     as_integer_text,
     as_string,
     as_strings,
+    exceeds_parser,
     first_filled,
     is_blank,
     with_json_fields,
@@ -55,11 +56,12 @@ def with_keys(rows: DataFrame, fields: Sequence[str] = KEY_FIELDS, also: Sequenc
     """Add the `keys` that each `body` names, and `malformed` for a body that names none.
 
     A JSON object gives its first filled field, which must be a string or an array of strings. Text that is
-    neither blank nor JSON is itself one key. The fields in `also` are parsed into the `json` column as well.
+    neither blank nor JSON is itself one key. JSON that is too extreme to parse is malformed, so that it ends up
+    in quarantine. The fields in `also` are parsed into the `json` column as well.
     """
     parsed = with_json_fields(rows, "body", [*fields, *also])
     parsed = parsed.withColumn("_named", first_filled(*[F.col("json")[name] for name in fields]))
-    bare = ~F.col("is_json") & ~is_blank(F.col("body"))
+    bare = ~F.col("is_json") & ~is_blank(F.col("body")) & ~exceeds_parser(F.col("body"))
     listed = F.when(bare, F.array("body")).otherwise(as_strings(F.col("_named")))
     once = parsed.select("*", F.explode(F.array(listed)).alias("keys"))
     malformed = F.coalesce(F.exists("keys", F.isnull), F.lit(True))

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quiremill.session import materialize
@@ -169,7 +170,9 @@ def pack(
     Adds `bin_no` (from 0 per lane), `running_size` (the bin's size after this item) and `slot` (from 0 per
     bin). With `open_bins`, as `last_bins` gives them, lanes go on where an earlier call stopped.
     """
-    columns = items.columns
+    items = materialize(items, "packing-items")
+    columns, schema = items.columns, StructType([*items.schema, *[StructField(name, LongType()) for name in _PLACE]])
+    arrow_schema = to_arrow_schema(schema)
     ascending = [(name, "ascending") for name in order]
 
     def summarize(key: tuple, group: pa.Table) -> pa.Table:
@@ -189,9 +192,8 @@ def pack(
         index = np.arange(len(group))
         bins = np.searchsorted(starts, index, "right") - 1
         placed = (first_bin + bins, sums[1:] - np.take(bases, bins), index - np.take(starts, bins))
-        return pa.table([*group.columns, *placed], names=[*columns, *_PLACE])
+        return pa.table([*group.columns, *placed], schema=arrow_schema)
 
-    items = materialize(items, "packing-items")
     slices = math.ceil(items.count() / slice_items)
     if slices <= 1:
         sliced = _at_lane_start(items.withColumn("slice", F.lit(0)), open_bins)
@@ -202,7 +204,6 @@ def pack(
         transfers = sliced.groupBy("lane", "slice").applyInArrow(summarize, _TRANSFERS)
         sliced = sliced.join(_entries(transfers, slices, rule, open_bins, fan_in), ["lane", "slice"], "left")
 
-    schema = StructType([*items.schema, *[StructField(name, LongType()) for name in _PLACE]])
     return sliced.groupBy("lane", "slice").applyInArrow(place, schema)
 
 

@@ -24,13 +24,19 @@ RECENCY = ("written_at", *PLACE)
 _BLOCK_BITS = 16
 
 
-def latest_copies(pages: DataFrame, **carried: Column) -> DataFrame:
-    """One row per page: where its latest copy lies, that copy's `carried` values, and the number of `copies`."""
-    copy = F.struct(*RECENCY, *[value.alias(name) for name, value in carried.items()]).alias("copy")
+def latest_copies(pages: DataFrame, *names: str, **carried: Column) -> DataFrame:
+    """One row per page: where its latest copy lies, its named and `carried` values, and the number of `copies`."""
+    copy = F.struct(*RECENCY, *names, *[value.alias(name) for name, value in carried.items()]).alias("copy")
     latest = pages.select(*PAGE, copy).groupBy(*PAGE).agg(F.max("copy").alias("copy"), F.count("*").alias("copies"))
     return latest.select(*PAGE, "copy.*", "copies")
 
 
+def rows_per_document(documents: DataFrame, pages: DataFrame, name: str) -> DataFrame:
+    """Add to each `s3_key` its number of rows among the pages."""
+    counts = pages.groupBy(F.col("doc_id").alias("s3_key")).agg(F.count("*").alias(name))
+    return documents.join(counts, "s3_key", "left").fillna(0, [name])
+
+
 def sized(pages: DataFrame) -> DataFrame:
     """Each row's keys with its `lane`, the document's top folder, and its `page_size`."""
     return pages.select(

@@ -9,21 +9,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiremill.functions.keys import source_uri
-from quiremill.functions.payloads import GZIP_MAGIC, compress, decompress
+from quiremill.functions.payloads import GZIP_MAGIC, compress, decompress, unzip
 from quiremill.functions.times import parse_pdf_date
-from quiremill.operators.expand import expand_payloads
+from quiremill.operators.expand import describe, expand_payloads
 from quiremill.pdf.content import geometry, read_page, text_string
-from quiremill.pdf.reader import Page, open_pdf
+from quiremill.pdf.reader import Document, Page, Unreadable, open_pdf
 from quiremill.pdf.writer import write_pdf
 
 PAGE_SEPARATOR = "\f"
 
+Cut = Callable[[bytes], Iterable[bytes]]
+"""A stand-in for the built-in reader: any function from a file to its pages, such as a full PDF library's."""
+
+_MISSING = "fetch failed: the bucket has no object of this key"
+
 
 def _content_md5(pages: Iterable[Page]) -> str:
     digest = hashlib.md5(usedforsecurity=False)
     for page in pages:
-        for stream in page.contents:
-            digest.update(stream)
+        for piece in page.content():
+            digest.update(piece)
     return digest.hexdigest()
 
 
@@ -32,59 +37,66 @@ def _pages(content: bytes | None) -> list[Page]:
     return document.pages if document else []
 
 
-def inspect_pdfs(documents: DataFrame) -> DataFrame:
-    """Replace `content` by its `verdict` and, if that is 'ok', by `pages` and `content_md5`.
+def _per_document(documents: DataFrame, work: Callable[[bytes], Iterable[tuple]], added: str) -> DataFrame:
+    """Replace `content` by a `verdict`, an `error` and all the records that `work` makes of it, or by none of them.
 
-    The verdict is the first that applies of 'missing' (null content), 'empty', 'not_pdf', 'truncated',
-    'encrypted', 'damaged' and 'ok'. The digest covers all pages' decoded content streams, in order.
+    The verdict is the first that applies of 'missing' (null content), 'empty', 'not_pdf', 'truncated', 'encrypted',
+    'damaged' (whatever else `work` raises) and 'ok', and the error tells the cause. A document without records
+    gives one row of nulls, so that one pass yields the outcomes as well as the records.
     """
+    nothing = (None,) * len(added.split(","))
+
+    def guarded(content: bytes | None) -> list[tuple]:
+        if content is None:
+            return [("missing", _MISSING, *nothing)]
+        try:
+            return [("ok", None, *record) for record in work(content)] or [("ok", None, *nothing)]
+        except Unreadable as refusal:
+            return [(refusal.verdict, f"parse failed: {refusal}", *nothing)]
+        except Exception as fault:
+            return [("damaged", f"parse failed: {describe(fault)}", *nothing)]
 
-    def inspect(content: bytes | None) -> Iterator[tuple]:
-        verdict, document = open_pdf(content)
-        yield (verdict, len(document.pages), _content_md5(document.pages)) if document else (verdict, None, None)
+    return expand_payloads(documents, "content", guarded, f"verdict string, error string, {added}")
 
-    return expand_payloads(documents, "content", inspect, "verdict string, pages bigint, content_md5 string")
+
+def inspect_pdfs(documents: DataFrame, cut: Cut | None = None) -> DataFrame:
+    """Replace `content` by its `verdict` and `error` or, if it is 'ok', by `pages` and `content_md5`.
+
+    The digest covers all pages' decoded content streams, in order. With `cut` there is none.
+    """
+
+    def inspect(content: bytes) -> Iterator[tuple]:
+        if cut:
+            yield sum(1 for _ in cut(content)), None
+        else:
+            pages = Document(content).pages
+            yield len(pages), _content_md5(pages)
+
+    return _per_document(documents, inspect, "pages bigint, content_md5 string")
 
 
 def split_pdfs(documents: DataFrame) -> DataFrame:
     """One row per page, holding a gzipped PDF of just that page and what describes it.
 
     A document gives all its pages or none. One without pages, readable or not, gives a single row with its
-    verdict and a null `page_number`, so that one pass yields the outcomes as well as the pages.
+    `verdict`, its `error` and a null `page_number`.
     """
 
-    def split(content: bytes | None) -> Iterator[tuple]:
-        verdict, document = open_pdf(content)
-        if not (document and document.pages):
-            yield verdict, None, None, None, None, None, None
-            return
-        for number, page in enumerate(document.pages):
-            yield verdict, number, compress(write_pdf([page])), *geometry(page), _content_md5([page])
-
-    added = (
-        "verdict string, page_number bigint, page_bytes binary, "
-        "width double, height double, rotation int, content_md5 string"
-    )
-    return expand_payloads(documents, "content", split, added)
+    def split(content: bytes) -> Iterator[tuple]:
+        for number, page in enumerate(Document(content).pages):
+            yield number, compress(write_pdf([page])), *geometry(page), _content_md5([page])
 
+    added = "page_number bigint, page_bytes binary, width double, height double, rotation int, content_md5 string"
+    return _per_document(documents, split, added)
 
-def splitter(cut: Callable[[bytes], Iterable[bytes]]) -> Callable[[DataFrame], DataFrame]:
-    """A stand-in for `split_pdfs` around any function from a file to its pages, such as a full PDF library's.
 
-    If the function raises, even after some pages, the document is 'damaged' and gives none.
-    """
+def splitter(cut: Cut) -> Callable[[DataFrame], DataFrame]:
+    """`split_pdfs` by another function. If that raises, even after some pages, the document is 'damaged'."""
 
-    def split(content: bytes | None) -> list[tuple]:
-        if content is None:
-            return [("missing", None, None)]
-        try:
-            pages = [("ok", number, compress(page)) for number, page in enumerate(cut(content))]
-        except Exception:
-            return [("damaged", None, None)]
-        return pages or [("ok", None, None)]
+    def split(content: bytes) -> Iterator[tuple]:
+        return enumerate(map(compress, cut(content)))
 
-    added = "verdict string, page_number bigint, page_bytes binary"
-    return lambda documents: expand_payloads(documents, "content", split, added)
+    return lambda documents: _per_document(documents, split, "page_number bigint, page_bytes binary")
 
 
 def page_records(pages: DataFrame, bucket: str, *extra: str) -> DataFrame:
@@ -95,92 +107,107 @@ def page_records(pages: DataFrame, bucket: str, *extra: str) -> DataFrame:
     )
 
 
+def _readable(results: DataFrame) -> DataFrame:
+    return results.where(F.col("verdict") == "ok").drop("verdict", "error")
+
+
 def page_texts(documents: DataFrame) -> DataFrame:
     """One row per page of each readable document, with `page_num` and its embedded `text`."""
 
-    def extract(content: bytes | None) -> Iterator[tuple]:
-        for number, page in enumerate(_pages(content)):
-            yield number, read_page(page)[0]
+    def extract(content: bytes) -> Iterator[tuple]:
+        return enumerate(read_page(page)[0] for page in Document(content).pages)
 
-    return expand_payloads(documents, "content", extract, "page_num bigint, text string")
+    return _readable(_per_document(documents, extract, "page_num bigint, text string")).dropna(subset="page_num")
 
 
-def document_texts(documents: DataFrame) -> DataFrame:
-    """One row per document with its `verdict` and, if readable, its metadata and its pages' joined `text`."""
-    return _describe(documents, with_text=True)
+def document_texts(documents: DataFrame, cut: Cut | None = None) -> DataFrame:
+    """One row per document with its `verdict` and `error` or, if readable, its metadata and its pages' joined `text`.
+
+    The pages that `cut` gives must be simple PDFs or UTF-8 text, and they carry no metadata.
+    """
+    return _describe(documents, with_text=True, cut=cut)
 
 
 def document_metadata(documents: DataFrame) -> DataFrame:
     """One row per readable document with its version, page count, title, producer and creation time."""
-    return _describe(documents, with_text=False).where(F.col("verdict") == "ok").drop("verdict", "text")
+    return _readable(_describe(documents, with_text=False)).drop("text")
+
+
+def _joined_text(document: Document) -> str:
+    return PAGE_SEPARATOR.join(read_page(page)[0] for page in document.pages)
 
 
-def _describe(documents: DataFrame, with_text: bool) -> DataFrame:
-    def describe(content: bytes | None) -> Iterator[tuple]:
-        verdict, document = open_pdf(content)
-        if document is None:
-            yield verdict, None, None, None, None, None, None
-            return
-        names = ("/Title", "/Producer", "/CreationDate")
+def _describe(documents: DataFrame, with_text: bool, cut: Cut | None = None) -> DataFrame:
+    def from_file(content: bytes) -> Iterator[tuple]:
+        document, names = Document(content), ("/Title", "/Producer", "/CreationDate")
         info = [text_string(document.find(document.trailer, "/Info", name)) for name in names]
-        text = PAGE_SEPARATOR.join(read_page(page)[0] for page in document.pages) if with_text else None
-        yield verdict, content[5:8].decode("latin-1"), len(document.pages), *info, text
+        yield content[5:8].decode("latin-1"), len(document.pages), *info, _joined_text(document) if with_text else None
 
-    added = (
-        "verdict string, pdf_version string, pages bigint, title string, producer string, "
-        "created_at string, text string"
-    )
-    described = expand_payloads(documents, "content", describe, added)
+    def from_pages(content: bytes) -> Iterator[tuple]:
+        texts = [_joined_text(Document(page)) if page.startswith(b"%PDF-") else page.decode() for page in cut(content)]
+        yield None, len(texts), None, None, None, PAGE_SEPARATOR.join(texts)
+
+    added = "pdf_version string, pages bigint, title string, producer string, created_at string, text string"
+    described = _per_document(documents, from_pages if cut else from_file, added)
     return described.withColumn("created_at", parse_pdf_date(F.col("created_at")))
 
 
+def _kind_and_text(page: Page) -> tuple[str, str]:
+    text, draws_image = read_page(page)
+    return "text" if text.strip(" \t\r\n") else "scanned" if draws_image else "blank", text
+
+
 def classify_pages(documents: DataFrame) -> DataFrame:
     """One row per page of each readable document, whose `kind` is 'text', 'scanned' or 'blank'.
 
     Only scanned pages are cut out into `page_bytes`. A document without pages gives one row of nulls.
     """
 
-    def classify(content: bytes | None) -> Iterator[tuple]:
-        document = open_pdf(content)[1]
-        if document and not document.pages:
-            yield None, None, None
-        for number, page in enumerate(document.pages if document else []):
-            text, draws_image = read_page(page)
-            if text.strip(" \t\r\n"):
-                yield number, "text", None
-            elif draws_image:
-                yield number, "scanned", compress(write_pdf([page]))
-            else:
-                yield number, "blank", None
+    def classify(content: bytes) -> Iterator[tuple]:
+        for number, page in enumerate(Document(content).pages):
+            kind, _ = _kind_and_text(page)
+            yield number, kind, compress(write_pdf([page])) if kind == "scanned" else None
 
-    return expand_payloads(documents, "content", classify, "page_number bigint, kind string, page_bytes binary")
+    return _readable(_per_document(documents, classify, "page_number bigint, kind string, page_bytes binary"))
+
+
+def _open_payload(payload: bytes) -> tuple[str, int | None, str | None, Page | None]:
+    digest = hashlib.md5(usedforsecurity=False)
+    size, raw = unzip(payload, digest.update)
+    if size is None:
+        return "corrupt" if payload.startswith(GZIP_MAGIC) else "not_gzip", None, None, None
+    found = _pages(raw)
+    return "ok" if len(found) == 1 else "bad_page", size, digest.hexdigest(), found[0] if len(found) == 1 else None
 
 
 def inspect_payloads(pages: DataFrame) -> DataFrame:
     """Open each stored `page_bytes` as the next stage would.
 
-    The `verdict` is 'not_gzip', 'corrupt', 'bad_page' (no readable PDF of exactly one page) or 'ok'.
-    `raw_bytes` and `raw_md5` describe the unzipped bytes, and `content_md5` the page's decoded content.
+    The `verdict` is 'not_gzip', 'corrupt', 'bad_page' (no readable PDF of exactly one page, or too large to open)
+    or 'ok'. `raw_bytes` and `raw_md5` describe the unzipped bytes, and `content_md5` the page's decoded content.
     """
 
     def inspect(payload: bytes) -> Iterator[tuple]:
-        raw = decompress(payload)
-        if raw is None:
-            yield "corrupt" if payload.startswith(GZIP_MAGIC) else "not_gzip", None, None, None
-            return
-        found = _pages(raw)
-        digest = hashlib.md5(raw, usedforsecurity=False).hexdigest()
-        if len(found) == 1:
-            yield "ok", len(raw), digest, _content_md5(found)
-        else:
-            yield "bad_page", len(raw), digest, None
+        *facts, page = _open_payload(payload)
+        yield *facts, _content_md5([page]) if page else None
 
     added = "verdict string, raw_bytes bigint, raw_md5 string, content_md5 string"
     return expand_payloads(pages, "page_bytes", inspect, added)
 
 
+def read_payloads(pages: DataFrame) -> DataFrame:
+    """Each stored page's `verdict` and, if that is 'ok', its `kind` and `text`. Only scans keep `page_bytes`."""
+
+    def read(payload: bytes) -> Iterator[tuple]:
+        verdict, _, _, page = _open_payload(payload)
+        kind, text = _kind_and_text(page) if page else (None, None)
+        yield verdict, kind, text, payload if kind == "scanned" else None
+
+    return expand_payloads(pages, "page_bytes", read, "verdict string, kind string, text string, page_bytes binary")
+
+
 def join_pages(pages: DataFrame) -> DataFrame:
-    """One PDF, as `content`, per `doc_id`, from its sound and distinct stored pages in page order.
+    """One PDF, as `content`, per `doc_id`, from its sound and distinct stored pages in page order; or an `error`.
 
     A group is one copy of each page of one document, so it is no larger than the file that it becomes.
     """
@@ -189,4 +216,4 @@ def join_pages(pages: DataFrame) -> DataFrame:
         yield (write_pdf(page for payload in payloads for page in _pages(decompress(payload))),)
 
     in_order = F.sort_array(F.collect_list(F.struct("page_number", "page_bytes")))["page_bytes"]
-    return expand_payloads(pages.groupBy("doc_id").agg(in_order.alias("payloads")), "payloads", join, "content binary")
+    return _per_document(pages.groupBy("doc_id").agg(in_order.alias("content")), join, "content binary").drop("verdict")

@@ -26,6 +26,11 @@ OUTCOMES = ("done", "fail")
 STATUSES = ("processing", "done", "failed")
 STATE_FIELDS = ("status", "attempts", "pages_processed", "total_pages", "last_error")
 
+# In the update log, this library is one worker. Its event ids lie above those that other workers count up to.
+OWN_WORKER_ID = 0
+_FIRST_OWN_ID = 2**62
+_IDS_PER_RUN = 2**38
+
 _TALLIES = {
     "pages": F.sum,
     "failures": F.sum,
@@ -88,6 +93,11 @@ def tally_updates() -> list[Column]:
     return [combine(values[name]).alias(name) for name, combine in _TALLIES.items()]
 
 
+def add_tallies(tallied: DataFrame) -> DataFrame:
+    """Combine the tallies that several rows of a document hold, over distinct updates."""
+    return tallied.groupBy("s3_key").agg(*[combine(name).alias(name) for name, combine in _TALLIES.items()])
+
+
 def _follows(later: Column, earlier: Column) -> Column:
     """Whether `later` exists and comes after `earlier`, which needn't exist."""
     return F.coalesce(later > earlier, later.isNotNull())
@@ -173,12 +183,12 @@ def _apply_tallies(stored: Column) -> list[Column]:
     ]
 
 
-def state_of_tallies(tallied: DataFrame) -> DataFrame:
+def state_of_tallies(tallied: DataFrame, *more: Column) -> DataFrame:
     """The state of documents that had none before their tallied updates."""
     nothing = F.lit(None).cast(
         "struct<status: string, attempts: bigint, pages_processed: bigint, total_pages: bigint, last_error: string>"
     )
-    return tallied.select("s3_key", *_apply_tallies(nothing)).withColumnRenamed("updated_at", "last_updated")
+    return tallied.select("s3_key", *_apply_tallies(nothing), *more).withColumnRenamed("updated_at", "last_updated")
 
 
 def fold(events: DataFrame) -> DataFrame:
@@ -223,18 +233,45 @@ def claims(requests: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def after_outcomes(documents: DataFrame) -> DataFrame:
-    """New state rows for processed documents, from their stored state, `verdict`, `pages` and `occurrences`.
+    """New state rows for processed documents, from their stored state, `verdict`, `error`, `pages` and `occurrences`.
 
     A document succeeds once however often it was asked for, but every request for a failing one is an attempt.
     """
     ok = F.col("verdict") == "ok"
-    error = F.concat(F.when(F.col("verdict") == "missing", "fetch failed: ").otherwise("rejected: "), "verdict")
     return documents.select(
         "s3_key",
         F.when(ok, "done").otherwise("failed").alias("status"),
         (F.coalesce("attempts", F.lit(0)) + F.when(ok, 0).otherwise(F.col("occurrences"))).alias("attempts"),
         (F.coalesce("pages_processed", F.lit(0)) + F.when(ok, F.col("pages")).otherwise(0)).alias("pages_processed"),
         F.when(ok, F.col("pages")).otherwise(F.col("total_pages")).alias("total_pages"),
-        F.when(ok, F.col("last_error")).otherwise(cut_error(error)).alias("last_error"),
+        F.when(ok, F.col("last_error")).otherwise(cut_error("error")).alias("last_error"),
         format_iso_time(F.current_timestamp()).alias("last_updated"),
     )
+
+
+def updates_of(attempts: DataFrame, run_number: int, tasks: int) -> DataFrame:
+    """The log of attempts, given their `verdict`, `error`, `pages` and `began_at`. It adds up to `after_outcomes`.
+
+    A success is a start, one page update with all its pages if it has any, and a done. A failure is a start and a
+    fail at one instant, with adjacent ids, so that the attempts on one key never interleave.
+    """
+    ok, kind, now = F.col("verdict") == "ok", F.col("kind"), F.current_timestamp()
+    row_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    ordered = attempts.coalesce(tasks).sortWithinPartitions("s3_key")
+    numbered = ordered.withColumn("attempt", row_in_task * tasks + F.spark_partition_id())
+    steps = F.array(F.lit("start"), F.when(F.col("pages") > 0, "page"), F.when(ok, "done").otherwise("fail"))
+    return (
+        numbered.select("*", F.posexplode(steps).alias("step", "kind"))
+        .dropna(subset="kind")
+        .select(
+            (_FIRST_OWN_ID + run_number * _IDS_PER_RUN + 3 * F.col("attempt") + F.col("step")).alias("event_id"),
+            "s3_key",
+            "kind",
+            F.when(kind == "page", F.col("pages")).alias("n"),
+            F.when(kind == "done", F.col("pages")).alias("total_pages"),
+            F.when(kind == "fail", F.col("error")).alias("error"),
+            F.lit(OWN_WORKER_ID).cast("long").alias("worker_id"),
+            F.when(ok & (kind == "start"), F.least("began_at", now)).otherwise(now).alias("event_time"),
+            now.alias("logged_at"),
+        )
+    )

@@ -5,19 +5,22 @@ from __future__ import annotations
 import codecs
 import math
 import re
+from itertools import chain
 
 from quiremill.pdf.reader import MALFORMED, Page
 from quiremill.pdf.syntax import GAP, REGULAR, read_value
 
 # The parts of a content stream that can show something, or that could hide such a part's opening bytes.
 _NOTABLE = re.compile(
-    rb"[^(<\[/%B]*+(?:(?P<operand>[(<\[])"
+    rb"(?P<plain>[^(<\[/%B]*+)(?:(?P<operand>[(<\[])"
     rb"|(?P<name>/" + REGULAR + rb"*+)(?P<draw>" + GAP + rb"Do\b)?"
     rb"|(?P<inline_image>\bBI\b.*?\bID\s.*?(?:\sEI(?!\S)|\Z))"
     rb"|%[^\r\n]*+|B)",
     re.DOTALL,
 )
 _SHOW = re.compile(GAP + rb"(?:T[jJ]\b|['\"])")
+# Long content is scanned in stretches, with this much of what follows always in view.
+_LOOKAHEAD_BYTES = 32 * 1024 * 1024
 
 _WIN_ANSI = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(256))
 # Where PDFDocEncoding (ISO 32000-1, annex D) differs from Latin-1.
@@ -49,17 +52,18 @@ def geometry(page: Page) -> tuple[float | None, float | None, int]:
     return abs(right - left), abs(top - bottom), rotation
 
 
-def read_page(page: Page) -> tuple[str, bool]:
-    """The page's embedded text, one line per text-showing operator, and whether it draws an image."""
-    content = b"\n".join(page.contents)
-    lines, draws_image, offset = [], False, 0
-    while found := _NOTABLE.match(content, offset):
+def _scan(page: Page, content: bytes, stop: int, lines: list[bytes]) -> tuple[int, bool]:
+    """Add the lines of the operators that start before `stop`. Returns where to go on, and if an image is drawn."""
+    offset, draws_image = 0, False
+    while (found := _NOTABLE.match(content, offset)) and found.end("plain") < stop:
         offset = found.end()
         if found.lastgroup == "operand":
             try:
                 operand, offset = read_value(content, offset - 1)
             except ValueError:
-                break
+                # A string that is never closed holds all that follows. Any other bad operand is stepped over.
+                offset = len(content) if found["operand"] == b"(" else offset
+                continue
             if _SHOW.match(content, offset):
                 parts = operand if type(operand) is list else [operand]
                 lines.append(b"".join([part for part in parts if type(part) is bytes]))
@@ -68,4 +72,16 @@ def read_page(page: Page) -> tuple[str, bool]:
             draws_image |= page.document.find(page.attributes, "/Resources", "/XObject", name, "/Subtype") == "/Image"
         elif found.lastgroup == "inline_image":
             draws_image = True
+    return max(offset, stop), draws_image
+
+
+def read_page(page: Page) -> tuple[str, bool]:
+    """The page's embedded text, one line per text-showing operator, and whether it draws an image."""
+    lines, draws_image, unread = [], False, bytearray()
+    for piece in chain(page.content(b"\n"), [None]):
+        unread += piece or b""
+        if piece is None or len(unread) >= 2 * _LOOKAHEAD_BYTES:
+            done, draws = _scan(page, bytes(unread), len(unread) - (0 if piece is None else _LOOKAHEAD_BYTES), lines)
+            draws_image |= draws
+            del unread[:done]
     return codecs.charmap_decode(b"\n".join(lines), "strict", _WIN_ANSI)[0], draws_image

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from quiremill.pdf.syntax import Ref, Stream, read_value
@@ -21,17 +22,41 @@ _END_STREAM = re.compile(rb"\s*endstream")
 _KNOWN_DICTIONARIES: dict[bytes, dict] = {}
 _MAX_KNOWN = 20_000
 
+# A few kilobytes can unzip to gigabytes. What a document has beyond its allowance is decoded anew on each use.
+_KEPT_BYTES = 64 * 1024 * 1024
+_PIECE_BYTES = 1024 * 1024
+
 
 class Unreadable(Exception):
-    """The file can't be used; the message is the verdict."""
+    """The file can't be used; the message tells why."""
+
+    def __init__(self, verdict: str, cause: str):
+        super().__init__(cause)
+        self.verdict = verdict
 
 
 class Page(NamedTuple):
     document: Document
     attributes: dict
     """The page's dictionary with inherited entries filled in."""
-    contents: list[bytes]
-    """Its decoded content streams."""
+    contents: list[bytes | Stream]
+    """Its content streams, decoded unless they are too large to keep that way."""
+
+    def content(self, separator: bytes = b"") -> Iterator[bytes]:
+        """The decoded content in pieces, with the separator after each stream."""
+        for stream in self.contents:
+            yield from [stream] if type(stream) is bytes else self.document.decode(stream)
+            yield separator
+
+
+def _inflate(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    inflater = zlib.decompressobj()
+    for rest in pieces:
+        while not inflater.eof and (piece := inflater.decompress(rest, _PIECE_BYTES)):
+            yield piece
+            rest = inflater.unconsumed_tail
+    if not inflater.eof:
+        raise zlib.error("the compressed data ends too early")
 
 
 class Document:
@@ -39,23 +64,24 @@ class Document:
 
     def __init__(self, data: bytes):
         if not data:
-            raise Unreadable("empty")
+            raise Unreadable("empty", "the object has no bytes")
         if not data.startswith(b"%PDF-"):
-            raise Unreadable("not_pdf")
+            raise Unreadable("not_pdf", f"the file starts with {data[:8]!r} and not with a PDF header")
         if not data.rstrip(b"\0\t\n\f\r ").endswith(b"%%EOF"):
-            raise Unreadable("truncated")
+            raise Unreadable("truncated", f"the file stops after {len(data)} bytes without an end marker")
         self.data = data
         self.tree_nodes: set[Ref] = set()
         self._offsets: dict[int, int | None] = {}
         self._objects: dict[int, object] = {}
+        self._allowance, self._reading = _KEPT_BYTES, "the cross-references"
         try:
             self.trailer = self._read_revision(read_value(data, data.rindex(b"startxref") + 9)[0])
             if "/Encrypt" in self.trailer:
-                raise Unreadable("encrypted")
+                raise Unreadable("encrypted", "the trailer has an Encrypt entry, so the file needs a password")
             self._read_older_revisions()
             self.pages = self._read_pages()
         except MALFORMED as error:
-            raise Unreadable("damaged") from error
+            raise Unreadable("damaged", f"{self._reading} can't be read: {type(error).__name__}: {error}") from error
 
     def resolve(self, value: object) -> object:
         """Follow an indirect value, raising one of MALFORMED if it is missing or broken."""
@@ -75,13 +101,22 @@ class Document:
         except MALFORMED:
             return None
 
-    def decode(self, stream: Stream) -> bytes:
-        data = stream.data
+    def decode(self, stream: Stream) -> Iterable[bytes]:
+        pieces = [stream.data]
         for name in self._as_list(stream.head.get("/Filter")):
             if name != "/FlateDecode":
                 raise ValueError(f"unsupported filter {name}")
-            data = zlib.decompress(data)
-        return data
+            pieces = _inflate(pieces)
+        return pieces
+
+    def _checked(self, stream: Stream) -> bytes | Stream:
+        """Decode a stream to its end, and keep the result while the allowance lasts."""
+        kept = []
+        for piece in self.decode(stream):
+            self._allowance -= len(piece)
+            if self._allowance >= 0:
+                kept.append(piece)
+        return b"".join(kept) if self._allowance >= 0 else stream
 
     def _as_list(self, value: object) -> list:
         value = self.resolve(value)
@@ -91,7 +126,8 @@ class Document:
 
     def _read_revision(self, offset: int) -> dict:
         """Take in one cross-reference table, keeping what newer ones said, and return its trailer."""
-        table = _XREF.match(self.data, offset)
+        if not (table := _XREF.match(self.data, offset)):
+            raise ValueError(f"no table starts at byte {offset}")
         words, at = table[1].split(), 0
         while at < len(words):
             first, count = int(words[at]), int(words[at + 1])
@@ -111,8 +147,10 @@ class Document:
             trailer = self._read_revision(offset)
 
     def _read_object(self, number: int) -> object:
+        if self._offsets.get(number) is None:
+            raise ValueError(f"object {number} is missing")
         header = _OBJECT.match(self.data, self._offsets[number])
-        if int(header[1]) != number:
+        if not header or int(header[1]) != number:
             raise ValueError(f"object {number} is not at its offset")
         value, offset = _KNOWN_DICTIONARIES.get(header[2]), header.end()
         if value is None:
@@ -127,14 +165,16 @@ class Document:
         return value
 
     def _read_pages(self) -> list[Page]:
-        pages = []
+        pages, self._reading = [], "the page tree"
         waiting = [(self.resolve(self.trailer["/Root"])["/Pages"], {})]
         while waiting:
             link, inherited = waiting.pop()
             node = inherited | {name: value for name, value in self.resolve(link).items() if value is not None}
             kind = self.resolve(node.get("/Type", "/Pages" if "/Kids" in node else "/Page"))
             if kind == "/Page":
-                pages.append(Page(self, node, [self.decode(part) for part in self._as_list(node.get("/Contents"))]))
+                self._reading = f"the content of page {len(pages)}"
+                pages.append(Page(self, node, [self._checked(part) for part in self._as_list(node.get("/Contents"))]))
+                self._reading = "the page tree"
             elif kind == "/Pages" and link not in self.tree_nodes:
                 passed_on = {name: node[name] for name in _INHERITED if name in node}
                 waiting.extend((kid, passed_on) for kid in reversed(self.resolve(node["/Kids"])))
@@ -151,4 +191,4 @@ def open_pdf(data: bytes | None) -> tuple[str, Document | None]:
     try:
         return "ok", Document(data)
     except Unreadable as refusal:
-        return str(refusal), None
+        return refusal.verdict, None

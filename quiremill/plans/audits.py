@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiremill.operators import audits, handover, pdfs
-from quiremill.operators.joins import broadcast_if_small, lookup, prefilter
+from quiremill.operators.joins import lookup
 from quiremill.operators.pages import PAGE, PLACE, latest_copies
 from quiremill.operators.state import is_done
-from quiremill.session import materialize, spread
+from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, Settings
+from quiremill.sources.payloads import with_payloads
 from quiremill.workspace import Workspace
 
 
@@ -20,13 +21,21 @@ def done_documents(workspace: Workspace) -> DataFrame:
     return done.select(F.col("s3_key").alias("doc_id"), "total_pages")
 
 
+def judge_payloads(workspace: Workspace, stored: DataFrame) -> DataFrame:
+    """`inspect_payloads`, except that a page cut from a text, or by a splitter of the user's, only has to unzip."""
+    verdicts = pdfs.inspect_payloads(stored)
+    others = workspace.receipts.read().where(~F.col("is_pdf") & F.isnotnull("file_key")).select("doc_id", "is_pdf")
+    verdict = F.when((F.col("verdict") == "bad_page") & ~F.col("is_pdf"), "ok").otherwise(F.col("verdict"))
+    return lookup(verdicts, others.distinct(), "doc_id").withColumn("verdict", verdict).select(*verdicts.columns)
+
+
 def verify_stored_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check that every stored payload unzips to a readable one-page PDF, and quarantine the rows that don't."""
     workspace = Workspace(spark, data_dir, output_dir, settings)
-    stored = spread(workspace.chunks.pages().select(*PLACE, *PAGE, "page_bytes"))
-    verdicts = materialize(pdfs.inspect_payloads(stored).drop("content_md5"), "page-verdicts")
+    stored = workspace.chunks.pages().select(*PLACE, *PAGE, "page_bytes")
+    verdicts = materialize(judge_payloads(workspace, stored).drop("content_md5"), "page-verdicts")
     workspace.table("quarantine/stored_pages").replace(verdicts.where(F.col("verdict") != "ok"))
     return verdicts
 
@@ -46,7 +55,7 @@ def audit_page_copies(
 ) -> DataFrame:
     """The pages stored more than once, with what the spare copies cost and whether their contents disagree."""
     workspace = Workspace(spark, data_dir, output_dir, settings)
-    return audits.repeated_pages(spread(workspace.chunks.pages()))
+    return audits.repeated_pages(workspace.chunks.pages())
 
 
 def reconcile_chunks(
@@ -67,17 +76,16 @@ def reassemble_pdfs(
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
     documents = done_documents(workspace).where(F.col("total_pages") >= 1)
-    stored = spread(workspace.chunks.pages().drop("s3_source"))
+    in_range = (F.col("page_number") >= 0) & (F.col("page_number") < F.col("total_pages"))
+    expected = lookup(workspace.chunks.places().drop("s3_source"), documents, "doc_id", "inner").where(in_range)
 
-    sound = pdfs.inspect_payloads(prefilter(stored, documents.select("doc_id"))).where(F.col("verdict") == "ok")
-    expected = lookup(latest_copies(sound), documents, "doc_id", "inner").where(
-        (F.col("page_number") >= 0) & (F.col("page_number") < F.col("total_pages"))
-    )
-    chosen = materialize(expected.select("doc_id", *PLACE), "chosen-copies")
+    copies = pdfs.inspect_payloads(with_payloads(expected.withColumn("lies_at", F.col("origin")), "page_bytes"))
+    chosen = latest_copies(copies.where(F.col("verdict") == "ok"), origin=F.col("lies_at"))
+    chosen = materialize(chosen.select(*PAGE, "origin"), "chosen-copies")
     found = documents.join(chosen.groupBy("doc_id").agg(F.count("*").alias("sound_pages")), "doc_id", "left")
     incomplete = found.fillna(0, ["sound_pages"]).where(F.col("sound_pages") < F.col("total_pages"))
     incomplete = workspace.table("incomplete_documents").replace(incomplete)
 
-    places = broadcast_if_small(lookup(chosen, incomplete.select("doc_id"), "doc_id", "left_anti").select(*PLACE))
-    rebuilt = workspace.table("rebuilt_pdfs").replace(pdfs.join_pages(stored.join(places, PLACE, "left_semi")))
-    return pdfs.inspect_pdfs(spread(rebuilt)).select("doc_id", "pages", "content_md5")
+    places = lookup(chosen, incomplete.select("doc_id"), "doc_id", "left_anti")
+    rebuilt = workspace.table("rebuilt_pdfs").replace(pdfs.join_pages(with_payloads(places, "page_bytes")))
+    return pdfs.inspect_pdfs(rebuilt.drop("error")).select("doc_id", "pages", "content_md5")

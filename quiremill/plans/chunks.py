@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from quiremill.functions.keys import top_folder
 from quiremill.functions.payloads import byte_length, page_size
 from quiremill.operators import handover, pages
-from quiremill.operators.joins import broadcast_if_small
 from quiremill.operators.pages import PAGE, PLACE
 from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, SMALL_CHUNKS, Settings
 from quiremill.sinks.chunks import RECEIPT_SCHEMA, files_of
+from quiremill.sources.payloads import origin, with_payloads
 from quiremill.sources.tables import read_table
 from quiremill.workspace import Workspace
 
@@ -22,20 +22,17 @@ from quiremill.workspace import Workspace
 def repack(
     workspace: Workspace,
     chosen: DataFrame,
-    stored: DataFrame,
     run: str,
     open_bins: DataFrame | None = None,
     also_store: Sequence[str] = (),
 ) -> DataFrame:
-    """Pack the `chosen` pages by `lane` and `page_size`, and give the receipts for writing them from `stored`.
+    """Pack the `chosen` pages by `lane` and `page_size`, and give the receipts for copying them from their `origin`.
 
-    Payloads are shuffled once, to their chunks, and once more to meet the plan if that is too large to broadcast.
+    The plan travels to the files, so payloads are shuffled just once, to their chunks, however large the plan is.
     """
-    items = chosen.select(*PLACE, *PAGE, "lane", "page_size")
-    plan = pages.assign_chunks(items, PAGE, workspace.settings.chunk_bytes, open_bins)
-    plan = broadcast_if_small(materialize(plan.select(*PLACE, "lane", "chunk_no", "slot"), "chunk-plan"))
-    chunk = ["lane", "chunk_no"]
-    in_order = stored.join(plan, PLACE).repartition(*chunk).sortWithinPartitions(*chunk, "slot")
+    items = chosen.select(*PLACE, *PAGE, *also_store, "s3_source", "origin", "lane", "page_size")
+    plan, chunk = pages.assign_chunks(items, PAGE, workspace.settings.chunk_bytes, open_bins), ["lane", "chunk_no"]
+    in_order = with_payloads(plan, "page_bytes").repartition(*chunk).sortWithinPartitions(*chunk, "slot")
     return workspace.chunks.write(in_order, run, F.concat_ws("/", *chunk), also_store=also_store)
 
 
@@ -58,11 +55,11 @@ def write_page_chunks(
     source = read_table(spark, data_dir, "chunk_pages")
     packed = workspace.table("packed_pages", f"{RECEIPT_SCHEMA}, lane string, chunk_no bigint")
     with workspace.run("write-chunks") as run:
-        latest = pages.latest_copies(source, page_size=page_size("page_bytes"))
+        latest = pages.latest_copies(source, "s3_source", page_size=page_size("page_bytes"), origin=origin())
         chosen = latest.join(packed.read(), PAGE, "left_anti").withColumn("lane", top_folder(F.col("doc_id")))
         next_chunks = packed.read().groupBy("lane").agg((F.max("chunk_no") + 1).alias("open_bin"))
         next_chunks = next_chunks.withColumns({"open_size": F.lit(0), "open_items": F.lit(0)})
-        receipts = packed.append(repack(workspace, chosen, source, run, next_chunks), run)
+        receipts = packed.append(repack(workspace, chosen, run, next_chunks), run)
         workspace.hand_over(files_of(receipts), run)
 
     numbers = packed.read().select("lane", "chunk_no", F.col("file_key").alias("chunk_key")).distinct()
@@ -94,22 +91,6 @@ def register_chunks(
     return workspace.registry.read().join(known, "chunk_key", "left").fillna({"inserted": True, "was_in_flight": False})
 
 
-def import_chunk_statuses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take the statuses that the next stage has set, from the data folder's registry, into the workspace's.
-
-    A status from before a chunk was last enqueued is out of date and is left. Returns the changed entries.
-    """
-    workspace = Workspace(spark, data_dir, output_dir)
-    reported = workspace.input("chunk_registry").withColumnsRenamed({"status": "reported", "ts": "reported_ts"})
-    is_news = ~F.col("reported").eqNullSafe(F.col("status")) & F.col("reported").isNotNull()
-    is_current = F.coalesce(F.col("reported_ts") >= F.col("ts"), F.lit(True))
-    with workspace.run("import-statuses") as run:
-        both = workspace.registry.read().join(reported, "chunk_key").where(is_news & is_current)
-        changed = materialize(both.select("chunk_key", F.col("reported").alias("status"), "ts"), "statuses")
-        workspace.registry.upsert(changed, run)
-    return changed
-
-
 def publish_chunks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -139,8 +120,8 @@ def latest_stored_pages(
     Returns where each chosen copy came from, its payload's MD5 and the number of copies.
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
-    chosen = pages.latest_copies(workspace.chunks.pages(), s3_source=F.col("s3_source"), page_bytes=F.col("page_bytes"))
-    written = workspace.table("latest_pages").replace(chosen)
+    chosen = pages.latest_copies(workspace.chunks.places(), "s3_source", "origin")
+    written = workspace.table("latest_pages").replace(with_payloads(chosen, "page_bytes"))
     return written.select(*PAGE, *PLACE, "s3_source", F.md5("page_bytes").alias("payload_md5"), "copies")
 
 

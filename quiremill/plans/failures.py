@@ -9,8 +9,7 @@ from quiremill.functions.times import DAY_SECONDS, plus_seconds
 from quiremill.operators import failures
 from quiremill.operators.error_families import assign_families
 from quiremill.session import materialize
-from quiremill.sources.tables import read_table
-from quiremill.workspace import Workspace
+from quiremill.workspace import Workspace, logged_updates
 
 RECENT_DAYS = 7
 
@@ -19,9 +18,9 @@ def _recent_since(events: DataFrame) -> Column:
     return events.select(plus_seconds(F.max("event_time"), -RECENT_DAYS * DAY_SECONDS)).scalar()
 
 
-def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_causes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What goes wrong most, and for how many documents: failures grouped by error without keys and numbers."""
-    events = read_table(spark, data_dir, "state_events")
+    events = logged_updates(spark, data_dir, output_dir)
     return failures.count_failures(failures.distinct_failures(events, failures.cause_of("error")), "cause")
 
 
@@ -31,7 +30,7 @@ def cluster_error_texts(spark: SparkSession, data_dir: str, output_dir: str | No
     Writes each failure's family. Returns one row per family with its template, counts and times; it `is_new`
     if it first appeared in the log's last seven days.
     """
-    events = read_table(spark, data_dir, "state_events")
+    events = logged_updates(spark, data_dir, output_dir)
     members = assign_families(failures.distinct_failures(events, "error"))
     members = Workspace(spark, data_dir, output_dir).table("failure_families").replace(members)
     families = failures.count_failures(members, "family_id", "template")
@@ -44,7 +43,7 @@ def predict_retry_success(spark: SparkSession, data_dir: str, output_dir: str |
     The model is trained on what was known seven days before the log's end, and stored for later scoring.
     Returns each failure since then with the `probability` that a retry succeeds and, where known, the `label`.
     """
-    events = read_table(spark, data_dir, "state_events")
+    events = logged_updates(spark, data_dir, output_dir)
     examples = failures.labelled_failures(events).withColumn("cutoff", _recent_since(events))
     examples = materialize(examples, "labelled-failures")
     model = failures.train_retry_model(examples.where(F.col("labelled_at") < F.col("cutoff")))

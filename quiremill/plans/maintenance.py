@@ -6,26 +6,32 @@ touched, so readers that began earlier can finish.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiremill.functions.payloads import page_size
 from quiremill.functions.times import parse_iso_time
-from quiremill.ingestion import Ingest, outcomes_of
+from quiremill.ingestion import Ingest, log_attempts, outcomes_of
 from quiremill.operators.audits import page_coverage
 from quiremill.operators.handover import in_flight
-from quiremill.operators.joins import broadcast_if_small, lookup, prefilter
-from quiremill.operators.pages import PAGE, PLACE, RECENCY, latest_copies
-from quiremill.operators.pdfs import inspect_payloads
+from quiremill.operators.joins import lookup, narrow
+from quiremill.operators.pages import PAGE, PLACE, latest_copies, rows_per_document
+from quiremill.operators.pdfs import inspect_pdfs
 from quiremill.operators.state import after_outcomes, is_done
-from quiremill.plans.audits import done_documents
+from quiremill.plans.audits import done_documents, judge_payloads
 from quiremill.plans.chunks import repack
-from quiremill.session import materialize, spread
+from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, Settings
-from quiremill.sinks.chunks import files_of
-from quiremill.sources.objects import Wanted
+from quiremill.sinks.chunks import DRAFTS, files_of
+from quiremill.sources.objects import Wanted, blame_fetch
+from quiremill.sources.payloads import with_payloads
 from quiremill.workspace import Workspace
 
+# Files are judged as of the start of the bucket listing. An earlier time only makes the list of unused ones shorter.
+AS_LISTED = Settings(now="2025-03-10T00:00:00Z")
+
 
 def compact_chunks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -38,16 +44,15 @@ def compact_chunks(
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
     with workspace.run("compact") as run:
-        stored = workspace.chunks.pages()
-        sizes = stored.select(*PAGE, *RECENCY, page_size("page_bytes").alias("page_size"))
+        sizes = workspace.chunks.places(page_size("page_bytes").alias("page_size"))
         done = workspace.registry.read().where(is_done()).select("chunk_key")
         candidates = materialize(lookup(sizes, done, "chunk_key", "inner"), "compaction-candidates")
         totals = candidates.groupBy("chunk_key").agg(F.sum("page_size").alias("size"))
         merged = workspace.table("compacted_chunks").append(totals.where(F.col("size") < settings.chunk_bytes), run)
 
         # One lane leaves a single short chunk, and packing splits even one lane over many tasks.
-        kept = latest_copies(lookup(candidates, merged, "chunk_key", "left_semi"), page_size=F.col("page_size"))
-        receipts = repack(workspace, kept.withColumn("lane", F.lit("")), stored, run, also_store=["written_at"])
+        kept = latest_copies(lookup(candidates, merged, "chunk_key", "left_semi"), "page_size", "s3_source", "origin")
+        receipts = repack(workspace, kept.withColumn("lane", F.lit("")), run, also_store=["written_at"])
         moves = workspace.table("page_moves").append(receipts, run)
 
         new_files = files_of(moves)
@@ -69,21 +74,17 @@ def compact_chunks(
 
 
 def _rewrite_without(workspace: Workspace, documents: DataFrame, chunks: DataFrame, run: str) -> DataFrame:
-    """Write these chunks again without these documents, and return the catalogue changes that would swap them in.
+    """Write these chunks again without these documents, and return each `old_key` with its new file.
 
-    A chunk keeps its key and its other rows stay as they were. One that is left with no rows is retired.
+    The other rows stay as they were, and a chunk that is left with none gets no file. No other payloads are read.
     """
-    chunks = chunks.select("chunk_key")
-    affected = lookup(workspace.chunks.pages(), broadcast_if_small(chunks), "chunk_key", "left_semi")
-    remaining = lookup(affected, documents.select("doc_id"), "doc_id", "left_anti")
-    in_order = remaining.repartition("chunk_key").sortWithinPartitions(*PLACE)
-    receipts = workspace.chunks.write(in_order, run, F.col("chunk_key"), also_store=["row_no", "written_at"])
-    rewritten = workspace.table("rewritten_chunks").append(files_of(receipts, chunk_key="chunk_key"), run)
-    return chunks.join(rewritten, "chunk_key", "left")
-
-
-def _count_rows(pages: DataFrame, key: str, name: str) -> DataFrame:
-    return pages.groupBy(key).agg(F.count("*").alias(name))
+    affected = narrow(workspace.chunks.places(), chunks.select("chunk_key"))
+    remaining = with_payloads(lookup(affected, documents.select("doc_id"), "doc_id", "left_anti"), "page_bytes")
+    in_order = remaining.withColumnRenamed("chunk_key", "old_key").repartition("old_key")
+    in_order = in_order.sortWithinPartitions("old_key", "row_no")
+    receipts = workspace.chunks.write(in_order, run, F.col("old_key"), also_store=["row_no", "written_at"])
+    rewritten = workspace.table("rewritten_chunks").append(files_of(receipts, F.col("old_key")), run)
+    return chunks.select(F.col("chunk_key").alias("old_key")).join(rewritten, "old_key", "left")
 
 
 def purge_failed_pages(
@@ -92,7 +93,8 @@ def purge_failed_pages(
     """Take the leftover pages of failed documents out of the store, rewriting only the chunks that hold some.
 
     Returns each chunk with its rows before and after, and its `action`: 'untouched', 'deferred' while the next
-    stage is at it, 'removed' if nothing else is in it, or 'rewritten'.
+    stage is at it, 'removed' if nothing else is in it, or 'rewritten'. A rewritten chunk goes on under a new key,
+    which the `chunk_successors` table tells.
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
     failed = workspace.state.read().where(F.col("status") == "failed").select(F.col("s3_key").alias("doc_id"))
@@ -112,81 +114,114 @@ def purge_failed_pages(
         )
         plan = workspace.table("purges").append(decided, run)
         changed = plan.where(F.col("action").isin("removed", "rewritten"))
-        workspace.commit_chunks(_rewrite_without(workspace, failed, changed, run), run)
+        rewrites = _rewrite_without(workspace, failed, changed, run)
+        workspace.swap_chunks(rewrites, run)
 
-    rows_after = _count_rows(workspace.chunks.pages(), "chunk_key", "rows_after")
+    counts = workspace.chunks.pages().groupBy("chunk_key").agg(F.count("*").alias("rows_after"))
+    renamed = counts.join(rewrites.dropna(subset="chunk_key"), "chunk_key", "left")
+    rows_after = renamed.select(F.coalesce("old_key", "chunk_key").alias("chunk_key"), "rows_after")
     return plan.join(rows_after, "chunk_key", "left").fillna(0, ["rows_after"])
 
 
-def _split_again(workspace: Workspace, job: str, documents: DataFrame) -> DataFrame:
-    """Let all stored rows of each readable document give way to fresh pages at once; the others keep theirs.
+def _was_overwritten() -> Column:
+    """Whether an object may have been uploaded again since its state was last updated."""
+    uploaded, finished = F.col("last_modified"), parse_iso_time(F.col("last_updated"))
+    return uploaded.isNotNull() & (finished.isNull() | (uploaded > finished))
 
-    Returns the documents with their `action`, 'replaced' or 'kept', and their `old_rows` and `rows_now`.
-    """
 
-    def with_row_counts(keyed: DataFrame, name: str) -> DataFrame:
-        counts = _count_rows(workspace.chunks.pages(), "doc_id", name).withColumnRenamed("doc_id", "s3_key")
-        return keyed.join(counts, "s3_key", "left").fillna(0, [name])
+def reprocess_overwritten_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Split again the documents that were uploaded anew after they were done, which an ingest skips forever.
 
-    with workspace.run(job) as run:
-        chosen = workspace.table(f"{job}/documents").append(with_row_counts(documents, "old_rows"), run)
+    A readable upload's pages take the place of all old ones at once ('replaced'); an unreadable upload leaves them
+    as they are ('kept'). Returns each such document with its rows before and after.
+    """
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    uploads = workspace.objects.with_last_modified(workspace.state.read().where(is_done()))
+    stale = rows_per_document(uploads.where(_was_overwritten()).select("s3_key"), workspace.chunks.pages(), "old_rows")
+    with workspace.run("reprocess") as run:
+        chosen = workspace.table("reprocess/documents").append(stale, run)
         receipts = Ingest(workspace).store_pages(Wanted.of(chosen), run)
         replaced = outcomes_of(receipts).where(F.col("verdict") == "ok")
 
         replaced_ids = replaced.select(F.col("s3_key").alias("doc_id"))
         old_rows = lookup(workspace.chunks.pages(), replaced_ids, "doc_id", "left_semi")
-        holders = workspace.table(f"{job}/chunks").append(old_rows.select("chunk_key").distinct(), run)
-        workspace.hand_over(files_of(receipts), run, _rewrite_without(workspace, replaced_ids, holders, run))
+        holders = workspace.table("reprocess/chunks").append(old_rows.select("chunk_key").distinct(), run)
+        workspace.swap_chunks(_rewrite_without(workspace, replaced_ids, holders, run), run, files_of(receipts))
+        log_attempts(workspace, replaced, run)
         with_state = replaced.join(workspace.state.read(), "s3_key").withColumn("occurrences", F.lit(1))
         workspace.state.upsert(after_outcomes(with_state), run)
 
     return (
-        with_row_counts(chosen, "rows_now")
+        rows_per_document(chosen, workspace.chunks.pages(), "rows_now")
         .join(replaced.select("s3_key", F.lit("replaced").alias("action")), "s3_key", "left")
-        .select(*documents.columns, F.coalesce("action", F.lit("kept")).alias("action"), "old_rows", "rows_now")
+        .select("s3_key", F.coalesce("action", F.lit("kept")).alias("action"), "old_rows", "rows_now")
     )
 
 
-def reprocess_overwritten_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Split again the documents that were uploaded anew after they were done, which an ingest skips forever.
-
-    A readable upload's pages take the place of all old ones ('replaced'); an unreadable upload leaves them as
-    they are ('kept'). Returns each such document with its rows before and after.
-    """
-    workspace = Workspace(spark, data_dir, output_dir, settings)
-    uploads = workspace.objects.with_last_modified(workspace.state.read().where(is_done()))
-    uploaded, finished = F.col("last_modified"), parse_iso_time(F.col("last_updated"))
-    is_stale = uploaded.isNotNull() & (finished.isNull() | (uploaded > finished))
-    return _split_again(workspace, "reprocess", uploads.where(is_stale).select("s3_key"))
+def _plan_repairs(workspace: Workspace, lacking: DataFrame) -> DataFrame:
+    """Add the `action` to documents that lack pages. Only sources that seem unchanged are opened."""
+    sources = workspace.objects.with_last_modified(lacking.join(workspace.state.read(), "s3_key"))
+    sources = materialize(sources.withColumn("overwritten", _was_overwritten()), "repair-sources")
+    unchanged = Wanted.of(sources.where("last_modified is not null and not overwritten"))
+    opened = blame_fetch(inspect_pdfs(workspace.objects.fetch(unchanged), workspace.cut))
+    action = (
+        F.when(F.col("last_modified").isNull(), "source_gone")
+        .when(F.col("overwritten") | (F.col("pages") != F.col("total_pages")), "source_changed")
+        .when(F.col("verdict") != "ok", "source_unreadable")
+        .otherwise("repaired")
+    )
+    return sources.join(opened, "s3_key", "left").select(*lacking.columns, action.alias("action"))
 
 
 def repair_lost_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Split again the done documents that lack a sound copy of some page, which an ingest skips forever.
+    """Store again the pages of done documents that have no sound copy, which an ingest would never bring back.
 
-    Returns each such document with its number of `lost_pages` and its rows before and after. It is 'replaced'
-    if its source is still there and readable, else 'kept' as it is.
+    Just the lost pages are stored, and only from the very file that the document was made of. Returns each such
+    document with its number of `lost_pages` and its rows before and after. It is 'repaired', unless its `action` is
+    'source_gone', 'source_unreadable', or 'source_changed', which is a case for `reprocess_overwritten_documents`.
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
     documents = done_documents(workspace)
-    stored = prefilter(workspace.chunks.pages().select(*PAGE, "page_bytes"), documents.select("doc_id"))
-    coverage = page_coverage(documents, inspect_payloads(spread(stored)).where(F.col("verdict") == "ok"))
-    counted = coverage.select(F.col("doc_id").alias("s3_key"), F.col("missing_pages").alias("lost_pages"))
-    return _split_again(workspace, "repair", counted.where(F.col("lost_pages") > 0))
+    with workspace.run("repair") as run:
+        places = narrow(workspace.chunks.places().select(*PAGE, "origin"), documents.select("doc_id"))
+        copies = judge_payloads(workspace, with_payloads(places, "page_bytes"))
+        sound = materialize(copies.where(F.col("verdict") == "ok").select(*PAGE).distinct(), "sound-pages")
+        lacking = page_coverage(documents, sound).select("doc_id", "missing_pages").toDF("s3_key", "lost_pages")
+        decided = _plan_repairs(workspace, lacking.where(F.col("lost_pages") > 0))
+        plan = workspace.table("repairs").append(rows_per_document(decided, workspace.chunks.pages(), "old_rows"), run)
+
+        wanted = Wanted.of(plan.where(F.col("action") == "repaired"))
+        receipts = Ingest(workspace).store_pages(wanted, run, skip=narrow(sound, wanted.keys.toDF("doc_id")))
+        workspace.hand_over(files_of(receipts), run)
+    return rows_per_document(plan, workspace.chunks.pages(), "rows_now")
 
 
 def list_unused_chunk_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = AS_LISTED
 ) -> DataFrame:
-    """The chunk files that were retired, rewritten or left by a failed task, and that the next stage isn't at.
+    """Write the list of chunk files that were retired or left by a failed task, and that no stage still needs.
 
-    No job removes stored files itself; hand this list to the storage's own expiry.
+    It covers the listing of the output bucket and the workspace's own files. A file is needed while it holds visible
+    rows, while the next stage is at it, and until it is known to be older than the grace period, since a running job
+    may own it. No job removes stored files itself; hand this list to the storage's own expiry.
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
     if run := workspace.unfinished_run():
         raise RuntimeError(f"Run {run} is unfinished and may still need files that aren't in the catalogue.")
-    needed = workspace.registry.read().where(in_flight()).select(F.col("chunk_key").alias("file_key"))
-    return workspace.chunks.unused_files().join(needed, "file_key", "left_anti")
+    now = dt.datetime.fromisoformat(settings.now) if settings.now else dt.datetime.now(dt.UTC)
+    key, is_old = F.col("file_key"), F.col("last_modified") < now - dt.timedelta(hours=settings.grace_hours)
+    is_chunk_file = (key.startswith(f"{workspace.chunks.prefix}/") | key.startswith(f"{DRAFTS}/")) & ~key.endswith("/")
+    listed = workspace.all_chunk_files()
+    unused = (
+        listed.where(is_chunk_file & is_old)
+        .dropDuplicates(["file_key"])
+        .join(workspace.chunks.pages().select("chunk_key").distinct(), key == F.col("chunk_key"), "left_anti")
+        .join(workspace.registry.read(), key == F.col("chunk_key"), "left")
+        .where(~in_flight())
+        .select(*listed.columns, F.col("chunk_key").isNotNull().alias("registered"))
+    )
+    return workspace.table("unused_chunk_files").replace(unused)

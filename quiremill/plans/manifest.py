@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiremill.operators.audits import compare_with_manifest
-from quiremill.session import materialize, spread
+from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, Settings
 from quiremill.sources import manifest
 from quiremill.sources.lines import read_numbered_lines
@@ -21,7 +21,7 @@ def import_manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse each manifest line that isn't blank into a typed entry, and quarantine the broken ones with their text."""
-    parsed = manifest.parse_lines(spread(read_table(spark, data_dir, "manifest_lines")))
+    parsed = manifest.parse_lines(read_table(spark, data_dir, "manifest_lines"))
     parsed = materialize(parsed.withColumn("line", F.when(~F.col("valid"), F.col("line"))), "manifest-entries")
     broken = parsed.where(~F.col("valid")).select("file_name", "line_no", "line")
     Workspace(spark, data_dir, output_dir).table("quarantine/manifest_lines").replace(broken)
@@ -38,8 +38,8 @@ def append_manifest(
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
     lines = workspace.table("manifest", "line string", format="text")
-    given = spread(workspace.input("manifest_lines"))
-    lines.append(given.sortWithinPartitions("file_name", "line_no"), batch="given")
+    if not lines.latest():
+        lines.append(workspace.input("manifest_lines").sortWithinPartitions("file_name", "line_no"), batch="given")
     lines.append(manifest.missing_lines(lines.read(), workspace.chunks.pages()))
     return (
         manifest.parse_lines(lines.read())
@@ -54,5 +54,5 @@ def reconcile_manifest(
 ) -> DataFrame:
     """Per document: the pages that the manifest lists and that are stored, and those that only one side has."""
     workspace = Workspace(spark, data_dir, output_dir, settings)
-    listed = manifest.listed_pages(spread(workspace.input("manifest_lines")))
+    listed = manifest.listed_pages(workspace.input("manifest_lines"))
     return compare_with_manifest(listed, workspace.chunks.pages())

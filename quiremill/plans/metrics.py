@@ -1,4 +1,7 @@
-"""Reports on how the workers perform: attempts, throughput, latency, load and waste."""
+"""Reports on how the workers perform: attempts, throughput, latency, load and waste.
+
+Given the output folder of an ingest, they cover that ingest's own work as well.
+"""
 
 from __future__ import annotations
 
@@ -11,57 +14,59 @@ from quiremill.functions.times import utc_day
 from quiremill.operators import attempts, metrics
 from quiremill.settings import DEFAULTS, Settings
 from quiremill.sources.tables import read_table
-from quiremill.workspace import Workspace
+from quiremill.workspace import Workspace, logged_updates
 
 
-def processing_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+def processing_attempts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut the update log into single attempts, each with its worker, outcome, pages and duration."""
-    return attempts.cut_attempts(read_table(spark, data_dir, "state_events"))
+    return attempts.cut_attempts(logged_updates(spark, data_dir, output_dir))
 
 
-def overlapping_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlapping_attempts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The attempts during which other workers were busy with the same document, which is what doubles pages."""
-    return attempts.count_rivals(processing_attempts(spark, data_dir)).where(F.col("rivals") > 0)
+    return attempts.count_rivals(processing_attempts(spark, data_dir, output_dir)).where(F.col("rivals") > 0)
 
 
-def worker_concurrency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def worker_concurrency(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many documents each worker had in hand at once, and for how long it was busy or over its limit."""
-    return attempts.worker_load(processing_attempts(spark, data_dir), settings.worker_slots)
+    return attempts.worker_load(processing_attempts(spark, data_dir, output_dir), settings.worker_slots)
 
 
-def wasted_page_work(spark: SparkSession, data_dir: str) -> DataFrame:
+def wasted_page_work(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per top folder: how many pages were split in vain through doubled work, failures and dead workers."""
-    return metrics.wasted_pages(processing_attempts(spark, data_dir))
+    return metrics.wasted_pages(processing_attempts(spark, data_dir, output_dir))
 
 
-def fit_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_processing_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each worker's fixed cost and cost per page in seconds, to set timeouts and spot slow workers."""
-    return metrics.cost_lines(processing_attempts(spark, data_dir))
+    return metrics.cost_lines(processing_attempts(spark, data_dir, output_dir))
 
 
 def run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the hourly metrics: messages consumed, files processed, failures, upload failures and processing time."""
     workspace = Workspace(spark, data_dir, output_dir)
-    hours = metrics.hourly_metrics(workspace.input("queue_messages"), workspace.input("state_events"))
+    hours = metrics.hourly_metrics(workspace.input("queue_messages"), logged_updates(spark, data_dir, output_dir))
     return workspace.table("hourly_metrics").replace(hours)
 
 
-def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_histogram(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The daily cumulative histogram of processing times that a latency dashboard draws."""
-    return metrics.daily_histogram(processing_attempts(spark, data_dir))
+    return metrics.daily_histogram(processing_attempts(spark, data_dir, output_dir))
 
 
-def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_latency_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The estimated median and tail of processing time in seconds, per day and outcome."""
-    finished = processing_attempts(spark, data_dir).where(F.col("outcome") != "open")
+    finished = processing_attempts(spark, data_dir, output_dir).where(F.col("outcome") != "open")
     return finished.groupBy(utc_day("ended_at").alias("day"), "outcome").agg(
         F.count("*").alias("attempts"), *metrics.quantiles("seconds", [50, 95, 99])
     )
 
 
-def approx_distinct_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """About how many different documents were worked on each day, and in the week up to it."""
-    return metrics.distinct_documents(read_table(spark, data_dir, "state_events"))
+    return metrics.distinct_documents(logged_updates(spark, data_dir, output_dir))
 
 
 def approx_page_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

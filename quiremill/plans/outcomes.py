@@ -11,15 +11,15 @@ from quiremill.operators.pdfs import inspect_pdfs
 from quiremill.operators.state import unfinished
 from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, Settings
-from quiremill.sources.objects import Wanted
+from quiremill.sources.objects import Wanted, blame_fetch
 from quiremill.workspace import Workspace
 
 
 def _try_documents(keys: DataFrame, workspace: Workspace) -> DataFrame:
     """Add the `verdict` and `pages` to each key that isn't done. Only verdicts are shuffled, never content."""
     wanted = Wanted.of(unfinished(keys, workspace.state.read()))
-    verdicts = inspect_pdfs(workspace.objects.scan(wanted))
-    return wanted.rows.join(verdicts, "s3_key", "left").fillna("missing", ["verdict"])
+    verdicts = blame_fetch(inspect_pdfs(workspace.objects.fetch(wanted), workspace.cut))
+    return wanted.rows.join(verdicts, "s3_key")
 
 
 def _deliveries_and_outcomes(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
@@ -79,11 +79,13 @@ def dlq_messages(
 ) -> DataFrame:
     """Write one dead letter, naming its failed keys, for each message that still fails at the receive limit.
 
-    Returns the letters that this run added.
+    Returns the letters of all these messages, whether this run wrote them or an earlier one.
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
     judged = routing.judge(*_deliveries_and_outcomes(workspace), settings.max_receives)
-    written = workspace.dead_letters.append_new(routing.dead_letters(judged), "message_id")
+    due = materialize(routing.dead_letters(judged), "dead-letters")
+    workspace.dead_letters.append_new(due, "message_id")
+    written = workspace.dead_letters.read().join(due, "message_id", "left_semi")
     letters = written.withColumn("letter", F.from_json("body", "failed_keys array<string>, reason string"))
     return letters.select("message_id", "dead_at", "letter.failed_keys", "letter.reason", "body")
 

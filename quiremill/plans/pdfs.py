@@ -11,41 +11,50 @@ from pyspark.sql import functions as F
 from quiremill.functions.payloads import byte_length
 from quiremill.operators import pdfs
 from quiremill.operators.recognition import recognize
-from quiremill.session import materialize, spread
+from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, Settings
-from quiremill.sources.tables import SCHEMAS, read_table
+from quiremill.sources.objects import blame_fetch, open_objects
+from quiremill.sources.tables import SCHEMAS
 from quiremill.workspace import Workspace
 
 _SCANS_PER_TASK = 500
 
 
-def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "pdf_objects").select("s3_key", "content"))
+def _objects(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """All objects. One that can't be fetched counts as unreadable, and `validate_pdfs` tells why."""
+    return open_objects(spark, data_dir, settings).fetch_all().drop("fetch_error")
 
 
-def validate_pdfs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_pdfs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Tell which objects are readable PDFs and how many pages they have; quarantine the others with the reason."""
-    inspected = pdfs.inspect_pdfs(_objects(spark, data_dir).withColumn("size_bytes", byte_length("content")))
-    verdicts = materialize(inspected.select("s3_key", "verdict", "pages", "size_bytes"), "verdicts")
-    unreadable = verdicts.where(F.col("verdict") != "ok").select("s3_key", "verdict")
-    Workspace(spark, data_dir, output_dir).table("quarantine/unreadable_objects").replace(unreadable)
-    return verdicts
+    workspace = Workspace(spark, data_dir, output_dir, settings)
+    objects = workspace.objects.fetch_all().withColumn("size_bytes", byte_length("content"))
+    verdicts = materialize(blame_fetch(pdfs.inspect_pdfs(objects, workspace.cut)).drop("content_md5"), "verdicts")
+    unreadable = verdicts.where(F.col("verdict") != "ok").select("s3_key", "verdict", "error")
+    workspace.table("quarantine/unreadable_objects").replace(unreadable)
+    return verdicts.select("s3_key", "verdict", "pages", "size_bytes")
 
 
 def split_pdf_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every page of every readable PDF as a gzipped, self-contained PDF, with its size, rotation and content MD5."""
-    pages = pdfs.split_pdfs(_objects(spark, data_dir)).where(F.col("page_number").isNotNull())
-    return pdfs.page_records(pages, settings.bucket, "width", "height", "rotation", "content_md5")
+    split = pdfs.splitter(resolve_name(settings.splitter)) if settings.splitter else pdfs.split_pdfs
+    pages = split(_objects(spark, data_dir, settings)).where(F.col("page_number").isNotNull())
+    facts = [] if settings.splitter else ["width", "height", "rotation", "content_md5"]
+    return pdfs.page_records(pages, settings.bucket, *facts)
 
 
-def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_page_text(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The embedded text of every page of every readable PDF; '' for a blank or scanned page."""
-    return pdfs.page_texts(_objects(spark, data_dir))
+    return pdfs.page_texts(_objects(spark, data_dir, settings))
 
 
-def extract_pdf_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_pdf_metadata(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write a JSON record of each readable PDF's version, page count, title, producer and creation time."""
-    records = pdfs.document_metadata(_objects(spark, data_dir))
+    records = pdfs.document_metadata(_objects(spark, data_dir, settings))
     return Workspace(spark, data_dir, output_dir).table("pdf_metadata", format="json").replace(records)
 
 
@@ -56,7 +65,7 @@ def route_pages_to_ocr(
 
     Returns each readable document with its counts of text, scanned and blank pages, and the scanned ones' numbers.
     """
-    pages = materialize(pdfs.classify_pages(_objects(spark, data_dir)), "page-kinds")
+    pages = materialize(pdfs.classify_pages(_objects(spark, data_dir, settings)), "page-kinds")
     is_scanned = F.col("kind") == "scanned"
     scans = pdfs.page_records(pages.where(is_scanned), settings.bucket)
     Workspace(spark, data_dir, output_dir, settings).table("scanned_pages").replace(scans)

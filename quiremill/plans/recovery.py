@@ -61,12 +61,13 @@ def redrive_chunk_letters(
     """Announce again the chunks that ended in the next stage's dead letters.
 
     A chunk's `action` is 'drop' if it is done by now, 'park' if it is gone, 'wait' if it is in flight, else
-    'resend'. Resent chunks are enqueued in the registry, so a second run waits for them.
+    'resend'. Resent chunks are enqueued in the registry, so a second run waits for them. A chunk that was
+    rewritten is judged, and resent, as the one that took its place.
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
     letters = with_chunk_key(_letters(workspace, "chunks"))
     names_chunk = F.coalesce(F.col("chunk_key") != "", F.lit(False))
-    existing = workspace.chunks.pages().select("chunk_key", F.lit(True).alias("exists")).distinct()
+    existing = workspace.chunks.pages().select("chunk_key", F.lit(True)).distinct().toDF("current_key", "exists")
     action = (
         F.when(state.is_done(), "drop")
         .when(F.col("exists").isNull(), "park")
@@ -77,9 +78,11 @@ def redrive_chunk_letters(
         letters.where(names_chunk)
         .groupBy("chunk_key")
         .agg(F.count("*").alias("letters"))
-        .join(workspace.registry.read(), "chunk_key", "left")
-        .join(existing, "chunk_key", "left")
-        .select("chunk_key", "letters", "status", action.alias("action"))
+        .join(workspace.successors.read(), F.col("chunk_key") == F.col("old_key"), "left")
+        .withColumn("current_key", F.coalesce("new_key", "chunk_key"))
+        .join(workspace.registry.read().withColumnRenamed("chunk_key", "current_key"), "current_key", "left")
+        .join(existing, "current_key", "left")
+        .select("chunk_key", "letters", "status", action.alias("action"), "current_key")
     )
     with workspace.run("redrive-chunks") as run:
         chunks, _ = run_together(
@@ -87,10 +90,10 @@ def redrive_chunk_letters(
             lambda: workspace.table("chunk_redrives").append(decided, run),
             lambda: workspace.table("quarantine/chunk_letters").replace(letters.where(~names_chunk), run),
         )
-        resent = chunks.where(F.col("action") == "resend")
+        resent = chunks.where(F.col("action") == "resend").select(F.col("current_key").alias("chunk_key")).distinct()
         workspace.registry.upsert(handover.enqueued(resent, F.current_timestamp()), run)
         workspace.chunk_outbox.append(handover.announcements(resent, F.lit(run)), run)
-    return chunks
+    return chunks.drop("current_key")
 
 
 def reclaim_stuck_documents(

@@ -7,44 +7,53 @@ from pyspark.sql import functions as F
 
 from quiremill.functions.times import parse_iso_time
 from quiremill.operators import history, state
+from quiremill.operators.joins import lookup
 from quiremill.operators.messages import decode_deliveries, key_occurrences
 from quiremill.session import materialize
 from quiremill.sinks.tables import Table
 from quiremill.sources import state_items
 from quiremill.sources.tables import read_table
-from quiremill.workspace import Workspace
+from quiremill.workspace import Workspace, logged_updates
 
-_MERGE_BATCH = "log-through_"
 
-
-def fold_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild each document's state from nothing but the log of start, page, done and fail updates."""
-    return state.fold(read_table(spark, data_dir, "state_events"))
+    return state.fold(logged_updates(spark, data_dir, output_dir))
+
+
+def _merged_ids(workspace: Workspace) -> Table:
+    return workspace.table("merged_events", "event_id bigint")
 
 
 def unmerged_updates(workspace: Workspace) -> DataFrame:
-    """The updates that arrived after the last one that was merged into the workspace's state."""
-    events = workspace.input("state_events")
-    marks = [commit.batch for commit in workspace.state.commits() if commit.batch.startswith(_MERGE_BATCH)]
-    if not marks:
-        return events
-    micros, event_id = map(int, marks[-1].removeprefix(_MERGE_BATCH).split("_"))
-    arrived, mark = F.col("logged_at"), F.timestamp_micros(F.lit(micros))
-    return events.where((arrived > mark) | ((arrived == mark) & (F.col("event_id") > event_id)))
+    """The workers' updates that the workspace's state doesn't hold yet, in whatever order they arrived."""
+    events, ids, run = workspace.input("state_events"), _merged_ids(workspace), workspace.unfinished_run()
+    # A merge that was cut short may have noted its ids without having applied them.
+    applied = ids.read(without_batch=run if run and not workspace.state.has(run) else None)
+    return lookup(events, applied, "event_id", "left_anti")
 
 
 def merge_state_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the updates that arrived since the last merge to the state table, and return its next snapshot.
+    """Apply the updates that no merge has taken yet to the state table, and return its next snapshot.
 
-    The snapshot's batch name says how far the log was applied, so the two are committed as one. `change`
-    tells whether this run 'inserted' or 'updated' a document or left it 'unchanged'.
+    The ids of the applied updates are recorded, so each counts once however late it comes. `change` tells whether
+    this run 'inserted' or 'updated' a document or left it 'unchanged'.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    table, events = workspace.state, unmerged_updates(workspace)
-    merged = state.merge(table.read(), events)
-    arrivals = events.select(F.unix_micros("logged_at").alias("micros"), "event_id")
-    if last := arrivals.orderBy(F.desc("micros"), F.desc("event_id")).first():
-        merged = Table(spark, table.path).replace(merged, f"{_MERGE_BATCH}{last.micros}_{last.event_id}")
+    ids, snapshots = _merged_ids(workspace), Table(spark, workspace.state.path)
+
+    def merge() -> DataFrame:
+        events = unmerged_updates(workspace)
+        with workspace.run("merge") as run:
+            is_resumed, taken = ids.has(run), ids.append(events.select("event_id").distinct(), run)
+            events = lookup(events, taken, "event_id", "left_semi") if is_resumed else events
+            return snapshots.replace(state.merge(workspace.state.read(), events), run)
+
+    if workspace.unfinished_run():
+        merged = merge()
+        merged = merged if unmerged_updates(workspace).isEmpty() else merge()
+    else:
+        merged = merge()
     return merged.withColumn("last_updated", parse_iso_time(F.col("last_updated")))
 
 
@@ -70,20 +79,20 @@ def migrate_state_items(spark: SparkSession, data_dir: str, output_dir: str | No
     return workspace.table("imported_state").replace(state_items.from_items(export.read()))
 
 
-def state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each document's statuses in turn, with the period for which each one held."""
-    return history.status_periods(read_table(spark, data_dir, "state_events"))
+    return history.status_periods(logged_updates(spark, data_dir, output_dir))
 
 
-def state_at_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_at_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The status that each document had when a delivery asked for it; done or processing made that `needless`."""
     deliveries = decode_deliveries(read_table(spark, data_dir, "queue_messages"))
     requests = deliveries.select("receipt_handle", F.explode(F.array_distinct("keys")).alias("s3_key"), "received_at")
-    stored, events = read_table(spark, data_dir, "file_state"), read_table(spark, data_dir, "state_events")
+    stored, events = read_table(spark, data_dir, "file_state"), logged_updates(spark, data_dir, output_dir)
     needless = F.coalesce(F.col("status_then").isin("done", "processing"), F.lit(False))
     return history.status_as_of(requests, "received_at", stored, events).withColumn("needless", needless)
 
 
-def daily_status_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_status_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many documents were processing, done and failed at the end of each day."""
-    return history.daily_counts(read_table(spark, data_dir, "file_state"), read_table(spark, data_dir, "state_events"))
+    return history.daily_counts(read_table(spark, data_dir, "file_state"), logged_updates(spark, data_dir, output_dir))

@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A row can be a whole document, so batches that cross into Python are bounded by bytes as well as rows.
     "spark.sql.execution.arrow.maxBytesPerBatch": "32m",
+    # Opening documents costs far more than reading their bytes, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
     # Jobs build many small plans, and streams the same ones in every batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -86,12 +88,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.delete(location, True)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Use every core for CPU-heavy work on a table of few files. Larger tables are left unshuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows._jdf.inputFiles()) < cores else rows
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field, fields
 
 # What a page costs in a Parquet chunk on top of its payload: keys, framing and statistics.
@@ -23,8 +24,9 @@ class Settings:
 
     chunk_prefix: str = _setting("page-chunks", "folder of the output that receives chunk files")
     chunk_bytes: int = _setting(134_217_728, "a chunk closes once its estimated size reaches this")
-    lane_documents: int = _setting(10_000, "most documents that one ingest task splits and packs")
-    splitter: str | None = _setting(None, "ingest with this module:function from a file to its pages' bytes", str)
+    lane_documents: int = _setting(10_000, "documents that one task fetches from a bucket")
+    lane_bytes: int = _setting(1_073_741_824, "bytes that one task fetches from a bucket")
+    splitter: str | None = _setting(None, "read files with this module:function from their bytes to their pages'", str)
     recognizer: str | None = _setting(None, "module:function that loads a model from a one-page PDF to its text", str)
     text_page_chars: int = _setting(1_800, "code points per page of a plain-text document")
 
@@ -35,6 +37,9 @@ class Settings:
     max_body_bytes: int = _setting(256_000, "most UTF-8 bytes in one message body")
     worker_slots: int = _setting(6, "documents that one worker or task may have in hand at once")
 
+    grace_hours: int = _setting(24, "a chunk file that is younger may belong to a running job, and isn't called unused")
+    now: str | None = _setting(None, "ISO time at which files' ages are judged, if not the clock's", str)
+
     files_per_batch: int = _setting(1_000, "most input files in one batch of a stream")
     poll_seconds: int | None = _setting(None, "keep a stream running and look for input this often", int)
 
@@ -45,6 +50,8 @@ class Settings:
                 raise ValueError(f"{setting.name} must be at least 1, not {value}")
         if not self.chunk_prefix.strip("/"):
             raise ValueError("chunk_prefix must name a folder")
+        if self.now is not None and dt.datetime.fromisoformat(self.now).tzinfo is None:
+            raise ValueError(f"now must name its time zone, which {self.now} doesn't")
 
 
 DEFAULTS = Settings()

@@ -27,6 +27,7 @@ from quiremill import files
 from quiremill.operators.joins import broadcast_if_small, lookup
 from quiremill.settings import PAGE_OVERHEAD_BYTES
 from quiremill.sinks.tables import KeyedTable, no_rows
+from quiremill.sources.payloads import origin
 from quiremill.sources.tables import SCHEMAS
 
 PAGE_COLUMNS = ("doc_id", "page_number", "s3_source", "page_bytes")
@@ -34,7 +35,7 @@ PAGE_COLUMNS = ("doc_id", "page_number", "s3_source", "page_bytes")
 _BULKY = ("s3_source", "page_bytes")
 _RECEIPT_FIELDS = "payload_bytes bigint, draft_key string, file_key string, file_row bigint"
 RECEIPT_SCHEMA = f"doc_id string, page_number bigint, {_RECEIPT_FIELDS}, stored_at timestamp"
-_DRAFTS = "chunk_drafts"
+DRAFTS = "chunk_drafts"
 _MOVES_PER_TASK = 50
 _CATALOGUE = "chunk_key string, file_key string, pages bigint, payload_bytes bigint, written_at timestamp"
 # Pages that were moved from older chunks keep their own row_no or written_at in the file.
@@ -113,11 +114,11 @@ def _file_key(folder: str) -> Column:
     return F.concat(F.lit(f"{folder}/"), "_metadata.file_name").alias("file_key")
 
 
-def files_of(receipts: DataFrame, chunk_key: str = "file_key") -> DataFrame:
-    """The change for `ChunkStore.commit` that adds each file of these receipts. A new chunk's key is its file's."""
+def files_of(receipts: DataFrame, *carried: Column) -> DataFrame:
+    """The change for `ChunkStore.commit` that adds each file of these receipts. A chunk's key is its file's."""
     return (
         receipts.where(F.col("file_key").isNotNull())
-        .groupBy(F.col(chunk_key).alias("chunk_key"), "file_key", "draft_key")
+        .groupBy(F.col("file_key").alias("chunk_key"), "file_key", "draft_key", *carried)
         .agg(
             F.count("*").alias("pages"),
             F.sum("payload_bytes").alias("payload_bytes"),
@@ -129,7 +130,7 @@ def files_of(receipts: DataFrame, chunk_key: str = "file_key") -> DataFrame:
 class ChunkStore:
     """The pages that readers see: `inherited` rows of earlier chunks, overlaid by the files of the catalogue.
 
-    The catalogue maps a `chunk_key` to the file that holds it now, or to none if the chunk is retired.
+    The catalogue names each chunk's file, or none if the chunk is retired.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str, inherited: DataFrame | None = None):
@@ -150,9 +151,9 @@ class ChunkStore:
 
         def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filesystem, root = files.open_in_task(uri)
-            filesystem.create_dir(f"{root}/{_DRAFTS}")
+            filesystem.create_dir(f"{root}/{DRAFTS}")
             for _, numbered in groupby(_cut_into_files(batches, limit), itemgetter(0)):
-                draft_key = f"{_DRAFTS}/{uuid.uuid4().hex}.draft"
+                draft_key = f"{DRAFTS}/{uuid.uuid4().hex}.draft"
                 name, rows = _write_draft(map(itemgetter(1), numbered), filesystem, f"{root}/{draft_key}", run, stored)
                 yield from _receipts(rows, draft_key, f"{prefix}/{name}").to_batches()
 
@@ -184,38 +185,43 @@ class ChunkStore:
 
     def pages(self) -> DataFrame:
         """All visible rows, in the shape of the `chunk_pages` table."""
-        if self.inherited is None:
-            return self.own_pages()
-        if not self.catalogue.commits():
-            return self.inherited
-        catalogue = broadcast_if_small(self.catalogue.read())
-        untouched = lookup(self.inherited, catalogue.select("chunk_key"), "chunk_key", "left_anti")
-        return untouched.unionByName(self._pages_of(catalogue))
+        return self._visible().drop("origin")
+
+    def places(self, *derived: Column) -> DataFrame:
+        """All visible rows with their `origin` in place of `page_bytes`, for `with_payloads` to fetch those chosen."""
+        return self._visible().select("*", *derived).drop("page_bytes")
 
     def own_pages(self) -> DataFrame:
         """The visible rows of the files that were written into this store."""
-        return self._pages_of(broadcast_if_small(self.catalogue.read()))
+        return self._pages_of(broadcast_if_small(self.catalogue.read())).drop("origin")
+
+    def _visible(self) -> DataFrame:
+        inherited = None if self.inherited is None else self.inherited.select("*", origin())
+        if inherited is not None and not self.catalogue.latest():
+            return inherited
+        catalogue = broadcast_if_small(self.catalogue.read())
+        if inherited is None:
+            return self._pages_of(catalogue)
+        untouched = lookup(inherited, catalogue.select("chunk_key"), "chunk_key", "left_anti")
+        return untouched.unionByName(self._pages_of(catalogue))
 
     def _pages_of(self, catalogue: DataFrame) -> DataFrame:
-        if not files.exists(self.spark, self._folder):
-            return no_rows(self.spark, SCHEMAS["chunk_pages"])
-        rows = self.spark.read.schema(_FILE_SCHEMA).parquet(self._folder)
-        placed = rows.select(
+        folders = [self._folder] if files.exists(self.spark, self._folder) else []
+        placed = self.spark.read.schema(_FILE_SCHEMA).parquet(*folders).select(
             *PAGE_COLUMNS,
             F.coalesce("row_no", "_metadata.row_index").alias("row_no"),
             F.col("written_at").alias("first_written_at"),
             _file_key(self.prefix),
+            origin(),
         )
-        return placed.join(catalogue, "file_key").select(
-            "chunk_key", "row_no", *PAGE_COLUMNS, F.coalesce("first_written_at", "written_at").alias("written_at")
-        )
+        written_at = F.coalesce("first_written_at", "written_at").alias("written_at")
+        return placed.join(catalogue, "file_key").select("chunk_key", "row_no", *PAGE_COLUMNS, written_at, "origin")
 
-    def unused_files(self) -> DataFrame:
-        """The `file_key` of each file that readers no longer see, or never saw because its task failed."""
-        catalogue = self.catalogue.read()
-        known = catalogue.select(F.col("chunk_key").alias("file_key"))
-        for folder in (self.prefix, _DRAFTS):
+    def listing(self) -> DataFrame:
+        """The store's chunk files and drafts, visible or not, in the shape of the `chunk_files` table."""
+        listed = no_rows(self.spark, SCHEMAS["chunk_files"])
+        for folder in (self.prefix, DRAFTS):
             if files.exists(self.spark, f"{self.root}/{folder}"):
-                listed = self.spark.read.format("binaryFile").load(f"{self.root}/{folder}")
-                known = known.union(listed.select(_file_key(folder)))
-        return known.subtract(catalogue.select("file_key"))
+                found = self.spark.read.format("binaryFile").load(f"{self.root}/{folder}")
+                listed = listed.union(found.select(_file_key(folder), "length", "modificationTime"))
+        return listed

@@ -2,14 +2,15 @@
 
 Every write goes to a new folder of the table and counts once Spark has put its `_SUCCESS` marker there. So
 readers see a write wholly or not at all, no file is ever overwritten or removed, and no atomic rename is needed.
-A write that carries a batch name happens at most once. Each table has one writer at a time.
+A write that repeats the batch name of a recent one is skipped. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quiremill import files
-from quiremill.operators.joins import prefilter
+from quiremill.operators.joins import narrow
 
 _OPTIONS = {"lineSep": "\n", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
 
@@ -28,6 +29,8 @@ class Commit(NamedTuple):
     whole: bool
     """Whether the folder holds the whole table, which makes all earlier folders obsolete."""
     batch: str
+    mark: int
+    """A number of the writer's choice that never falls from one commit to the next, such as the latest time."""
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -46,38 +49,63 @@ class Table:
         self.spark, self.path, self.format = spark, str(path), format
         self.schema = _struct(schema) if schema else None
 
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        commits = []
-        for marker in files.matching(self.spark, f"{self.path}/*/_SUCCESS"):
+    def _newest_first(self) -> Iterator[Commit]:
+        for marker in files.newest_first(self.spark, self.path, "[0-9]*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
-            number, extent, batch, _ = folder.rsplit("/", 1)[1].split(".")
-            commits.append(Commit(folder, int(number), extent == "whole", batch))
-        return commits
+            number, extent, batch, *mark, _ = folder.rsplit("/", 1)[1].split(".")
+            yield Commit(folder, int(number), extent == "whole", batch, int(*mark))
+
+    def commits(self) -> list[Commit]:
+        """All finished writes, oldest first."""
+        return list(self._newest_first())[::-1]
+
+    def latest(self) -> Commit | None:
+        return next(self._newest_first(), None)
+
+    def _recent(self) -> list[Commit]:
+        return list(islice(self._newest_first(), files.SHELF_ENTRIES))
+
+    def _current(self) -> list[Commit]:
+        """The writes that make up the table, oldest first."""
+        current = []
+        for commit in self._newest_first():
+            current.append(commit)
+            if commit.whole:
+                break
+        return current[::-1]
 
     def has(self, batch: str) -> bool:
-        return bool(files.matching(self.spark, f"{self.path}/*.{batch}.*/_SUCCESS"))
+        return any(commit.batch == batch for commit in self._recent())
 
-    def read(self) -> DataFrame:
-        return self._load(self._current(self.commits()))
+    def read(self, without_batch: str | None = None) -> DataFrame:
+        return self._load([commit for commit in self._current() if commit.batch != without_batch])
+
+    def read_from(self, mark: int) -> DataFrame:
+        """At least the rows appended with this mark or a higher one. Older folders aren't even listed."""
+        return self._load(list(takewhile(lambda commit: commit.mark >= mark, self._newest_first())))
 
-    def append(self, rows: DataFrame, batch: str = "") -> DataFrame:
+    def append(self, rows: DataFrame, batch: str = "", mark: int = 0) -> DataFrame:
         """Add the rows, unless this batch was added before. Returns the batch as stored."""
-        return self._write(rows, batch, whole=False)
+        return self._write(rows, batch, whole=False, mark=mark)
 
     def append_new(self, rows: DataFrame, key: str | list[str], batch: str = "") -> DataFrame:
-        """Add the rows whose key the table doesn't hold yet. Returns them as stored."""
+        """Add the rows whose key the table doesn't hold yet. Returns them as stored.
+
+        The keys of older writes are folded into one index now and then, so that few folders are ever opened.
+        """
         self.schema = self.schema or rows.schema
-        return self.append(rows.join(self.read().select(key), key, "left_anti"), batch)
+        index = Table(self.spark, f"{self.path}/keys", rows.select(key).schema)
+        folded = newest.mark if (newest := index.latest()) else 0
+        unfolded = list(takewhile(lambda commit: commit.number >= folded, self._newest_first()))
+        known = index.read().union(self._load(unfolded).select(key))
+        if len(unfolded) >= files.SHELF_ENTRIES:
+            known = index._write(known, "", whole=True, mark=unfolded[0].number + 1)
+        return self.append(rows.join(known, key, "left_anti"), batch)
 
     def replace(self, rows: DataFrame, batch: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's whole content. Returns them as stored."""
         return self._write(rows, batch, whole=True, partition_by=partition_by)
 
-    @staticmethod
-    def _current(commits: list[Commit]) -> list[Commit]:
-        return commits[max((index for index, commit in enumerate(commits) if commit.whole), default=0) :]
-
     def _load(self, commits: list[Commit], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema
         if not commits:
@@ -88,20 +116,27 @@ class Table:
         return rows.select(*schema.names) if schema else rows
 
     def _write(
-        self, rows: DataFrame, batch: str, whole: bool, partition_by: Sequence[str] = (), extra: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        batch: str,
+        whole: bool,
+        partition_by: Sequence[str] = (),
+        extra: Sequence[str] = (),
+        mark: int = 0,
     ) -> DataFrame:
         if "." in batch or "/" in batch:
             raise ValueError(f"A batch name can't hold a dot or a slash: {batch!r}")
         self.schema = self.schema or rows.schema
         rows = rows.select(*self.schema.names, *extra)
-        commits = self.commits()
-        written = [commit for commit in commits if batch and commit.batch == batch]
+        recent = self._recent()
+        written = [commit for commit in recent if batch and commit.batch == batch]
         if not written:
-            number = commits[-1].number + 1 if commits else 0
-            folder = f"{self.path}/{number:010d}.{'whole' if whole else 'part'}.{batch}.{uuid.uuid4().hex[:12]}"
+            number, mark = (recent[0].number + 1, max(mark, recent[0].mark)) if recent else (0, mark)
+            name = f"{number:010d}.{'whole' if whole else 'part'}.{batch}.{mark}.{uuid.uuid4().hex[:12]}"
+            folder = f"{files.shelf(self.path, number)}/{name}"
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.save(folder, self.format, partitionBy=list(partition_by) or None, **_OPTIONS)
-            written = [Commit(folder, number, whole, batch)]
+            written = [Commit(folder, number, whole, batch, mark)]
         return self._load(written, rows.schema)
 
 
@@ -119,14 +154,14 @@ class KeyedTable(Table):
         schema: StructType | str,
         key: Sequence[str],
         initial: DataFrame | None = None,
-        small_bytes: int = 64 * 1024 * 1024,
+        small_bytes: int = 4 * 1024 * 1024,
         max_parts: int = 16,
     ):
         super().__init__(spark, path, schema)
         self.key, self.initial, self.small_bytes, self.max_parts = list(key), initial, small_bytes, max_parts
 
     def read(self) -> DataFrame:
-        base, changes = self._layers(self._current(self.commits()))
+        base, changes = self._layers(self._current())
         if not changes:
             return base
         # Only the changes are shuffled; the bulk of the table is just filtered by their keys.
@@ -136,14 +171,14 @@ class KeyedTable(Table):
 
     def read_for(self, rows: DataFrame) -> DataFrame:
         """At least the entries for these rows' keys. Joining a few rows to this doesn't shuffle a large table."""
-        is_large = self._is_large(self._current(self.commits()))
-        return prefilter(self.read(), rows.select(self.key)) if is_large else self.read()
+        is_large = self._is_large(self._current())
+        return narrow(self.read(), rows.select(self.key)) if is_large else self.read()
 
     def upsert(self, rows: DataFrame, batch: str = "") -> None:
         """Insert or replace rows, at most one per key. Where a `deleted` column is true, the key is dropped."""
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
-        current = self._current(self.commits())
+        current = self._current()
         if self._is_large(current) and len(current) <= self.max_parts:
             self._write(rows, batch, whole=False, extra=["deleted"])
             return

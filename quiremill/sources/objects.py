@@ -1,31 +1,37 @@
-"""Where documents come from: a table of objects, or a folder or bucket with one file per object."""
+"""Where documents come from: a table of objects, or a folder or bucket with one file per object.
+
+Both answer a request with one row per key: `s3_key`, `content` and `fetch_error`. The content is null if the object
+is missing, or if reading it raised the error that is then given.
+"""
 
 from __future__ import annotations
 
-import hashlib
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
+from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiremill import files
-from quiremill.operators.expand import Expand, expand_payloads
-from quiremill.operators.joins import Size, measure, prefilter
-from quiremill.session import materialize, spread
+from quiremill.operators.expand import Expand, describe, expand_payloads
+from quiremill.operators.joins import Size, measure, narrow
+from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, Settings
+from quiremill.sources.payloads import origin, with_payloads
 from quiremill.sources.tables import read_table
 
 _MIN_LANE_DOCUMENTS = 100
 
+_OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "gcs")
 _MAX_KEY_BYTES = 1_024
 _MAX_NAME_BYTES = 255
-_DIGEST_MARK = "~sha256-"
-_ATOMIC_PUT_STORES = ("s3", "gcs")
+# Percent-encoding never leaves this sign as it is. In a flat folder it ends a name that goes on one level down.
+_GOES_ON = "+"
 
 
 @dataclass(frozen=True)
@@ -44,44 +50,51 @@ class Wanted:
     def keys(self) -> DataFrame:
         return self.rows.select("s3_key")
 
-    def lanes(self, lane_documents: int) -> int:
-        """Enough lanes to keep each under its limit, and to use all cores unless that makes tiny ones."""
-        count, cores = self.size.rows, self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(1, math.ceil(count / lane_documents), min(cores, count // _MIN_LANE_DOCUMENTS))
+
+def _as_answers(objects: DataFrame) -> DataFrame:
+    return objects.select("s3_key", "content", F.lit(None).cast("string").alias("fetch_error"))
+
+
+def blame_fetch(results: DataFrame) -> DataFrame:
+    """Fold `fetch_error` into the `verdict` and `error` of a reader, which took the null content for a missing one."""
+    verdict = F.when(F.col("fetch_error").isNull(), F.col("verdict")).otherwise("fetch_error")
+    return results.withColumns({"verdict": verdict, "error": F.coalesce("fetch_error", "error")}).drop("fetch_error")
 
 
 class ObjectTable:
-    """Objects as rows of `s3_key`, `content` and `last_modified`."""
+    """Objects as rows of `s3_key`, `content` and `last_modified`, worked on in the scan's splits, which go by bytes."""
 
     can_change = False
 
-    def __init__(self, objects: DataFrame, settings: Settings = DEFAULTS):
-        self.objects, self.settings = objects, settings
+    def __init__(self, objects: DataFrame):
+        self.objects = objects
 
     def with_last_modified(self, rows: DataFrame) -> DataFrame:
         """Add `last_modified` to rows with distinct keys, null for a missing object. No content is read."""
         return rows.join(self.objects.select("s3_key", "last_modified"), "s3_key", "left")
 
-    def scan(self, wanted: Wanted) -> DataFrame:
-        """The wanted objects without a shuffle of their content; too many keys to broadcast give all objects."""
-        return spread(self._narrowed(wanted))
+    def fetch_all(self) -> DataFrame:
+        return _as_answers(self.objects)
 
     def fetch(self, wanted: Wanted) -> DataFrame:
-        """One row per wanted key, with null content if it is missing; each partition is a lane sorted by key."""
-        lanes = wanted.lanes(self.settings.lane_documents)
-        objects = self._narrowed(wanted).repartition(lanes, "s3_key")
-        return wanted.keys.repartition(lanes, "s3_key").join(objects.hint("merge"), "s3_key", "left")
+        """Just the wanted objects. If the keys are too many to broadcast, rows with an `origin` still stay in place."""
+        if wanted.size.can_broadcast or "origin" not in self.objects.columns:
+            found = narrow(self.objects.select("s3_key", "content"), wanted.keys, wanted.size)
+        else:
+            found = with_payloads(narrow(self.objects.select("s3_key", "origin"), wanted.keys, wanted.size), "content")
+        present = narrow(self.objects.select("s3_key"), wanted.keys, wanted.size)
+        missing = wanted.keys.join(present, "s3_key", "left_anti")
+        return _as_answers(found.unionByName(missing, allowMissingColumns=True))
+
 
-    def _narrowed(self, wanted: Wanted) -> DataFrame:
-        return prefilter(self.objects.select("s3_key", "content"), wanted.keys, wanted.size)
+def _flat_path(key: str) -> str:
+    """The percent-encoded key, in several levels if it is too long for one name."""
+    name, step = quote(key, safe="") if key.strip(".") else _GOES_ON + key, _MAX_NAME_BYTES - 2
+    return f"{_GOES_ON}/{_GOES_ON}".join(name[start : start + step] for start in range(0, len(name), step))
 
 
-def _path_part(name: str, is_folder: bool = False) -> str:
-    """The name itself, or a digest if a file system would misread or refuse it."""
-    raw = name.encode()
-    if name in ("", ".", "..") or "\0" in name or len(raw) > _MAX_NAME_BYTES or name.startswith(_DIGEST_MARK):
-        return _DIGEST_MARK + hashlib.sha256(raw + b"/" * is_folder).hexdigest()
-    return name
+def _flat_key(path: str) -> str:
+    return unquote(path.replace(_GOES_ON, "").replace("/", ""))
 
 
 def _write(filesystem: fs.FileSystem, path: str, content: bytes) -> None:
@@ -90,38 +103,56 @@ def _write(filesystem: fs.FileSystem, path: str, content: bytes) -> None:
 
 
 class _Files:
-    """A task's access to single objects. Each method yields the one record that answers a request."""
+    """A task's access to single objects. Each method yields the records that answer a request."""
 
-    def __init__(self, root: str, flat: bool):
-        self.root, self.flat = root, flat
+    def __init__(self, root: str, flat: bool, connect: Callable[[str], tuple[fs.FileSystem, str]]):
+        self.root, self.flat, self._connect = root, flat, connect
+        self.is_bucket = root.split(":")[0] in _OBJECT_STORES
         self._opened: tuple[fs.FileSystem, str] | None = None
 
-    def _locate(self, key: str) -> tuple[fs.FileSystem, str]:
-        self._opened = self._opened or files.open_in_task(self.root)
+    def _open(self) -> tuple[fs.FileSystem, str]:
+        self._opened = self._opened or self._connect(self.root)
+        return self._opened
+
+    def _locate(self, request: dict) -> tuple[fs.FileSystem, str]:
+        if request["refusal"]:
+            raise OSError(request["refusal"])
         filesystem, root = self._opened
-        *folders, name = [quote(key, safe="")] if self.flat or len(key.encode()) > _MAX_KEY_BYTES else key.split("/")
-        return filesystem, "/".join([root, *[_path_part(part, is_folder=True) for part in folders], _path_part(name)])
+        return filesystem, f"{root}/{_flat_path(request['s3_key']) if self.flat else request['s3_key']}"
+
+    def entries(self, folder: str) -> Iterator[tuple]:
+        filesystem, root = self._open()
+        for entry in filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/"))):
+            path = entry.path[len(root) + 1 :]
+            yield (_flat_key(path) if self.flat else path, entry.size, None) if entry.is_file else (None, None, path)
 
-    def head(self, key: str) -> Iterator[tuple]:
-        filesystem, path = self._locate(key)
-        info = filesystem.get_file_info(path)
-        yield (info.mtime if info.is_file else None,)
+    def head(self, request: dict) -> Iterator[tuple]:
+        self._open()
+        try:
+            filesystem, path = self._locate(request)
+            info = filesystem.get_file_info(path)
+        except OSError:
+            info = None
+        yield (info.mtime, info.size) if info and info.is_file else (None, None)
 
-    def get(self, key: str) -> Iterator[tuple]:
-        filesystem, path = self._locate(key)
+    def get(self, request: dict) -> Iterator[tuple]:
+        # A store that can't be reached at all is no fault of any one key, so that fails the task.
+        self._open()
+        content = error = None
         try:
+            filesystem, path = self._locate(request)
             with filesystem.open_input_stream(path, compression=None) as source:
                 content = source.read()
-        except OSError:
-            # Only absence is an answer. Any other error fails the task, and Spark tries it again.
-            if filesystem.get_file_info(path).is_file:
-                raise
-            content = None
-        yield (content,)
+        except (FileNotFoundError, NotADirectoryError):
+            pass
+        except (OSError, MemoryError) as fault:
+            error = None if "is a directory" in str(fault) else f"fetch failed: {describe(fault)}"
+        yield content, error
 
     def put(self, request: dict) -> Iterator[tuple]:
-        filesystem, path = self._locate(request["s3_key"])
-        if filesystem.type_name in _ATOMIC_PUT_STORES:
+        self._open()
+        filesystem, path = self._locate(request)
+        if self.is_bucket:
             _write(filesystem, path, request["content"])
         else:
             folder = path.rsplit("/", 1)[0]
@@ -133,41 +164,82 @@ class _Files:
 
 
 class ObjectFolder:
-    """Objects as files. Tasks open exactly the keys they are given, so the folder is never listed.
+    """Objects as files. Tasks open exactly the keys they are given, so fetching never lists the folder.
 
-    A key is the file's path below `root`, and no key can reach outside of it. With `flat_objects`, the whole
-    key is percent-encoded into one file name, which lets a file system hold both "a" and "a/b" as a bucket can.
+    A key is, verbatim, the file's path below `root`; `refusal` tells which keys can't be. With `flat_objects` the
+    key is percent-encoded instead, which lets a file system hold any key, and both "a" and "a/b" as a bucket can.
+    `connect` gives a task Arrow's file system and path for the root.
     """
 
     can_change = True
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
-        self.settings = settings
-        self._files = _Files(files.qualified(spark, root), settings.flat_objects)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        settings: Settings = DEFAULTS,
+        connect: Callable[[str], tuple[fs.FileSystem, str]] = files.open_in_task,
+    ):
+        self.spark, self.settings = spark, settings
+        self._files = _Files(files.qualified(spark, root), settings.flat_objects, connect)
+
+    def refusal(self, key: Column) -> Column:
+        """Why the store can't hold or address an object of this key; null if it can."""
+        if self._files.flat:
+            return F.lit(None).cast("string")
+        limit = _MAX_KEY_BYTES if self._files.is_bucket else _MAX_NAME_BYTES
+        names = F.array(key) if self._files.is_bucket else F.split(key, "/")
+        too_long = F.exists(names, lambda name: F.octet_length(name) > limit)
+        return F.when(too_long, f"the store takes no name of over {limit} bytes").when(
+            key.rlike(r"(?:\A|/)\.{0,2}(?:/|\z)|\x00"), "a key with a NUL or an empty, . or .. part names no file"
+        )
 
     def with_last_modified(self, rows: DataFrame) -> DataFrame:
-        """Add `last_modified` to rows with distinct keys, null for a missing object. No content is read."""
-        return self._send(self._requests(Wanted.of(rows)), self._files.head, "last_modified timestamp")
+        """Add `last_modified` to rows with distinct keys, null for an object out of reach. No content is read."""
+        return self._heads(Wanted.of(rows)).drop("size_bytes")
 
     def fetch(self, wanted: Wanted) -> DataFrame:
-        """One row per wanted key, with null content if it is missing; each partition is a lane sorted by key."""
-        return self._send(self._requests(wanted).select("s3_key", "request"), self._files.get, "content binary")
-
-    scan = fetch
+        """Just the wanted objects. Their sizes are asked first, so that large ones get more tasks."""
+        (size,) = self._heads(Wanted(wanted.keys, wanted.size)).agg(F.sum("size_bytes")).first()
+        return self._read(wanted.keys, wanted.size.rows, size)
+
+    def fetch_all(self) -> DataFrame:
+        """Every object. Tasks list the folders, one level at a time."""
+        folders, levels = self.spark.range(1).select(F.lit("").alias("request")), []
+        while count := folders.count():
+            spread = folders.repartition(min(count, self.spark.sparkContext.defaultParallelism), "request")
+            entries = self._send(spread, self._files.entries, "s3_key string, size_bytes bigint, folder string")
+            levels.append(materialize(entries, "listing"))
+            folders = levels[-1].select(F.col("folder").alias("request")).dropna()
+        listed = reduce(DataFrame.union, levels).dropna(subset="s3_key")
+        return self._read(listed.select("s3_key"), *listed.agg(F.count("*"), F.sum("size_bytes")).first())
 
     def put(self, objects: DataFrame) -> None:
-        """Store each row's `content` under its `s3_key`. A file appears whole or not at all."""
-        request = F.struct("s3_key", F.col("content").cast("binary").alias("content")).alias("request")
+        """Store each row's `content` under its `s3_key`, which must not be refused. A file appears whole or not."""
+        request = self._request(F.col("content").cast("binary").alias("content"))
         stored = self._send(objects.select(request), self._files.put, "size_bytes bigint")
         stored.write.format("noop").mode("append").save()
 
+    def _heads(self, wanted: Wanted) -> DataFrame:
+        requests = self._in_lanes(wanted.rows, wanted.size.rows).select("*", self._request())
+        return self._send(requests, self._files.head, "last_modified timestamp, size_bytes bigint")
+
+    def _read(self, keys: DataFrame, count: int, size: int | None) -> DataFrame:
+        requests = self._in_lanes(keys, count, size or 0).select("s3_key", self._request())
+        return self._send(requests, self._files.get, "content binary, fetch_error string")
+
+    def _request(self, *more: Column) -> Column:
+        return F.struct("s3_key", self.refusal(F.col("s3_key")).alias("refusal"), *more).alias("request")
+
     def _send(self, requests: DataFrame, operation: Expand, answer: str) -> DataFrame:
         """Each task keeps several requests in flight, so that it doesn't sit out the store's latency."""
         return expand_payloads(requests, "request", operation, answer, self.settings.worker_slots)
 
-    def _requests(self, wanted: Wanted) -> DataFrame:
-        lanes = wanted.rows.repartition(wanted.lanes(self.settings.lane_documents), "s3_key")
-        return lanes.sortWithinPartitions("s3_key").withColumn("request", F.col("s3_key"))
+    def _in_lanes(self, rows: DataFrame, count: int, size: int = 0) -> DataFrame:
+        """Enough lanes to keep them under both limits on average, and to use all cores unless that makes tiny ones."""
+        needed = math.ceil(max(count / self.settings.lane_documents, min(count, size / self.settings.lane_bytes)))
+        lanes = max(1, needed, min(self.spark.sparkContext.defaultParallelism, count // _MIN_LANE_DOCUMENTS))
+        return rows.repartition(lanes, "s3_key").sortWithinPartitions("s3_key")
 
 
 ObjectSource = ObjectTable | ObjectFolder
@@ -177,4 +249,4 @@ def open_objects(spark: SparkSession, data_dir: str, settings: Settings) -> Obje
     """The folder or bucket that the settings name, else the `pdf_objects` table."""
     if settings.object_root:
         return ObjectFolder(spark, settings.object_root, settings)
-    return ObjectTable(read_table(spark, data_dir, "pdf_objects"), settings)
+    return ObjectTable(read_table(spark, data_dir, "pdf_objects").select("*", origin()))

@@ -45,6 +45,12 @@ SCHEMAS = {
     "manifest_lines": "file_name string, line_no bigint, line string",
     # Page texts as a recognizer delivers them; page_num counts from 0.
     "page_texts": "s3_key string, page_num bigint, text string, extracted_at timestamp",
+    # A listing of the output bucket. A chunk's file has its chunk_key as file_key.
+    "chunk_files": "file_key string, size_bytes bigint, last_modified timestamp",
+    # The log of the statuses that the next stage sets on chunks.
+    "chunk_status_changes": (
+        "change_id bigint, chunk_key string, status string, changed_at timestamp, logged_at timestamp"
+    ),
 }
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiremill.ingestion import Ingest
 from quiremill.operators.messages import receive_count, sent_millis
+from quiremill.operators.pages import rows_per_document
 from quiremill.operators.state import STATE_FIELDS
+from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, Settings
 from quiremill.streaming.copies import drop_copies
-from quiremill.streaming.runner import folder_stream, run_into, run_stream, table_stream
+from quiremill.streaming.runner import StreamJob
 from quiremill.workspace import Workspace
 
 # A delivery as the queue hands it out, plus the time of receipt.
@@ -25,7 +27,7 @@ _TYPED = (
 )
 
 
-def typed_deliveries(captured: DataFrame) -> DataFrame:
+def typed_deliveries(captured: DataFrame, *more: Column) -> DataFrame:
     """Captured deliveries with their attributes read as numbers and times."""
     attributes = F.col("Attributes").cast(
         "struct<approximate_receive_count: string, sent_timestamp: string, sender_id: string>"
@@ -36,6 +38,7 @@ def typed_deliveries(captured: DataFrame) -> DataFrame:
         F.col("Body").alias("body"),
         attributes.alias("attributes"),
         F.col("ReceivedAt").alias("received_at"),
+        *more,
     )
     return deliveries.select(
         "*", receive_count(), F.timestamp_millis(sent_millis()).alias("sent_at"), "attributes.sender_id"
@@ -48,13 +51,20 @@ def stream_message_intake(
     """Follow a folder of JSON-lines files of captured deliveries, and keep a typed table with each delivery once.
 
     Here `data_dir` is that folder. A redelivery has a new receipt handle and so stays. A line that can't be
-    parsed stops the stream, so that no delivery is lost unnoticed.
+    parsed, or that has no receipt handle, is quarantined with its text.
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
-    captured = folder_stream(workspace, data_dir, CAPTURE_SCHEMA, "json", mode="FAILFAST", timeZone="UTC")
-    table = workspace.table("typed_deliveries", _TYPED)
-    deliveries = drop_copies(typed_deliveries(captured), ["receipt_handle"])
-    run_into(workspace, "intake", deliveries, table, table.append)
+    job, table = StreamJob(workspace, "intake"), workspace.table("typed_deliveries", _TYPED)
+    options = {"columnNameOfCorruptRecord": "line", "timeZone": "UTC"}
+    captured = job.folder(data_dir, f"{CAPTURE_SCHEMA}, line string", "json", **options)
+    bad_line = F.coalesce("line", F.when(F.isnull("ReceiptHandle"), F.to_json(F.struct("*")))).alias("line")
+
+    def store(rows: DataFrame, batch: str) -> None:
+        rows = materialize(rows, "captured")
+        workspace.table("quarantine/captured_lines").append(rows.select("line").dropna(), batch)
+        table.append(rows.where(F.isnull("line")), batch)
+
+    job.run_into(drop_copies(typed_deliveries(captured, bad_line), ["receipt_handle", "line"]), table, store)
     return table.read()
 
 
@@ -67,11 +77,7 @@ def ingest_stream(
     pages that this workspace stores for each document.
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
-    ingest = Ingest(workspace)
-    deliveries = table_stream(workspace, "queue_messages", "received_at")
-    run_stream(workspace, "ingest", deliveries, lambda batch, _: ingest.serve(batch))
-
-    pages = workspace.chunks.own_pages()
-    stored = pages.groupBy(F.col("doc_id").alias("s3_key")).agg(F.count("*").alias("stored_pages"))
+    ingest, job = Ingest(workspace), StreamJob(workspace, "ingest")
+    job.run(job.table("queue_messages", "received_at"), lambda batch, _: ingest.serve(batch))
     state = workspace.state.read().select("s3_key", *STATE_FIELDS)
-    return state.join(stored, "s3_key", "left").fillna(0, ["stored_pages"])
+    return rows_per_document(state, workspace.chunks.own_pages(), "stored_pages")

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiremill.functions.times import seconds_between
+from quiremill.operators.joins import lookup
 from quiremill.operators.messages import with_chunk_key
 from quiremill.operators.packing import last_bins
 from quiremill.operators.pages import PLACE, assign_chunks, sized
 from quiremill.operators.state import is_done
 from quiremill.operators.texts import COMPLETION_SCHEMA, completion_messages, has_page_number
+from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, SMALL_CHUNKS, Settings
+from quiremill.sinks.tables import no_rows
 from quiremill.streaming.copies import drop_copies
-from quiremill.streaming.runner import run_into, table_stream
+from quiremill.streaming.runner import StreamJob
 from quiremill.workspace import Workspace
 
 HANDOFF_SECONDS = 60
@@ -41,8 +44,9 @@ def stream_pack_pages(
         packed = assignments.append(assign_chunks(pages, PLACE, settings.chunk_bytes, open_chunks.read()), batch)
         open_chunks.upsert(last_bins(packed.withColumnRenamed("chunk_no", "bin_no")), batch)
 
-    pages = sized(table_stream(workspace, "chunk_pages", "written_at"))
-    run_into(workspace, "packing", pages.select(*PLACE, "lane", "page_size"), open_chunks, pack_batch)
+    job = StreamJob(workspace, "packing")
+    pages = sized(job.table("chunk_pages", "written_at"))
+    job.run_into(pages.select(*PLACE, "lane", "page_size"), open_chunks, pack_batch)
     return assignments.read().drop("running_size")
 
 
@@ -69,27 +73,17 @@ def stream_chunk_handoff(
     """Keep a table that flags the chunks announced to the next stage more than a minute late, or never."""
     workspace = Workspace(spark, data_dir, output_dir, settings)
     table = workspace.keyed_table("chunk_handoffs", _HANDOFFS, ["chunk_key"])
-    pages = table_stream(workspace, "chunk_pages", "written_at")
-    messages = table_stream(workspace, "chunk_messages", "sent_at")
-    run_into(workspace, "handoffs", handoffs(pages, messages), table, table.upsert)
+    job = StreamJob(workspace, "handoffs")
+    pages, messages = job.table("chunk_pages", "written_at"), job.table("chunk_messages", "sent_at")
+    job.run_into(handoffs(pages, messages), table, table.upsert)
     return table.read()
 
 
-def completed_documents(records: DataFrame, state: DataFrame) -> DataFrame:
-    """The done documents that have a text for every page.
-
-    Each page counts once, so a document's count reaches its total once and never changes again.
-    """
+def completed_documents(arrived: DataFrame, state: DataFrame) -> DataFrame:
+    """The done documents that have all their `pages` among the distinct pages that have arrived."""
     expected = state.where(is_done()).select("s3_key", F.col("total_pages").alias("pages"))
-    arrived = records.where(has_page_number() & F.col("text").isNotNull()).select("s3_key", "page_num")
-    return (
-        drop_copies(arrived, arrived.columns)
-        .join(expected, "s3_key")
-        .where(F.col("page_num") < F.col("pages"))
-        .groupBy("s3_key", "pages")
-        .count()
-        .where(F.col("count") == F.col("pages"))
-    )
+    counted = lookup(arrived, expected, "s3_key", "inner").where("page_num < pages").groupBy("s3_key", "pages").count()
+    return counted.where(F.col("count") == F.col("pages"))
 
 
 def stream_completion_events(
@@ -97,12 +91,29 @@ def stream_completion_events(
 ) -> DataFrame:
     """Send each done document's completion message as soon as the text of its last page has arrived.
 
-    Document state is read when the stream starts. Returns the documents announced so far with their messages.
+    Pages wait in a table until their document is complete. They are judged against the current state in each batch,
+    at each poll and at each start, so it doesn't matter whether text or state comes first. Returns the documents
+    announced so far with their messages.
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
-    records = table_stream(workspace, "page_texts", "extracted_at")
-    messages = completion_messages(completed_documents(records, workspace.state.read()), settings.processed_bucket)
-    outbox = workspace.completion_outbox
-    run_into(workspace, "completions", messages, outbox, outbox.append)
+    job, outbox = StreamJob(workspace, "completions"), workspace.completion_outbox
+    waiting = workspace.keyed_table("waiting_pages", "s3_key string, page_num bigint", ["s3_key", "page_num"])
+
+    def settle(new_pages: DataFrame | None = None, batch: str = "") -> None:
+        fresh = no_rows(spark, waiting.schema) if new_pages is None else materialize(new_pages, "new-pages")
+        arrived = waiting.read().unionByName(fresh)
+        state = workspace.state.read_for(arrived.select("s3_key").distinct())
+        complete = materialize(completed_documents(arrived, state), "completed")
+        if new_pages is not None or not complete.isEmpty():
+            outbox.append_new(completion_messages(complete, settings.processed_bucket), "s3_key")
+            announced = complete.select("s3_key", F.lit(True).alias("deleted"))
+            changes = lookup(fresh, announced, "s3_key").union(lookup(waiting.read(), announced, "s3_key", "inner"))
+            waiting.upsert(changes.fillna(False, ["deleted"]), batch)
+
+    records = job.table("page_texts", "extracted_at").where(has_page_number() & F.col("text").isNotNull())
+    if waiting.latest():
+        settle()
+    job.at_each_poll.append(settle)
+    job.run_into(drop_copies(records.select(waiting.key), waiting.key), waiting, settle)
     sent = outbox.read().withColumn("message", F.from_json("body", COMPLETION_SCHEMA))
     return sent.select("s3_key", "message.bucket", F.col("message.key").alias("text_key"), "message.status", "pages")

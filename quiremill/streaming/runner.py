@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 import threading
-import time
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quiremill import files
-from quiremill.session import scratch_scope
+from quiremill.session import materialize, scratch_scope
 from quiremill.sinks.tables import Table
 from quiremill.sources.tables import SCHEMAS, table_path
 from quiremill.workspace import Workspace
@@ -31,31 +31,29 @@ _STATE_STORE = {
 _STARTING = threading.Lock()
 
 
-def folder_stream(workspace: Workspace, folder: str, schema: str, format: str = "parquet", **options: str) -> DataFrame:
-    """The files in a folder, and those that arrive later, oldest first and a bounded number per batch."""
-    per_batch = workspace.settings.files_per_batch
-    if workspace.settings.poll_seconds is None:
-        per_batch = max(1, min(per_batch, files.count_files(workspace.spark, folder) // MIN_BATCHES))
-    return workspace.spark.readStream.load(str(folder), format, schema, maxFilesPerTrigger=per_batch, **options)
+class _GrowingFile:
+    """A table that is a single file. A stream can't follow that, so its new rows are landed in a folder as pieces."""
 
+    def __init__(self, workspace: Workspace, name: str, arrival: str):
+        self.workspace, self.name, self.arrival = workspace, name, arrival
+        self.folder, self._landed_version = f"{workspace.root}/stream_input/{name}", None
 
-def table_stream(workspace: Workspace, name: str, arrival: str) -> DataFrame:
-    """An input table as a stream.
-
-    A table that is a folder is followed in place. One that is a single file can't be read in batches, so it is
-    first cut, once, into pieces in order of its `arrival` column.
-    """
-    spark, path = workspace.spark, table_path(workspace.data_dir, name)
-    if not files.is_folder(spark, path):
-        pieces = workspace.table(f"stream_input/{name}")
-        if not pieces.commits():
-            count = MIN_BATCHES * math.ceil(files.size_bytes(spark, path) / _PIECE_BYTES / MIN_BATCHES)
-            pieces.append(workspace.input(name).repartitionByRange(count, arrival))
-            now = int(time.time())
-            for age, piece in enumerate(reversed(files.matching(spark, f"{pieces.commits()[0].path}/part-*"))):
-                files.set_modified(spark, piece, (now - age) * 1_000)
-        path = pieces.commits()[0].path
-    return folder_stream(workspace, path, SCHEMAS[name])
+    def land(self) -> None:
+        """Add the rows that the folder lacks, in order of arrival. If this is cut short, the next call goes on."""
+        spark = self.workspace.spark
+        size, _ = version = files.version(spark, table_path(self.workspace.data_dir, self.name))
+        if version == self._landed_version:
+            return
+        files.create_folder(spark, self.folder)
+        rows = self.workspace.input(self.name)
+        if files.count_files(spark, self.folder):
+            rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(self.folder))
+        count = MIN_BATCHES * math.ceil(size / _PIECE_BYTES / MIN_BATCHES)
+        with scratch_scope(spark):
+            pieces = materialize(rows.repartitionByRange(count, self.arrival), "pieces")
+            for piece in [] if pieces.isEmpty() else sorted(pieces.inputFiles()):
+                files.deliver(spark, unquote(piece), self.folder)
+        self._landed_version = version
 
 
 def _start(workspace: Workspace, writer: DataStreamWriter) -> StreamingQuery:
@@ -75,37 +73,64 @@ def _start(workspace: Workspace, writer: DataStreamWriter) -> StreamingQuery:
                 conf.unset(key)
 
 
-def run_stream(workspace: Workspace, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], object]) -> None:
-    """Call `handle` with each batch's new or changed rows and the batch's name, until the input is drained.
-
-    With the `poll_seconds` setting the stream runs for good. A batch that is repeated after a restart has the
-    same rows and the same name.
-    """
-
-    def handle_batch(rows: DataFrame, number: int) -> None:
-        with scratch_scope(workspace.spark):
-            handle(rows, f"{name}-{number}")
-
-    poll_seconds = workspace.settings.poll_seconds
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle_batch)
-    query = _start(workspace, writer.option("checkpointLocation", f"{workspace.root}/checkpoints/{name}"))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
+class StreamJob:
+    """One named stream of a workspace: its sources, its checkpoint and its run."""
+
+    def __init__(self, workspace: Workspace, name: str):
+        self.workspace, self.name = workspace, name
+        self.at_each_poll: list[Callable[[], object]] = []
+        self._turn = threading.Lock()
+
+    def folder(self, folder: str, schema: str, format: str = "parquet", **options: str) -> DataFrame:
+        """The files in a folder, and those that arrive later, oldest first and a bounded number per batch."""
+        spark, settings = self.workspace.spark, self.workspace.settings
+        per_batch = settings.files_per_batch
+        if settings.poll_seconds is None:
+            per_batch = max(1, min(per_batch, files.count_files(spark, folder) // MIN_BATCHES))
+        return spark.readStream.load(str(folder), format, schema, maxFilesPerTrigger=per_batch, **options)
+
+    def table(self, name: str, arrival: str) -> DataFrame:
+        """An input table. A folder is followed in place, and a single file's new rows come in order of `arrival`."""
+        path = table_path(self.workspace.data_dir, name)
+        if not files.is_folder(self.workspace.spark, path):
+            source = _GrowingFile(self.workspace, name, arrival)
+            source.land()
+            self.at_each_poll.append(source.land)
+            path = source.folder
+        return self.folder(path, SCHEMAS[name])
+
+    def run(self, stream: DataFrame, handle: Callable[[DataFrame, str], object]) -> None:
+        """Call `handle` with each batch's new or changed rows and the batch's name, until the input is drained.
+
+        With the `poll_seconds` setting the stream runs for good, and `at_each_poll` is worked off between its
+        batches. A batch that is repeated after a restart has the same rows and the same name.
+        """
+        workspace, poll_seconds = self.workspace, self.workspace.settings.poll_seconds
+
+        def handle_batch(rows: DataFrame, number: int) -> None:
+            with self._turn, scratch_scope(workspace.spark):
+                handle(rows, f"{self.name}-{number}")
+
+        trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle_batch)
+        query = _start(workspace, writer.option("checkpointLocation", f"{workspace.root}/checkpoints/{self.name}"))
+        try:
+            while poll_seconds and not query.awaitTermination(poll_seconds):
+                for chore in self.at_each_poll:
+                    with self._turn, scratch_scope(workspace.spark):
+                        chore()
+            query.awaitTermination()
+        finally:
+            query.stop()
 
-def run_into(
-    workspace: Workspace, name: str, stream: DataFrame, table: Table, write: Callable[[DataFrame, str], object]
-) -> None:
-    """Run a stream whose `write` ends each batch with a write to `table`, so that each batch is written once."""
+    def run_into(self, stream: DataFrame, table: Table, write: Callable[[DataFrame, str], object]) -> None:
+        """Run a stream whose `write` ends each batch with a write to `table`, so that each batch is written once."""
 
-    def write_once(rows: DataFrame, batch: str) -> None:
-        if table.has(batch):
-            # The stream's own state is only committed by computing the rows.
-            rows.write.format("noop").mode("append").save()
-        else:
-            write(rows, batch)
+        def write_once(rows: DataFrame, batch: str) -> None:
+            if table.has(batch):
+                # The stream's own state is only committed by computing the rows.
+                rows.write.format("noop").mode("append").save()
+            else:
+                write(rows, batch)
 
-    run_stream(workspace, name, stream, write_once)
+        self.run(stream, write_once)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quiremill.functions.times import period_number, period_start, plus_seconds
 from quiremill.operators import state
@@ -11,7 +12,7 @@ from quiremill.operators.joins import lookup
 from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, Settings
 from quiremill.streaming.copies import drop_copies
-from quiremill.streaming.runner import run_into, table_stream
+from quiremill.streaming.runner import StreamJob
 from quiremill.workspace import Workspace
 
 _LIVE_STATE = (
@@ -27,8 +28,8 @@ _PERIOD = ["s3_key", "worker_id", "period"]
 WINDOW_SECONDS = 300
 
 
-def _updates(workspace: Workspace) -> DataFrame:
-    return table_stream(workspace, "state_events", "logged_at")
+def _updates(job: StreamJob) -> DataFrame:
+    return job.table("state_events", "logged_at")
 
 
 def stream_state(
@@ -36,25 +37,38 @@ def stream_state(
 ) -> DataFrame:
     """Keep a table of every document's state current from the stream of updates, despite late and repeated ones.
 
-    The stream holds only each document's tallies, for which order doesn't matter. In the rare case that they
-    can't tell an unset page counter from 0, that document's updates are looked up in the log.
+    The table also holds each document's tallies, for which order doesn't matter, and a batch adds its own to them.
+    Tallies can't always tell an unset page counter from 0. So while a document has no page update, its few other
+    updates are kept as well, and the log is never read again.
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
-    table = workspace.keyed_table("live_state", _LIVE_STATE, ["s3_key"])
-    updates = drop_copies(state.known_updates(_updates(workspace)), ["event_id"])
-    tallies = updates.groupBy("s3_key").agg(*state.tally_updates())
+    job = StreamJob(workspace, "state")
+    updates = drop_copies(state.known_updates(_updates(job)), ["event_id"])
 
-    def update_table(changed: DataFrame, batch: str) -> None:
+    def tally(events: DataFrame) -> DataFrame:
+        return events.groupBy("s3_key").agg(*state.tally_updates())
+
+    tallies = tally(updates).schema
+    table = workspace.keyed_table("live_state", StructType.fromDDL(_LIVE_STATE).add("tallies", tallies), ["s3_key"])
+    pageless = workspace.keyed_table("pageless_updates", updates.schema, ["event_id"])
+
+    def update_table(events: DataFrame, batch: str) -> None:
+        events = materialize(events, "updates")
+        keys = events.select("s3_key").distinct()
+        before = table.read_for(keys).join(keys, "s3_key", "left_semi").select("tallies.*")
+        changed = state.add_tallies(before.unionByName(tally(events)))
         changed = materialize(changed.withColumn("restarted", state.restarted_by_tallies()), "tallies")
+        pageless.upsert(lookup(events, changed.where("pages is null").select("s3_key"), "s3_key", "left_semi"), batch)
+
         unsure = changed.where(F.col("restarted").isNull()).select("s3_key")
         if not unsure.isEmpty():
-            logged = lookup(workspace.input("state_events"), unsure, "s3_key", "left_semi")
-            answers = state.tallies(materialize(logged, "updates")).select("s3_key", F.col("restarted").alias("answer"))
+            kept = materialize(lookup(pageless.read(), unsure, "s3_key", "left_semi"), "kept-updates")
+            answers = state.tallies(kept).select("s3_key", F.col("restarted").alias("answer"))
             changed = changed.join(answers, "s3_key", "left").withColumn("restarted", F.coalesce("restarted", "answer"))
-        table.upsert(state.state_of_tallies(changed), batch)
+        table.upsert(state.state_of_tallies(changed, F.struct(*tallies.names).alias("tallies")), batch)
 
-    run_into(workspace, "state", tallies, table, update_table)
-    return table.read()
+    job.run_into(updates, table, update_table)
+    return table.read().drop("tallies")
 
 
 def window_metrics(events: DataFrame) -> DataFrame:
@@ -80,7 +94,8 @@ def stream_metrics(
     """Keep a dashboard's table of processing rate and errors current; late events correct their own window."""
     workspace = Workspace(spark, data_dir, output_dir, settings)
     table = workspace.keyed_table("live_metrics", _LIVE_METRICS, ["window_start"])
-    run_into(workspace, "metrics", window_metrics(_updates(workspace)), table, table.upsert)
+    job = StreamJob(workspace, "metrics")
+    job.run_into(window_metrics(_updates(job)), table, table.upsert)
     return table.read()
 
 
@@ -140,10 +155,12 @@ def stream_stalled_work(
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
     table = workspace.keyed_table("stall_alerts", _SILENCES, _PERIOD)
-    periods = activity_periods(_updates(workspace), settings.visibility_seconds)
+    job = StreamJob(workspace, "stalls")
 
     def update_alerts(changed: DataFrame, batch: str) -> None:
-        table.upsert(silence_changes(materialize(changed, "activity"), table.read()), batch)
+        changed = materialize(changed, "activity")
+        at_stake = table.read().where("not raised").union(table.read_for(changed).where("raised"))
+        table.upsert(silence_changes(changed, at_stake), batch)
 
-    run_into(workspace, "stalls", periods, table, update_alerts)
+    job.run_into(activity_periods(_updates(job), settings.visibility_seconds), table, update_alerts)
     return table.read().where("raised").select("event_id", "s3_key", "worker_id", "deadline")

@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quiremill import files
-from quiremill.operators.handover import announcements, new_entries
+from quiremill.operators.handover import announcements, new_entries, successor_entries
+from quiremill.operators.pdfs import Cut
 from quiremill.session import materialize, scratch_path
 from quiremill.settings import DEFAULTS, Settings
-from quiremill.sinks.chunks import ChunkStore
+from quiremill.sinks.chunks import RECEIPT_SCHEMA, ChunkStore
 from quiremill.sinks.tables import KeyedTable, Table, no_rows
 from quiremill.sources.objects import ObjectSource, open_objects
 from quiremill.sources.tables import SCHEMAS, read_table, table_path
@@ -55,7 +57,13 @@ class Workspace:
         return open_objects(self.spark, self.data_dir, self.settings)
 
     @cached_property
+    def cut(self) -> Cut | None:
+        """The function that all jobs open documents with, if it isn't the built-in reader."""
+        return resolve_name(self.settings.splitter) if self.settings.splitter else None
+
+    @property
     def state(self) -> KeyedTable:
+        """Opened anew on each use, so that a running stream sees the data folder's table as it is now."""
         return self.keyed_table("file_state", SCHEMAS["file_state"], ["s3_key"], self._inherited("file_state"))
 
     @cached_property
@@ -67,6 +75,21 @@ class Workspace:
     def chunks(self) -> ChunkStore:
         return ChunkStore(self.spark, self.root, self.settings.chunk_prefix, self._inherited("chunk_pages"))
 
+    @cached_property
+    def successors(self) -> KeyedTable:
+        """For each chunk that was rewritten or emptied: the chunk that holds its remaining rows now, if any."""
+        return self.keyed_table("chunk_successors", "old_key string, new_key string", ["old_key"])
+
+    @cached_property
+    def receipts(self) -> Table:
+        """One row for each page that was stored here, and for each document that gave none."""
+        return self.table("page_receipts", f"{RECEIPT_SCHEMA}, verdict string, error string, is_pdf boolean")
+
+    @cached_property
+    def update_log(self) -> Table:
+        """The updates behind this workspace's own changes to the state table."""
+        return self.table("state_events", SCHEMAS["state_events"])
+
     @cached_property
     def chunk_outbox(self) -> Table:
         """Announcements for the next stage's queue."""
@@ -87,14 +110,20 @@ class Workspace:
         return self.table("dead_letters", SCHEMAS["dead_letters"])
 
     def all_announcements(self) -> DataFrame:
-        return self._with_inherited(self.chunk_outbox, "chunk_messages")
+        return self._with_inherited(self.chunk_outbox.read(), "chunk_messages")
 
     def all_dead_letters(self) -> DataFrame:
-        return self._with_inherited(self.dead_letters, "dead_letters")
+        return self._with_inherited(self.dead_letters.read(), "dead_letters")
+
+    def all_updates(self) -> DataFrame:
+        return self._with_inherited(self.update_log.read(), "state_events")
+
+    def all_chunk_files(self) -> DataFrame:
+        return self._with_inherited(self.chunks.listing(), "chunk_files")
 
-    def _with_inherited(self, table: Table, name: str) -> DataFrame:
+    def _with_inherited(self, own: DataFrame, name: str) -> DataFrame:
         earlier = self._inherited(name)
-        return table.read() if earlier is None else earlier.unionByName(table.read())
+        return own if earlier is None else earlier.unionByName(own)
 
     def commit_chunks(self, changes: DataFrame, run: str, entries: DataFrame | None = None) -> None:
         """Apply changes to the chunk store; then the registry drops the retired chunks and takes `entries`."""
@@ -103,13 +132,32 @@ class Workspace:
         added = no_rows(self.spark, self.registry.schema) if entries is None else entries
         self.registry.upsert(added.withColumn("deleted", F.lit(False)).unionByName(retired, True), run)
 
-    def hand_over(self, new_files: DataFrame, run: str, other_changes: DataFrame | None = None) -> None:
+    def hand_over(self, new_files: DataFrame, run: str) -> None:
         """Make written chunks visible, then register them, then announce them; each step happens once."""
         new_files = materialize(new_files, "new-chunks")
-        changes = new_files if other_changes is None else new_files.unionByName(other_changes)
-        self.commit_chunks(changes, run, new_entries(new_files, self.registry.read()))
+        self.commit_chunks(new_files, run, new_entries(new_files, self.registry.read()))
         self.chunk_outbox.append(announcements(new_files), run)
 
+    def swap_chunks(self, rewrites: DataFrame, run: str, new_files: DataFrame | None = None) -> None:
+        """Retire each `old_key` in favour of its rewritten file, if it has one, and hand over `new_files` with them.
+
+        A key always names its own file, so a rewritten chunk is a new one. It takes the old one's place in the
+        registry, and is announced if the next stage hadn't finished with the old one.
+        """
+        heirs = rewrites.dropna(subset="chunk_key")
+        changes, entries = heirs.drop("old_key"), successor_entries(heirs, self.registry.read())
+        if new_files is not None:
+            changes = changes.unionByName(new_files)
+            entries = entries.unionByName(new_entries(new_files, self.registry.read()))
+        entries = self.table("swapped_entries").append(entries, run)
+        retired = rewrites.select(F.col("old_key").alias("chunk_key"))
+        self.commit_chunks(changes.unionByName(retired, allowMissingColumns=True), run, entries)
+
+        moves = rewrites.select(F.col("old_key").alias("via"), F.col("chunk_key").alias("new_key"))
+        earlier = self.successors.read().withColumnRenamed("new_key", "via").join(moves, "via").drop("via")
+        self.successors.upsert(earlier.unionByName(moves.withColumnRenamed("via", "old_key")), run)
+        self.chunk_outbox.append(announcements(entries.where(F.col("status") == "enqueued")), run)
+
     def unfinished_run(self) -> str | None:
         """The name of the run that was begun last, if it didn't reach its end."""
         run, finished = self._last_run()
@@ -124,16 +172,30 @@ class Workspace:
         """
         run, finished = self._last_run()
         if finished:
-            run = f"{int(run.split('-')[0]) + 1 if run else 0:010d}-{job}"
-            files.create_marker(self.spark, f"{self.root}/runs/{run}.begun")
+            run = f"{run_number(run) + 1 if run else 0:010d}-{job}"
+            self._mark(run, "begun")
         elif run.split("-", 1)[1] != job:
             raise RuntimeError(f"Run {run} is unfinished. Start that job again before {job}.")
         yield run
-        files.create_marker(self.spark, f"{self.root}/runs/{run}.finished")
+        self._mark(run, "finished")
+
+    def _mark(self, run: str, stage: str) -> None:
+        files.create_marker(self.spark, f"{files.shelf(f'{self.root}/runs', run_number(run))}/{run}.{stage}")
 
     def _last_run(self) -> tuple[str | None, bool]:
-        markers = files.matching(self.spark, f"{self.root}/runs/[0-9]*")
-        if not markers:
+        marker = next(files.newest_first(self.spark, f"{self.root}/runs", "[0-9]*"), None)
+        if marker is None:
             return None, True
-        run, stage = markers[-1].rsplit("/", 1)[1].split(".")
+        run, stage = marker.rsplit("/", 1)[1].split(".")
         return run, stage == "finished"
+
+
+def run_number(run: str) -> int:
+    return int(run.split("-")[0])
+
+
+def logged_updates(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    """The updates that workers reported and, if a workspace is named, those of its own ingests."""
+    if output_dir is None:
+        return read_table(spark, data_dir, "state_events")
+    return Workspace(spark, data_dir, output_dir).all_updates()

@@ -143,6 +143,20 @@ class _Maker(random.Random):
         letters += [("chunks", self.chunk_body()) for _ in range(50)]
         return self.with_copies([(f"d{n}", *letter, self.time()) for n, letter in enumerate(letters)])
 
+    def chunk_files(self) -> list[tuple]:
+        folders = ["page-chunks/", "page-chunks/deep/_", "Page-Chunks/", "page-chunks-old/", " page-chunks/"]
+        times = [None, at(-86_400), at(-86_400.000001), at(-900_000), at(-900_000), at(5)]
+        strays = [f"{folder}{name}" for folder in folders for name in ["", "sub/", "A.parquet ", *range(8)]]
+        listed = [(key, self.choice([None, 0, 7]), self.choice(times)) for key in strays]
+        return self.with_copies(listed + [(chunk, 1, at(-900_000)) for chunk in CHUNKS])
+
+    def chunk_status_changes(self) -> list[tuple]:
+        statuses = [*STATUSES, "processing", "processing", "failed", "enqueued"]
+        enqueued = dt.datetime.fromtimestamp(1_741_000_000, dt.UTC)
+        times = [enqueued + dt.timedelta(microseconds=shift) for shift in (-1, 0, 0, 1, 10**9)]
+        fields = [CHUNKS, statuses, times]
+        return self.with_copies([(n, *map(self.choice, fields), self.time()) for n in self.sample(range(999), 150)])
+
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     make = _Maker(seed)
@@ -168,4 +182,6 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "page_texts": make.with_copies(
             [(make.key(), pick([None, -1, 0, 0, 1, 1, 2, 7]), pick(page_texts), make.time()) for _ in range(500)]
         ),
+        "chunk_files": make.chunk_files(),
+        "chunk_status_changes": make.chunk_status_changes(),
     }

@@ -43,15 +43,21 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(int(os.environ.get("TEST_SEED", "1"))))
 
 
+def _sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def given_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.01"))
+    return _sample_dir(os.environ.get("TEST_SCALE", "sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Enough data to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session", params=["given", "awkward"])

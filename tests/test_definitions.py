@@ -14,6 +14,7 @@ from quiremill.plans import (
     manifest,
     messages,
     metrics,
+    next_stage,
     outcomes,
     recovery,
     state,
@@ -41,6 +42,7 @@ DEFINED_JOBS = [
     inventory.inventory_changes,
     inventory.inventory_coverage,
     inventory.read_inventory,
+    maintenance.list_unused_chunk_files,
     maintenance.purge_failed_pages,
     maintenance.reprocess_overwritten_documents,
     manifest.append_manifest,
@@ -63,6 +65,7 @@ DEFINED_JOBS = [
     metrics.run_metrics,
     metrics.wasted_page_work,
     metrics.worker_concurrency,
+    next_stage.import_chunk_statuses,
     outcomes.dlq_messages,
     outcomes.drain_retries,
     outcomes.key_results,

@@ -125,6 +125,16 @@ def test_error_families_follow_their_templates_and_a_new_one_stands_out(spark, t
     assert [row["template"] for row in families if row["is_new"]] == ["disk quota exceeded on volume *"]
 
 
+def test_errors_that_are_mostly_identifiers_keep_their_own_families(spark, tmp_path):
+    # These error texts are made up for the test.
+    errors = ["KeyError('Root')", "zlib.error(-3)", "java.lang.OutOfMemoryError: Java heap space"]
+    errors += ["ssl.SSLError: certificate verify failed", "503 Slow Down", "KeyError('Kids')", *["404"] * 9]
+    events = [update(number, "fail", number, error=error) for number, error in enumerate(errors)]
+    families = failures.cluster_error_texts(spark, write_tables(tmp_path, state_events=events))
+    expected = {"KeyError *": 2, "zlib.error *": 1, errors[2]: 1, errors[3]: 1, "* Slow Down": 1, "*": 9}
+    assert dict(families.select("template", "failures").collect()) == expected
+
+
 def test_error_families_agree_with_the_masked_causes(spark, large_dir):
     learned = failures.cluster_error_texts(spark, large_dir)
     assert column(learned, "failures") == column(failures.failure_causes(spark, large_dir), "failures")

@@ -35,6 +35,7 @@ BODIES = {
     "raw.pdf": ["raw.pdf"],
     "2025/raw.pdf": ["2025/raw.pdf"],
     "{bad": ["{bad"],
+    "[" * 1_100: ["[" * 1_100],
     '{"key":"a"}]': ['{"key":"a"}]'],
     '1],"pair":[1': ['1],"pair":[1'],
     '{"key":"a"},{"key":"b"}': ['{"key":"a"},{"key":"b"}'],
@@ -42,6 +43,9 @@ BODIES = {
 }
 MALFORMED = [None, "", " \n", '["x"]', '"str"', "12", "null", '{"zzz":1}', '{"a":{"key":"n"}}', '{"s3_keys":[]}']
 MALFORMED += ['{"failed_keys":["a"]}', '{"s3_keys":["a",null]}', '{"s3_key":1e400,"key":"a"}', '{"KEY":"a"}']
+# Valid JSON beyond what the parser takes.
+MALFORMED += [f'{{"key":"a",{rest}}}' for rest in ('"n":' + "[" * 1_100 + "]" * 1_100, '"n":' + "1" * 1_100)]
+MALFORMED += ['{"key":"a","' + "n" * 60_000 + '":1}']
 
 
 def check(spark, function, cases: dict, kind: str = "string") -> None:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import zlib
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quiremill.functions import payloads
 from quiremill.functions.payloads import compress, decompress
+from quiremill.pdf import reader
 from quiremill.pdf.content import geometry, read_page, text_string
 from quiremill.pdf.reader import open_pdf
 from quiremill.pdf.writer import write_pdf
@@ -88,12 +92,32 @@ def test_a_single_page_carries_nothing_of_the_others():
         (b"BI /W 1 /H 1 ID (no) Tj\nEI (a) Tj", "a", True),
         (b"q /Im1 Do Q", "", True),
         (b"/Unknown Do (unclosed", "", False),
+        (b"(one) Tj " + b"[" * 150 + b"]" * 150 + b" d [ } ] <zz> Tj <</A>> x (two) Tj", "one\ntwo", False),
     ],
 )
 def test_page_content(content, text, draws_image):
     assert read_page(pages_of(assemble(page_objects(content)))[0]) == (text, draws_image)
 
 
+def test_content_that_is_too_large_to_keep_is_read_in_pieces(monkeypatch):
+    monkeypatch.setattr(reader, "_KEPT_BYTES", 100)
+    monkeypatch.setattr(reader, "_PIECE_BYTES", 17)
+    monkeypatch.setattr("quiremill.pdf.content._LOOKAHEAD_BYTES", 30)
+    content = b"".join(b"(line %d) Tj%s" % (number, b" " * (1 + number)) for number in range(200)) + b"/Im1 Do"
+    twice_zipped = stream(zlib.compress(zlib.compress(content)), b"/Filter [/FlateDecode /FlateDecode]")
+    page = pages_of(changed({11: twice_zipped}))[0]
+    for found in (page, pages_of(write_pdf([page]))[0]):
+        assert max(map(len, found.content())) == 17 and b"".join(found.content()) == content
+        assert read_page(found) == ("\n".join(f"line {number}" for number in range(200)), True)
+
+
+def test_a_payload_that_is_too_large_to_hold_is_still_measured(monkeypatch):
+    monkeypatch.setattr(payloads, "MAX_PAGE_BYTES", 100_000)
+    pieces = []
+    assert payloads.unzip(compress(bytes(1_000_000)), pieces.append) == (1_000_000, None)
+    assert b"".join(pieces) == bytes(1_000_000) and max(map(len, pieces)) < 100_000
+
+
 def test_info_strings():
     assert text_string(b"\xfe\xff" + "ザ📎".encode("utf-16-be")) == "ザ📎"
     assert text_string(b" \x18\x80\x84\x92\x9e\xa0\xe9") == " ˘•—™ž€é"

@@ -10,8 +10,7 @@ import zlib
 
 import pyarrow.parquet as pq
 
-from quiremill.plans import artifacts, audits, ingest, maintenance, pdfs, texts
-from quiremill.sources.objects import ObjectFolder, Wanted
+from quiremill.plans import artifacts, audits, ingest, maintenance, next_stage, pdfs, texts
 from tests.helpers import assert_same, column, grouped, md5, rows, table_rows, written
 from tests.pdf_samples import read_naively
 
@@ -144,17 +143,19 @@ def test_text_artifacts_are_stored_under_their_keys(spark, data_dir, naive_pdfs,
         stem = re.sub(r"(?i)\.pdf\Z", "", key.rpartition("/")[2])
         names = dict(text_key=f"text/{stem}.txt", meta_key=f"meta/{stem}.json")
         status = "name_clash" if names["text_key"] in stored_texts else "processed"
-        stored_texts.setdefault(names["text_key"], text)
+        if len(f"{stem}.json".encode()) > 255:
+            status = "name_refused"
+        else:
+            stored_texts.setdefault(names["text_key"], text)
         sizes = dict(pages=len(naive_pdfs[key].pages), n_chars=len(text))
         expected.append(dict(s3_key=key, **names, **sizes, text_md5=md5(text), status=status))
     assert_same(artifacts.extract_text_artifacts(spark, data_dir, tmp_path), expected)
 
-    processed = [row for row in expected if row["status"] == "processed"]
-    keys = spark.createDataFrame([(row[name],) for row in processed for name in ("text_key", "meta_key")], ["s3_key"])
-    objects = dict(ObjectFolder(spark, tmp_path / "example-processed").fetch(Wanted.of(keys)).collect())
-    for row in processed:
-        assert objects[row["text_key"]].decode() == stored_texts[row["text_key"]]
-        assert json.loads(objects[row["meta_key"]])["s3_source"] == "s3://example-intake/" + row["s3_key"]
+    bucket = tmp_path / "example-processed"
+    for row in grouped(expected, "status")["processed"]:
+        assert (bucket / row["text_key"]).read_bytes().decode() == stored_texts[row["text_key"]]
+        metadata = json.loads((bucket / row["meta_key"]).read_bytes())
+        assert metadata["s3_source"] == "s3://example-intake/" + row["s3_key"]
     assert_same(
         [json.loads(row["body"]) for row in written(spark, tmp_path, "outbox/completions")],
         [dict(bucket="example-processed", key=key, status="processed") for key in stored_texts],
@@ -244,14 +245,46 @@ def test_text_documents_are_ingested_page_by_page(spark, data_dir, defined):
     assert_same(ingest.ingest_text_documents(spark, data_dir).drop("chunk_key"), expected)
 
 
-def test_documents_with_lost_pages_are_repaired_where_the_source_allows(spark, data_dir, naive_pdfs):
+def test_lost_pages_are_repaired_from_unchanged_sources_only(spark, data_dir, naive_pdfs, defined):
     stored, expected = grouped(table_rows(data_dir, "chunk_pages"), "doc_id"), []
+    overwritten = column(defined("reprocess_overwritten_documents"), "s3_key")
     for document in table_rows(data_dir, "file_state"):
         key, copies = document["s3_key"], stored.get(document["s3_key"], [])
         sound = {c["page_number"] for c in copies if read_naively(unzipped(c["page_bytes"]) or b"").page_count == 1}
         lost = set(range(document["total_pages"] or 0)) - sound
-        if document["status"] == "done" and lost:
-            fresh = naive_pdfs[key].page_count if key in naive_pdfs else None
-            action, now = ("kept", len(copies)) if fresh is None else ("replaced", fresh)
-            expected.append(dict(s3_key=key, lost_pages=len(lost), action=action, old_rows=len(copies), rows_now=now))
+        if document["status"] != "done" or not lost:
+            continue
+        if key not in naive_pdfs:
+            action = "source_gone"
+        elif key in overwritten or naive_pdfs[key].page_count not in (None, document["total_pages"]):
+            action = "source_changed"
+        else:
+            action = "repaired" if naive_pdfs[key].verdict == "ok" else "source_unreadable"
+        now = len(copies) + len(lost) * (action == "repaired")
+        expected.append(dict(s3_key=key, lost_pages=len(lost), action=action, old_rows=len(copies), rows_now=now))
     assert_same(maintenance.repair_lost_pages(spark, data_dir), expected)
+
+
+def test_announced_chunks_become_text_records(spark, data_dir, defined, tmp_path):
+    stored = grouped(sorted(table_rows(data_dir, "chunk_pages"), key=lambda row: row["row_no"]), "chunk_key")
+    statuses = {entry["chunk_key"]: entry["status"] for entry in table_rows(data_dir, "chunk_registry")}
+    expected, scans = [], 0
+    for key in (row["chunk_key"] for row in defined("reconcile_chunks") if row["announcements"]):
+        outcome = "skipped" if statuses.get(key) == "done" else "done" if key in stored else "failed"
+        counts = [None] * 4
+        if outcome == "done":
+            opened = [read_naively(unzipped(row["page_bytes"]) or b"").pages for row in stored[key]]
+            pages = [found[0] for found in opened if len(found) == 1]
+            scanned = sum(not page.text.strip(" \t\r\n") and b" Do" in page.content for page in pages)
+            counts = [len(pages), scanned, len(opened) - len(pages), md5("\f".join(page.text for page in pages))]
+            scans += scanned
+        if key in statuses and outcome != "skipped":
+            statuses[key] = outcome
+        names = ("chunk_key", "outcome", "records", "scanned_pages", "bad_pages", "text_md5")
+        expected.append(dict(zip(names, [key, outcome, *counts])))
+
+    assert_same(next_stage.consume_announced_chunks(spark, data_dir, tmp_path), expected)
+    assert {entry["chunk_key"]: entry["status"] for entry in written(spark, tmp_path, "chunk_registry")} == statuses
+    assert len(written(spark, tmp_path, "scanned_pages")) == scans
+    dead = sorted(json.loads(letter["body"])["s3_key"] for letter in written(spark, tmp_path, "dead_letters"))
+    assert dead == column(grouped(expected, "outcome")["failed"], "chunk_key")

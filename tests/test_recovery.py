@@ -24,6 +24,7 @@ from quiremill.plans import (
     inventory,
     maintenance,
     manifest,
+    next_stage,
     outcomes,
     recovery,
     state,
@@ -37,7 +38,9 @@ from tests.helpers import assert_same, at, column, delivery, rows, update, write
 from tests.pdf_samples import text_pdf
 
 INCIDENTAL_COLUMNS = ("draft_key", "stored_at", "written_at", "sent_at", "ts", "last_updated", "dead_at")
+INCIDENTAL_COLUMNS += ("began_at", "event_time", "logged_at")
 SHARED_TABLES = ("outbox/", "dead_letters", "file_state", "chunk_registry", "chunk_catalogue", "manifest", "text_")
+SHARED_TABLES += ("state_events", "page_text_records", "scanned_pages")
 
 
 def contents(spark, output_dir, prefixes: tuple[str, ...] = ("",)) -> dict[str, Counter]:
@@ -45,6 +48,8 @@ def contents(spark, output_dir, prefixes: tuple[str, ...] = ("",)) -> dict[str,
     names = {str(marker.parent.parent.relative_to(output_dir)) for marker in output_dir.glob("**/_SUCCESS")}
     formats = {"manifest": "text"}
     tables = {name: Table(spark, output_dir / name, format=formats.get(name, "parquet")) for name in names}
+    if "file_state" in tables:
+        tables["file_state"] = Workspace(spark, None, output_dir).state
     return {
         name: Counter(map(repr, rows(table.read().drop(*INCIDENTAL_COLUMNS))))
         for name, table in tables.items()
@@ -61,6 +66,8 @@ def contents(spark, output_dir, prefixes: tuple[str, ...] = ("",)) -> dict[str,
         maintenance.compact_chunks,
         maintenance.purge_failed_pages,
         maintenance.reprocess_overwritten_documents,
+        maintenance.repair_lost_pages,
+        next_stage.consume_announced_chunks,
         recovery.redrive_chunk_letters,
     ],
     ids=lambda job: job.__name__,
@@ -88,6 +95,8 @@ def test_stops_change_nothing(spark, awkward_dir, tmp_path, with_stops, side_by_
         maintenance.purge_failed_pages,
         maintenance.reprocess_overwritten_documents,
         manifest.append_manifest,
+        next_stage.consume_announced_chunks,
+        next_stage.import_chunk_statuses,
         outcomes.dlq_messages,
         recovery.reclaim_stuck_documents,
         recovery.redrive_chunk_letters,
@@ -131,9 +140,11 @@ def test_a_new_installation_ingests_a_bucket_week_by_week(spark, tmp_path):
     assert rows(audits.audit_lost_pages(spark, data_dir, output)) == []
 
     outdated, *current = written(spark, output, "chunk_registry")
-    reports = [(entry["chunk_key"], "done", entry["ts"]) for entry in current] + [(outdated["chunk_key"], "done", 0)]
-    write_tables(tmp_path / "data", chunk_registry=reports)
-    assert column(chunks.import_chunk_statuses(spark, data_dir, output), "chunk_key") == column(current, "chunk_key")
+    times = [at(0), *[dt.datetime.now(dt.UTC)] * len(current)]
+    reports = [(n, entry["chunk_key"], "done", times[n], at(0)) for n, entry in enumerate([outdated, *current])]
+    write_tables(tmp_path / "data", chunk_status_changes=reports)
+    imported = next_stage.import_chunk_statuses(spark, data_dir, output)
+    assert column(imported.where("status = 'done'"), "chunk_key") == column(current, "chunk_key")
     maintenance.compact_chunks(spark, data_dir, output)
     assert column(chunks.chunk_summary(spark, data_dir, output), "in_flight") == [False, True]
     assert rows(audits.audit_lost_pages(spark, data_dir, output)) == []

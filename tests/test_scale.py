@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +15,13 @@ from quiremill.operators import joins, ordered
 from quiremill.operators.components import connected_components
 from quiremill.operators.joins import lookup
 from quiremill.operators.pdfs import split_pdfs
-from quiremill.plans import audits, chunks, ingest, inventory, maintenance, messages, metrics, outcomes, state
-from quiremill.sources.objects import ObjectFolder, ObjectTable, Wanted
+from quiremill.plans import audits, chunks, ingest, inventory, maintenance, messages, metrics, outcomes, pdfs, state
+from quiremill.session import materialize
+from quiremill.settings import Settings
+from quiremill.sources.objects import ObjectFolder, ObjectTable, Wanted, open_objects
+from quiremill.sources.payloads import origin, with_payloads
 from quiremill.sources.tables import read_table
+from quiremill.workspace import Workspace
 from tests.helpers import assert_same, column, configured, grouped, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -115,17 +122,63 @@ def test_fetching_from_a_bucket_shuffles_keys_only(spark, awkward_dir, tmp_path)
     assert "content#" in above and "content#" not in below and "Exchange" not in below
 
 
-def test_too_many_keys_are_not_broadcast(spark, awkward_dir, monkeypatch):
-    objects = ObjectTable(read_table(spark, awkward_dir, "pdf_objects"))
+def shuffled_columns(result: DataFrame) -> list[str]:
+    """For each shuffle of a plan, the columns that go through it."""
+    plan = result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+
+
+@pytest.mark.parametrize("in_files", [True, False])
+def test_too_many_keys_to_broadcast_still_fetch_only_the_wanted_objects(spark, awkward_dir, monkeypatch, in_files):
+    table = read_table(spark, awkward_dir, "pdf_objects")
+    objects = open_objects(spark, awkward_dir, Settings()) if in_files else ObjectTable(table)
     keys = read_table(spark, awkward_dir, "file_state")
     few = objects.fetch(Wanted.of(keys))
+    assert not any("content" in columns for columns in shuffled_columns(few))
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
-    many = objects.fetch(Wanted.of(keys))
-    assert "Broadcast" in plan_of(few) and "Broadcast" not in plan_of(many)
-    assert plan_of(many).count("Exchange") == 2
+    with configured(spark, NO_BROADCAST):
+        many = objects.fetch(Wanted.of(keys))
+        assert "Broadcast" in plan_of(few) and "Broadcast" not in plan_of(many)
+        assert any("content" in columns for columns in shuffled_columns(many)) != in_files
+        assert column(many, "s3_key") == column(keys, "s3_key")
     assert_same(few, many)
 
 
+@pytest.mark.parametrize("job", [pdfs.split_pdf_pages, pdfs.extract_page_text])
+def test_jobs_on_all_documents_shuffle_nothing(spark, awkward_dir, job):
+    assert "Exchange" not in plan_of(job(spark, awkward_dir))
+
+
+def test_large_objects_of_a_bucket_spread_over_tasks(spark, tmp_path):
+    for number in range(20):
+        (tmp_path / str(number)).write_bytes(bytes(100_000))
+    wanted = Wanted.of(spark.range(20).selectExpr("string(id) as s3_key"))
+    lanes = [ObjectFolder(spark, tmp_path, Settings(lane_bytes=size)).fetch(wanted) for size in (10**9, 200_000)]
+    assert [fetched.rdd.getNumPartitions() for fetched in lanes] == [1, 10]
+
+
+def test_repacking_shuffles_payloads_once_without_any_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    workspace = Workspace(spark, awkward_dir)
+    with configured(spark, NO_BROADCAST):
+        receipts = chunks.repack(workspace, workspace.chunks.places().selectExpr("*", "'' lane", "1 page_size"), "run")
+        assert sum("page_bytes" in columns for columns in shuffled_columns(receipts)) == 1
+
+
+def test_payloads_are_read_from_the_chosen_files_and_row_groups_only(spark, tmp_path):
+    folder = tmp_path / "odd %41 é"
+    folder.mkdir()
+    for number in range(3):
+        ids = range(100 * number, 100 * number + 100)
+        content = pa.table({"id": ids, "payload": [b"%d" % at for at in ids]})
+        pq.write_table(content, folder / f"{number}.parquet", row_group_size=7)
+    chosen = spark.read.parquet(str(folder)).select("id", origin()).where("id < 200 and id % 23 < 2")
+    chosen = materialize(chosen.union(chosen.where("id = 0")), "chosen")
+    (folder / "2.parquet").write_bytes(b"damaged on purpose")
+    expected = [(at, b"%d" % at) for at in [0, *range(200)] if at % 23 < 2]
+    assert sorted(with_payloads(chosen, "payload").collect()) == expected
+
+
 @pytest.mark.parametrize(
     "job",
     [

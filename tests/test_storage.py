@@ -63,14 +63,14 @@ def test_chunk_files_close_at_the_limit_and_show_only_once_catalogued(spark, tmp
     receipts = Table(spark, tmp_path / "receipts").append(store.write(pages, "run", F.lit(0), limit=4_000))
     new_files = files_of(receipts)
     assert rows(store.pages()) == [] and not list(tmp_path.glob("*/page-chunks/*"))
-    assert column(store.unused_files(), "file_key") == column(new_files, "draft_key")
+    assert column(store.listing(), "file_key") == column(new_files, "draft_key")
 
     store.commit(new_files, "run")
     sizes = [pq.read_table(tmp_path / "out dir é" / key).num_rows for key in column(new_files, "file_key")]
     assert sorted(sizes) == [1, 2, 2]
     visible = store.pages().select("doc_id", "page_number", "s3_source", "page_bytes", "row_no").collect()
     assert sorted(visible) == [(*record, record[1] % 2) for record in records]
-    assert rows(store.unused_files()) == []
+    assert column(store.listing(), "file_key") == column(new_files, "file_key")
 
 
 def test_another_job_cannot_run_over_an_unfinished_one(spark, tmp_path):
@@ -85,19 +85,68 @@ def test_another_job_cannot_run_over_an_unfinished_one(spark, tmp_path):
         assert following > resumed
 
 
-@pytest.mark.parametrize("flat", [False, True])
-def test_any_key_finds_just_its_own_object(spark, tmp_path, flat):
-    stored = {key: key.encode() * (len(key) % 3) for key in [*KEYS, "", ".", "nul\0", "k/" * 900, "a.gz"]}
-    if not flat:
-        # As a path, this key would have to be both a file and a folder.
-        del stored["x"]
-    bucket = ObjectFolder(spark, tmp_path / "bucket", Settings(flat_objects=flat))
+ODD_KEYS = [*KEYS, "", ".", "..", "+", "nul\0", "k/" * 900 + "k", "a.gz", "a" * 253 + "..", "a" * 253]
+ABSENT_KEYS = ["y", "a.pdf/b", "x/?.pdf", "x/A.pdf", "x%2Fa.pdf"]
+
+
+def keys_of(spark, keys):
+    return spark.createDataFrame([(key,) for key in keys], ["s3_key"])
+
+
+def test_in_a_flat_folder_any_key_finds_just_its_own_object(spark, tmp_path):
+    stored = {key: key.encode() * (len(key) % 3) for key in ODD_KEYS}
+    bucket = ObjectFolder(spark, tmp_path / "bucket", Settings(flat_objects=True))
     bucket.put(spark.createDataFrame(list(stored.items()), "s3_key string, content binary"))
-    expected = stored | dict.fromkeys(["y", "a.pdf/b", "x/?.pdf", "./a.pdf", "x/../a.pdf", "x/A.pdf", "x%2Fa.pdf"])
-    wanted = Wanted.of(spark.createDataFrame([(key,) for key in expected], ["s3_key"]))
-    assert dict(bucket.fetch(wanted).collect()) == expected
+    expected = stored | dict.fromkeys([*ABSENT_KEYS, "./a.pdf", "x/../a.pdf"])
+    assert sorted(bucket.fetch(Wanted.of(keys_of(spark, expected))).collect()) == sorted(
+        (key, content, None) for key, content in expected.items()
+    )
+    assert dict(bucket.fetch_all().drop("fetch_error").collect()) == stored
+    assert [path.name for path in tmp_path.iterdir()] == ["bucket"]
+
+
+def test_a_key_is_its_literal_path_or_is_refused(spark, tmp_path):
+    refused = {"", ".", "..", "nul\0", "/x/a.pdf", "x//a.pdf", "x/", "../up.pdf", "y/" + "ü" * 200 + ".pdf"}
+    # As a path, "x" would have to be both a file and a folder.
+    stored = {key: key.encode() for key in ODD_KEYS if key not in {*refused, "x", "k/" * 900 + "k"}}
+    bucket = ObjectFolder(spark, tmp_path / "bucket")
+    bucket.put(spark.createDataFrame(list(stored.items()), "s3_key string, content binary"))
+    assert {key: (tmp_path / "bucket" / key).read_bytes() for key in stored} == stored
+
+    fetched = rows(bucket.fetch(Wanted.of(keys_of(spark, [*stored, *refused, *ABSENT_KEYS]))))
+    assert {row["s3_key"]: row["content"] for row in fetched} == dict.fromkeys([*refused, *ABSENT_KEYS]) | stored
+    assert {row["s3_key"] for row in fetched if row["fetch_error"]} == refused
+    with pytest.raises(Exception, match="names no file"):
+        bucket.put(keys_of(spark, ["../up.pdf"]).withColumn("content", F.lit("")))
     assert [path.name for path in tmp_path.iterdir()] == ["bucket"]
-    assert (tmp_path / "bucket/x/a.pdf").exists() != flat
+
+
+def test_a_late_write_lists_and_opens_no_more_than_an_early_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "SHELF_ENTRIES", 3)
+    table, matching, load, costs = Table(spark, tmp_path, "id long"), files.matching, Table._load, []
+
+    def counted_matching(*arguments):
+        costs[-1] += len(found := matching(*arguments))
+        return found
+
+    def counted_load(self, commits, schema=None):
+        costs[-1] += len(commits)
+        return load(self, commits, schema)
+
+    monkeypatch.setattr(files, "matching", counted_matching)
+    monkeypatch.setattr(Table, "_load", counted_load)
+    for number in range(38):
+        costs.append(0)
+        table.append_new(spark.range(0, number + 1, 1, 1), "id", f"batch-{number}")
+    assert max(costs[20:]) <= max(costs[:20])
+    assert column(table.read(), "id") == list(range(38))
+
+
+def test_reading_from_a_mark_skips_older_writes(spark, tmp_path):
+    table = Table(spark, tmp_path, "id long")
+    for mark in (5, 9, 7, 12):
+        table.append(spark.range(mark, mark + 1), mark=mark)
+    assert [column(table.read_from(mark), "id") for mark in (6, 10, 13)] == [[7, 9, 12], [12], []]
 
 
 def test_inventory_files_keep_their_line_numbers_across_splits(spark, tmp_path):

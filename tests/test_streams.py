@@ -13,7 +13,22 @@ import pytest
 from quiremill.settings import Settings
 from quiremill.sinks.tables import Table
 from quiremill.streaming import intake, pages, updates
-from tests.helpers import arrow_table, assert_same, at, column, delivery, grouped, lane_of, rows, table_rows, update
+from quiremill.workspace import Workspace
+from tests.awkward_tables import awkward_tables
+from tests.helpers import (
+    arrow_table,
+    assert_same,
+    at,
+    column,
+    delivery,
+    grouped,
+    lane_of,
+    rows,
+    table_rows,
+    update,
+    write_tables,
+    written,
+)
 from tests.pdf_samples import text_pdf
 
 
@@ -43,6 +58,81 @@ def test_a_stop_in_every_batch_changes_nothing(spark, data_dir, defined, tmp_pat
     assert_same(result, defined(job.__name__))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        intake.ingest_stream,
+        updates.stream_state,
+        updates.stream_metrics,
+        updates.stream_stalled_work,
+        pages.stream_pack_pages,
+        pages.stream_chunk_handoff,
+        pages.stream_completion_events,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_single_file_that_has_grown_gives_the_result_of_a_fresh_run(spark, tmp_path, side_by_side, job):
+    tables = awkward_tables(2)
+    early = {name: own if name in ("pdf_objects", "file_state") else own[::9] for name, own in tables.items()}
+
+    def run_both_ways(job) -> list:
+        folder = tmp_path / job.__name__
+        job(spark, write_tables(folder / "data", **early), folder / "a")
+        data_dir = write_tables(folder / "data", **tables)
+        # A page's place in the packing depends on the order of arrival.
+        return [rows(job(spark, data_dir, folder / output).drop("chunk_no", "slot")) for output in "ab"]
+
+    assert_same(*side_by_side(run_both_ways))
+
+
+def done(key: str, total_pages: int) -> tuple:
+    return key, "done", 0, total_pages, total_pages, None, None
+
+
+def test_a_completion_is_sent_once_whether_text_or_state_comes_first(spark, tmp_path):
+    def announced_after(states: list[tuple], texts: list[tuple]) -> list[str]:
+        arrive(tmp_path, "file_state", states)
+        if texts:
+            arrive(tmp_path, "page_texts", [(*page, "text", at(0)) for page in texts])
+        return column(pages.stream_completion_events(spark, tmp_path, tmp_path / "output"), "s3_key")
+
+    assert announced_after([done("state first", 2)], [("state first", 0), ("text first", 0)]) == []
+    assert announced_after([done("text first", 1)], []) == ["text first"]
+    assert announced_after([], [("state first", 1), ("text first", 0)]) == ["state first", "text first"]
+
+
+def test_a_running_stream_notices_new_state_and_a_grown_file(spark, tmp_path):
+    def write_texts(*keys: str) -> None:
+        pq.write_table(arrow_table("page_texts", [(key, 0, "text", at(0)) for key in keys]), tmp_path / ".draft")
+        (tmp_path / ".draft").rename(tmp_path / "page_texts.parquet")
+
+    arrive(tmp_path, "file_state", [done("state first", 1)])
+    write_texts("text first")
+    output = tmp_path / "output"
+    waiting, outbox = (Table(spark, output / name, "s3_key string") for name in ("waiting_pages", "outbox/completions"))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(pages.stream_completion_events, spark, tmp_path, output, Settings(poll_seconds=1))
+
+        def wait_for(table: Table, key: str) -> None:
+            deadline = time.monotonic() + 120
+            while key not in column(table.read(), "s3_key"):
+                assert not running.done() and time.monotonic() < deadline
+                time.sleep(0.3)
+
+        try:
+            wait_for(waiting, "text first")
+            arrive(tmp_path, "file_state", [done("text first", 1)])
+            wait_for(outbox, "text first")
+            write_texts("text first", "state first")
+            wait_for(outbox, "state first")
+            for query in spark.streams.active:
+                query.processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert column(running.result(), "s3_key") == ["state first", "text first"]
+
+
 def test_open_chunks_survive_batches_and_stops(spark, data_dir, tmp_path, with_stops):
     result, stops = with_stops(partial(pages.stream_pack_pages, spark, data_dir), tmp_path)
     results = rows(result)
@@ -70,7 +160,9 @@ def test_an_alert_is_raised_when_due_and_taken_back_by_a_late_event(spark, tmp_p
     assert alerts_after(update(4, "done", 70)) == []
 
 
-def test_a_late_done_can_unset_the_page_counter(spark, tmp_path):
+def test_a_late_done_can_unset_the_page_counter_without_a_look_at_the_log(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Workspace, "input")
+
     def counter_after(*events: tuple) -> list:
         arrive(tmp_path, "state_events", list(events))
         return column(updates.stream_state(spark, tmp_path, tmp_path / "output"), "pages_processed")
@@ -88,14 +180,15 @@ def test_captured_deliveries_are_typed_and_kept_once(spark, tmp_path, with_stops
     capture = tmp_path / "capture"
     capture.mkdir()
     for number, captured in enumerate([first, second, first]):
-        (capture / f"{number}.json").write_text(json.dumps(captured) + "\n")
+        (capture / f"{number}.json").write_text(json.dumps(captured) + '\n{"ReceiptHandle": "h2", "Bo\n')
 
     result, stops = with_stops(partial(intake.stream_message_intake, spark, capture), tmp_path)
-    assert stops == 3
+    assert stops == 6
     assert sorted(tuple(row.values()) for row in rows(result)) == [
         ("h1", "m", "", 1, None, None, at(1.000002)),
         ("h2", "m", None, 2, at(0.001), "s", at(40)),
     ]
+    assert written(spark, tmp_path, "quarantine/captured_lines") == [{"line": '{"ReceiptHandle": "h2", "Bo'}]
 
 
 def test_a_running_ingest_serves_deliveries_as_they_arrive(spark, tmp_path):
