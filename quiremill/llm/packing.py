@@ -71,7 +71,8 @@ def _plan_shards(docs: DataFrame, shard_bytes: int) -> tuple[Column, int, int, f
     """
     language = F.pmod(F.xxhash64("lang" if "lang" in docs.columns else F.lit(0)), F.lit(_LANGUAGE_BUCKETS)).cast("int")
     stretches, n_docs, n_bytes = np.zeros(_LANGUAGE_BUCKETS), 0, 0
-    for bucket, count, size in docs.groupBy(language).agg(F.count("*"), F.sum(F.octet_length(text_or_empty()))).collect():
+    totals = docs.groupBy(language).agg(F.count("*"), F.sum(F.octet_length(text_or_empty())))
+    for bucket, count, size in totals.collect():
         stretches[bucket] = size + count * _DOCUMENT_OVERHEAD_BYTES
         n_docs, n_bytes = n_docs + count, n_bytes + size
     n_shards = max(1, math.ceil(stretches.sum() / shard_bytes))
@@ -105,7 +106,8 @@ def pack(
     context = docs.sparkSession.sparkContext
     definition = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text(encoding="utf-8")
     shard, n_shards, n_docs, mean_bytes = _plan_shards(docs, shard_bytes)
-    texts = docs.select(shard.alias("shard"), F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    text = F.make_valid_utf8(text_or_empty()).alias("text")
+    texts = docs.select(shard.alias("shard"), F.col("doc_id").cast("long"), text)
     # Both have a fixed size: a vocabulary file and one weight per term bucket.
     shared = context.broadcast((definition, inverse_frequencies(texts, n_docs)))
 

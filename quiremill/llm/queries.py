@@ -53,8 +53,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others of the whole table with the highest inner product."""
-    embeddings = _read(spark, data_dir, "embeddings")
-    vectors = embeddings.select(F.col("vec_id").alias("id"), threshold_search.quantize(F.col("embedding")).alias("vector"))
+    vector = threshold_search.quantize(F.col("embedding")).alias("vector")
+    vectors = _read(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), vector)
     return threshold_search.top_k(vectors, vectors.where("id % 50 = 0"), k=5)
 
 

@@ -89,7 +89,8 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
 
 
 def _kind(candidate: Column) -> Column:
-    return F.coalesce(*[F.when(candidate.rlike(f"^{start}"), kind) for kind, start in FORMATS.items()], F.lit("generic"))
+    known = [F.when(candidate.rlike(f"^{start}"), kind) for kind, start in FORMATS.items()]
+    return F.coalesce(*known, F.lit("generic"))
 
 
 def _mentions(text: Column, words: Iterable[str]) -> Column:

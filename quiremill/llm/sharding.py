@@ -58,10 +58,9 @@ def _split(sizes: DataFrame, known_bits: int, bits: int, limit: int) -> DataFram
     splittable = (F.count("*") > 1) | ~F.bool_and("one_key")
     buckets = paths.groupBy("length", "prefix").agg(((F.sum("bytes") > limit) & splittable).alias("splits"))
     depths = lookup(paths, buckets, ["length", "prefix"]).groupBy("slot", "bytes", "one_key")
-    too_large = F.col("bytes") > limit
-    return depths.agg((known_bits + F.count_if("splits")).cast("int").alias("depth")).select(
-        "slot", "depth", (too_large & F.col("one_key")).alias("overflows"), (too_large & ~F.col("one_key")).alias("open")
-    )
+    depths = depths.agg((known_bits + F.count_if("splits")).cast("int").alias("depth"))
+    too_large, one_key = F.col("bytes") > limit, F.col("one_key")
+    return depths.withColumns({"overflows": too_large & one_key, "open": too_large & ~one_key}).drop("bytes", "one_key")
 
 
 def build_directory(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> list[Level]:

@@ -73,7 +73,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}, not {default!r}")
     rules = _distinct_rules(rules)
-    labels, path_lengths, n_rules = rules.agg(F.collect_set("labels"), F.collect_set("path_length"), F.count("*")).first()
+    shapes = rules.agg(F.collect_set("labels"), F.collect_set("path_length"), F.count("*"))
+    labels, path_lengths, n_rules = shapes.first()
     parts = split_url(text_or_empty("url"))
 
     universe = pages.select(F.explode(let(parts, lambda url: _keys_of(url, labels, path_lengths))).alias("key"))

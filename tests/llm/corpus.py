@@ -48,7 +48,7 @@ def odd_documents() -> list[tuple]:
 def frame(spark, documents: list[tuple], clashing: bool = False) -> DataFrame:
     """A table of (doc_id, text) in three partitions. Some languages and sources are null."""
     records = [
-        (doc_id, text, ["en", "fr", None][len(text or "") % 3], ["web", None][(doc_id or 0) % 2], text and len(text) or 0)
+        (doc_id, text, ["en", "fr", None][len(text or "") % 3], ["web", None][(doc_id or 0) % 2], len(text or ""))
         for doc_id, text in documents
     ]
     docs = spark.createDataFrame(arrow_table("documents", records)).coalesce(3)

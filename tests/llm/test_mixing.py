@@ -29,7 +29,8 @@ def skewed(spark):
 
 
 def shares(mixed: list[dict], dimension: str, weight: str) -> dict:
-    tokens = {value: sum(row["n_tokens"] * row[weight] for row in own) for value, own in grouped(mixed, dimension).items()}
+    groups = grouped(mixed, dimension)
+    tokens = {value: sum(row["n_tokens"] * row[weight] for row in own) for value, own in groups.items()}
     return {value: count / sum(tokens.values()) for value, count in tokens.items()}
 
 
@@ -64,7 +65,7 @@ def test_odd_rows_get_flattened_shares(spark):
     mixed = rows(mixing.mix(mixing.describe(frame(spark, documents, clashing=True))))
     assert bag(mixed, "doc_id", "text") == Counter(documents)
     assert all(0 <= row["probability"] <= 1 for row in mixed) and any(row["sampled"] for row in mixed)
-    assert bag([row for row in mixed if row["topic"] != "general"], "doc_id", "topic") == {(1, "legal"): 1, (2, "code"): 1}
+    assert {row["doc_id"]: row["topic"] for row in mixed if row["topic"] != "general"} == {1: "legal", 2: "code"}
     assert_untouched(mixed)
 
 

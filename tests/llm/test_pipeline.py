@@ -52,7 +52,8 @@ def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark):
 def test_empty_tables_give_no_rows(spark, given_dir, tmp_path, side_by_side, job):
     def run(job) -> list[dict]:
         for name in ("documents", "embeddings", "pages"):
-            spark.read.parquet(table_path(given_dir, name)).limit(0).write.parquet(table_path(tmp_path / job.__name__, name))
+            empty = spark.read.parquet(table_path(given_dir, name)).limit(0)
+            empty.write.parquet(table_path(tmp_path / job.__name__, name))
         return rows(job(spark, tmp_path / job.__name__))
 
     assert side_by_side(run) == []

@@ -66,13 +66,14 @@ def test_each_rule_sets_its_own_bit(ledger):
 
 
 def test_ablations_tell_what_each_switched_policy_keeps(ledger):
-    entries, policies = rows(ledger), {policy.version: policy for policy in quality.POLICIES}
+    entries = ledger.select("failure_bits", "n_words").collect()
+    policies = {policy.version: policy for policy in quality.POLICIES}
     report = rows(quality.ablations(ledger))
-    assert {(row["policy"], row["kept_docs"]) for row in report} == {("v1-base", 8), ("v2-standard", 4), ("v3-strict", 1)}
+    assert set(bag(report, "policy", "kept_docs")) == {("v1-base", 8), ("v2-standard", 4), ("v3-strict", 1)}
     for row in report:
         mask, bit = policies[row["policy"]].mask, quality.Policy.of("", row["rule"]).mask
-        flipped = [one for one in entries if bool(one["failure_bits"] & mask) != bool(one["failure_bits"] & (mask ^ bit))]
-        expected = bool(mask & bit), len(flipped), sum(one["n_words"] for one in flipped)
+        flipped = [words for bits, words in entries if bool(bits & mask) != bool(bits & (mask ^ bit))]
+        expected = bool(mask & bit), len(flipped), sum(flipped)
         assert (row["enabled"], row["flipped_docs"], row["flipped_words"]) == expected
 
 

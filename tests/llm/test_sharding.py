@@ -18,7 +18,7 @@ def split_one_by_one(members: list[dict], limit: int, prefix: str = "") -> dict[
     if sum(map(size, members)) <= limit:
         return {row["doc_id"]: f"s{prefix}" for row in members}
     halves = grouped(members, lambda row: row["bits"][: len(prefix) + 1])
-    return {doc: shard for longer, half in halves.items() for doc, shard in split_one_by_one(half, limit, longer).items()}
+    return {doc: shard for bits, half in halves.items() for doc, shard in split_one_by_one(half, limit, bits).items()}
 
 
 def test_only_oversized_buckets_split(spark, no_broadcasts):
@@ -32,7 +32,8 @@ def test_only_oversized_buckets_split(spark, no_broadcasts):
 
 def test_odd_rows_and_a_flood_of_equal_ones_are_written_within_the_limit(spark, tmp_path):
     documents = [*odd_documents(), *[(1, prose(1, 100))] * 60]
-    stored = rows(sharding.write_shards(frame(spark, documents, clashing=True), str(tmp_path / "out"), shard_bytes=5_000))
+    docs = frame(spark, documents, clashing=True)
+    stored = rows(sharding.write_shards(docs, str(tmp_path / "out"), shard_bytes=5_000))
     assert bag(stored, "doc_id", "text") == Counter(documents)
     assert_untouched(stored)
     for shard, members in grouped(stored, "shard").items():

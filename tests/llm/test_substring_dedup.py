@@ -59,7 +59,7 @@ def test_the_sample_corpus_matches_a_count_of_all_windows(spark, given_dir):
 
 
 def test_odd_rows_and_the_exact_length_of_a_repeat(spark):
-    just_enough, one_short = "".join(random.Random(1).choices("abc", k=200)), "".join(random.Random(2).choices("abc", k=199))
+    just_enough, one_short = ("".join(random.Random(size).choices("abc", k=size)) for size in (200, 199))
     halves = prose(3, 45)
     documents = [
         *[(1, f"<{just_enough}>"), (2, f"[{just_enough}]"), (3, f"<{one_short}>"), (4, f"[{one_short}]")],
