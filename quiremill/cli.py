@@ -9,6 +9,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,18 +18,23 @@ from quiremill.session import build_session
 from quiremill.settings import Settings
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of `plans` and `streaming` that takes a session and a data folder, by name."""
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of these modules that takes a session and a data folder, by name."""
     found = {}
-    for package in (plans, streaming):
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                is_job = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if is_job and function.__module__ == entry.name and not name.startswith("_"):
-                    found[name] = function
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_job = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+            if is_job and function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
     return dict(sorted(found.items()))
 
 
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of `plans` and `streaming`."""
+    entries = [entry for top in (plans, streaming) for entry in pkgutil.iter_modules(top.__path__, f"{top.__name__}.")]
+    return jobs_of(*[importlib.import_module(entry.name) for entry in entries])
+
+
 def _add_options(parser: argparse.ArgumentParser, takes: Sequence[str]) -> None:
     parser.add_argument("--data-dir", required=True, help="folder of the input tables")
     if "output_dir" in takes:
@@ -45,10 +51,10 @@ def _add_options(parser: argparse.ArgumentParser, takes: Sequence[str]) -> None:
             group.add_argument(f"--{setting.name.replace('_', '-')}", help=f"{purpose} (default: %(default)s)", **how)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: dict[str, Callable[..., DataFrame]] | None = None) -> None:
     parser = argparse.ArgumentParser("quiremill", description="Turn collections of documents into page-level tables.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

@@ -245,5 +245,9 @@ def test_upkeep_loses_no_page_and_keeps_the_registry_in_step(spark, awkward_dir,
 
     retired = {*column(purged, "chunk_key"), *column(moved, "old_chunk_key")}
     assert moved and not retired & set(column(workspace.registry.read(), "chunk_key"))
-    assert retired <= set(column(maintenance.list_unused_chunk_files(spark, awkward_dir, tmp_path), "file_key"))
+    unused_now, unused_later = (
+        set(column(maintenance.list_unused_chunk_files(spark, awkward_dir, tmp_path, Settings(now=now)), "file_key"))
+        for now in (None, (dt.datetime.now(dt.UTC) + dt.timedelta(hours=25)).isoformat())
+    )
+    assert retired <= unused_later and retired - unused_now == {key for key in retired if (tmp_path / key).exists()}
     assert rows(workspace.chunk_outbox.read()) == []
