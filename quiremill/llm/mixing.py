@@ -27,6 +27,8 @@ Targets = Mapping[str, Mapping[str | None, float]]
 
 # A dimension's default shares are its natural ones to this power: 1 leaves them as they are, 0 makes them equal.
 EXPONENTS = {"source": 0.5, "lang": 0.7, "topic": 0.9}
+# No default share exceeds the natural one by more, or one tiny source would shrink the whole sample to its size.
+MAX_BOOST = 1.5
 
 # For corpora without a topic column: a text has the first topic of which it holds a cue, and else is general.
 TOPIC_CUES = {
@@ -38,7 +40,7 @@ TOPIC_CUES = {
 MAX_CELLS = 1_000_000
 _TOLERANCE = 1e-9
 _SWEEPS = 1_000
-_BUDGET_STEP = 0.97
+_BUDGET_PRECISION = 1.01
 
 
 @dataclass(frozen=True)
@@ -69,15 +71,28 @@ def count_tokens(docs: DataFrame, dimensions: list[str]) -> DataFrame:
     return store(docs.groupBy(*values).agg(F.sum(F.greatest("n_tokens", F.lit(0))).alias("n_tokens")), "token-counts")
 
 
+def _shares_under(weights: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
+    """Shares in proportion to the weights, except that what exceeds a ceiling goes to the others."""
+    capped = np.zeros(len(weights), bool)
+    while True:
+        shares = np.where(capped, ceilings, weights * (1 - ceilings[capped].sum()) / (weights[~capped].sum() or 1))
+        if (shares <= ceilings).all():
+            return shares
+        capped |= shares > ceilings
+
+
 def tempered_targets(counts: DataFrame, exponents: Mapping[str, float] = EXPONENTS) -> Targets:
     """Targets that flatten the natural shares. Values too many to name within `MAX_CELLS` share one weight."""
     most = int(MAX_CELLS ** (1 / len(exponents))) - 1
     targets = {}
     for name, exponent in exponents.items():
-        weights = counts.where("n_tokens > 0").groupBy(name).agg((F.sum("n_tokens") ** exponent).alias("weight"))
-        named = dict(weights.dropna().orderBy(F.desc("weight"), name).take(most))
-        is_rest = F.col(name).isNull() | ~F.col(name).isin(list(named))
-        targets[name] = named | {None: weights.where(is_rest).agg(F.sum("weight")).first()[0] or 0.0}
+        sizes = counts.where("n_tokens > 0").groupBy(name).agg(F.sum("n_tokens").alias("tokens"))
+        named = [value for value, _ in sizes.dropna().orderBy(F.desc("tokens"), name).take(most)]
+        pooled = sizes.groupBy(F.when(F.col(name).isin(named), F.col(name)).alias("value"))
+        pooled = pooled.agg(F.sum("tokens"), F.sum(F.col("tokens") ** exponent)).toArrow().sort_by("value")
+        tokens, weights = pooled[1].to_numpy(), pooled[2].to_numpy()
+        shares = _shares_under(weights, MAX_BOOST * tokens / max(tokens.sum(), 1))
+        targets[name] = dict(zip(pooled["value"].to_pylist(), shares.tolist()))
     return targets
 
 
@@ -119,13 +134,14 @@ def calibrate(tokens: np.ndarray, codes: list[np.ndarray], shares: list[np.ndarr
     for code, share in zip(codes, shares):
         budget = min(budget, (np.bincount(code, tokens, len(share))[share > 0] / share[share > 0]).min())
 
-    uncapped_budget = 1 / weights[tokens > 0].max()
-    while budget > uncapped_budget:
-        probabilities, fits = rake(tokens, codes, [budget * share for share in shares], 1.0)
-        if fits:
-            return probabilities
-        budget = max(uncapped_budget, budget * _BUDGET_STEP)
-    return np.minimum(weights * budget, 1.0)
+    # A sample always fits if it is so small that no probability reaches 1. Larger ones are found by bisection.
+    fitting = min(budget, 1 / weights[tokens > 0].max())
+    best, trial = np.minimum(weights * fitting, 1.0), budget
+    while budget > fitting * _BUDGET_PRECISION:
+        probabilities, fits = rake(tokens, codes, [trial * share for share in shares], 1.0)
+        best, fitting, budget = (probabilities, trial, budget) if fits else (best, fitting, trial)
+        trial = math.sqrt(fitting * budget)
+    return best
 
 
 def fit_mixture(counts: DataFrame, targets: Targets, budget: float = math.inf) -> Mixture:

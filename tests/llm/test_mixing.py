@@ -54,6 +54,14 @@ def test_the_budget_is_met_and_the_draw_ignores_partitioning(spark, skewed):
     assert first == again != reseeded
 
 
+def test_default_targets_flatten_a_hot_source_without_bowing_to_a_tiny_one(spark, skewed):
+    counts = mixing.count_tokens(skewed, list(mixing.EXPONENTS)).union(spark.sql("select 'tiny', 'en', 'art', 1"))
+    targets = mixing.tempered_targets(counts)
+    mixture = mixing.fit_mixture(counts, targets)
+    assert 0.4 < targets["source"]["web"] < 0.5 and mixture.largest_miss < 1e-6
+    assert mixture.tokens > 0.6 * sum(mixture.cells["tokens"].to_pylist())
+
+
 def test_targets_that_exclude_each_other_give_a_usable_compromise():
     same = np.array([0, 1])
     probabilities = mixing.calibrate(np.ones(2), [same, same], [np.array([0.9, 0.1]), np.array([0.2, 0.8])], np.inf)
