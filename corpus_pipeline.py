@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the cluster's shared folder
-and read again, so a lost executor never costs more than the stage at hand.
+and read again, so a lost executor never costs more than the stage at hand. A stage's working tables go when it ends.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quiremill.llm import line_dedup, mixing, packing, quality, simhash
-from quiremill.llm.documents import store
 from quiremill.llm.queries import piece_digests
+from quiremill.session import freeing_shuffles, scratch_path, scratch_scope
 from quiremill.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -58,5 +58,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder. Further columns are dropped, and no rows give no rows."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_scope(spark), freeing_shuffles(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
