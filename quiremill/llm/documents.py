@@ -29,14 +29,16 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark stored rows of numbers, short names and arrays for broadcasting, if they are measured to be small.
-
-    Larger tables are returned as they are, and a join then shuffles both of its sides.
-    """
+def is_small(rows: DataFrame) -> bool:
+    """Measure whether stored rows of numbers, short names and arrays are few enough to broadcast."""
     arrays = [F.size(field.name) for field in rows.schema if isinstance(field.dataType, ArrayType)]
     (values,) = rows.agg(F.sum(sum(arrays, F.lit(len(rows.columns))))).first()
-    return F.broadcast(rows) if (values or 0) * _VALUE_BYTES <= BROADCAST_BYTES else rows
+    return (values or 0) * _VALUE_BYTES <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Larger tables are returned as they are, and a join then shuffles both of its sides."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -52,11 +54,25 @@ def attach(docs: DataFrame, decisions: DataFrame) -> tuple[DataFrame, str]:
 
     `decisions` has the columns of `KEY` and at most one row for each key.
     """
+    return _join_by_key(docs, broadcast_if_small(decisions), "left")
+
+
+def attach_bulky(docs: DataFrame, decisions: DataFrame) -> tuple[DataFrame, str]:
+    """As `attach`, for decisions that grow with the texts and so are never broadcast. Undecided documents go.
+
+    While the decided ones are few, the others are dropped before the shuffle.
+    """
+    keys = decisions.select(KEY)
+    if is_small(keys):
+        docs, _ = _join_by_key(docs, F.broadcast(keys), "left_semi")
+    return _join_by_key(docs, decisions.hint("merge"), "inner")
+
+
+def _join_by_key(docs: DataFrame, decisions: DataFrame, how: str) -> tuple[DataFrame, str]:
     name = unused_name(docs, "decision")
     decision = F.col(name)
-    side = broadcast_if_small(decisions).select(F.struct("*").alias(name))
     same_key = F.col("doc_id").eqNullSafe(decision["doc_id"]) & (F.xxhash64("text") == decision["text_hash"])
-    return docs.join(side, same_key, "left"), name
+    return docs.join(decisions.select(F.struct("*").alias(name)), same_key, how), name
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:

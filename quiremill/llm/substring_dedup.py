@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiremill.llm.batches import blocks, flat_bytes, ranges, run_starts
-from quiremill.llm.documents import KEY, attach, store, text_hash, with_text
+from quiremill.llm.documents import KEY, attach, attach_bulky, store, text_hash, with_text
 from quiremill.llm.expressions import let, text_or_empty
 from quiremill.llm.suffix_array import common_prefixes, suffix_array
 from quiremill.operators.joins import lookup
@@ -117,7 +117,7 @@ def _shared_pieces(docs: DataFrame, min_bytes: int, shard_pieces: int) -> DataFr
     wanted = store(wanted, "wanted-pieces")
 
     def cut(chosen: DataFrame, copies: int) -> DataFrame:
-        joined, decision = attach(docs.select("doc_id", "text"), chosen)
+        joined, decision = attach_bulky(docs.select("doc_id", "text"), chosen)
         pieces = joined.select(f"{decision}.*", _utf8().alias("text")).select(*KEY, "text", F.inline("pieces"))
         content = F.substring("text", F.col("start") + 1, F.col("windows") + (min_bytes - 1))
         return pieces.select(*KEY, "start", "shard", "salted", F.lit(copies).alias("copies"), content.alias("piece"))
