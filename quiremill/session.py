@@ -66,12 +66,13 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
     A job of several large shuffles then needs local disk only for the largest of them.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
+    was_off = spark.conf.get(_FREE_SHUFFLES) != "true"
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLES, "false")
 
 
 @contextmanager
