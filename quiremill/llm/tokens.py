@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,12 @@ from tokenizers import Tokenizer, pre_tokenizers
 from quiremill.llm.batches import flat_bytes
 
 _CACHE_BYTES = 24 * 1024 * 1024
-_WORDS_AT_ONCE = 1_024
+
+_CUT_BEFORE = b" \n.,"
+# A byte-level tokenizer never splits a run of Latin or Cyrillic letters, nor the space before it.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
+# It spells the bytes that aren't visible in Latin-1 as the characters from 256 on.
+_BYTE_SPELLING = {byte: 256 + number for number, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class Words(NamedTuple):
@@ -25,12 +31,16 @@ class Words(NamedTuple):
 
 
 def cut_words(texts: pa.Array) -> Words:
-    """Cut before each space or LF that follows a visible ASCII character or a two-byte one beyond Latin-1's signs."""
+    """Cut before each space, LF, full stop or comma that follows an ASCII letter, and before each space or LF that
+    follows any other character that surely isn't white space.
+    """
     data, offsets = flat_bytes(texts)
-    gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+    gaps = np.flatnonzero(np.logical_or.reduce([data[2:] == byte for byte in _CUT_BEFORE])) + 2
     last, lead = data[gaps - 1], data[gaps - 2]
+    after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    after_visible = (last > 0x20) & (last < 0x7F) | (lead > 0xC2) & (lead < 0xE0)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps[(last > 0x20) & (last < 0x7F) | (lead > 0xC2) & (lead < 0xE0)]] = True
+    is_cut[gaps[after_letter | after_visible & (data[gaps] <= ord(" "))]] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
@@ -54,7 +64,8 @@ class BatchTokenizer:
             and isinstance(first_step, pre_tokenizers.ByteLevel)
             and first_step.use_regex
             and not first_step.add_prefix_space
-            and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+            and not any(token.rstrip or token.single_word or token.content.isalpha() for token in added)
+            and not any(byte in token.content.encode() for token in added for byte in _CUT_BEFORE)
         )
         self._forget()
 
@@ -62,14 +73,20 @@ class BatchTokenizer:
         self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        ids, counts = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
-        step = _WORDS_AT_ONCE if self._by_word else 1
-        for start in range(0, len(texts), step):
-            some = texts[start : start + step].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        return pa.LargeListArray.from_arrays(np.cumsum(np.concatenate(counts)), np.concatenate(ids))
+        """Plain words go straight to the tokenizer's model, which takes a third of the time of all its steps."""
+        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+
+        def ids_of(text: str, is_plain: bool) -> list[int]:
+            if is_plain and self._by_word:
+                return [token.id for token in tokenize(text.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+            return encode(text, add_special_tokens=False).ids
+
+        ids, ends = array("I"), [0]
+        plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for own in map(ids_of, texts.to_numpy(zero_copy_only=False), plain.tolist()):
+            ids.fromlist(own)
+            ends.append(len(ids))
+        return pa.LargeListArray.from_arrays(np.array(ends), np.array(ids, np.uint32))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         if self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
