@@ -21,6 +21,7 @@ TERM_BUCKETS = 2**20
 
 _AROUND_TERMS = " \t\n\x0b\x0c\r!\"#$%&'()*,.:;<>?[]{}|"
 _COUNT_BYTES = 4 * 1024 * 1024
+_DENSE_SHARE = 1 / 24
 
 
 class Postings(NamedTuple):
@@ -67,26 +68,34 @@ def inverse_frequencies(texts: DataFrame, n_docs: int) -> np.ndarray:
 
 
 class ShardIndex:
-    """An inverted index that finds the documents of a shard that resemble one of them."""
+    """An inverted index that finds the documents of a shard that resemble one of them.
+
+    The postings of a common term are kept as a row with one weight per document, which is far quicker to add up.
+    """
 
     def __init__(self, words: Words, relative_lengths: np.ndarray, idf: np.ndarray):
         term, doc, count, buckets = postings_of(words)
-        term_idf = idf[buckets]
+        term_idf, n_docs = idf[buckets], len(relative_lengths)
         # A term without weight, or in one document only, adds nothing to any other document's score.
         useful = ((np.bincount(term, minlength=len(buckets)) > 1) & (term_idf > 0))[term]
-        self._term, self._doc, count = term[useful], doc[useful], count[useful]
+        term, self._doc, count = term[useful], doc[useful], count[useful]
         damping = K1 * (1 - B + B * relative_lengths)
-        self._weight = term_idf[self._term] * count * (K1 + 1) / (count + damping[self._doc])
+        self._weight = term_idf[term] * count * (K1 + 1) / (count + damping[self._doc])
 
-        self._n_docs = len(relative_lengths)
-        self._term_sizes = np.bincount(self._term, minlength=len(buckets))
+        self._term_sizes = np.bincount(term, minlength=len(buckets))
         self._term_starts = np.cumsum(self._term_sizes) - self._term_sizes
-        self._by_doc = np.argsort(self._doc, kind="stable")
-        self._doc_starts = np.searchsorted(self._doc[self._by_doc], np.arange(self._n_docs + 1))
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Each document's BM25 score for the query made of the seed's most telling terms."""
-        own = self._by_doc[self._doc_starts[seed] : self._doc_starts[seed + 1]]
-        query = self._term[own[np.argsort(-self._weight[own], kind="stable")[:query_terms]]]
-        hits = ranges(self._term_starts[query], self._term_sizes[query])
-        return np.bincount(self._doc[hits], self._weight[hits], self._n_docs)
+        self._is_common = self._term_sizes > n_docs * _DENSE_SHARE
+        self._row_of, common = np.cumsum(self._is_common) - 1, self._is_common[term]
+        self._rows = np.zeros((self._is_common.sum(), n_docs), np.float32)
+        self._rows[self._row_of[term[common]], self._doc[common]] = self._weight[common]
+
+        by_doc = np.sort(self._doc.astype(np.int64) << 32 | term)
+        self._doc_terms, self._doc_starts = by_doc & 2**32 - 1, np.searchsorted(by_doc >> 32, np.arange(n_docs + 1))
+
+    def scores(self, seed: int) -> np.ndarray:
+        """Each document's BM25 score for the query made of all the seed's terms."""
+        query = self._doc_terms[self._doc_starts[seed] : self._doc_starts[seed + 1]]
+        common, rare = query[self._is_common[query]], query[~self._is_common[query]]
+        scores = self._rows[self._row_of[common]].sum(axis=0)
+        hits = ranges(self._term_starts[rare], self._term_sizes[rare])
+        return scores + np.bincount(self._doc[hits], self._weight[hits], len(scores))

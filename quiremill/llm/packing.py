@@ -28,7 +28,6 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2_048
 END_ID = 1
 SHARD_BYTES = 4 * 1024 * 1024
-QUERY_TERMS = 64
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -87,13 +86,12 @@ def pack(
     sequence_tokens: int = SEQUENCE_TOKENS,
     end_id: int = END_ID,
     shard_bytes: int = SHARD_BYTES,
-    query_terms: int = QUERY_TERMS,
 ) -> DataFrame:
     """One row per piece of a document in a sequence. Each token of each document lies in exactly one piece.
 
     A document is its text's ids followed by `end_id`, `doc_tokens` in all. A piece holds `length` of them from
     `start` on, as little-endian 32-bit `token_ids`, at `offset` in its sequence. Its `similarity` is the BM25 score
-    for the seed's `query_terms` most telling terms: null for the seed itself, and 0 for a document that fills up
+    for the seed's whole text as the query: null for the seed itself, and 0 for a document that fills up
     because no neighbour is left. Equal scores go to the smaller id. Sequence ids are distinct but not consecutive.
     The tokenizer is a `tokenizers` file, by default the byte-level one in the folder that TOKENIZER_DIR names.
 
@@ -117,7 +115,7 @@ def pack(
         ids, sizes = np.insert(ids, firsts[1:], end_id).astype("<u4", copy=False), np.diff(firsts) + 1
         index = ShardIndex(words, np.diff(flat_bytes(block["text"])[1]) / mean_bytes, shared.value[1])
 
-        pieces = fill_sequences(sizes.tolist(), lambda seed: index.scores(seed, query_terms), sequence_tokens)
+        pieces = fill_sequences(sizes.tolist(), index.scores, sequence_tokens)
         doc, start, length, similarity = map(np.array, zip(*pieces))
         sequence, offset = np.divmod(np.cumsum(length) - length, sequence_tokens)
         content = [ids[at : at + count].tobytes() for at, count in zip(firsts[doc] + doc + start, length)]
