@@ -35,6 +35,21 @@ def has_word(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\n\x0b\x0c\r")) != ""
 
 
+def splice(content: Column, spans: Column, filler: bytes = b"", unit: int = 1) -> Column:
+    """Bytes with each of the sorted, disjoint `spans` [start, end), counted in `unit` bytes, replaced by the filler."""
+
+    def joined(whole: Column) -> Column:
+        def gap(start: Column, end: Column) -> Column:
+            size = F.coalesce(unit * (end - start), F.length(whole))
+            return F.substring(whole, unit * start + 1, size).cast("string")
+
+        # Only strings can be joined in one step, and casting leaves their bytes as they are.
+        gaps = F.zip_with(F.array_prepend(spans["end"], 0), spans["start"], gap)
+        return F.call_function("array_join", gaps, F.lit(filler).cast("string")).cast("binary")
+
+    return let(content, joined)
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the columns, so a repeated task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)

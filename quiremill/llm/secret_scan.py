@@ -8,13 +8,14 @@ words cover, the document's path and the neighbouring words.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiremill.llm.documents import KEY, attach, store, text_hash, with_text
-from quiremill.llm.expressions import let, text_or_empty
+from quiremill.llm.expressions import let, splice, text_or_empty
 from quiremill.llm.forest import Forest, fit_forest
 from quiremill.session import scratch_path
 
@@ -163,6 +164,7 @@ def redact(docs: DataFrame, findings: DataFrame, mark: str = "[SECRET]") -> Data
     per_doc = findings.groupBy(KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
     judged, decision = attach(docs, store(per_doc, "secret-spans"))
     spans = F.col(decision)["spans"]
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length("text"))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substring("text", start + 1, end - start))
-    return with_text(judged, F.coalesce(F.array_join(gaps, mark), "text")).drop(decision)
+    # At four bytes per code point, a position is found without walking the text from its start.
+    wide = splice(F.encode("text", "UTF-32"), spans, mark.encode("utf-32-be"), unit=4)
+    marked = F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), wide), "UTF-32")
+    return with_text(judged, F.when(spans.isNull(), F.col("text")).otherwise(marked)).drop(decision)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quiremill.llm.batches import blocks, flat_bytes, ranges, run_starts
 from quiremill.llm.documents import KEY, attach, attach_bulky, store, text_hash, with_text
-from quiremill.llm.expressions import let, text_or_empty
+from quiremill.llm.expressions import splice, text_or_empty
 from quiremill.llm.suffix_array import common_prefixes, suffix_array
 from quiremill.operators.joins import lookup
 
@@ -172,7 +172,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_pieces: in
             yield _repeats_in(block, min_bytes)
 
     shards = _shared_pieces(docs, min_bytes, shard_pieces).repartition("shard").sortWithinPartitions("shard")
-    found = store(shards.mapInArrow(search, "doc_id long, text_hash long, start int, end int, digest binary"), "repeats")
+    found = shards.mapInArrow(search, "doc_id long, text_hash long, start int, end int, digest binary")
+    found = store(found, "repeats")
     # A digest has at most one row per salt.
     reports = found.where("digest is not null").withColumn("n", F.count("*").over(Window.partitionBy("digest")))
     spans = found.where("digest is null").union(reports.where("n > 1").drop("n"))
@@ -194,14 +195,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_pieces: in
         raise ValueError(f"min_bytes must be at least 1, not {min_bytes}")
     judged, decision = attach(docs, store(repeated_spans(docs, min_bytes, shard_pieces), "repeated-spans"))
     spans = F.coalesce(F.col(decision)["spans"], F.array())
-
-    def remainder(content: Column) -> Column:
-        starts = F.array_prepend(spans["end"], 0)
-        ends = F.array_append(spans["start"], F.length(content))
-        gaps = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
-        return F.array_join(gaps, "").cast("binary")
-
     n_bytes = F.length(_utf8()).cast("long")
-    cut = judged.withColumns({"n_bytes": n_bytes, "removed_spans": spans, "kept_bytes": let(_utf8(), remainder)})
+    cut = judged.withColumns({"n_bytes": n_bytes, "removed_spans": spans, "kept_bytes": splice(_utf8(), spans)})
     readable = F.when(F.col("text").isNotNull(), F.make_valid_utf8(F.col("kept_bytes").cast("string")))
     return with_text(cut.drop(decision), readable)
