@@ -132,7 +132,8 @@ def pack(
             yield pieces
 
     # Neighbouring shards share a language, and so most of the words that a task's tokenizer remembers.
-    n_tasks = max(min(n_shards, context.defaultParallelism), math.ceil(n_shards / _SHARDS_PER_TASK))
+    most_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(min(n_shards, context.defaultParallelism), min(most_tasks, math.ceil(n_shards / _SHARDS_PER_TASK)))
     dealt = texts.repartitionById(n_tasks, F.expr(f"int(shard * {n_tasks} div {n_shards})"))
     return dealt.sortWithinPartitions("shard", "doc_id", "text").mapInArrow(pack_partition, PIECES)
 
