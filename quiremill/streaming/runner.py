@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 import threading
+import uuid
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quiremill import files
-from quiremill.session import materialize, scratch_scope
+from quiremill.session import scratch_scope
 from quiremill.sinks.tables import Table
 from quiremill.sources.tables import SCHEMAS, table_path
 from quiremill.workspace import Workspace
@@ -49,10 +49,11 @@ class _GrowingFile:
         if files.count_files(spark, self.folder):
             rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(self.folder))
         count = MIN_BATCHES * math.ceil(size / _PIECE_BYTES / MIN_BATCHES)
-        with scratch_scope(spark):
-            pieces = materialize(rows.repartitionByRange(count, self.arrival), "pieces")
-            for piece in [] if pieces.isEmpty() else sorted(pieces.inputFiles()):
-                files.deliver(spark, unquote(piece), self.folder)
+        draft = f"{self.folder}-drafts/{uuid.uuid4().hex}"
+        rows.repartitionByRange(count, self.arrival).write.parquet(draft)
+        if not spark.read.schema(rows.schema).parquet(draft).isEmpty():
+            for piece in files.matching(spark, f"{draft}/part-*"):
+                files.deliver(spark, piece, self.folder)
         self._landed_version = version
 
 
