@@ -17,7 +17,7 @@ SHELF_ENTRIES = 32
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system and path objects for a path or URI."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

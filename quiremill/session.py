@@ -21,8 +21,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A row can be a whole document, so batches that cross into Python are bounded by bytes as well as rows.
     "spark.sql.execution.arrow.maxBytesPerBatch": "32m",
-    # Opening documents costs far more than reading their bytes, so even small files are worth splitting.
-    "spark.sql.files.openCostInBytes": "256k",
     # Jobs build many small plans, and streams the same ones in every batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -10,7 +10,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from urllib.parse import quote, unquote
 
 from pyarrow import fs
@@ -26,6 +26,7 @@ from quiremill.sources.payloads import origin, with_payloads
 from quiremill.sources.tables import read_table
 
 _MIN_LANE_DOCUMENTS = 100
+_SMALL_TABLE_BYTES = 32 * 1024 * 1024
 
 _OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "gcs")
 _MAX_KEY_BYTES = 1_024
@@ -74,18 +75,37 @@ class ObjectTable:
         return rows.join(self.objects.select("s3_key", "last_modified"), "s3_key", "left")
 
     def fetch_all(self) -> DataFrame:
-        return _as_answers(self.objects)
+        return _as_answers(self._contents())
 
     def fetch(self, wanted: Wanted) -> DataFrame:
         """Just the wanted objects. If the keys are too many to broadcast, rows with an `origin` still stay in place."""
         if wanted.size.can_broadcast or "origin" not in self.objects.columns:
-            found = narrow(self.objects.select("s3_key", "content"), wanted.keys, wanted.size)
+            found = narrow(self._contents(wanted.size.rows // _MIN_LANE_DOCUMENTS), wanted.keys, wanted.size)
         else:
             found = with_payloads(narrow(self.objects.select("s3_key", "origin"), wanted.keys, wanted.size), "content")
         present = narrow(self.objects.select("s3_key"), wanted.keys, wanted.size)
         missing = wanted.keys.join(present, "s3_key", "left_anti")
         return _as_answers(found.unionByName(missing, allowMissingColumns=True))
 
+    @cached_property
+    def _idle_cores_per_file(self) -> int:
+        spark, inputs = self.objects.sparkSession, self.objects._jdf.inputFiles()
+        cores = spark.sparkContext.defaultParallelism // max(len(inputs), 1)
+        is_small = cores > 1 and sum(files.size_bytes(spark, unquote(path)) for path in inputs) <= _SMALL_TABLE_BYTES
+        return cores - 1 if is_small else 0
+
+    def _contents(self, most_lanes: float = math.inf) -> DataFrame:
+        """Keys and contents, never shuffled.
+
+        A table of a few megabytes would be a single task, though opening its documents costs far more than reading
+        them. So each idle core reads it too and keeps a share.
+        """
+        contents, lanes = self.objects.select("s3_key", "content"), min(most_lanes, self._idle_cores_per_file + 1)
+        if lanes <= 1:
+            return contents
+        lane = F.pmod(F.xxhash64("s3_key"), F.lit(lanes))
+        return reduce(DataFrame.union, [contents.where(lane == number) for number in range(lanes)])
+
 
 def _flat_path(key: str) -> str:
     """The percent-encoded key, in several levels if it is too long for one name."""

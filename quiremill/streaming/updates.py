@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from quiremill.functions.times import period_number, period_start, plus_seconds
 from quiremill.operators import state
 from quiremill.operators.joins import lookup
-from quiremill.session import materialize
+from quiremill.session import materialize, run_together
 from quiremill.settings import DEFAULTS, Settings
 from quiremill.streaming.copies import drop_copies
 from quiremill.streaming.runner import StreamJob
@@ -56,12 +56,18 @@ def stream_state(
         events = materialize(events, "updates")
         keys = events.select("s3_key").distinct()
         before = table.read_for(keys).join(keys, "s3_key", "left_semi").select("tallies.*")
-        changed = state.add_tallies(before.unionByName(tally(events)))
-        changed = materialize(changed.withColumn("restarted", state.restarted_by_tallies()), "tallies")
-        pageless.upsert(lookup(events, changed.where("pages is null").select("s3_key"), "s3_key", "left_semi"), batch)
+        paged = before.dropna(subset="pages").select("s3_key").union(events.where("kind = 'page'").select("s3_key"))
 
-        unsure = changed.where(F.col("restarted").isNull()).select("s3_key")
-        if not unsure.isEmpty():
+        def add_up() -> tuple[DataFrame, bool]:
+            added = state.add_tallies(before.unionByName(tally(events)))
+            added = materialize(added.withColumn("restarted", state.restarted_by_tallies()), "tallies")
+            return added, added.where(F.col("restarted").isNull()).isEmpty()
+
+        (changed, all_sure), _ = run_together(
+            spark, add_up, lambda: pageless.upsert(lookup(events, paged.distinct(), "s3_key", "left_anti"), batch)
+        )
+        if not all_sure:
+            unsure = changed.where(F.col("restarted").isNull()).select("s3_key")
             kept = materialize(lookup(pageless.read(), unsure, "s3_key", "left_semi"), "kept-updates")
             answers = state.tallies(kept).select("s3_key", F.col("restarted").alias("answer"))
             changed = changed.join(answers, "s3_key", "left").withColumn("restarted", F.coalesce("restarted", "answer"))

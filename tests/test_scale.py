@@ -145,8 +145,9 @@ def test_too_many_keys_to_broadcast_still_fetch_only_the_wanted_objects(spark, a
 
 
 @pytest.mark.parametrize("job", [pdfs.split_pdf_pages, pdfs.extract_page_text])
-def test_jobs_on_all_documents_shuffle_nothing(spark, awkward_dir, job):
-    assert "Exchange" not in plan_of(job(spark, awkward_dir))
+def test_jobs_on_all_documents_shuffle_nothing_and_use_all_cores(spark, awkward_dir, job):
+    result = job(spark, awkward_dir)
+    assert "Exchange" not in plan_of(result) and result.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_large_objects_of_a_bucket_spread_over_tasks(spark, tmp_path):
