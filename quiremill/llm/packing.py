@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quiremill.llm.batches import blocks, flat_bytes
+from quiremill.llm.batches import blocks, flat_bytes, use_small_batches
 from quiremill.llm.bm25 import ShardIndex, inverse_frequencies
 from quiremill.llm.expressions import text_or_empty, uniform
 from quiremill.llm.tokens import BatchTokenizer, cut_words
@@ -101,6 +101,7 @@ def pack(
     """
     if sequence_tokens < 1:
         raise ValueError(f"sequence_tokens must be at least 1, not {sequence_tokens}")
+    use_small_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     definition = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text(encoding="utf-8")
     shard, n_shards, n_docs, mean_bytes = _plan_shards(docs, shard_bytes)
@@ -130,6 +131,7 @@ def pack(
             pieces = pack_shard(block, tokenizer, max(next_sequence, block["shard"][0].as_py() << 32))
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
+            pa.default_memory_pool().release_unused()
 
     # Neighbouring shards share a language, and so most of the words that a task's tokenizer remembers.
     most_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

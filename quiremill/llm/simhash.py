@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quiremill.llm.batches import use_small_batches
 from quiremill.llm.documents import KEY, attach, store, text_hash, unused_name
 from quiremill.operators.components import connected_components
 from quiremill.operators.joins import lookup
@@ -59,6 +60,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     def of_texts(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py() or b"", shingle_words) for text in texts], pa.int64())
 
+    use_small_batches(docs.sparkSession)
     return docs.select("doc_id", text_hash(), of_texts(F.col("text").cast("binary")).alias("fingerprint"))
 
 
