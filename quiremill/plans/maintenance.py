@@ -24,7 +24,7 @@ from quiremill.plans.audits import done_documents, judge_payloads
 from quiremill.plans.chunks import repack
 from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, Settings
-from quiremill.sinks.chunks import DRAFTS, files_of
+from quiremill.sinks.chunks import files_of
 from quiremill.sources.objects import Wanted, blame_fetch
 from quiremill.sources.payloads import with_payloads
 from quiremill.workspace import Workspace
@@ -214,10 +214,10 @@ def list_unused_chunk_files(
         raise RuntimeError(f"Run {run} is unfinished and may still need files that aren't in the catalogue.")
     now = dt.datetime.fromisoformat(settings.now) if settings.now else dt.datetime.now(dt.UTC)
     key, is_old = F.col("file_key"), F.col("last_modified") < now - dt.timedelta(hours=settings.grace_hours)
-    is_chunk_file = (key.startswith(f"{workspace.chunks.prefix}/") | key.startswith(f"{DRAFTS}/")) & ~key.endswith("/")
-    listed = workspace.all_chunk_files()
+    is_chunk_file = key.startswith(f"{workspace.chunks.prefix}/") & ~key.endswith("/")
+    listed = workspace.with_inherited(workspace.chunks.listing(), "chunk_files", only=is_chunk_file)
     unused = (
-        listed.where(is_chunk_file & is_old)
+        listed.where(is_old)
         .dropDuplicates(["file_key"])
         .join(workspace.chunks.pages().select("chunk_key").distinct(), key == F.col("chunk_key"), "left_anti")
         .join(workspace.registry.read(), key == F.col("chunk_key"), "left")

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from functools import cached_property
 from pkgutil import resolve_name
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -110,20 +110,18 @@ class Workspace:
         return self.table("dead_letters", SCHEMAS["dead_letters"])
 
     def all_announcements(self) -> DataFrame:
-        return self._with_inherited(self.chunk_outbox.read(), "chunk_messages")
+        return self.with_inherited(self.chunk_outbox.read(), "chunk_messages")
 
     def all_dead_letters(self) -> DataFrame:
-        return self._with_inherited(self.dead_letters.read(), "dead_letters")
+        return self.with_inherited(self.dead_letters.read(), "dead_letters")
 
     def all_updates(self) -> DataFrame:
-        return self._with_inherited(self.update_log.read(), "state_events")
+        return self.with_inherited(self.update_log.read(), "state_events")
 
-    def all_chunk_files(self) -> DataFrame:
-        return self._with_inherited(self.chunks.listing(), "chunk_files")
-
-    def _with_inherited(self, own: DataFrame, name: str) -> DataFrame:
+    def with_inherited(self, own: DataFrame, name: str, only: Column | str = "true") -> DataFrame:
+        """The workspace's own rows, and those of the data folder's table of this name if there is one."""
         earlier = self._inherited(name)
-        return own if earlier is None else earlier.unionByName(own)
+        return own if earlier is None else earlier.where(only).unionByName(own)
 
     def commit_chunks(self, changes: DataFrame, run: str, entries: DataFrame | None = None) -> None:
         """Apply changes to the chunk store; then the registry drops the retired chunks and takes `entries`."""
