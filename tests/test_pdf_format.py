@@ -5,7 +5,7 @@ from __future__ import annotations
 import zlib
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from quiremill.functions import payloads
@@ -126,6 +126,7 @@ def test_info_strings():
 
 @settings(max_examples=1_500, deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(5, len(SOUND) - 8), st.sampled_from(b"019 .-/[]<>()R%\\\xff")), max_size=3))
+@example([(466, ord("/")), (481, ord("0"))])
 def test_no_corruption_raises(edits):
     data = bytearray(SOUND)
     for place, byte in edits:
