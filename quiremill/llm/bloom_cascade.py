@@ -21,6 +21,8 @@ from quiremill.llm.documents import store
 # A level travels with each task's plan. This is enough for ten million keys in a universe of a hundred billion.
 MAX_LEVEL_BYTES = 32 * 1024 * 1024
 _LATER_ERROR_RATE = 0.25
+# Parts that are dealt by hash come out a little uneven.
+_PART_HEADROOM = 1.25
 
 
 def _position(key: Column, depth: int, probe: int, n_words: int) -> Column:
@@ -51,11 +53,33 @@ class Cascade:
         return answer.otherwise(len(self.levels) % 2 == 1)
 
 
-def _build_level(keys: DataFrame, count: int, depth: int, error_rate: float) -> Level:
+def _shape(count: float, error_rate: float) -> tuple[int, int]:
+    """The probes per key and the 64-bit words of a level."""
     probes = max(1, round(-math.log2(error_rate)))
-    n_words = math.ceil(count * probes / math.log(2) / 64)
+    return probes, math.ceil(count * probes / math.log(2) / 64)
+
+
+def _first_error_rate(count: float, universe_size: int) -> float:
+    return min(_LATER_ERROR_RATE, max(count, 1) / max(universe_size, 1))
+
+
+def parts_needed(count: int, universe_size: int) -> int:
+    """Into how many parts a list of `count` keys must be dealt, for each part's levels to fit `MAX_LEVEL_BYTES`."""
+
+    def fits(keys: float) -> bool:
+        _, n_words = _shape(keys, _first_error_rate(keys, universe_size))
+        return 8 * n_words <= MAX_LEVEL_BYTES
+
+    parts = 1
+    while not fits(_PART_HEADROOM * count / parts):
+        parts += 1
+    return parts
+
+
+def _build_level(keys: DataFrame, count: int, depth: int, error_rate: float) -> Level:
+    probes, n_words = _shape(count, error_rate)
     if 8 * n_words > MAX_LEVEL_BYTES:
-        raise ValueError(f"{count} keys need a filter of {8 * n_words} bytes; apply the list in parts")
+        raise ValueError(f"{count} keys need a filter of {8 * n_words} bytes; deal them into `parts_needed` lists")
     at = F.explode(F.array(*[_position(F.col("key"), depth, probe, n_words) for probe in range(probes)])).alias("at")
     words = keys.select(at).groupBy(F.shiftright("at", 6)).agg(F.bit_or(F.expr("shiftleft(1L, int(at % 64))")))
     filled = dict(words.collect())
@@ -71,7 +95,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame, universe_size: int) ->
     count = listed.count()
     if count == 0:
         return Cascade(())
-    levels = [_build_level(listed, count, 0, min(_LATER_ERROR_RATE, count / max(universe_size, 1)))]
+    levels = [_build_level(listed, count, 0, _first_error_rate(count, universe_size))]
 
     passing = universe.where(levels[0].might_contain(F.col("key"))).select("key", F.lit(False).alias("listed"))
     contested = passing.union(listed.select("key", F.lit(True))).groupBy("key").agg(F.max("listed").alias("listed"))

@@ -81,14 +81,24 @@ def _shares_under(weights: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
         capped |= shares > ceilings
 
 
+def _allowances(counts: DataFrame, dimensions: list[str]) -> dict[str, int]:
+    """How many values of each dimension can be named within `MAX_CELLS`. What one doesn't need goes to the others."""
+    distinct = counts.agg(*[F.count_distinct(name).alias(name) for name in dimensions]).first().asDict()
+    allowances, room = {}, MAX_CELLS
+    for name in sorted(dimensions, key=distinct.get):
+        allowances[name] = min(distinct[name], int(room ** (1 / (len(dimensions) - len(allowances)))) - 1)
+        room //= allowances[name] + 1
+    return allowances
+
+
 def tempered_targets(counts: DataFrame, exponents: Mapping[str, float] = EXPONENTS) -> Targets:
-    """Targets that flatten the natural shares. Values too many to name within `MAX_CELLS` share one weight."""
-    most = int(MAX_CELLS ** (1 / len(exponents))) - 1
-    targets = {}
+    """Targets that flatten the natural shares. Only values too many to name within `MAX_CELLS` share one weight."""
+    counts = counts.where("n_tokens > 0")
+    allowances, targets = _allowances(counts, list(exponents)), {}
     for name, exponent in exponents.items():
-        sizes = counts.where("n_tokens > 0").groupBy(name).agg(F.sum("n_tokens").alias("tokens"))
-        named = [value for value, _ in sizes.dropna().orderBy(F.desc("tokens"), name).take(most)]
-        pooled = sizes.groupBy(F.when(F.col(name).isin(named), F.col(name)).alias("value"))
+        sizes = counts.groupBy(F.col(name).alias("own")).agg(F.sum("n_tokens").alias("tokens"))
+        named = sizes.dropna().orderBy(F.desc("tokens"), "own").limit(allowances[name])
+        pooled = sizes.join(named.select("own", F.col("own").alias("value")), "own", "left").groupBy("value")
         pooled = pooled.agg(F.sum("tokens"), F.sum(F.col("tokens") ** exponent)).toArrow().sort_by("value")
         tokens, weights = pooled[1].to_numpy(), pooled[2].to_numpy()
         shares = _shares_under(weights, MAX_BOOST * tokens / max(tokens.sum(), 1))
@@ -100,14 +110,22 @@ def _named(weights: Mapping[str | None, float]) -> list[str]:
     return sorted(value for value in weights if value is not None)
 
 
-def _cell(targets: Targets) -> Column:
-    """A row's combination of values as one number. In each dimension, the rest is 0 and named values follow."""
-    cell = F.lit(0).cast("long")
-    for name, weights in targets.items():
-        values = F.lit(_named(weights)).cast("array<string>")
-        code = F.coalesce(F.array_position(values, F.col(name).cast("string")), F.lit(0))
-        cell = cell * (len(_named(weights)) + 1) + code
-    return cell
+def _looked_up(rows: DataFrame, key: Column, entries: pa.Table, name: str) -> DataFrame:
+    """`rows` with a column `name`: the entry whose first column equals the key, or null."""
+    structs = rows.sparkSession.createDataFrame(entries).select(F.struct("*").alias(name))
+    return rows.join(F.broadcast(structs), key == F.col(name)[entries.column_names[0]], "left")
+
+
+def _with_cell(rows: DataFrame, targets: Targets, name: str) -> DataFrame:
+    """Add a row's combination of values as one number. In each dimension, the rest is 0 and named values follow."""
+    rows = rows.withColumn(name, F.lit(0).cast("long"))
+    entry = unused_name(rows, "entry")
+    for dimension, weights in targets.items():
+        values = pa.array([None, *_named(weights)], pa.string())
+        codes = pa.table({"value": values, "code": pa.arange(0, len(values))})
+        cell = F.col(name) * len(values) + F.coalesce(F.col(entry)["code"], F.lit(0))
+        rows = _looked_up(rows, F.col(dimension).cast("string"), codes, entry).withColumn(name, cell).drop(entry)
+    return rows
 
 
 def rake(tokens: np.ndarray, codes: list[np.ndarray], totals: list[np.ndarray], cap: float) -> tuple[np.ndarray, bool]:
@@ -149,7 +167,9 @@ def fit_mixture(counts: DataFrame, targets: Targets, budget: float = math.inf) -
     shape = [len(_named(weights)) + 1 for weights in targets.values()]
     if any(weight < 0 for weights in targets.values() for weight in weights.values()):
         raise ValueError("a target weight can't be negative")
-    cells = counts.groupBy(_cell(targets).alias("cell")).agg(F.sum("n_tokens").cast("double").alias("tokens"))
+    if max(shape) > MAX_CELLS:
+        raise ValueError(f"the targets name over {MAX_CELLS} values of one dimension")
+    cells = _with_cell(counts, targets, "cell").groupBy("cell").agg(F.sum("n_tokens").cast("double").alias("tokens"))
     if math.prod(shape) > MAX_CELLS and cells.count() > MAX_CELLS:
         raise ValueError(f"the targets name values that occur in over {MAX_CELLS} combinations")
     cells = cells.toArrow().sort_by("cell")
@@ -171,12 +191,11 @@ def fit_mixture(counts: DataFrame, targets: Targets, budget: float = math.inf) -
 
 def draw(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Every row with its `probability` and whether it is `sampled`. The draw hashes seed, id and text."""
-    name = unused_name(docs, "fitted")
-    fitted = docs.sparkSession.createDataFrame(mixture.cells).select(F.struct("*").alias(name))
-    joined = docs.join(F.broadcast(fitted), _cell(mixture.targets) == F.col(name)["cell"], "left")
+    cell, name = unused_name(docs, "cell"), unused_name(docs, "fitted")
+    joined = _looked_up(_with_cell(docs, mixture.targets, cell), F.col(cell), mixture.cells, name)
     probability = F.coalesce(F.col(name)["probability"], F.lit(0.0))
     sampled = uniform(F.lit(seed), "doc_id", "text") < probability
-    return joined.withColumns({"probability": probability, "sampled": sampled}).drop(name)
+    return joined.withColumns({"probability": probability, "sampled": sampled}).drop(cell, name)
 
 
 def mix(docs: DataFrame, targets: Targets | None = None, budget: float = math.inf, seed: int = 0) -> DataFrame:

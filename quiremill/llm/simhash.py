@@ -4,15 +4,16 @@ A *tile* is a bounded array of distinct fingerprints that all have the same popu
 differ in at least as many bits as their counts do, so only tiles whose counts lie within the radius are paired.
 A task compares a pair of tiles in full, by exclusive-or and bit counts.
 
-On its own that is quadratic. So a large corpus is first dealt into *cells*, once for each of `radius + 1` bands of
-bits. Fingerprints within the radius agree on a whole band and therefore meet in some cell, and no link is lost.
+On its own that is quadratic. So a large corpus is first dealt into *cells*, once for each of a few masks of bits.
+Fingerprints within the radius agree under some mask and therefore meet in some cell, and no link is lost. The masks
+widen as the corpus grows, so that cells keep their size (Manku, Jain and Das Sarma, WWW 2007).
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -83,14 +84,28 @@ def link_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.nda
     return both[linked], both[root[linked]]
 
 
+def cell_masks(count: int, radius: int = RADIUS, cell_size: int = CELL_SIZE) -> list[int]:
+    """Signed masks for `count` fingerprints, such that any two within the radius agree under at least one.
+
+    The bits are dealt into `radius + n` bands, of which `n` must be free of differences, and each choice of `n`
+    bands is a mask. A larger `n` allows more cells but copies each fingerprint more often. The one that needs the
+    fewest comparisons is taken; for a small corpus that is 0, which makes one cell of all.
+    """
+
+    def comparisons(n: int) -> float:
+        mask_bits = n * (64 // max(radius + n, 1))
+        return math.comb(radius + n, n) * max(count / 2**mask_bits, min(count, cell_size))
+
+    n = min(range(64), key=comparisons)
+    bands = [sum(1 << bit for bit in range(first, 64, radius + n)) for first in range(radius + n)]
+    return np.array([sum(chosen) for chosen in combinations(bands, n)], np.uint64).view(np.int64).tolist()
+
+
 def _cells_of(value: Column, count: int, radius: int, cell_size: int) -> Column:
-    """The cells of a fingerprint. With no more cells than bands, one cell for all is the less work."""
-    bands, cells = radius + 1, math.ceil(count / cell_size)
-    width = min(64 // bands, 63)
-    if cells <= bands or 2**width <= bands:
-        return F.array(F.lit(0).cast("long"))
-    keys = [F.shiftrightunsigned(value, band * width).bitwiseAND(2**width - 1) for band in range(bands)]
-    return F.array(*[F.pmod(F.xxhash64(key), F.lit(cells)) * bands + band for band, key in enumerate(keys)])
+    """The cells of a fingerprint, one for each mask."""
+    keys = [F.xxhash64(value.bitwiseAND(mask)) for mask in cell_masks(count, radius, cell_size)]
+    cells = F.lit(max(1, math.ceil(count / cell_size)))
+    return F.array(*[F.pmod(key, cells) * len(keys) + number for number, key in enumerate(keys)])
 
 
 def _tiles(values: DataFrame, radius: int, tile_size: int, cell_size: int) -> DataFrame:

@@ -4,6 +4,9 @@ A rule is a host and a path, written together as one key such as `example.net/en
 subdomains, for paths that start with the rule's. A URL can only be fitted by one of its own host suffixes followed
 by one of its own path prefixes. Those keys, over all pages, are the universe of a Bloom filter cascade that tells
 exactly which are rules. A second cascade, over the rules, tells which of them block.
+
+A cascade travels with the tasks, so its size is bounded. A list of more than some eight million rules is dealt into
+parts, which are applied in turn; the pages and their best rule so far are stored between two parts.
 """
 
 from __future__ import annotations
@@ -13,8 +16,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiremill.llm.bloom_cascade import build_cascade
-from quiremill.llm.documents import store
+from quiremill.llm.bloom_cascade import Cascade, build_cascade, parts_needed
+from quiremill.llm.documents import store, unused_name
 from quiremill.llm.expressions import let, text_or_empty
 
 VERDICTS = ("allow", "block")
@@ -60,6 +63,16 @@ def _keys_of(url: Column, labels: list[int], path_lengths: list[int]) -> Column:
     return let(paths, combined)
 
 
+def _best_fit(keys: Column, listed: Cascade, blocking: Cascade) -> Column:
+    """The longest listed `key` and whether it `blocks`, or null. Of two such structs the greater one wins."""
+
+    def ranked(key: Column) -> Column:
+        lengths = F.length(key).alias("length"), F.length(F.substring_index(key, "/", 1)).alias("host_length")
+        return F.struct(*lengths, key.alias("key"), blocking.contains(key).alias("blocks"))
+
+    return F.array_max(F.transform(F.filter(keys, lambda key: listed.contains(key)), ranked))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Every row of `pages` with the `host` and `path` of its `url`, the longest `rule` that fits, and a `verdict`.
 
@@ -75,20 +88,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     rules = _distinct_rules(rules)
     shapes = rules.agg(F.collect_set("labels"), F.collect_set("path_length"), F.count("*"))
     labels, path_lengths, n_rules = shapes.first()
-    parts = split_url(text_or_empty("url"))
-
-    universe = pages.select(F.explode(let(parts, lambda url: _keys_of(url, labels, path_lengths))).alias("key"))
-    listed = build_cascade(rules, universe, pages.count() * len(labels) * len(path_lengths))
-    blocking = build_cascade(rules.where("blocks"), rules, n_rules)
-
-    def ranked(key: Column) -> Column:
-        return F.struct(F.length(key), F.length(F.substring_index(key, "/", 1)), key.alias("key"))
-
-    def longest_rule(url: Column) -> Column:
-        fitting = F.filter(_keys_of(url, labels, path_lengths), lambda key: listed.contains(key))
-        return F.array_max(F.transform(fitting, ranked))["key"]
-
-    rule = F.col("rule")
-    verdict = F.when(rule.isNull(), default).when(blocking.contains(rule), "block").otherwise("allow")
-    fitted = pages.withColumns({"host": parts["host"], "path": parts["path"], "rule": let(parts, longest_rule)})
-    return fitted.withColumn("verdict", verdict)
+    url = split_url(text_or_empty("url"))
+    keys = let(url, lambda split: _keys_of(split, labels, path_lengths))
+    universe = pages.select(F.explode(keys).alias("key"))
+    universe_size = pages.count() * len(labels) * len(path_lengths)
+    n_parts = parts_needed(n_rules, universe_size)
+
+    def fit_within(part: int) -> Column:
+        own = rules.where(F.pmod(F.xxhash64("key"), F.lit(n_parts)) == part)
+        blocking = build_cascade(own.where("blocks"), own, n_rules // n_parts)
+        return _best_fit(keys, build_cascade(own, universe, universe_size), blocking)
+
+    name = unused_name(pages, "fit")
+    fitted, fit = pages.withColumn(name, fit_within(0)), F.col(name)
+    for part in range(1, n_parts):
+        fitted = store(fitted, "fitted-pages").withColumn(name, F.greatest(fit, fit_within(part)))
+
+    verdict = F.when(fit.isNull(), default).when(fit["blocks"], "block").otherwise("allow")
+    judged = fitted.withColumns({"host": url["host"], "path": url["path"], "rule": fit["key"], "verdict": verdict})
+    return judged.drop(name)

@@ -62,6 +62,18 @@ def test_default_targets_flatten_a_hot_source_without_bowing_to_a_tiny_one(spark
     assert mixture.tokens > 0.6 * sum(mixture.cells["tokens"].to_pylist())
 
 
+@pytest.mark.parametrize(("max_cells", "n_named"), [(mixing.MAX_CELLS, 2_000), (1_200, 99)])
+def test_sources_are_pooled_only_when_their_cells_would_not_fit(spark, skewed, monkeypatch, max_cells, n_named):
+    monkeypatch.setattr(mixing, "MAX_CELLS", max_cells)
+    docs = skewed.drop("source").selectExpr("*", "string(if(doc_id < 20000, 0, doc_id % 2000)) as source")
+    targets = mixing.tempered_targets(mixing.count_tokens(docs, list(mixing.EXPONENTS)))
+    named = {source: share for source, share in targets["source"].items() if source is not None}
+    mixed = rows(mixing.mix(docs))
+    reached = shares(mixed, "source", "probability")
+    assert len(named) == n_named and {source: reached[source] for source in named} == pytest.approx(named, abs=1e-6)
+    assert len(mixed) == 60_000 and all(row["probability"] > 0 for row in mixed)
+
+
 def test_targets_that_exclude_each_other_give_a_usable_compromise():
     same = np.array([0, 1])
     probabilities = mixing.calibrate(np.ones(2), [same, same], [np.array([0.9, 0.1]), np.array([0.2, 0.8])], np.inf)

@@ -4,6 +4,7 @@ import random
 import re
 import string
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -58,8 +59,20 @@ def test_odd_rows(spark):
     assert unsigned[9_002, 0, 9_000] == 1
 
 
-@pytest.mark.parametrize(("tile_size", "cell_size"), [(7, 10_000), (3, 20)])
-def test_no_link_is_lost_between_tiles_or_cells(spark, no_broadcasts, tile_size, cell_size):
+@pytest.mark.parametrize("radius", [0, 1, 3])
+@pytest.mark.parametrize("count", [10**6, 10**9, 10**11, 10**13])
+def test_cells_keep_their_size_and_every_near_pair_shares_one(count, radius):
+    masks = [mask % 2**64 for mask in simhash.cell_masks(count, radius)]
+    assert len(masks) <= 20 and all(count / 2 ** mask.bit_count() <= simhash.CELL_SIZE for mask in masks)
+    for difference in map(sum, combinations([1 << bit for bit in range(64)], radius)):
+        assert any(difference & mask == 0 for mask in masks)
+
+
+@pytest.mark.parametrize(("tile_size", "cell_size", "as_if"), [(7, 10_000, None), (3, 20, None), (3, 20, 10**11)])
+def test_no_link_is_lost_between_tiles_or_cells(spark, no_broadcasts, monkeypatch, tile_size, cell_size, as_if):
+    if as_if:
+        masks = simhash.cell_masks(as_if)
+        monkeypatch.setattr(simhash, "cell_masks", lambda *_: masks)
     chance, values = random.Random(1), {0, -1, 7, 2**63 - 1}
     for _ in range(25):
         value = chance.getrandbits(64)

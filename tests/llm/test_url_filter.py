@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quiremill.llm import queries
+from quiremill.llm import bloom_cascade, queries
 from quiremill.llm.bloom_cascade import build_cascade
 from quiremill.llm.url_filter import judge_urls, rule_table
 from tests.helpers import assert_same, column
@@ -46,7 +46,9 @@ def test_odd_urls(spark):
     assert bag(judged, "url", "host", "path", "rule", "verdict", "key") == Counter((*case, "mine") for case in cases)
 
 
-def test_a_long_list_of_rules_matches_trying_each_one(spark):
+@pytest.mark.parametrize("level_bytes", [bloom_cascade.MAX_LEVEL_BYTES, 350])
+def test_a_long_list_of_rules_matches_trying_each_one(spark, monkeypatch, level_bytes):
+    monkeypatch.setattr(bloom_cascade, "MAX_LEVEL_BYTES", level_bytes)
     chance = random.Random(1)
 
     def host_and_path(least: int) -> tuple[str, str]:
@@ -63,6 +65,8 @@ def test_a_long_list_of_rules_matches_trying_each_one(spark):
     pages = pages_of(spark, [f"http://{host}{path}" for host, path in places])
     judged = judge_urls(pages, table(spark, RULE_COLUMNS, [*rules, ("block", None, "/")]), default="block")
     assert bag(judged, "host", "path", "rule", "verdict") == expected
+    assert judged.columns == ["url", "host", "path", "rule", "verdict"] and "Join" not in plan_of(judged)
+    assert any("fitted-pages" in file for file in judged.inputFiles()) == (level_bytes == 350)
 
 
 def test_later_levels_correct_the_mistakes_of_the_first(spark):
