@@ -19,7 +19,10 @@ from quiremill.pdf.writer import write_pdf
 PAGE_SEPARATOR = "\f"
 
 Cut = Callable[[bytes], Iterable[bytes]]
-"""A stand-in for the built-in reader: any function from a file to its pages, such as a full PDF library's."""
+"""A stand-in for the built-in reader: any function from a file to its pages, such as a full PDF library's.
+
+Where their text is wanted, the pages must be simple PDFs or UTF-8 text. They carry no metadata of the document.
+"""
 
 _MISSING = "fetch failed: the bucket has no object of this key"
 
@@ -111,26 +114,37 @@ def _readable(results: DataFrame) -> DataFrame:
     return results.where(F.col("verdict") == "ok").drop("verdict", "error")
 
 
-def page_texts(documents: DataFrame) -> DataFrame:
+def _pages_by(cut: Cut | None, content: bytes) -> Iterable[Page | bytes]:
+    return cut(content) if cut else Document(content).pages
+
+
+def _read(page: Page | bytes) -> tuple[str, bool]:
+    """The text of a page of `_pages_by`, and whether it draws an image."""
+    if isinstance(page, Page):
+        return read_page(page)
+    if not page.startswith(b"%PDF-"):
+        return page.decode(), False
+    parts = [read_page(part) for part in Document(page).pages]
+    return PAGE_SEPARATOR.join(text for text, _ in parts), any(draws_image for _, draws_image in parts)
+
+
+def page_texts(documents: DataFrame, cut: Cut | None = None) -> DataFrame:
     """One row per page of each readable document, with `page_num` and its embedded `text`."""
 
     def extract(content: bytes) -> Iterator[tuple]:
-        return enumerate(read_page(page)[0] for page in Document(content).pages)
+        return enumerate(_read(page)[0] for page in _pages_by(cut, content))
 
     return _readable(_per_document(documents, extract, "page_num bigint, text string")).dropna(subset="page_num")
 
 
 def document_texts(documents: DataFrame, cut: Cut | None = None) -> DataFrame:
-    """One row per document with its `verdict` and `error` or, if readable, its metadata and its pages' joined `text`.
-
-    The pages that `cut` gives must be simple PDFs or UTF-8 text, and they carry no metadata.
-    """
+    """One row per document with its `verdict` and `error` or, if readable, its metadata and its whole `text`."""
     return _describe(documents, with_text=True, cut=cut)
 
 
-def document_metadata(documents: DataFrame) -> DataFrame:
+def document_metadata(documents: DataFrame, cut: Cut | None = None) -> DataFrame:
     """One row per readable document with its version, page count, title, producer and creation time."""
-    return _readable(_describe(documents, with_text=False)).drop("text")
+    return _readable(_describe(documents, with_text=False, cut=cut)).drop("text")
 
 
 def _joined_text(document: Document) -> str:
@@ -144,7 +158,7 @@ def _describe(documents: DataFrame, with_text: bool, cut: Cut | None = None) ->
         yield content[5:8].decode("latin-1"), len(document.pages), *info, _joined_text(document) if with_text else None
 
     def from_pages(content: bytes) -> Iterator[tuple]:
-        texts = [_joined_text(Document(page)) if page.startswith(b"%PDF-") else page.decode() for page in cut(content)]
+        texts = [_read(page)[0] if with_text else "" for page in cut(content)]
         yield None, len(texts), None, None, None, PAGE_SEPARATOR.join(texts)
 
     added = "pdf_version string, pages bigint, title string, producer string, created_at string, text string"
@@ -152,21 +166,21 @@ def _describe(documents: DataFrame, with_text: bool, cut: Cut | None = None) ->
     return described.withColumn("created_at", parse_pdf_date(F.col("created_at")))
 
 
-def _kind_and_text(page: Page) -> tuple[str, str]:
-    text, draws_image = read_page(page)
+def _kind_and_text(page: Page | bytes) -> tuple[str, str]:
+    text, draws_image = _read(page)
     return "text" if text.strip(" \t\r\n") else "scanned" if draws_image else "blank", text
 
 
-def classify_pages(documents: DataFrame) -> DataFrame:
+def classify_pages(documents: DataFrame, cut: Cut | None = None) -> DataFrame:
     """One row per page of each readable document, whose `kind` is 'text', 'scanned' or 'blank'.
 
     Only scanned pages are cut out into `page_bytes`. A document without pages gives one row of nulls.
     """
 
     def classify(content: bytes) -> Iterator[tuple]:
-        for number, page in enumerate(Document(content).pages):
+        for number, page in enumerate(_pages_by(cut, content)):
             kind, _ = _kind_and_text(page)
-            yield number, kind, compress(write_pdf([page])) if kind == "scanned" else None
+            yield number, kind, compress(page if cut else write_pdf([page])) if kind == "scanned" else None
 
     return _readable(_per_document(documents, classify, "page_number bigint, kind string, page_bytes binary"))
 

@@ -25,6 +25,10 @@ def _objects(spark: SparkSession, data_dir: str, settings: Settings) -> DataFram
     return open_objects(spark, data_dir, settings).fetch_all().drop("fetch_error")
 
 
+def _cut(settings: Settings) -> pdfs.Cut | None:
+    return resolve_name(settings.splitter) if settings.splitter else None
+
+
 def validate_pdfs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -39,7 +43,7 @@ def validate_pdfs(
 
 def split_pdf_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every page of every readable PDF as a gzipped, self-contained PDF, with its size, rotation and content MD5."""
-    split = pdfs.splitter(resolve_name(settings.splitter)) if settings.splitter else pdfs.split_pdfs
+    split = pdfs.splitter(_cut(settings)) if settings.splitter else pdfs.split_pdfs
     pages = split(_objects(spark, data_dir, settings)).where(F.col("page_number").isNotNull())
     facts = [] if settings.splitter else ["width", "height", "rotation", "content_md5"]
     return pdfs.page_records(pages, settings.bucket, *facts)
@@ -47,14 +51,14 @@ def split_pdf_pages(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def extract_page_text(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The embedded text of every page of every readable PDF; '' for a blank or scanned page."""
-    return pdfs.page_texts(_objects(spark, data_dir, settings))
+    return pdfs.page_texts(_objects(spark, data_dir, settings), _cut(settings))
 
 
 def extract_pdf_metadata(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write a JSON record of each readable PDF's version, page count, title, producer and creation time."""
-    records = pdfs.document_metadata(_objects(spark, data_dir, settings))
+    records = pdfs.document_metadata(_objects(spark, data_dir, settings), _cut(settings))
     return Workspace(spark, data_dir, output_dir).table("pdf_metadata", format="json").replace(records)
 
 
@@ -65,7 +69,7 @@ def route_pages_to_ocr(
 
     Returns each readable document with its counts of text, scanned and blank pages, and the scanned ones' numbers.
     """
-    pages = materialize(pdfs.classify_pages(_objects(spark, data_dir, settings)), "page-kinds")
+    pages = materialize(pdfs.classify_pages(_objects(spark, data_dir, settings), _cut(settings)), "page-kinds")
     is_scanned = F.col("kind") == "scanned"
     scans = pdfs.page_records(pages.where(is_scanned), settings.bucket)
     Workspace(spark, data_dir, output_dir, settings).table("scanned_pages").replace(scans)

@@ -96,6 +96,15 @@ def test_all_jobs_judge_documents_by_the_same_splitter(spark, tmp_path):
     assert column(audits.verify_stored_pages(spark, data_dir, tmp_path / "pages"), "verdict") == ["ok"] * 3
 
 
+def test_texts_metadata_and_scans_come_from_the_splitters_pages(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", pdf_objects=[("a", at(0), b"one\n\ntwo")])
+    settings = Settings(splitter="builtins:bytes.splitlines")
+    texts = pdfs.extract_page_text(spark, data_dir, settings)
+    assert texts.select("page_num", "text").collect() == [(0, "one"), (1, ""), (2, "two")]
+    assert column(pdfs.extract_pdf_metadata(spark, data_dir, None, settings), "pages") == [3]
+    assert pdfs.route_pages_to_ocr(spark, data_dir, None, settings).collect() == [("a", 2, 0, 1, [])]
+
+
 def test_jobs_on_all_documents_read_the_named_bucket(spark, tmp_path):
     (tmp_path / "bucket/x/y").mkdir(parents=True)
     (tmp_path / "bucket/x/y/_a.pdf").write_bytes(text_pdf("1", "2"))
