@@ -18,11 +18,12 @@ from quiremill.operators.pdfs import split_pdfs
 from quiremill.plans import audits, chunks, ingest, inventory, maintenance, messages, metrics, outcomes, pdfs, state
 from quiremill.session import materialize
 from quiremill.settings import Settings
+from quiremill.sinks.chunks import files_of
 from quiremill.sources.objects import ObjectFolder, ObjectTable, Wanted, open_objects
 from quiremill.sources.payloads import origin, with_payloads
 from quiremill.sources.tables import read_table
 from quiremill.workspace import Workspace
-from tests.helpers import assert_same, column, configured, grouped, rows
+from tests.helpers import assert_same, column, configured, grouped, rows, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -180,6 +181,30 @@ def test_payloads_are_read_from_the_chosen_files_and_row_groups_only(spark, tmp_
     assert sorted(with_payloads(chosen, "payload").collect()) == expected
 
 
+def test_purging_one_chunk_of_a_hundred_reads_the_payloads_of_one_file(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", file_state=[("0", "failed", 1, 1, None, None, None)])
+    store = Workspace(spark, data_dir, tmp_path / "out").chunks
+    pages = spark.range(200, numPartitions=1).selectExpr(
+        "string(id) doc_id", "0L page_number", "'' s3_source", "binary(string(id)) page_bytes", "id div 2 as lane"
+    )
+    store.commit(files_of(materialize(store.write(pages, "fill", F.col("lane")), "receipts")), "fill")
+
+    # The payloads of all other chunks are damaged on purpose, so that reading any of them fails.
+    for path in (tmp_path / "out/page-chunks").glob("*.parquet"):
+        chunk, content = pq.ParquetFile(path), bytearray(path.read_bytes())
+        if "0" not in chunk.read()["doc_id"].to_pylist():
+            payloads = chunk.metadata.row_group(0).column(chunk.schema.names.index("page_bytes"))
+            start, size = payloads.dictionary_page_offset or payloads.data_page_offset, payloads.total_compressed_size
+            content[start : start + size] = bytes(size)
+            path.write_bytes(content)
+
+    purged = maintenance.purge_failed_pages(spark, data_dir, tmp_path / "out")
+    assert column(purged, "action") == ["rewritten"] + ["untouched"] * 99
+    assert column(purged, "rows_after") == [1] + [2] * 99
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        store.pages().collect()
+
+
 @pytest.mark.parametrize(
     "job",
     [
