@@ -16,11 +16,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiremill.llm.batches import blocks, flat_bytes, use_small_batches
 from quiremill.llm.bm25 import ShardIndex, inverse_frequencies
+from quiremill.llm.documents import KEY, attach, store, text_hash
 from quiremill.llm.expressions import text_or_empty, uniform
 from quiremill.llm.tokens import BatchTokenizer, cut_words
 
@@ -62,22 +63,45 @@ def fill_sequences(sizes: list[int], scores_for: Callable[[int], np.ndarray], ca
         seed, start = cut or (next(in_order, None), 0)
 
 
-def _plan_shards(docs: DataFrame, shard_bytes: int) -> tuple[Column, int, int, float]:
-    """Each row's shard, the numbers of shards and documents, and a document's mean bytes.
+def _equal_rows(docs: DataFrame, shard_bytes: int) -> DataFrame:
+    """The `rows` and `bytes` of each key and `language`, and if they are a `flood`: more copies than fit a shard."""
+    groups = docs.groupBy("doc_id", text_hash(), "language")
+    groups = groups.agg(F.count("*").alias("rows"), F.sum(F.octet_length(text_or_empty())).alias("bytes"))
+    weight = F.col("bytes") + F.col("rows") * _DOCUMENT_OVERHEAD_BYTES
+    return groups.withColumn("flood", (F.col("rows") > 1) & (weight > shard_bytes))
+
+
+def _salted(docs: DataFrame, floods: DataFrame) -> DataFrame:
+    """Add a `salt`. No hash can part the rows of a flood, so theirs is the number of the task that reads them."""
+    keys = store(floods.select(KEY).distinct(), "floods")
+    marked, flood = attach(docs.withColumn("task", F.spark_partition_id()), keys)
+    return marked.select(*docs.columns, F.when(F.col(flood).isNotNull(), F.col("task")).alias("salt"))
+
+
+def _plan_shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int, int, float]:
+    """Each row's `shard`, `doc_id` and `text`; the numbers of shards and documents; and a document's mean bytes.
 
     Languages are laid end to end by their bytes, a document falls at random within its language's stretch, and the
     whole is cut into equal shards. A large language thus gets many shards, and small ones share one.
     """
     language = F.pmod(F.xxhash64("lang" if "lang" in docs.columns else F.lit(0)), F.lit(_LANGUAGE_BUCKETS)).cast("int")
+    docs = docs.select("doc_id", "text", language.alias("language"))
+    groups = _equal_rows(docs, shard_bytes)
+    totals = groups.groupBy("language").agg(F.sum("rows"), F.sum("bytes"), F.bool_or("flood")).collect()
     stretches, n_docs, n_bytes = np.zeros(_LANGUAGE_BUCKETS), 0, 0
-    totals = docs.groupBy(language).agg(F.count("*"), F.sum(F.octet_length(text_or_empty())))
-    for bucket, count, size in totals.collect():
+    for bucket, count, size, _ in totals:
         stretches[bucket] = size + count * _DOCUMENT_OVERHEAD_BYTES
         n_docs, n_bytes = n_docs + count, n_bytes + size
     n_shards = max(1, math.ceil(stretches.sum() / shard_bytes))
     stretches *= n_shards / max(stretches.sum(), 1)
-    place = F.lit(np.cumsum(stretches) - stretches)[language] + F.lit(stretches)[language] * uniform("doc_id", "text")
-    return F.least(F.floor(place), F.lit(n_shards - 1)), n_shards, n_docs, max(n_bytes, 1) / max(n_docs, 1)
+
+    identity = ["doc_id", "text"]
+    if any(has_flood for *_, has_flood in totals):
+        docs, identity = _salted(docs, groups.where("flood")), [*identity, "salt"]
+    start, length = (F.lit(values)[F.col("language")] for values in (np.cumsum(stretches) - stretches, stretches))
+    shard = F.least(F.floor(start + length * uniform(*identity)), F.lit(n_shards - 1)).alias("shard")
+    texts = docs.select(shard, F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    return texts, n_shards, n_docs, max(n_bytes, 1) / max(n_docs, 1)
 
 
 def pack(
@@ -96,17 +120,16 @@ def pack(
     The tokenizer is a `tokenizers` file, by default the byte-level one in the folder that TOKENIZER_DIR names.
 
     A null or empty text is the end id alone, and a long one runs through many sequences. Each row is packed once,
-    also if its id is null or it is repeated. `lang` is optional, and null is a language of its own. Other columns
-    are ignored, and no rows give no rows.
+    also if its id is null or it is repeated. Equal rows that would overfill a shard are spread over several, by the
+    partition that they come from. `lang` is optional, and null is a language of its own. Other columns are ignored,
+    and no rows give no rows.
     """
     if sequence_tokens < 1:
         raise ValueError(f"sequence_tokens must be at least 1, not {sequence_tokens}")
     use_small_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     definition = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text(encoding="utf-8")
-    shard, n_shards, n_docs, mean_bytes = _plan_shards(docs, shard_bytes)
-    text = F.make_valid_utf8(text_or_empty()).alias("text")
-    texts = docs.select(shard.alias("shard"), F.col("doc_id").cast("long"), text)
+    texts, n_shards, n_docs, mean_bytes = _plan_shards(docs, shard_bytes)
     # Both have a fixed size: a vocabulary file and one weight per term bucket.
     shared = context.broadcast((definition, inverse_frequencies(texts, n_docs)))
 
