@@ -11,6 +11,7 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ARROW_STORES = ("abfs", "abfss", "file", "gcs", "gs", "hdfs", "s3")
 
 SHELF_ENTRIES = 32
 
@@ -93,6 +94,12 @@ def create_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def opens_in_task(uri: str) -> bool:
+    """Whether Arrow has a client for the store of this URI. Hadoop's mount tables and plug-ins are Spark's alone."""
+    scheme = uri.split(":", 1)[0]
+    return _ARROW_SCHEMES.get(scheme, scheme) in _ARROW_STORES
+
+
 def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a URI from `qualified`."""
     scheme, rest = uri.split(":", 1)

@@ -11,7 +11,6 @@ from quiremill.operators.pages import PAGE, PLACE, latest_copies
 from quiremill.operators.state import is_done
 from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, Settings
-from quiremill.sources.payloads import with_payloads
 from quiremill.workspace import Workspace
 
 
@@ -79,7 +78,7 @@ def reassemble_pdfs(
     in_range = (F.col("page_number") >= 0) & (F.col("page_number") < F.col("total_pages"))
     expected = lookup(workspace.chunks.places().drop("s3_source"), documents, "doc_id", "inner").where(in_range)
 
-    copies = pdfs.inspect_payloads(with_payloads(expected.withColumn("lies_at", F.col("origin")), "page_bytes"))
+    copies = pdfs.inspect_payloads(workspace.chunks.with_payloads(expected.withColumn("lies_at", F.col("origin"))))
     chosen = latest_copies(copies.where(F.col("verdict") == "ok"), origin=F.col("lies_at"))
     chosen = materialize(chosen.select(*PAGE, "origin"), "chosen-copies")
     found = documents.join(chosen.groupBy("doc_id").agg(F.count("*").alias("sound_pages")), "doc_id", "left")
@@ -87,5 +86,5 @@ def reassemble_pdfs(
     incomplete = workspace.table("incomplete_documents").replace(incomplete)
 
     places = lookup(chosen, incomplete.select("doc_id"), "doc_id", "left_anti")
-    rebuilt = workspace.table("rebuilt_pdfs").replace(pdfs.join_pages(with_payloads(places, "page_bytes")))
+    rebuilt = workspace.table("rebuilt_pdfs").replace(pdfs.join_pages(workspace.chunks.with_payloads(places)))
     return pdfs.inspect_pdfs(rebuilt.drop("error")).select("doc_id", "pages", "content_md5")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from quiremill.operators.pages import PAGE, PLACE
 from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, SMALL_CHUNKS, Settings
 from quiremill.sinks.chunks import RECEIPT_SCHEMA, files_of
-from quiremill.sources.payloads import origin, with_payloads
+from quiremill.sources.payloads import origin, payloads_from
 from quiremill.sources.tables import read_table
 from quiremill.workspace import Workspace
 
@@ -22,6 +23,7 @@ from quiremill.workspace import Workspace
 def repack(
     workspace: Workspace,
     chosen: DataFrame,
+    with_payloads: Callable[[DataFrame], DataFrame],
     run: str,
     open_bins: DataFrame | None = None,
     also_store: Sequence[str] = (),
@@ -32,7 +34,7 @@ def repack(
     """
     items = chosen.select(*PLACE, *PAGE, *also_store, "s3_source", "origin", "lane", "page_size")
     plan, chunk = pages.assign_chunks(items, PAGE, workspace.settings.chunk_bytes, open_bins), ["lane", "chunk_no"]
-    in_order = with_payloads(plan, "page_bytes").repartition(*chunk).sortWithinPartitions(*chunk, "slot")
+    in_order = with_payloads(plan).repartition(*chunk).sortWithinPartitions(*chunk, "slot")
     return workspace.chunks.write(in_order, run, F.concat_ws("/", *chunk), also_store=also_store)
 
 
@@ -52,14 +54,15 @@ def write_page_chunks(
     left out, and each lane's chunk numbers go on from there. Returns one row per chunk, counted from its file.
     """
     workspace = Workspace(spark, None, output_dir, settings)
-    source = read_table(spark, data_dir, "chunk_pages")
+    source = read_table(spark, data_dir, "chunk_pages").select("*", origin())
+    with_payloads = partial(payloads_from, source, "page_bytes")
     packed = workspace.table("packed_pages", f"{RECEIPT_SCHEMA}, lane string, chunk_no bigint")
     with workspace.run("write-chunks") as run:
-        latest = pages.latest_copies(source, "s3_source", page_size=page_size("page_bytes"), origin=origin())
+        latest = pages.latest_copies(source, "s3_source", "origin", page_size=page_size("page_bytes"))
         chosen = latest.join(packed.read(), PAGE, "left_anti").withColumn("lane", top_folder(F.col("doc_id")))
         next_chunks = packed.read().groupBy("lane").agg((F.max("chunk_no") + 1).alias("open_bin"))
         next_chunks = next_chunks.withColumns({"open_size": F.lit(0), "open_items": F.lit(0)})
-        receipts = packed.append(repack(workspace, chosen, run, next_chunks), run)
+        receipts = packed.append(repack(workspace, chosen, with_payloads, run, next_chunks), run)
         workspace.hand_over(files_of(receipts), run)
 
     numbers = packed.read().select("lane", "chunk_no", F.col("file_key").alias("chunk_key")).distinct()
@@ -121,7 +124,7 @@ def latest_stored_pages(
     """
     workspace = Workspace(spark, data_dir, output_dir, settings)
     chosen = pages.latest_copies(workspace.chunks.places(), "s3_source", "origin")
-    written = workspace.table("latest_pages").replace(with_payloads(chosen, "page_bytes"))
+    written = workspace.table("latest_pages").replace(workspace.chunks.with_payloads(chosen))
     return written.select(*PAGE, *PLACE, "s3_source", F.md5("page_bytes").alias("payload_md5"), "copies")
 
 

@@ -26,7 +26,6 @@ from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, Settings
 from quiremill.sinks.chunks import files_of
 from quiremill.sources.objects import Wanted, blame_fetch
-from quiremill.sources.payloads import with_payloads
 from quiremill.workspace import Workspace
 
 # Files are judged as of the start of the bucket listing. An earlier time only makes the list of unused ones shorter.
@@ -52,7 +51,8 @@ def compact_chunks(
 
         # One lane leaves a single short chunk, and packing splits even one lane over many tasks.
         kept = latest_copies(lookup(candidates, merged, "chunk_key", "left_semi"), "page_size", "s3_source", "origin")
-        receipts = repack(workspace, kept.withColumn("lane", F.lit("")), run, also_store=["written_at"])
+        in_one_lane = kept.withColumn("lane", F.lit(""))
+        receipts = repack(workspace, in_one_lane, workspace.chunks.with_payloads, run, also_store=["written_at"])
         moves = workspace.table("page_moves").append(receipts, run)
 
         new_files = files_of(moves)
@@ -79,7 +79,7 @@ def _rewrite_without(workspace: Workspace, documents: DataFrame, chunks: DataFra
     The other rows stay as they were, and a chunk that is left with none gets no file. No other payloads are read.
     """
     affected = narrow(workspace.chunks.places(), chunks.select("chunk_key"))
-    remaining = with_payloads(lookup(affected, documents.select("doc_id"), "doc_id", "left_anti"), "page_bytes")
+    remaining = workspace.chunks.with_payloads(lookup(affected, documents.select("doc_id"), "doc_id", "left_anti"))
     in_order = remaining.withColumnRenamed("chunk_key", "old_key").repartition("old_key")
     in_order = in_order.sortWithinPartitions("old_key", "row_no")
     receipts = workspace.chunks.write(in_order, run, F.col("old_key"), also_store=["row_no", "written_at"])
@@ -188,7 +188,7 @@ def repair_lost_pages(
     documents = done_documents(workspace)
     with workspace.run("repair") as run:
         places = narrow(workspace.chunks.places().select(*PAGE, "origin"), documents.select("doc_id"))
-        copies = judge_payloads(workspace, with_payloads(places, "page_bytes"))
+        copies = judge_payloads(workspace, workspace.chunks.with_payloads(places))
         sound = materialize(copies.where(F.col("verdict") == "ok").select(*PAGE).distinct(), "sound-pages")
         lacking = page_coverage(documents, sound).select("doc_id", "missing_pages").toDF("s3_key", "lost_pages")
         decided = _plan_repairs(workspace, lacking.where(F.col("lost_pages") > 0))

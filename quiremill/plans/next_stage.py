@@ -15,7 +15,6 @@ from quiremill.operators.state import is_done
 from quiremill.session import materialize, run_together
 from quiremill.settings import DEFAULTS, Settings
 from quiremill.sinks.chunks import PAGE_COLUMNS
-from quiremill.sources.payloads import with_payloads
 from quiremill.workspace import Workspace
 
 _RECORDS = "chunk_key string, row_no bigint, s3_key string, page_num bigint, text string, scanned boolean"
@@ -64,7 +63,7 @@ def consume_announced_chunks(
         announced = messages.where(announces).select("chunk_key").distinct()
         chunks = outcomes.replace(_decide(workspace, announced, outcomes.read()), run)
         unread = narrow(workspace.chunks.places(), chunks.where("unread").select("chunk_key"))
-        pages = materialize(read_payloads(with_payloads(unread, "page_bytes")), "announced-pages")
+        pages = materialize(read_payloads(workspace.chunks.with_payloads(unread)), "announced-pages")
         texts = pages.where(is_ok).withColumnsRenamed({"doc_id": "s3_key", "page_number": "page_num"})
         letters = chunks.where(F.col("outcome") == "failed").select(
             stable_id("chunk_key", "outcome").alias("message_id"),

@@ -27,7 +27,7 @@ from quiremill import files
 from quiremill.operators.joins import broadcast_if_small, lookup
 from quiremill.settings import PAGE_OVERHEAD_BYTES
 from quiremill.sinks.tables import KeyedTable, no_rows
-from quiremill.sources.payloads import origin
+from quiremill.sources.payloads import can_read_late, join_payloads, origin, with_payloads
 from quiremill.sources.tables import SCHEMAS
 
 PAGE_COLUMNS = ("doc_id", "page_number", "s3_source", "page_bytes")
@@ -191,6 +191,12 @@ class ChunkStore:
         """All visible rows with their `origin` in place of `page_bytes`, for `with_payloads` to fetch those chosen."""
         return self._visible().select("*", *derived).drop("page_bytes")
 
+    def with_payloads(self, places: DataFrame) -> DataFrame:
+        """Replace the `origin` of rows that were chosen from `places` by their `page_bytes`."""
+        if self.inherited is None or can_read_late(self.inherited):
+            return with_payloads(places, "page_bytes")
+        return join_payloads(places, "page_bytes", self._visible())
+
     def own_pages(self) -> DataFrame:
         """The visible rows of the files that were written into this store."""
         return self._pages_of(broadcast_if_small(self.catalogue.read())).drop("origin")

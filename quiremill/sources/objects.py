@@ -22,7 +22,7 @@ from quiremill.operators.expand import Expand, describe, expand_payloads
 from quiremill.operators.joins import Size, measure, narrow
 from quiremill.session import materialize
 from quiremill.settings import DEFAULTS, Settings
-from quiremill.sources.payloads import origin, with_payloads
+from quiremill.sources.payloads import origin, payloads_from
 from quiremill.sources.tables import read_table
 
 _MIN_LANE_DOCUMENTS = 100
@@ -82,7 +82,8 @@ class ObjectTable:
         if wanted.size.can_broadcast or "origin" not in self.objects.columns:
             found = narrow(self._contents(wanted.size.rows // _MIN_LANE_DOCUMENTS), wanted.keys, wanted.size)
         else:
-            found = with_payloads(narrow(self.objects.select("s3_key", "origin"), wanted.keys, wanted.size), "content")
+            places = narrow(self.objects.select("s3_key", "origin"), wanted.keys, wanted.size)
+            found = payloads_from(self.objects, "content", places)
         present = narrow(self.objects.select("s3_key"), wanted.keys, wanted.size)
         missing = wanted.keys.join(present, "s3_key", "left_anti")
         return _as_answers(found.unionByName(missing, allowMissingColumns=True))

@@ -2,6 +2,7 @@
 
 A scan notes each row's `origin`, its place in a Parquet file. Joins and aggregations then work on narrow rows.
 At the end the chosen rows travel back to their files, where the payloads are attached without a shuffle.
+Tasks can't open the files of a store that only Spark reads. There the payloads are joined to the chosen rows.
 """
 
 from __future__ import annotations
@@ -59,6 +60,24 @@ def _attach(source: pq.ParquetFile, column: str, wanted: Iterable[pa.RecordBatch
             rows = rows[count:]
 
 
+def can_read_late(scan: DataFrame) -> bool:
+    """Whether tasks can open the files behind the scan of one table."""
+    inputs = scan._jdf.inputFiles()
+    return len(inputs) == 0 or files.opens_in_task(inputs[0])
+
+
+def join_payloads(rows: DataFrame, column: str, scan: DataFrame) -> DataFrame:
+    """As `with_payloads`, but from a `scan` that has `origin` and `column`. All its payloads are read."""
+    place = F.col("origin").dropFields("split")
+    payloads = scan.select(place.alias("origin"), column)
+    return rows.drop(column).withColumn("origin", place).join(payloads, "origin").drop("origin")
+
+
+def payloads_from(scan: DataFrame, column: str, rows: DataFrame) -> DataFrame:
+    """Give rows that were chosen from the `scan` of one table their payloads, in the cheapest way its store allows."""
+    return with_payloads(rows, column) if can_read_late(scan) else join_payloads(rows, column, scan)
+
+
 def with_payloads(rows: DataFrame, column: str) -> DataFrame:
     """Replace each row's `origin` by the binary `column` that lies there. No other file is opened."""
 

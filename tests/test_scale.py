@@ -163,7 +163,8 @@ def test_repacking_shuffles_payloads_once_without_any_broadcast(spark, awkward_d
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     workspace = Workspace(spark, awkward_dir)
     with configured(spark, NO_BROADCAST):
-        receipts = chunks.repack(workspace, workspace.chunks.places().selectExpr("*", "'' lane", "1 page_size"), "run")
+        chosen = workspace.chunks.places().selectExpr("*", "'' lane", "1 page_size")
+        receipts = chunks.repack(workspace, chosen, workspace.chunks.with_payloads, "run")
         assert sum("page_bytes" in columns for columns in shuffled_columns(receipts)) == 1
 
 
