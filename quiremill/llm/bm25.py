@@ -1,8 +1,8 @@
-"""BM25 over one shard of documents, with the document frequencies of the whole corpus."""
+"""BM25 within a shard of documents and between two blocks of them, with the document frequencies of the whole corpus."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,7 @@ TERM_BUCKETS = 2**20
 _AROUND_TERMS = " \t\n\x0b\x0c\r!\"#$%&'()*,.:;<>?[]{}|"
 _COUNT_BYTES = 4 * 1024 * 1024
 _DENSE_SHARE = 1 / 24
+_SCORES_AT_ONCE = 2**22
 
 
 class Postings(NamedTuple):
@@ -31,12 +32,14 @@ class Postings(NamedTuple):
     doc: np.ndarray
     count: np.ndarray
     bucket_of_term: np.ndarray
+    hash_of_term: np.ndarray
 
 
 def postings_of(words: Words) -> Postings:
     """Terms are words in lower case, without the punctuation around them."""
     terms = pc.utf8_lower(pc.ascii_trim(words.distinct, _AROUND_TERMS)).dictionary_encode()
     spellings = terms.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)
     buckets = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.int64, len(spellings)) % TERM_BUCKETS
 
     entries = terms.indices.to_numpy().astype(np.int64)[words.which] << 32
@@ -45,7 +48,7 @@ def postings_of(words: Words) -> Postings:
     firsts = run_starts(entries)
     counts, entries = np.diff(firsts, append=len(entries)), entries[firsts]
     real = (spellings != b"")[entries >> 32]
-    return Postings(entries[real] >> 32, entries[real].astype(np.int32), counts[real], buckets)
+    return Postings(entries[real] >> 32, entries[real].astype(np.int32), counts[real], buckets, hashes)
 
 
 def inverse_frequencies(texts: DataFrame, n_docs: int) -> np.ndarray:
@@ -67,6 +70,10 @@ def inverse_frequencies(texts: DataFrame, n_docs: int) -> np.ndarray:
     return np.log(np.maximum((n_docs - docs + 0.5) / (docs + 0.5), 1)).astype(np.float32)
 
 
+def _weights(idf: np.ndarray, count: np.ndarray, relative_lengths: np.ndarray) -> np.ndarray:
+    return idf * count * (K1 + 1) / (count + K1 * (1 - B + B * relative_lengths))
+
+
 class ShardIndex:
     """An inverted index that finds the documents of a shard that resemble one of them.
 
@@ -74,13 +81,12 @@ class ShardIndex:
     """
 
     def __init__(self, words: Words, relative_lengths: np.ndarray, idf: np.ndarray):
-        term, doc, count, buckets = postings_of(words)
+        term, doc, count, buckets, _ = postings_of(words)
         term_idf, n_docs = idf[buckets], len(relative_lengths)
         # A term without weight, or in one document only, adds nothing to any other document's score.
         useful = ((np.bincount(term, minlength=len(buckets)) > 1) & (term_idf > 0))[term]
         term, self._doc, count = term[useful], doc[useful], count[useful]
-        damping = K1 * (1 - B + B * relative_lengths)
-        self._weight = term_idf[term] * count * (K1 + 1) / (count + damping[self._doc])
+        self._weight = _weights(term_idf[term], count, relative_lengths[self._doc])
 
         self._term_sizes = np.bincount(term, minlength=len(buckets))
         self._term_starts = np.cumsum(self._term_sizes) - self._term_sizes
@@ -99,3 +105,67 @@ class ShardIndex:
         scores = self._rows[self._row_of[common]].sum(axis=0)
         hits = ranges(self._term_starts[rare], self._term_sizes[rare])
         return scores + np.bincount(self._doc[hits], self._weight[hits], len(scores))
+
+
+class BlockIndex(NamedTuple):
+    """Weighted postings that can travel between tasks: the terms' hashes, and `sizes` entries for each in turn."""
+
+    terms: np.ndarray
+    sizes: np.ndarray
+    doc: np.ndarray
+    weight: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, relative_lengths: np.ndarray, idf: np.ndarray) -> BlockIndex:
+        term, doc, count, buckets, hashes = postings_of(words)
+        weight = _weights(idf[buckets][term], count, relative_lengths[doc]).astype(np.float32)
+        sizes = np.bincount(term[weight > 0], minlength=len(hashes)).astype(np.int32)
+        return cls(hashes[sizes > 0], sizes[sizes > 0], doc[weight > 0], weight[weight > 0])
+
+    @classmethod
+    def from_buffers(cls, buffers: Iterable[pa.Buffer]) -> BlockIndex:
+        return cls(*map(np.frombuffer, buffers, (np.int64, np.int32, np.int32, np.float32)))
+
+    def entries(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The postings of some terms, as (place in `terms`, document, weight)."""
+        hits = ranges((np.cumsum(self.sizes) - self.sizes)[terms], self.sizes[terms])
+        return np.repeat(np.arange(len(terms)), self.sizes[terms]), self.doc[hits].astype(np.int64), self.weight[hits]
+
+
+def best_matches(
+    queries: BlockIndex, query_ids: np.ndarray, index: BlockIndex, ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each document of `queries`: the place and score of its best match in `index` that has another id.
+
+    `ids` must be sorted. Common terms are scored by a product of matrices, and the others from their postings.
+    """
+    _, own, other = np.intersect1d(queries.terms, index.terms, assume_unique=True, return_indices=True)
+    common = queries.sizes[own] / len(query_ids) * index.sizes[other] / len(ids) > _DENSE_SHARE**2
+    asked, rows = np.zeros((len(query_ids), common.sum()), np.float32), np.zeros((common.sum(), len(ids)), np.float32)
+    term, seed, _ = queries.entries(own[common])
+    asked[seed, term] = 1
+    term, doc, weight = index.entries(other[common])
+    rows[term, doc] = weight
+
+    term, seed, _ = queries.entries(own[~common])
+    by_seed = np.sort(seed << 32 | term)
+    rare, firsts = by_seed & 2**32 - 1, np.searchsorted(by_seed >> 32, np.arange(len(query_ids) + 1))
+    _, doc, weight = index.entries(other[~common])
+    sizes = index.sizes[other[~common]].astype(np.int64)
+    starts, sizes = (np.cumsum(sizes) - sizes)[rare], sizes[rare]
+    passed = np.concatenate([[0], np.cumsum(sizes)])
+    shifts, passed, firsts = starts - passed[:-1], passed[firsts].tolist(), firsts.tolist()
+    same_from, same_to = (np.searchsorted(ids, query_ids, side).tolist() for side in ("left", "right"))
+
+    best, best_scores = np.zeros(len(query_ids), np.int64), np.zeros(len(query_ids), np.float32)
+    step = max(1, _SCORES_AT_ONCE // len(ids))
+    for start in range(0, len(query_ids), step):
+        for seed, scores in enumerate(asked[start : start + step] @ rows, start):
+            terms = slice(firsts[seed], firsts[seed + 1])
+            hits = shifts[terms].repeat(sizes[terms])
+            hits += np.arange(passed[seed], passed[seed + 1])
+            np.add.at(scores, doc.take(hits), weight.take(hits))
+            scores[same_from[seed] : same_to[seed]] = 0
+            best[seed] = place = scores.argmax()
+            best_scores[seed] = scores[place]
+    return best, best_scores

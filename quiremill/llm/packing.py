@@ -1,9 +1,10 @@
 """Packing related documents into training sequences by lexical retrieval (after Zhao et al., ACL 2024).
 
-The corpus is shuffled once, into shards of a few megabytes and mostly one language. A task tokenizes a shard and
-builds its BM25 index. Each sequence starts with a *seed* document, and the seed's unused neighbours fill it, the
-most similar first. The neighbour that doesn't fit is cut, and its remainder seeds the next sequence. So only the
-last sequence of a shard isn't full.
+Each document's best BM25 neighbour is sought among all documents of its language, and the corpus is dealt to shards
+of a few megabytes that keep such neighbours together. A task tokenizes a shard and builds its BM25 index. Each
+sequence starts with a *seed* document, and the seed's unused neighbours in the shard fill it, the most similar first.
+The neighbour that doesn't fit is cut, and its remainder seeds the next sequence. So only the last sequence of a shard
+isn't full.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiremill.llm.batches import blocks, flat_bytes, use_small_batches
-from quiremill.llm.bm25 import ShardIndex, inverse_frequencies
-from quiremill.llm.documents import KEY, attach, store, text_hash
+from quiremill.llm.bm25 import BlockIndex, ShardIndex, inverse_frequencies
+from quiremill.llm.documents import KEY, attach, broadcast_if_small, store, text_hash
 from quiremill.llm.expressions import text_or_empty, uniform
+from quiremill.llm.neighbours import INDEXES, assign_shards, best_neighbours
 from quiremill.llm.tokens import BatchTokenizer, cut_words
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -36,6 +39,7 @@ PIECES = (
 )
 
 _SHARDS_PER_TASK = 8
+_SHARDS_PER_BLOCK = 4
 _LANGUAGE_BUCKETS = 256
 _DOCUMENT_OVERHEAD_BYTES = 64
 _ID_BYTES = 4
@@ -78,11 +82,11 @@ def _salted(docs: DataFrame, floods: DataFrame) -> DataFrame:
     return marked.select(*docs.columns, F.when(F.col(flood).isNotNull(), F.col("task")).alias("salt"))
 
 
-def _plan_shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int, int, float]:
-    """Each row's `shard`, `doc_id` and `text`; the numbers of shards and documents; and a document's mean bytes.
+def _plan_blocks(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int, int, int, float]:
+    """Each row's `block`, `language`, `node`, `doc_id` and `text`; the numbers of blocks, shards and documents; and
+    a document's mean bytes.
 
-    Languages are laid end to end by their bytes, a document falls at random within its language's stretch, and the
-    whole is cut into equal shards. A large language thus gets many shards, and small ones share one.
+    A document falls at random into one of its language's blocks. They only divide the work of the search.
     """
     language = F.pmod(F.xxhash64("lang" if "lang" in docs.columns else F.lit(0)), F.lit(_LANGUAGE_BUCKETS)).cast("int")
     docs = docs.select("doc_id", "text", language.alias("language"))
@@ -93,15 +97,43 @@ def _plan_shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int, int
         stretches[bucket] = size + count * _DOCUMENT_OVERHEAD_BYTES
         n_docs, n_bytes = n_docs + count, n_bytes + size
     n_shards = max(1, math.ceil(stretches.sum() / shard_bytes))
-    stretches *= n_shards / max(stretches.sum(), 1)
+    n_blocks = np.ceil(stretches / (shard_bytes * _SHARDS_PER_BLOCK))
 
-    identity = ["doc_id", "text"]
+    identity = ["doc_id", "text", "language"]
     if any(has_flood for *_, has_flood in totals):
         docs, identity = _salted(docs, groups.where("flood")), [*identity, "salt"]
-    start, length = (F.lit(values)[F.col("language")] for values in (np.cumsum(stretches) - stretches, stretches))
-    shard = F.least(F.floor(start + length * uniform(*identity)), F.lit(n_shards - 1)).alias("shard")
-    texts = docs.select(shard, F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
-    return texts, n_shards, n_docs, max(n_bytes, 1) / max(n_docs, 1)
+    start, length = (F.lit(values)[F.col("language")] for values in (np.cumsum(n_blocks) - n_blocks, n_blocks))
+    texts = docs.select(
+        (start + F.floor(length * uniform(*identity))).cast("long").alias("block"),
+        "language",
+        F.xxhash64(*identity).alias("node"),
+        F.col("doc_id").cast("long"),
+        F.make_valid_utf8(text_or_empty()).alias("text"),
+    )
+    return texts, max(1, int(n_blocks.sum())), n_shards, n_docs, max(n_bytes, 1) / max(n_docs, 1)
+
+
+def _block_indexes(texts: DataFrame, n_blocks: int, shard_bytes: int, mean_bytes: float, idf: Broadcast) -> DataFrame:
+    """The stored BM25 index of each block."""
+
+    def index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "block", least_bytes=0, most_bytes=2 * _SHARDS_PER_BLOCK * shard_bytes):
+            sizes = np.diff(flat_bytes(block["text"])[1])
+            index = BlockIndex.of(cut_words(block["text"]), sizes / mean_bytes, idf.value)
+            lists = [block["node"].to_numpy(), sizes + _DOCUMENT_OVERHEAD_BYTES, [part.tobytes() for part in index]]
+            columns = [block["block"][:1], block["language"][:1], *(pa.array([values]) for values in lists)]
+            yield pa.record_batch(columns, [column.split()[0] for column in INDEXES.split(",")])
+
+    dealt = texts.drop("doc_id").repartitionById(n_blocks, F.col("block").cast("int"))
+    return store(dealt.sortWithinPartitions("block", "node").mapInArrow(index_partition, INDEXES), "block-indexes")
+
+
+def _beside_neighbours(texts: DataFrame, indexes: DataFrame, n_shards: int, shard_bytes: int) -> DataFrame:
+    """Each row's `shard`, `doc_id` and `text`."""
+    shards = broadcast_if_small(assign_shards(best_neighbours(indexes), shard_bytes))
+    # A flood's salt, and so its node, is a new one if the input is split differently when it is read again.
+    shard = F.least(F.coalesce("shard", F.pmod("node", F.lit(n_shards))), F.lit(n_shards - 1))
+    return texts.join(shards, "node", "left").select(shard.alias("shard"), "doc_id", "text")
 
 
 def pack(
@@ -119,6 +151,9 @@ def pack(
     because no neighbour is left. Equal scores go to the smaller id. Sequence ids are distinct but not consecutive.
     The tokenizer is a `tokenizers` file, by default the byte-level one in the folder that TOKENIZER_DIR names.
 
+    A document shares a shard with its best neighbour, unless more than a shard of documents hangs on that one.
+    Finding the neighbours takes time in proportion to the square of the number of documents in a language.
+
     A null or empty text is the end id alone, and a long one runs through many sequences. Each row is packed once,
     also if its id is null or it is repeated. Equal rows that would overfill a shard are spread over several, by the
     partition that they come from. `lang` is optional, and null is a language of its own. Other columns are ignored,
@@ -129,15 +164,20 @@ def pack(
     use_small_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     definition = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text(encoding="utf-8")
-    texts, n_shards, n_docs, mean_bytes = _plan_shards(docs, shard_bytes)
+    texts, n_blocks, n_shards, n_docs, mean_bytes = _plan_blocks(docs, shard_bytes)
     # Both have a fixed size: a vocabulary file and one weight per term bucket.
-    shared = context.broadcast((definition, inverse_frequencies(texts, n_docs)))
+    vocabulary, idf = context.broadcast(definition), context.broadcast(inverse_frequencies(texts, n_docs))
+    if n_shards > 1:
+        indexes = _block_indexes(texts, n_blocks, shard_bytes, mean_bytes, idf)
+        texts = _beside_neighbours(texts, indexes, n_shards, shard_bytes)
+    else:
+        texts = texts.select(F.lit(0).cast("long").alias("shard"), "doc_id", "text")
 
     def pack_shard(block: pa.RecordBatch, tokenizer: BatchTokenizer, first_sequence: int) -> pa.RecordBatch:
         words = cut_words(block["text"])
         ids, firsts = tokenizer.encode(block["text"], words)
         ids, sizes = np.insert(ids, firsts[1:], end_id).astype("<u4", copy=False), np.diff(firsts) + 1
-        index = ShardIndex(words, np.diff(flat_bytes(block["text"])[1]) / mean_bytes, shared.value[1])
+        index = ShardIndex(words, np.diff(flat_bytes(block["text"])[1]) / mean_bytes, idf.value)
 
         pieces = fill_sequences(sizes.tolist(), index.scores, sequence_tokens)
         doc, start, length, similarity = map(np.array, zip(*pieces))
@@ -150,7 +190,7 @@ def pack(
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, next_sequence = None, 0
         for block in blocks(batches, "shard", least_bytes=0, most_bytes=2 * shard_bytes):
-            tokenizer = tokenizer or BatchTokenizer(shared.value[0])
+            tokenizer = tokenizer or BatchTokenizer(vocabulary.value)
             pieces = pack_shard(block, tokenizer, max(next_sequence, block["shard"][0].as_py() << 32))
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
