@@ -12,15 +12,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quiremill.llm.batches import ranges, run_starts
+from quiremill.llm.batches import blocks, ranges, run_starts
 from quiremill.llm.tokens import Words, cut_words
 
 K1, B = 1.2, 0.75
-# Frequencies are counted by the terms' hashes, so that their table has 4 MB whatever the corpus.
-TERM_BUCKETS = 2**20
 
 _AROUND_TERMS = " \t\n\x0b\x0c\r!\"#$%&'()*,.:;<>?[]{}|"
-_COUNT_BYTES = 4 * 1024 * 1024
 _DENSE_SHARE = 1 / 24
 _SCORES_AT_ONCE = 2**22
 
@@ -31,7 +28,6 @@ class Postings(NamedTuple):
     term: np.ndarray
     doc: np.ndarray
     count: np.ndarray
-    bucket_of_term: np.ndarray
     hash_of_term: np.ndarray
 
 
@@ -40,7 +36,6 @@ def postings_of(words: Words) -> Postings:
     terms = pc.utf8_lower(pc.ascii_trim(words.distinct, _AROUND_TERMS)).dictionary_encode()
     spellings = terms.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)
-    buckets = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.int64, len(spellings)) % TERM_BUCKETS
 
     entries = terms.indices.to_numpy().astype(np.int64)[words.which] << 32
     entries += np.repeat(np.arange(len(words.starts) - 1), np.diff(words.starts))
@@ -48,26 +43,66 @@ def postings_of(words: Words) -> Postings:
     firsts = run_starts(entries)
     counts, entries = np.diff(firsts, append=len(entries)), entries[firsts]
     real = (spellings != b"")[entries >> 32]
-    return Postings(entries[real] >> 32, entries[real].astype(np.int32), counts[real], buckets, hashes)
+    return Postings(entries[real] >> 32, entries[real].astype(np.int32), counts[real], hashes)
 
 
-def inverse_frequencies(texts: DataFrame, n_docs: int) -> np.ndarray:
-    """Robertson's weight of each term bucket over all values of `text`. It is 0 for terms in half of them or more."""
+class Rarities(NamedTuple):
+    """The sorted hashes of terms, and their inverse document frequencies."""
+
+    terms: np.ndarray = np.zeros(0, np.int64)
+    idf: np.ndarray = np.zeros(0, np.float32)
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """Terms that aren't listed get 0."""
+        places = np.searchsorted(self.terms, hashes)
+        return np.pad(self.idf, (0, 1))[places] * (np.pad(self.terms, (0, 1))[places] == hashes)
+
+
+def term_counts(texts: DataFrame, key: str, most_bytes: int) -> DataFrame:
+    """For texts sorted by `key` in their partitions: how many `docs` of a key hold each `term`, by its 64-bit hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs = np.zeros(TERM_BUCKETS, np.int64)
+        for block in blocks(batches, key, least_bytes=0, most_bytes=most_bytes):
+            term, _, _, hashes = postings_of(cut_words(block["text"]))
+            keys, docs = np.full(len(hashes), block[key][0].as_py()), np.bincount(term, minlength=len(hashes))
+            yield pa.record_batch({key: keys, "term": hashes, "docs": docs}).filter(docs > 0)
+
+    return texts.select(key, "text").mapInArrow(count, f"{key} long, term long, docs long")
+
+
+def inverse_frequencies(counts: DataFrame, n_docs: int) -> DataFrame:
+    """Each `term` of `term_counts` with all its `docs` and Robertson's `idf`, which is 0 from half of them on."""
+    odds = (n_docs - F.col("docs") + 0.5) / (F.col("docs") + 0.5)
+    totals = counts.groupBy("term").agg(F.sum("docs").alias("docs"))
+    return totals.withColumn("idf", F.log(F.greatest(odds, F.lit(1.0))).cast("float"))
+
+
+def with_rarities(texts: DataFrame, key: str, counts: DataFrame, idf: DataFrame) -> DataFrame:
+    """Add one row without a text for each value of `key`. It holds the `rarities` of that key's terms in `counts`."""
+    rarities = counts.join(idf.hint("shuffle_hash"), "term").groupBy(key)
+    rarities = rarities.agg(F.collect_list(F.struct("term", "idf")).alias("rarities"))
+    return texts.unionByName(rarities, allowMissingColumns=True)
+
+
+def blocks_with_rarities(
+    batches: Iterable[pa.RecordBatch], key: str, most_bytes: int
+) -> Iterator[tuple[pa.RecordBatch, Rarities]]:
+    """Regroup rows of `with_rarities` that are sorted by `key`, with each key's rarities before its texts."""
+    held = {}
+
+    def texts() -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            step = max(1, len(batch) * _COUNT_BYTES // max(batch.nbytes, 1))
-            for start in range(0, len(batch), step):
-                postings = postings_of(cut_words(batch["text"][start : start + step]))
-                docs += np.bincount(postings.bucket_of_term[postings.term], minlength=TERM_BUCKETS)
-        yield pa.record_batch({"bucket": np.flatnonzero(docs), "docs": docs[docs > 0]})
+            for at in pc.indices_nonzero(batch["rarities"].is_valid()).to_pylist():
+                terms, idf = (column.to_numpy() for column in batch["rarities"][at].values.flatten())
+                order = np.argsort(terms)
+                held[batch[key][at].as_py()] = Rarities(terms[order], idf[order])
+            yield batch.drop_columns("rarities").filter(batch["rarities"].is_null())
 
-    partial = texts.select("text").mapInArrow(count, "bucket long, docs long")
-    totals = partial.groupBy("bucket").agg(F.sum("docs").alias("docs")).toArrow()
-    docs = np.zeros(TERM_BUCKETS)
-    docs[totals["bucket"].to_numpy()] = totals["docs"].to_numpy()
-    return np.log(np.maximum((n_docs - docs + 0.5) / (docs + 0.5), 1)).astype(np.float32)
+    for block in blocks(texts(), key, least_bytes=0, most_bytes=most_bytes):
+        own = block[key][0].as_py()
+        for earlier in [number for number in held if number < own]:
+            del held[earlier]
+        yield block, held.get(own, Rarities())
 
 
 def _weights(idf: np.ndarray, count: np.ndarray, relative_lengths: np.ndarray) -> np.ndarray:
@@ -80,15 +115,15 @@ class ShardIndex:
     The postings of a common term are kept as a row with one weight per document, which is far quicker to add up.
     """
 
-    def __init__(self, words: Words, relative_lengths: np.ndarray, idf: np.ndarray):
-        term, doc, count, buckets, _ = postings_of(words)
-        term_idf, n_docs = idf[buckets], len(relative_lengths)
+    def __init__(self, words: Words, relative_lengths: np.ndarray, rarities: Rarities):
+        term, doc, count, hashes = postings_of(words)
+        term_idf, n_docs = rarities.of(hashes), len(relative_lengths)
         # A term without weight, or in one document only, adds nothing to any other document's score.
-        useful = ((np.bincount(term, minlength=len(buckets)) > 1) & (term_idf > 0))[term]
+        useful = ((np.bincount(term, minlength=len(hashes)) > 1) & (term_idf > 0))[term]
         term, self._doc, count = term[useful], doc[useful], count[useful]
         self._weight = _weights(term_idf[term], count, relative_lengths[self._doc])
 
-        self._term_sizes = np.bincount(term, minlength=len(buckets))
+        self._term_sizes = np.bincount(term, minlength=len(hashes))
         self._term_starts = np.cumsum(self._term_sizes) - self._term_sizes
         self._is_common = self._term_sizes > n_docs * _DENSE_SHARE
         self._row_of, common = np.cumsum(self._is_common) - 1, self._is_common[term]
@@ -116,9 +151,9 @@ class BlockIndex(NamedTuple):
     weight: np.ndarray
 
     @classmethod
-    def of(cls, words: Words, relative_lengths: np.ndarray, idf: np.ndarray) -> BlockIndex:
-        term, doc, count, buckets, hashes = postings_of(words)
-        weight = _weights(idf[buckets][term], count, relative_lengths[doc]).astype(np.float32)
+    def of(cls, words: Words, relative_lengths: np.ndarray, rarities: Rarities) -> BlockIndex:
+        term, doc, count, hashes = postings_of(words)
+        weight = _weights(rarities.of(hashes)[term], count, relative_lengths[doc]).astype(np.float32)
         sizes = np.bincount(term[weight > 0], minlength=len(hashes)).astype(np.int32)
         return cls(hashes[sizes > 0], sizes[sizes > 0], doc[weight > 0], weight[weight > 0])
 

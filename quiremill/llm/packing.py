@@ -17,12 +17,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quiremill.llm.batches import blocks, flat_bytes, use_small_batches
-from quiremill.llm.bm25 import BlockIndex, ShardIndex, inverse_frequencies
+from quiremill.llm import bm25
+from quiremill.llm.batches import flat_bytes, use_small_batches
 from quiremill.llm.documents import KEY, attach, broadcast_if_small, store, text_hash
 from quiremill.llm.expressions import text_or_empty, uniform
 from quiremill.llm.neighbours import INDEXES, assign_shards, best_neighbours
@@ -113,19 +112,31 @@ def _plan_blocks(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int, int
     return texts, max(1, int(n_blocks.sum())), n_shards, n_docs, max(n_bytes, 1) / max(n_docs, 1)
 
 
-def _block_indexes(texts: DataFrame, n_blocks: int, shard_bytes: int, mean_bytes: float, idf: Broadcast) -> DataFrame:
+def _by_block(rows: DataFrame, n_blocks: int) -> DataFrame:
+    return rows.repartitionById(n_blocks, F.col("block").cast("int")).sortWithinPartitions("block", "node")
+
+
+def _by_shard(rows: DataFrame, n_shards: int) -> DataFrame:
+    # Neighbouring shards share a language, and so most of the words that a task's tokenizer remembers.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(min(n_shards, cores), min(most_tasks, math.ceil(n_shards / _SHARDS_PER_TASK)))
+    dealt = rows.repartitionById(n_tasks, F.expr(f"int(shard * {n_tasks} div {n_shards})"))
+    return dealt.sortWithinPartitions("shard", "doc_id", "text")
+
+
+def _block_indexes(dealt: DataFrame, most_bytes: int, mean_bytes: float) -> DataFrame:
     """The stored BM25 index of each block."""
 
     def index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "block", least_bytes=0, most_bytes=2 * _SHARDS_PER_BLOCK * shard_bytes):
+        for block, rarities in bm25.blocks_with_rarities(batches, "block", most_bytes):
             sizes = np.diff(flat_bytes(block["text"])[1])
-            index = BlockIndex.of(cut_words(block["text"]), sizes / mean_bytes, idf.value)
+            index = bm25.BlockIndex.of(cut_words(block["text"]), sizes / mean_bytes, rarities)
             lists = [block["node"].to_numpy(), sizes + _DOCUMENT_OVERHEAD_BYTES, [part.tobytes() for part in index]]
             columns = [block["block"][:1], block["language"][:1], *(pa.array([values]) for values in lists)]
             yield pa.record_batch(columns, [column.split()[0] for column in INDEXES.split(",")])
 
-    dealt = texts.drop("doc_id").repartitionById(n_blocks, F.col("block").cast("int"))
-    return store(dealt.sortWithinPartitions("block", "node").mapInArrow(index_partition, INDEXES), "block-indexes")
+    return store(dealt.mapInArrow(index_partition, INDEXES), "block-indexes")
 
 
 def _beside_neighbours(texts: DataFrame, indexes: DataFrame, n_shards: int, shard_bytes: int) -> DataFrame:
@@ -165,19 +176,23 @@ def pack(
     context = docs.sparkSession.sparkContext
     definition = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text(encoding="utf-8")
     texts, n_blocks, n_shards, n_docs, mean_bytes = _plan_blocks(docs, shard_bytes)
-    # Both have a fixed size: a vocabulary file and one weight per term bucket.
-    vocabulary, idf = context.broadcast(definition), context.broadcast(inverse_frequencies(texts, n_docs))
+    vocabulary, most_bytes = context.broadcast(definition), 2 * _SHARDS_PER_BLOCK * shard_bytes
+    counts = store(bm25.term_counts(_by_block(texts, n_blocks), "block", most_bytes), "term-counts")
+    idf = store(bm25.inverse_frequencies(counts, n_docs).where("docs > 1 and idf > 0").drop("docs"), "term-weights")
     if n_shards > 1:
-        indexes = _block_indexes(texts, n_blocks, shard_bytes, mean_bytes, idf)
+        weighted = bm25.with_rarities(texts.drop("doc_id"), "block", counts, idf)
+        indexes = _block_indexes(_by_block(weighted, n_blocks), most_bytes, mean_bytes)
         texts = _beside_neighbours(texts, indexes, n_shards, shard_bytes)
     else:
         texts = texts.select(F.lit(0).cast("long").alias("shard"), "doc_id", "text")
 
-    def pack_shard(block: pa.RecordBatch, tokenizer: BatchTokenizer, first_sequence: int) -> pa.RecordBatch:
+    def pack_shard(
+        block: pa.RecordBatch, rarities: bm25.Rarities, tokenizer: BatchTokenizer, first_sequence: int
+    ) -> pa.RecordBatch:
         words = cut_words(block["text"])
         ids, firsts = tokenizer.encode(block["text"], words)
         ids, sizes = np.insert(ids, firsts[1:], end_id).astype("<u4", copy=False), np.diff(firsts) + 1
-        index = ShardIndex(words, np.diff(flat_bytes(block["text"])[1]) / mean_bytes, idf.value)
+        index = bm25.ShardIndex(words, np.diff(flat_bytes(block["text"])[1]) / mean_bytes, rarities)
 
         pieces = fill_sequences(sizes.tolist(), index.scores, sequence_tokens)
         doc, start, length, similarity = map(np.array, zip(*pieces))
@@ -189,18 +204,16 @@ def pack(
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, next_sequence = None, 0
-        for block in blocks(batches, "shard", least_bytes=0, most_bytes=2 * shard_bytes):
+        for block, rarities in bm25.blocks_with_rarities(batches, "shard", 2 * shard_bytes):
             tokenizer = tokenizer or BatchTokenizer(vocabulary.value)
-            pieces = pack_shard(block, tokenizer, max(next_sequence, block["shard"][0].as_py() << 32))
+            pieces = pack_shard(block, rarities, tokenizer, max(next_sequence, block["shard"][0].as_py() << 32))
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
             pa.default_memory_pool().release_unused()
 
-    # Neighbouring shards share a language, and so most of the words that a task's tokenizer remembers.
-    most_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = max(min(n_shards, context.defaultParallelism), min(most_tasks, math.ceil(n_shards / _SHARDS_PER_TASK)))
-    dealt = texts.repartitionById(n_tasks, F.expr(f"int(shard * {n_tasks} div {n_shards})"))
-    return dealt.sortWithinPartitions("shard", "doc_id", "text").mapInArrow(pack_partition, PIECES)
+    shared_terms = bm25.term_counts(_by_shard(texts, n_shards), "shard", most_bytes).where("docs > 1")
+    weighted = bm25.with_rarities(texts, "shard", store(shared_terms, "shard-terms"), idf)
+    return _by_shard(weighted, n_shards).mapInArrow(pack_partition, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
