@@ -4,6 +4,9 @@ A rolling hash runs over the hashes of a document's lines, and a chunk ends wher
 and just after. Such a border depends only on the few lines around it, so a passage is cut at the same places
 wherever it stands. Two borders are never neighbours, so a chunk has at least two lines, and three on average.
 
+A short passage may hold no such chunk, and the ends of a long one share theirs with other text. So each line with
+a word also starts a chunk that ends with the next such line. These overlap, and cover every repeated passage whole.
+
 Only hashes are counted over the whole corpus. The chunks whose hash repeats are then grouped by their bytes, so
 a collision of hashes removes nothing.
 """
@@ -59,16 +62,20 @@ def _chunk_hash() -> Column:
 def line_chunks(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
     """Each chunk of two or more lines that holds a word: its document's key, `first_line`, `n_lines` and `chunk`."""
 
-    def cut(lines: Column, borders: Column) -> Column:
-        def chunk(end: Column, at: Column) -> Column:
-            first, count = borders[at], end - borders[at]
-            text = F.array_join(F.slice(lines, first + 1, count), "\n")
-            return F.struct(first.alias("first_line"), count.alias("n_lines"), text.alias("chunk"))
+    def spans(places: Column, overlap: int) -> Column:
+        def span(end: Column, at: Column) -> Column:
+            return F.struct(places[at].alias("first_line"), (end + overlap - places[at]).alias("n_lines"))
 
-        return F.transform(F.slice(borders, 2, F.size(borders)), chunk)
+        return F.transform(F.slice(places, 2, F.size(places)), span)
 
     def chunks(lines: Column) -> Column:
-        return let(let(_rolling_hashes(lines, window_lines), _chunk_borders), lambda borders: cut(lines, borders))
+        def chunk(span: Column) -> Column:
+            return span.withField("chunk", F.array_join(F.slice(lines, span["first_line"] + 1, span["n_lines"]), "\n"))
+
+        borders = let(_rolling_hashes(lines, window_lines), _chunk_borders)
+        worded = F.array_compact(F.transform(lines, lambda line, at: F.when(has_word(line), at)))
+        between, pairs = let(borders, lambda at: spans(at, overlap=0)), let(worded, lambda at: spans(at, overlap=1))
+        return F.transform(F.concat(between, pairs), chunk)
 
     # The hash is taken before the rows multiply, or a long text would be hashed once per chunk.
     cuts = docs.select("doc_id", text_hash(), "text").select(*KEY, F.inline(let(_lines(), chunks)))
@@ -93,6 +100,7 @@ def dedup_lines(docs: DataFrame, window_lines: int = WINDOW_LINES, keep_first: b
     """Every row of `docs` without its repeated chunks, with `n_chars` updated and `n_removed_lines` added.
 
     With `keep_first`, the occurrence with the smallest id and line stays, so nothing vanishes from the corpus.
+    Every repeated passage with two or more lines that hold a word goes, from the first of those to the last.
     Lines end at LF and are compared byte for byte. Chunks without a word stay, and so does a text of one line.
 
     A null text stays null, and a text that loses all its lines becomes empty; long texts are cut whole. Null ids
@@ -101,7 +109,8 @@ def dedup_lines(docs: DataFrame, window_lines: int = WINDOW_LINES, keep_first: b
     """
     numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
     removals = repeated_chunks(docs, window_lines, keep_first).groupBy(KEY)
-    judged, decision = attach(docs, store(removals.agg(F.flatten(F.collect_set(numbers)).alias("lines")), "line-cuts"))
+    removals = removals.agg(F.array_distinct(F.flatten(F.collect_set(numbers))).alias("lines"))
+    judged, decision = attach(docs, store(removals, "line-cuts"))
     removed = F.col(decision)["lines"]
 
     def without_removed(lines: Column) -> Column:

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import xxhash
 from pyspark.sql import functions as F
@@ -23,10 +23,15 @@ def plain_chunks(text: str) -> list[tuple[str, ...]]:
 def test_the_sample_corpus_matches_one_pass_with_a_set(spark, given_dir):
     seen, expected = set(), Counter()
     for row in sorted(table_rows(given_dir, "documents"), key=lambda row: row["doc_id"]):
-        kept = []
-        for chunk in plain_chunks(row["text"]):
-            kept += chunk if chunk not in seen or len(chunk) == 1 or not "".join(chunk).strip() else []
+        parts, removed = row["text"].split("\n"), set()
+        spans = set(pairwise(accumulate(map(len, plain_chunks(row["text"])), initial=0)))
+        spans |= {(first, last + 1) for first, last in pairwise(at for at, line in enumerate(parts) if line.strip())}
+        for start, end in sorted(spans):
+            chunk = tuple(parts[start:end])
+            if chunk in seen and len(chunk) > 1 and "".join(chunk).strip():
+                removed.update(range(start, end))
             seen.add(chunk)
+        kept = [line for at, line in enumerate(parts) if at not in removed]
         expected[row["doc_id"], "\n".join(kept), len("\n".join(kept))] += 1
     assert bag(queries.line_chunk_dedup(spark, given_dir), "doc_id", "text", "n_chars") == expected
 
@@ -40,6 +45,18 @@ def test_a_passage_is_found_however_far_it_is_shifted(spark, no_broadcasts):
         assert len(set(left) & set(passage)) <= 8 or (row["doc_id"], row["n_removed_lines"]) == (0, 0)
 
 
+def test_short_passages_go_whole_from_the_middle_of_a_text(spark):
+    documents, expected = [], []
+    for number in range(280):
+        passage = ["\n", "\n\n"][number % 2].join(lines(number, 2 + number % 7))
+        for doc_id in (1_000 + number, 2_000 + number):
+            own = lines(doc_id, 8)
+            documents.append((doc_id, "\n".join([*own[:4], passage, *own[4:]])))
+        expected += [(*documents[-2], 0), (doc_id, "\n".join(own), passage.count("\n") + 1)]
+    result = line_dedup.dedup_lines(frame(spark, documents))
+    assert bag(result, "doc_id", "text", "n_removed_lines") == Counter(expected)
+
+
 def test_odd_rows_lose_only_true_copies_even_if_all_hashes_collide(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_chunk_hash", lambda: F.lit(0))
     unchanged = [(1, "one line"), (2, "one line"), (3, "\n\n\n"), (4, "\n\n\n"), (5, "a\nb"), (6, "a\r\nb")]
