@@ -1,6 +1,7 @@
 """Finding credentials in texts, with a random forest that removes the false alarms. SQL functions do the scanning.
 
-Broad patterns propose *candidates*: long tokens with a digit, assigned literals, passwords in URLs, private keys.
+Broad patterns propose *candidates*: long tokens with a digit, tokens that begin like a known kind of credential,
+assigned literals, values after a credential's name, passwords in URLs, private keys.
 Most of those are harmless, such as checksums, ids and placeholders. A forest that was trained on labelled findings
 tells them apart by the candidate's length, how often its kind of character changes, how much of it dictionary
 words cover, the document's path and the neighbouring words.
@@ -23,16 +24,6 @@ TRAINING_ROWS = 10_000
 THRESHOLD = 0.5
 CONTEXT_CHARS = 48
 
-_SHAPES = (
-    r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----[\w+/=\s]*+(?:-----END [A-Z ]{0,16}PRIVATE KEY-----)?",
-    r"""(?<=["'])(?<=[=:] ?.)[^\s"']{6,}+(?=["'])""",
-    r"""(?<==)(?<=(?i:password|passwd|secret|token|key)=)[^\s"'&;]{6,}+""",
-    r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]++(?=@)",
-    r"(?<![+/_-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]++",
-    r"(?<![+/_-])(?=[\w+/-]{16})[A-Za-z+/_-]*+[0-9][\w+/-]*+={0,2}",
-)
-CANDIDATE = f"(?<![A-Za-z0-9])(?:{'|'.join(_SHAPES)})"
-
 # How widely used kinds of credential begin.
 FORMATS = {
     "private_key": "-----BEGIN ",
@@ -44,6 +35,21 @@ FORMATS = {
     "json_web_token": r"eyJ[\w-]+\.",
 }
 
+# Private keys and web tokens are more than one token, and have shapes of their own.
+_PREFIXES = [start.rstrip("$") for kind, start in FORMATS.items() if kind not in ("private_key", "json_web_token")]
+_NAMED = r"""(?i:auth|credentials?|key|passphrase|passw(?:or)?d|pwd|secret|token)["']?[ \t]{0,40}[=:][ \t]{0,40}"""
+_SHAPES = (
+    r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----[\w+/=\s]*+(?:-----END [A-Z ]{0,16}PRIVATE KEY-----)?",
+    r"""(?<=["'])(?<=[=:] ?.)[^\s"']{6,}+(?=["'])""",
+    r"""(?<==)(?<=(?i:password|passwd|secret|token|key)=)[^\s"'&;]{6,}+""",
+    r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s/@]++(?=@)",
+    r"(?<![+/_-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]++",
+    rf"""(?<=[=:]|[=: \t][ \t])(?=\S{{6}})(?<={_NAMED})(?![\w+]++://)[^\s"'&;]{{5,}}[^\s"'&;,.]""",
+    r"(?<![+/_-])(?=[\w+/-]{16})[A-Za-z+/_-]*+[0-9][\w+/-]*+={0,2}",
+    rf"(?:{'|'.join(_PREFIXES)})[\w+/-]*+={{0,2}}",
+)
+CANDIDATE = f"(?<![A-Za-z0-9])(?:{'|'.join(_SHAPES)})"
+
 # Words that names and placeholders are made of, and that a random key hardly ever holds.
 DICTIONARY = """
     access account add admin api app application auth base build cache change class client code config content
