@@ -83,7 +83,11 @@ def _shares_under(weights: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
 
 def _allowances(counts: DataFrame, dimensions: list[str]) -> dict[str, int]:
     """How many values of each dimension can be named within `MAX_CELLS`. What one doesn't need goes to the others."""
-    distinct = counts.agg(*[F.count_distinct(name).alias(name) for name in dimensions]).first().asDict()
+    values = [F.count_distinct(name).alias(name) for name in dimensions]
+    distinct = counts.where("n_tokens > 0").agg(*values).first().asDict()
+    # Only combinations that occur are raked, but each possible one needs a 64-bit number.
+    if counts.count() < MAX_CELLS and math.prod(count + 1 for count in distinct.values()) < 2**63:
+        return distinct
     allowances, room = {}, MAX_CELLS
     for name in sorted(dimensions, key=distinct.get):
         allowances[name] = min(distinct[name], int(room ** (1 / (len(dimensions) - len(allowances)))) - 1)
@@ -92,9 +96,9 @@ def _allowances(counts: DataFrame, dimensions: list[str]) -> dict[str, int]:
 
 
 def tempered_targets(counts: DataFrame, exponents: Mapping[str, float] = EXPONENTS) -> Targets:
-    """Targets that flatten the natural shares. Only values too many to name within `MAX_CELLS` share one weight."""
-    counts = counts.where("n_tokens > 0")
+    """Targets that flatten the natural shares. Small values share a weight only if `MAX_CELLS` cells are occupied."""
     allowances, targets = _allowances(counts, list(exponents)), {}
+    counts = counts.where("n_tokens > 0")
     for name, exponent in exponents.items():
         sizes = counts.groupBy(F.col(name).alias("own")).agg(F.sum("n_tokens").alias("tokens"))
         named = sizes.dropna().orderBy(F.desc("tokens"), "own").limit(allowances[name])

@@ -74,6 +74,14 @@ def test_sources_are_pooled_only_when_their_cells_would_not_fit(spark, skewed, m
     assert len(mixed) == 60_000 and all(row["probability"] > 0 for row in mixed)
 
 
+def test_every_source_keeps_its_target_beside_many_languages(spark, skewed):
+    columns = ["string(doc_id % 3000) source", "string(doc_id % 200) lang", "10 + doc_id % 3000 div 600 n_tokens"]
+    docs = skewed.selectExpr("doc_id", "text", "string(doc_id div 40000) topic", *columns)
+    targets = mixing.tempered_targets(mixing.count_tokens(docs, list(mixing.EXPONENTS)))
+    assert set(targets["source"]) == set(map(str, range(3_000)))
+    assert shares(rows(mixing.mix(docs)), "source", "probability") == pytest.approx(targets["source"])
+
+
 def test_targets_that_exclude_each_other_give_a_usable_compromise():
     same = np.array([0, 1])
     probabilities = mixing.calibrate(np.ones(2), [same, same], [np.array([0.9, 0.1]), np.array([0.2, 0.8])], np.inf)
