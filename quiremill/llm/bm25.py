@@ -1,4 +1,4 @@
-"""BM25 within a shard of documents and between two blocks of them, with the document frequencies of the whole corpus."""
+"""BM25 within a shard of documents and between two blocks, with the document frequencies of the whole corpus."""
 
 from __future__ import annotations
 
