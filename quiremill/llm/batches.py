@@ -6,19 +6,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
-
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Have texts cross into Python 2 MB at a time, unless the session has made a choice of its own.
-
-    Spark's default is tens of megabytes, of which the JVM and the worker each hold several copies outside the heap.
-    Results are computed lazily, so the setting has to stay.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "2m")
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quiremill.llm import bm25
-from quiremill.llm.batches import flat_bytes, use_small_batches
+from quiremill.llm.batches import flat_bytes
 from quiremill.llm.documents import KEY, attach, broadcast_if_small, store, text_hash
 from quiremill.llm.expressions import text_or_empty, uniform
 from quiremill.llm.neighbours import INDEXES, assign_shards, best_neighbours
 from quiremill.llm.tokens import BatchTokenizer, cut_words
+from quiremill.session import use_small_batches
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2_048

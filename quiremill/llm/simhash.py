@@ -21,10 +21,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quiremill.llm.batches import use_small_batches
 from quiremill.llm.documents import KEY, attach, store, text_hash, unused_name
 from quiremill.operators.components import connected_components
 from quiremill.operators.joins import lookup
+from quiremill.session import use_small_batches
 
 SHINGLE_WORDS = 3
 RADIUS = 3

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import random
 import re
+from operator import length_hint
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiremill.operators import joins, ordered
 from quiremill.operators.components import connected_components
+from quiremill.operators.expand import expand_payloads
 from quiremill.operators.joins import lookup
 from quiremill.operators.pdfs import split_pdfs
 from quiremill.plans import audits, chunks, ingest, inventory, maintenance, messages, metrics, outcomes, pdfs, state
 from quiremill.session import materialize
 from quiremill.settings import Settings
-from quiremill.sinks.chunks import files_of
+from quiremill.sinks.chunks import PAGE_COLUMNS, _write_draft, files_of
 from quiremill.sources.objects import ObjectFolder, ObjectTable, Wanted, open_objects
 from quiremill.sources.payloads import origin, with_payloads
 from quiremill.sources.tables import read_table
@@ -221,3 +224,31 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, data_dir, def
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     with configured(spark, NO_BROADCAST):
         assert_same(side_by_side(lambda job: rows(job(spark, data_dir))), defined(job.__name__))
+
+
+def test_payloads_reach_python_in_small_batches_in_a_session_without_a_limit(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    documents = spark.range(0, 400, 1, 1).select(F.rpad(F.col("id").cast("string"), 50_000, "x").alias("content"))
+    with configured(spark, {limit: "1g"}):
+        spark.conf.unset(limit)
+        pages = expand_payloads(documents, "content", lambda content: [(content,)], "page string")
+        seen = [row["size"] for row in pages.mapInArrow(sizes, "size long").collect()]
+    assert sum(seen) >= 400 * 50_000 and max(seen) < 3_000_000
+
+
+def test_a_chunk_writer_holds_back_no_rows_without_a_page(tmp_path):
+    def stretch(number: int) -> pa.RecordBatch:
+        values = [["a.pdf", "gone.pdf"], [number, None], ["s3://b/a.pdf", None], [b"page", None], ["0", "0"]]
+        return pa.record_batch(values, [*PAGE_COLUMNS, "_group"])
+
+    numbers = iter(range(50))
+    receipts = _write_draft(map(stretch, numbers), LocalFileSystem(), str(tmp_path), "chunks", "run", [*PAGE_COLUMNS])
+    (tmp_path / "chunk_drafts").mkdir()
+    first = next(receipts)
+    assert first["doc_id"].to_pylist() == ["gone.pdf"] and length_hint(numbers) == 49
+    by_document = grouped(pa.Table.from_batches([first, *receipts]).to_pylist(), "doc_id")
+    assert [(row["page_number"], row["file_row"]) for row in by_document["a.pdf"]] == list(enumerate(range(50)))
+    assert [(row["file_key"], row["file_row"]) for row in by_document["gone.pdf"]] == [(None, None)] * 50
